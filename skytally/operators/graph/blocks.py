@@ -1,0 +1,89 @@
+"""Fixed-point iteration by blocks of nodes rather than by single nodes.
+
+A graph's nodes are hashed into as many blocks as it takes to bound each block's size. In a pass,
+Spark joins and pre-aggregates what flows between blocks, and one task for each block then iterates
+the block's own links until they are at rest. A hub's links are spread over all blocks, and graphs
+that need no splitting are done after one pass instead of one shuffle for each step. See Tian and
+others, "From 'think like a vertex' to 'think like a graph'", 2013.
+"""
+
+import math
+import sys
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skytally.operators.pinning import Pinned, pin, pin_state
+
+BLOCK_LINKS_SETTING = "spark.skytally.blockLinks"
+DEFAULT_BLOCK_LINKS = 500_000
+
+# Takes a block's nodes with their inbox, and its links with `src` and `dst` as row numbers into
+# the nodes. Returns the settled values by column name.
+BlockSolver = Callable[[pa.Table, dict[str, np.ndarray]], dict[str, np.ndarray]]
+
+
+def sent_by_value(function: Callable) -> Callable:
+    """Ship a function's code with its tasks, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
+
+
+def blocks_needed(links: Pinned, keys: Sequence[str]) -> int:
+    """Into how many blocks the largest graph must be cut."""
+    limit = int(links.frame.sparkSession.conf.get(BLOCK_LINKS_SETTING, str(DEFAULT_BLOCK_LINKS)))
+    if links.rows <= limit:
+        return 1
+    return math.ceil(links.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] / limit)
+
+
+def settle(
+    links: Pinned,
+    state: DataFrame,
+    keys: Sequence[str],
+    gather: Callable[[DataFrame, list[str]], DataFrame],
+    solve: BlockSolver,
+    tolerance: float = 0.0,
+) -> Pinned:
+    """Iterate `state`, one row of non-null values for each node, until no value moves by more
+    than the relative `tolerance`.
+
+    `gather` gets the links between blocks, each with its source's values, and the columns that
+    name the receiving node. It aggregates them into that node's inbox.
+    """
+    node = [*keys, "node"]
+    values = [name for name in state.columns if name not in node]
+    weights = [name for name in links.frame.columns if name not in (*keys, "src", "dst")]
+    blocks = blocks_needed(links, keys)
+    block_of = {
+        column: F.pmod(F.xxhash64(column), F.lit(blocks)) if blocks > 1 else F.lit(0)
+        for column in ("src", "dst", "node")
+    }
+    is_inner = block_of["src"] == block_of["dst"]
+    inner = links.frame.where(is_inner).withColumn("_block", block_of["src"])
+    inner = inner.toDF(*inner.columns).groupBy(*keys, "_block")
+    outer = links.frame.where(~is_inner).withColumnRenamed("dst", "node")
+    schema = state.selectExpr(*node, *values, "true as _moved").schema.toNullable()
+
+    def solve_block(nodes: pa.Table, own: pa.Table) -> pa.Table:
+        arrays = {name: own[name].to_numpy() for name in weights}
+        arrays |= {end: pc.index_in(own[end], nodes["node"]).to_numpy() for end in ("src", "dst")}
+        settled = solve(nodes, arrays)
+        same = [np.isclose(settled[name], nodes[name].to_numpy(), tolerance, 0) for name in values]
+        return pa.table({**{name: nodes[name] for name in node}, **settled, "_moved": ~np.all(same, 0)})
+
+    while True:
+        inbox = gather(outer.join(state.withColumnRenamed("node", "src"), [*keys, "src"]), node)
+        nodes = state.join(inbox, node, "left").withColumn("_block", block_of["node"])
+        solved = nodes.groupBy(*keys, "_block").cogroup(inner).applyInArrow(solve_block, schema)
+        if blocks == 1:
+            return pin(solved.drop("_moved"))
+        result = pin_state(solved, moved=F.count_if("_moved")).transform(lambda f: f.drop("_moved"))
+        if not result.metrics["moved"]:
+            return result
+        state = result.frame
