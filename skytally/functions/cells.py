@@ -1,7 +1,7 @@
 """Conversion of delivered text. A bad cell becomes null; it never fails a job.
 
-Staging applies these to dozens of columns, so each is built as one SQL expression over a column
-name, which takes a fraction of the time of chaining `Column` calls.
+Staging converts dozens of columns at once. The conversions therefore also come as SQL text, from
+which Spark builds so wide a projection several times faster than from `Column` calls.
 """
 
 from pyspark.sql import Column
@@ -29,23 +29,34 @@ _DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?"
 _DOUBLE = rf"(?i)^\s*+(?:[+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan)\s*+\z"
 
 
-def _guarded_cast(name: str, pattern: str, sql_type: str) -> Column:
-    return F.expr(f"try_cast(if(`{name}` rlike r'{pattern}', `{name}`, null) as {sql_type})")
+def integer_sql(name: str) -> str:
+    """SQL for `to_integer`."""
+    return f"try_cast(if(`{name}` rlike r'{_INTEGER}', `{name}`, null) as bigint)"
+
+
+def double_sql(name: str) -> str:
+    """SQL for `to_double`."""
+    return f"try_cast(if(`{name}` rlike r'{_DOUBLE}', `{name}`, null) as double)"
+
+
+def blank_to_null_sql(name: str) -> str:
+    """SQL for `blank_to_null`."""
+    return f"nullif(btrim(`{name}`, '{WHITE_SPACE}'), '')"
 
 
 def to_integer(name: str) -> Column:
     """An optional sign and ASCII digits within 64 bits, ignoring padding; otherwise null."""
-    return _guarded_cast(name, _INTEGER, "bigint")
+    return F.expr(integer_sql(name))
 
 
 def to_double(name: str) -> Column:
     """A decimal number, NaN or an infinity, ignoring padding; otherwise null, as for '1,5'."""
-    return _guarded_cast(name, _DOUBLE, "double")
+    return F.expr(double_sql(name))
 
 
 def blank_to_null(name: str) -> Column:
     """The text without surrounding Unicode white space, or null if nothing remains."""
-    return F.expr(f"nullif(btrim(`{name}`, '{WHITE_SPACE}'), '')")
+    return F.expr(blank_to_null_sql(name))
 
 
 def filled(*names: str) -> Column:

@@ -9,15 +9,15 @@ DIGEST_COLUMNS = ("_digest_1", "_digest_2")
 
 
 def with_row_digest(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `DIGEST_COLUMNS`, equal for rows that agree in up to 63 `columns`.
-
-    Null equals null and NaN equals NaN. Spark's hash skips nulls, so that a value moving to an
-    empty neighbouring column would go unseen; a mask of the null positions is hashed as well.
-    """
-    nulls = " | ".join(f"if(`{name}` is null, {1 << bit}L, 0L)" for bit, name in enumerate(columns))
-    values = ", ".join(f"`{name}`" for name in columns)
-    digests = {name: F.expr(f"xxhash64('{name}', _nulls, {values})") for name in DIGEST_COLUMNS}
-    return frame.withColumn("_nulls", F.expr(nulls)).withColumns(digests).drop("_nulls")
+    """Add `DIGEST_COLUMNS`, equal for rows that agree in `columns`, nulls and NaN included."""
+    # Spark's hash skips nulls, so a value that moved to an empty neighbouring column would go
+    # unseen without a separator. No text, bigint or double has the four bytes of this one.
+    values = ", -1, ".join(f"`{name}`" for name in columns)
+    # Inside a struct, the hashing gets methods of its own. Inline and next to the staging casts, it
+    # would make the generated method too long for the JVM to compile.
+    packed = frame.withColumn("_packed", F.expr(f"struct({values})"))
+    digests = {name: F.expr(f"xxhash64('{name}', _packed)") for name in DIGEST_COLUMNS}
+    return packed.withColumns(digests).drop("_packed")
 
 
 def digest_sums(sign: Column | int = 1) -> dict[str, Column]:

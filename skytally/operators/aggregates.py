@@ -41,5 +41,5 @@ def with_group_totals(rows: Pinned, keys: Sequence[str], **measures: Column) ->
         group = Window.partitionBy(*keys)
         columns = {name: measure.over(group) for name, measure in measures.items()}
         return rows.transform(lambda frame: frame.withColumns(columns))
-    totals = pin(summarise(rows.frame, keys, **measures))
-    return rows.transform(lambda frame: join_null_safe(frame, totals.for_join(), keys))
+    totals = pin(summarise(rows.frame, keys, **measures)).for_join()
+    return rows.transform(lambda frame: join_null_safe(frame.drop(*measures), totals, keys))

@@ -18,8 +18,8 @@ LONGEST_SHORT_TEXT = 32
 
 
 def _deletion_keys(texts: DataFrame, max_edits: int) -> DataFrame:
-    """One `key` for each remainder; `shape` identifies the positions that were deleted."""
-    rows = texts.selectExpr("*", "text as rest", "1 as cut", "0L as shape")
+    """One `key` for each remainder; `shape` identifies the length and the deleted positions."""
+    rows = texts.selectExpr("*", "text as rest", "1 as cut", "length(text) as shape")
     for _ in range(max_edits):
         # Cuts move only rightwards, and the position past the end deletes nothing.
         rows = rows.withColumn("cut", F.expr("explode(sequence(cut, length(rest) + 1))"))

@@ -1,21 +1,29 @@
 """Betweenness centrality of one undirected graph, to a stated error.
 
-Many breadth-first searches advance together, one join for each level, and dependencies are then
-added up on the way back (Brandes, "A faster algorithm for betweenness centrality", 2001). Searches
-start from as many nodes as the error demands (Brandes and Pich, 2007), which on a small graph is
-all of them. They are picked by a hash of the node, so reruns agree.
+A breadth-first search from a root counts shortest paths on the way out and adds up each node's
+part in them on the way back (Brandes, "A faster algorithm for betweenness centrality", 2001).
+Searches start from as many roots as the error demands (Brandes and Pich, 2007), which on a small
+graph is every node. Roots are picked by a hash of the node, so reruns agree.
+
+Links that are measured to be small are broadcast, and the roots are dealt out among the tasks.
+Otherwise all searches advance together, with one join for each level.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import or_zero
 from skytally.operators.aggregates import summarise
+from skytally.operators.graph.blocks import sent_by_value
 from skytally.operators.graph.links import both_directions
 from skytally.operators.joins import look_up_roles
-from skytally.operators.pinning import Pinned, pin, pin_state
+from skytally.operators.pinning import pin, pin_state
+from skytally.session import shuffle_partitions
 
 FIRST_SEARCHES = 2048
 # The stated error must hold at this many standard errors: about one miss in 150,000 nodes.
@@ -23,32 +31,71 @@ _STANDARD_ERRORS = 4.5
 _SEARCH = ["root", "id"]
 
 
-def _pass_on(values: DataFrame, links: Pinned) -> DataFrame:
-    """Within each search, give every node the sum of its neighbours' `value`."""
-    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # With the links at hand in every task, a search stays in one and its sums need no shuffle.
-    values = values.repartition(tasks, "root") if links.small else values
-    sent = values.withColumnRenamed("id", "sender").join(links.for_join(), "sender")
-    return summarise(sent, _SEARCH, value=F.sum("value"))
+@sent_by_value
+def _search(root: int, starts: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    """How many of the root's shortest paths run through each node, given adjacency lists."""
+    paths, dependency = np.zeros((2, len(starts) - 1))
+    paths[root] = 1
+    frontier, steps = np.array([root]), []
+    while len(frontier):
+        degrees = starts[frontier + 1] - starts[frontier]
+        offsets = np.repeat(starts[frontier + 1] - np.cumsum(degrees), degrees)
+        near, far = np.repeat(frontier, degrees), neighbours[offsets + np.arange(len(offsets))]
+        is_new = paths[far] == 0
+        steps.append((near[is_new], far[is_new]))
+        np.add.at(paths, far[is_new], paths[near[is_new]])
+        frontier = np.unique(far[is_new])
+    for near, far in reversed(steps[1:]):
+        np.add.at(dependency, near, paths[near] / paths[far] * (1 + dependency[far]))
+    return dependency
+
+
+def _search_in_tasks(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Partial sums of each node's dependencies, and of their squares, from broadcast links."""
+    spark = roots.sparkSession
+    ordered = links.toArrow().sort_by("sender")
+    ids, starts = np.unique(ordered["sender"].to_numpy(), return_index=True)
+    lists = (ids, np.append(starts, len(ordered)), np.searchsorted(ids, ordered["id"].to_numpy()))
+    graph = spark.sparkContext.broadcast(lists)
+
+    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nodes, *adjacency = graph.value
+        for batch in batches:
+            sums, squares = np.zeros((2, len(nodes)))
+            for root in np.searchsorted(nodes, batch["id"].to_numpy()):
+                dependency = _search(root, *adjacency)
+                sums += dependency
+                squares += dependency**2
+            yield pa.record_batch({"id": nodes, "sum": sums, "squares": squares}).filter(sums > 0)
 
+    dealt = roots.select("id").repartition(shuffle_partitions(spark), "id")
+    return dealt.mapInArrow(search_all, "id bigint, sum double, squares double")
 
-def _dependencies(roots: DataFrame, links: Pinned) -> DataFrame:
-    """How many shortest paths from each root run through each other node, as `dependency`."""
-    levels = [pin_state(roots.selectExpr("id as root", "id", "1d as paths"))]
-    while levels[-1].rows:
-        reached = _pass_on(levels[-1].frame.withColumnRenamed("paths", "value"), links)
+
+def _search_by_joins(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The same as `_search_in_tasks`, for links of any size."""
+
+    def pass_on(values: DataFrame) -> DataFrame:
+        sent = values.withColumnRenamed("id", "sender").join(links, "sender")
+        return summarise(sent, _SEARCH, value=F.sum("value"))
+
+    levels, level = [], pin_state(roots.selectExpr("id as root", "id", "1d as paths"))
+    while level.rows:
+        levels.append(level.frame)
+        reached = pass_on(level.frame.withColumnRenamed("paths", "value"))
         # Links run both ways, so a node seen before lies on one of the last two levels.
-        seen = reduce(DataFrame.union, (level.frame.select(*_SEARCH) for level in levels[-2:]))
-        new = reached.join(seen, _SEARCH, "left_anti")
-        levels.append(pin_state(new.withColumnRenamed("value", "paths")))
-
-    done = [level.frame.withColumn("dependency", F.lit(0.0)) for level in levels[-2:][:1]]
-    for level in reversed(levels[1:-2]):
-        owed = _pass_on(done[-1].selectExpr(*_SEARCH, "(1 + dependency) / paths as value"), links)
-        credited = level.frame.join(owed, _SEARCH, "left")
+        new = reached.join(reduce(DataFrame.union, levels[-2:]), _SEARCH, "left_anti")
+        level = pin_state(new.withColumnRenamed("value", "paths"))
+
+    done = [level.frame.withColumn("dependency", F.lit(0.0))]
+    for nearer in reversed(levels[1:]):
+        owed = pass_on(done[-1].selectExpr(*_SEARCH, "(1 + dependency) / paths as value"))
         dependency = (F.col("paths") * or_zero("value")).alias("dependency")
-        done.append(pin_state(credited.select(*_SEARCH, "paths", dependency)).frame)
-    return reduce(DataFrame.union, done)
+        credited = nearer.join(owed, _SEARCH, "left").select(*_SEARCH, "paths", dependency)
+        done.append(pin_state(credited).frame)
+    return reduce(DataFrame.union, done).selectExpr(
+        "id", "dependency as sum", "dependency * dependency as squares"
+    )
 
 
 def betweenness(links: DataFrame, error: float, first_searches: int = FIRST_SEARCHES) -> DataFrame:
@@ -59,23 +106,29 @@ def betweenness(links: DataFrame, error: float, first_searches: int = FIRST_SEAR
     nodes = summarise(mutual, [F.col("src").alias("node")], neighbours=F.count("*"))
     draw = F.expr("shiftrightunsigned(xxhash64(node), 11) / pow(2, 53)")
     nodes = pin(nodes.withColumns({"id": F.monotonically_increasing_id(), "draw": draw}))
-    ids = nodes.transform(lambda frame: frame.select("node", "id"))
-    numbered = pin(look_up_roles(mutual, ids, {"src": ["sender"], "dst": ["id"]}).select("sender", "id"))
+    ids = nodes.for_join().select("node", "id")
+    numbered = pin(look_up_roles(mutual, ids, {"src": ["sender"], "dst": ["id"]}).drop("src", "dst"))
+    search = _search_in_tasks if numbered.small else _search_by_joins
 
-    share = F.col("dependency") / max(nodes.rows - 2, 1)
+    population, targets = max(nodes.rows, 1), max(nodes.rows - 2, 1)
     batches, covered, searches, wanted = [], 0.0, 0, first_searches
     while covered < 1 and searches < wanted:
         # A tenth more than wanted, so that chance seldom leaves the sample just short.
-        low, covered = covered, covered + 1.1 * (wanted - searches) / max(nodes.rows, 1)
+        low, covered = covered, covered + (1.1 * wanted - searches) / population
         roots = nodes.frame.where((F.col("draw") >= low) & (F.col("draw") < covered))
         searches = nodes.rows if covered >= 1 else searches + roots.count()
-        batches.append(_dependencies(roots, numbered))
-        sums = summarise(reduce(DataFrame.union, batches), ["id"], sum=F.sum(share), sq=F.sum(share**2))
-        spread = F.max(F.expr(f"try_divide(sq, {searches}) - pow(try_divide(sum, {searches}), 2)"))
-        sums = pin(sums, variance=spread)
-        unbounded = (sums.metrics["variance"] or 0) * (_STANDARD_ERRORS / error) ** 2
-        wanted = max(first_searches, unbounded / (1 + unbounded / max(nodes.rows, 1)))
+        batches.append(search(roots, numbered.frame))
+        sums = pin_state(
+            summarise(
+                reduce(DataFrame.union, batches), ["id"], sum=F.sum("sum"), squares=F.sum("squares")
+            ),
+            scatter=F.max(F.expr(f"squares - try_divide(sum * sum, {searches})")),
+        )
+        batches = [sums.frame]
+        variance = (sums.metrics["scatter"] or 0) / max(searches, 1) / targets**2
+        with_replacement = variance * (_STANDARD_ERRORS / error) ** 2
+        wanted = max(first_searches, with_replacement / (1 + with_replacement / population))
 
     other_roots = searches - (F.col("draw") < covered).cast("int")
-    estimate = F.round(or_zero(F.try_divide("sum", other_roots)), 10).alias("betweenness")
+    estimate = F.round(or_zero(F.try_divide("sum", other_roots)) / targets, 10).alias("betweenness")
     return nodes.frame.join(sums.for_join(), "id", "left").select("node", "neighbours", estimate)

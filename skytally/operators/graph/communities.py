@@ -88,7 +88,7 @@ def modularity_communities(links: DataFrame, known_groups: DataFrame) -> DataFra
     members, merged = _merge_greedily(mutual, alone, whole)
 
     groups = pin(known_groups.select("node", "group"))
-    grouped = look_up_roles(mutual.frame, groups, {"src": ["src_group"], "dst": ["dst_group"]})
+    grouped = look_up_roles(mutual.frame, groups.for_join(), {"src": ["src_group"], "dst": ["dst_group"]})
     between_groups = grouped.selectExpr("src_group as src", "dst_group as dst", "weight")
     if _modularity(merged.frame, whole) < _modularity(between_groups, whole) - 1e-12:
         parts = connected_components(grouped.where("src_group <=> dst_group"), [])

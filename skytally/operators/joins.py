@@ -5,27 +5,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.pinning import Pinned
-
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join in which null matches null. The keys come first in the result, once."""
-    packed = F.struct(*keys)
-    left, right = (side.withColumn("_keys", packed).drop(*keys) for side in (left, right))
-    return left.join(right, "_keys", how).select("_keys.*", "*").drop("_keys")
+    """An equi-join in which null matches null; the left columns, then the other right ones."""
+    packed = F.expr(f"struct({', '.join(f'`{key}`' for key in keys)})")
+    sides = (side.withColumn("_keys", packed).drop(*keys) for side in (left, right))
+    joined = DataFrame.join(*sides, "_keys", how)
+    names = dict.fromkeys([*left.columns, *joined.columns[1:]])
+    return joined.selectExpr(*(f"_keys.`{name}`" if name in keys else f"`{name}`" for name in names))
 
 
 def look_up_roles(
-    facts: DataFrame, dimension: Pinned, roles: Mapping[str, Sequence[str]], how: str = "left"
+    facts: DataFrame, dimension: DataFrame, roles: Mapping[str, Sequence[str]], how: str = "left"
 ) -> DataFrame:
     """Join a dimension whose first column is its unique key, once for each role it plays.
 
     `roles` maps a column of `facts` to the names that the dimension's other columns take.
     """
+    columns = [*facts.columns, *(name for names in roles.values() for name in names)]
     for key, names in roles.items():
-        facts = facts.join(dimension.for_join().toDF(key, *names), key, how).select(
-            *facts.columns, *names
-        )
-    return facts
+        facts = facts.join(dimension.toDF(key, *names), key, how)
+    return facts.select(*columns)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import summarise
+from skytally.operators.pinning import pin
 from skytally.operators.ranking import ascending, sorted_with_position
 from skytally.plans.dashboard.products import route_key
 from skytally.plans.layers.coordinates import read_coordinates, with_coordinates
@@ -17,7 +18,7 @@ from skytally.sources.json_files import read_json_records, write_json_lines
 
 def all_routes(routes: DataFrame, coordinates: DataFrame) -> DataFrame:
     """Every row of the route mart with coordinates, in key order and with its `position`."""
-    placed = with_coordinates(routes, coordinates)
+    placed = with_coordinates(routes, pin(coordinates).for_join())
     return sorted_with_position(placed, ascending(ROUTE_MART_KEYS), "position")
 
 

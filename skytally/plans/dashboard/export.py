@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,15 @@ from skytally.plans.layers.build import Layers
 from skytally.plans.layers.coordinates import END_COORDINATES, read_coordinates
 from skytally.plans.layers.marts import market_monthly, read_routes
 from skytally.plans.layers.staging import read_flights
-from skytally.schema import MARKET_MART_KEYS, PAID, ROUTE_YEAR, TOTAL_PAID, YEAR
+from skytally.schema import (
+    DESTINATION,
+    MARKET_MART_KEYS,
+    ORIGIN,
+    PAID,
+    ROUTE_YEAR,
+    TOTAL_PAID,
+    YEAR,
+)
 from skytally.session import run_together, scratch_folder
 from skytally.sources import json_files
 from skytally.sources.files import Location
@@ -29,6 +37,8 @@ MARKET = "mercado_mensal"
 REGIONAL = "regional_mensal"
 DATA_OUTPUTS = (ROUTES, CARRIERS, MARKET, REGIONAL)
 
+_ROUTE_YEAR_SCHEMA = f"{YEAR} bigint, {ORIGIN} string, {DESTINATION} string"
+
 log = logging.getLogger(__name__)
 
 
@@ -158,11 +168,19 @@ def export_dashboard(
         dashboard.write_once(output, run, write)
         on_output(output)
 
+    def write_routes() -> None:
+        top = products.top_routes_annual(layers.routes, coordinates, options.top_routes)
+        dashboard.write_routes(top)
+
+    def write_carriers() -> None:
+        # Going by the written routes keeps the two files consistent across a restart.
+        mapped = pin(dashboard.read(ROUTES, _ROUTE_YEAR_SCHEMA).drop("record"))
+        lists = products.route_carrier_share(layers.flights, mapped, options.top_carriers)
+        dashboard.write_carriers(lists)
+
     def route_outputs() -> None:
-        top = pin(products.top_routes_annual(layers.routes, coordinates, options.top_routes))
-        lists = partial(products.route_carrier_share, layers.flights, top, options.top_carriers)
-        publish(ROUTES, lambda: dashboard.write_routes(top.frame))
-        publish(CARRIERS, lambda: dashboard.write_carriers(lists()))
+        publish(ROUTES, write_routes)
+        publish(CARRIERS, write_carriers)
 
     def market_output() -> None:
         publish(MARKET, lambda: dashboard.write_market(layers.market, options.market_as_array))
@@ -198,8 +216,8 @@ def run_top_routes_annual(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_route_carrier_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five leading carriers of each top route with their share of its passengers."""
     layers = Layers.derived(read_flights(spark, data_dir))
-    top = pin(products.busiest_routes(layers.routes).select(*ROUTE_YEAR))
-    lists = products.route_carrier_share(layers.flights, top)
+    lists = products.route_carrier_share(layers.flights, products.top_route_keys(layers.routes))
+    lists = pin(lists).frame
     DashboardFolder.scratch(spark).write_carriers(lists)
     return lists
 

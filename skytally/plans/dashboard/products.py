@@ -56,36 +56,52 @@ def top_routes_annual(
     return null_non_finite(with_coordinates(busiest, coordinates))
 
 
+def top_route_keys(routes: DataFrame, limit: int = TOP_ROUTES) -> Pinned:
+    """The distinct years and airport pairs among the busiest routes."""
+    return pin(busiest_routes(routes, limit).select(*ROUTE_YEAR).distinct())
+
+
 def route_key() -> Column:
     """The text by which the dashboard finds a route's carriers, such as `2019|AAAA|BBBB`."""
     return F.concat_ws("|", *ROUTE_YEAR)
 
 
+def on_top_routes(flights: DataFrame, top_routes: Pinned) -> DataFrame:
+    """The rows of the top routes' years and airport pairs, once each however many top rows match."""
+    return flights.join(top_routes.for_join().select(*ROUTE_YEAR), list(ROUTE_YEAR), "left_semi")
+
+
+def carrier_passengers(flights: DataFrame) -> DataFrame:
+    """Paid passengers per year, route and carrier, where a carrier is a code and a name."""
+    return summarise(flights, [*ROUTE_YEAR, CARRIER, CARRIER_NAME], **{PAID: F.sum(PAID)})
+
+
 def carrier_shares(flights: DataFrame, top_routes: Pinned) -> DataFrame:
     """Every carrier's paid passengers on the top routes, and as `pct` its fraction of the route's.
 
-    A carrier is a code and a name. The semi join runs before the aggregation, so that only rows of
-    the top routes are shuffled, and once only however many top rows an airport pair has.
+    Rows are narrowed to the top routes before they are aggregated, so no others are shuffled.
     """
-    wanted = top_routes.for_join().select(*ROUTE_YEAR)
-    on_top_routes = flights.join(wanted, list(ROUTE_YEAR), "left_semi")
-    carried = summarise(on_top_routes, [*ROUTE_YEAR, CARRIER, CARRIER_NAME], **{PAID: F.sum(PAID)})
-    carried = with_group_totals(pin(carried), ROUTE_YEAR, route_paid=F.sum(PAID)).frame
-    return carried.withColumn("pct", F.try_divide(PAID, "route_paid")).drop("route_paid")
+    carried = pin(carrier_passengers(on_top_routes(flights, top_routes)))
+    shares = with_group_totals(carried, ROUTE_YEAR, route_paid=F.sum(PAID)).frame
+    return shares.withColumn("pct", F.try_divide(PAID, "route_paid")).drop("route_paid")
 
 
 def leading_carriers(shares: DataFrame, limit: int = TOP_CARRIERS) -> DataFrame:
     """Each route's first carriers with their `place`; an unknown count ranks below a real 0."""
     order = [F.desc_nulls_last(PAID), *ascending([CARRIER, CARRIER_NAME])]
-    return top_per_group(shares, ROUTE_YEAR, order, limit, "place").withColumn(PAID, or_zero(PAID))
+    return top_per_group(shares, ROUTE_YEAR, order, limit, "place")
 
 
 def route_carrier_share(
     flights: DataFrame, top_routes: Pinned, limit: int = TOP_CARRIERS
 ) -> DataFrame:
-    """One row per top route and year, with its leading carriers as a ranked list, `empresas`."""
+    """One row per top route and year, with its leading carriers as a ranked list, `empresas`.
+
+    An unknown passenger count is listed as 0, with no share.
+    """
     leaders = leading_carriers(carrier_shares(flights, top_routes), limit)
-    entry = F.struct(F.col(CARRIER).alias("sigla"), F.col(CARRIER_NAME).alias("nome"), PAID, "pct")
+    code, name = F.col(CARRIER).alias("sigla"), F.col(CARRIER_NAME).alias("nome")
+    entry = F.struct(code, name, or_zero(PAID).alias(PAID), "pct")
     ranked = F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))
     return summarise(leaders, ROUTE_YEAR, route_key=route_key(), empresas=ranked["entry"])
 

@@ -48,7 +48,7 @@ def routes_for_carrier(
     """For every carrier code, the top routes on which it is among the `limit` leaders."""
     leaders = products.leading_carriers(products.carrier_shares(flights, top_routes), limit)
     codes = summarise(
-        leaders.where(filled(CARRIER)), [*ROUTE_YEAR, CARRIER], carrier_passengers=F.sum(PAID)
+        leaders.where(filled(CARRIER)), [*ROUTE_YEAR, CARRIER], carrier_passengers=total(PAID)
     )
     return codes.join(top_routes.for_join(), list(ROUTE_YEAR)).select(
         CARRIER,

@@ -16,6 +16,8 @@ from skytally.session import run_together
 from skytally.sources.tables import read_table
 from skytally.sources.warehouse import Warehouse
 
+LAYER_NAMES = (STAGING_TABLE, ROUTE_MART, MARKET_MART)
+
 
 class Layers(NamedTuple):
     """The staging layer and the two marts of one delivery."""
@@ -27,13 +29,18 @@ class Layers(NamedTuple):
     @classmethod
     def published(cls, warehouse: Warehouse) -> "Layers":
         """The layers that `build_layers` last left in a warehouse."""
-        return cls(*(warehouse.table(name) for name in (STAGING_TABLE, ROUTE_MART, MARKET_MART)))
+        return cls(*map(warehouse.table, LAYER_NAMES))
 
     @classmethod
     def derived(cls, flights: DataFrame) -> "Layers":
         """The layers as unstored views over staged rows."""
         return cls(flights, routes_monthly(flights), market_monthly(flights))
 
+    def expose(self) -> None:
+        """Make the three layers readable by name in this session, whether stored or not."""
+        for name, layer in zip(LAYER_NAMES, self):
+            layer.createOrReplaceTempView(name)
+
 
 def build_layers(
     warehouse: Warehouse, source: str | None = None, label: str | None = None
@@ -74,5 +81,5 @@ def describe_layers(layers: Layers) -> DataFrame:
 
 def run_build_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the staging layer and both marts, and describe them by year."""
-    read_table(spark, data_dir, "flight_stats").createOrReplaceTempView("flight_stats")
+    read_table(spark, data_dir, "flight_stats", spread=True).createOrReplaceTempView("flight_stats")
     return describe_layers(build_layers(Warehouse.scratch(spark), source="flight_stats"))

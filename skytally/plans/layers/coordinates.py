@@ -73,12 +73,12 @@ def located(coordinates: DataFrame) -> DataFrame:
 def with_coordinates(routes: DataFrame, coordinates: DataFrame, how: str = "left") -> DataFrame:
     """Add `END_COORDINATES` by exact code; by default a miss keeps the route, with nulls."""
     roles = {ORIGIN: END_COORDINATES[:2], DESTINATION: END_COORDINATES[2:]}
-    return look_up_roles(routes, pin(coordinates.select(*COORDINATE_COLUMNS)), roles, how)
+    return look_up_roles(routes, coordinates.select(*COORDINATE_COLUMNS), roles, how)
 
 
 def between_located(routes: DataFrame, coordinates: DataFrame) -> DataFrame:
     """The routes with both ends located, with `END_COORDINATES` and their `direct_km`."""
-    placed = with_coordinates(routes, located(coordinates), "inner")
+    placed = with_coordinates(routes, pin(located(coordinates)).for_join(), "inner")
     return placed.withColumn("direct_km", great_circle_km(*END_COORDINATES))
 
 

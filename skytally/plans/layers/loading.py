@@ -16,17 +16,29 @@ UNLOADED_TABLE = "unloaded_lines"
 DELIVERY_FILE = CsvDialect(";")
 
 
-def load_delivery(warehouse: Warehouse, path: str, label: str | None = None) -> DataFrame:
-    """Replace the raw table with the file at `path`, all 38 columns as text, and return it.
+def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The raw rows of a delivered file, all 38 columns as text, and the lines that give none.
 
-    The first line is skipped. Later lines without exactly 38 well-formed fields are set aside in
-    `UNLOADED_TABLE`. If the load fails, the previous raw table stays in place.
+    The first line is skipped. A later line gives a row if it has exactly 38 well-formed fields.
     """
-    lines = read_lines(warehouse.spark, path).where("not is_first").select("line")
+    lines = read_lines(spark, path).where("not is_first").select("line")
     rows = DELIVERY_FILE.split(lines, RAW_COLUMNS)
-    reason = F.when(F.col("line") == "", "empty").otherwise("malformed").alias("reason")
-    warehouse.publish(UNLOADED_TABLE, rows.where("not well_formed").select("line", reason), label)
-    return warehouse.publish(RAW_TABLE, rows.where("well_formed").selectExpr(*RAW_COLUMNS), label)
+    reason = "if(line = '', 'empty', 'malformed') as reason"
+    return (
+        rows.where("well_formed").selectExpr(*RAW_COLUMNS),
+        rows.where("not well_formed").selectExpr("line", reason),
+    )
+
+
+def load_delivery(warehouse: Warehouse, path: str, label: str | None = None) -> DataFrame:
+    """Replace the raw table with the file at `path`, and return it.
+
+    Lines that cannot be loaded are set aside in `UNLOADED_TABLE`. The raw table is switched last,
+    so a load that fails at any point leaves the previous one in place.
+    """
+    rows, unloaded = read_delivery(warehouse.spark, path)
+    warehouse.publish(UNLOADED_TABLE, unloaded, label)
+    return warehouse.publish(RAW_TABLE, rows, label)
 
 
 def restore_delivery(archived_lines: DataFrame, day: date | None) -> str:

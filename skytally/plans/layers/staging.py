@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import blank_to_null, to_double, to_integer
+from skytally.functions.cells import blank_to_null_sql, double_sql, integer_sql
 from skytally.schema import FIGURES, INTEGER_COLUMNS, MONTH, STAGED_NAMES, TRIMMED_COLUMNS, YEAR
 from skytally.sources.tables import read_table
 from skytally.sources.warehouse import Warehouse
@@ -11,15 +11,17 @@ from skytally.sources.warehouse import Warehouse
 STAGING_TABLE = "staged_flights"
 
 
-def staged_value(raw_name: str) -> Column:
-    """What staging makes of one raw column."""
-    if raw_name in INTEGER_COLUMNS:
-        return to_integer(raw_name)
-    if raw_name in FIGURES:
-        return to_double(raw_name)
-    if STAGED_NAMES.get(raw_name) in TRIMMED_COLUMNS:
-        return blank_to_null(raw_name)
-    return F.expr(f"`{raw_name}`")
+def _staged_sql(raw_name: str) -> str:
+    name = STAGED_NAMES.get(raw_name, raw_name)
+    if name in INTEGER_COLUMNS:
+        value = integer_sql(raw_name)
+    elif name in FIGURES:
+        value = double_sql(raw_name)
+    elif name in TRIMMED_COLUMNS:
+        value = blank_to_null_sql(raw_name)
+    else:
+        value = f"`{raw_name}`"
+    return f"{value} as `{name}`"
 
 
 def has_period() -> Column:
@@ -28,12 +30,12 @@ def has_period() -> Column:
     Testing the converted value rather than the text is what catches repeated headers, blank rows
     and trailers alike.
     """
-    return to_integer(YEAR).isNotNull() & to_integer(MONTH).isNotNull()
+    return F.expr(f"{integer_sql(YEAR)} is not null and {integer_sql(MONTH)} is not null")
 
 
 def convert(raw: DataFrame) -> DataFrame:
     """Rename, type and clean the raw columns of every row; other columns pass through."""
-    return raw.select(*(staged_value(c).alias(STAGED_NAMES.get(c, c)) for c in raw.columns))
+    return raw.selectExpr(*map(_staged_sql, raw.columns))
 
 
 def stage(raw: DataFrame) -> DataFrame:
@@ -44,11 +46,12 @@ def stage(raw: DataFrame) -> DataFrame:
     return convert(raw.where(has_period()))
 
 
-def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_flights(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The current delivery, staged on the fly, so that a job converts only the columns it uses."""
-    return stage(read_table(spark, data_dir, "flight_stats"))
+    return stage(read_table(spark, data_dir, "flight_stats", spread))
 
 
 def run_staged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the typed staging layer, without header and blank rows."""
-    return Warehouse.scratch(spark).publish(STAGING_TABLE, read_flights(spark, data_dir))
+    flights = read_flights(spark, data_dir, spread=True)
+    return Warehouse.scratch(spark).publish(STAGING_TABLE, flights)

@@ -20,6 +20,8 @@ from skytally.schema import CARRIER, DEPARTURES, DISTANCE, FUEL, MONTH, PERIOD,
 TEST_MONTHS = (4, 8, 12)
 # Rows further from the first fit than this many root-mean-square errors are left out of the second.
 OUTLIER_ERRORS = 3
+# Beyond this, an exponential is no longer a finite double.
+_LARGEST_LOG = 709.0
 
 # Logarithms around a typical flight, held within what aircraft do, so that a misfiled distance or
 # payload cannot send the quadratic terms off the scale.
@@ -43,7 +45,10 @@ def _fit_rate(train: DataFrame) -> tuple[Column, float]:
 
 
 def fuel_imputation(flights: DataFrame) -> Fitted:
-    """An estimate for every flown row, learned from the reported fuel outside `TEST_MONTHS`."""
+    """An estimate for every flown row, learned from the reported fuel outside `TEST_MONTHS`.
+
+    No estimate implies a rate beyond those reported, and without any report all estimates are 0.
+    """
     reported = F.col("reported_litres")
     split = F.when(reported.isNull(), "impute").when(F.col(MONTH).isin(*TEST_MONTHS), "test")
     flown = (
@@ -68,7 +73,8 @@ def fuel_imputation(flights: DataFrame) -> Fitted:
         fitted, error = _fit_rate(train)
         fitted, _ = _fit_rate(train.where(F.abs(rate - fitted) <= OUTLIER_ERRORS * error + 1e-4))
     log_litres = F.greatest(F.lit(lowest), F.least(F.lit(highest), fitted)) + F.log(DISTANCE)
-    estimate = F.exp(F.least(log_litres, F.lit(700.0)))
+    has_learned = stored.metrics["lowest"] is not None
+    estimate = F.exp(F.least(log_litres, F.lit(_LARGEST_LOG))) if has_learned else F.lit(0.0)
     rows = described.select(*flown.columns, estimate.alias("estimated_litres"))
 
     def median_error(litres: Column) -> Column:

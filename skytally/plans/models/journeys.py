@@ -45,11 +45,15 @@ class Assumptions:
 
 def _legs(flights: DataFrame, coordinates: DataFrame, connecting_share: float) -> Pinned:
     """Each year's legs, with the passengers that may `feed` or come `onward` from a connection."""
-    legs = pin(summarise(as_links(flights), _LEG, paid=F.sum(PAID)).where("paid > 0"))
-    legs = with_group_totals(legs, [YEAR, "src"], src_size=F.sum("paid"))
+    totals = summarise(as_links(flights), _LEG, paid=F.sum(PAID)).where("paid > 0")
+    # An airport's size is all the passengers it handles, so each leg also appears reversed.
+    ends = totals.selectExpr(
+        YEAR, "paid", "stack(2, src, dst, true, dst, src, false) as (src, dst, is_real)"
+    )
+    legs = with_group_totals(pin(ends), [YEAR, "src"], src_size=F.sum("paid"))
     legs = with_group_totals(legs, [YEAR, "dst"], dst_size=F.sum("paid"))
     roles = {end: [f"{end}_lat", f"{end}_lon"] for end in ("src", "dst")}
-    placed = look_up_roles(legs.frame, pin(located(coordinates)), roles)
+    placed = look_up_roles(legs.frame.where("is_real"), pin(located(coordinates)).for_join(), roles)
     placed = placed.withColumn("km", great_circle_km(*roles["src"], *roles["dst"]))
     # Without coordinates a detour cannot be judged, so such a leg has only nonstop passengers.
     able = f"if(km > 0, {connecting_share}d, 0) * paid / (double(src_size) + dst_size)"
@@ -88,7 +92,7 @@ def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
     direct_km = great_circle_km("src_lat", "src_lon", "dst_lat", "dst_lon")
     detour = F.try_divide(F.col("first_km") + F.col("second_km"), direct_km)
     slack = (assumptions.longest_detour - detour) / (assumptions.longest_detour - 1)
-    directness = F.when(slack > 1, 1.0).otherwise(slack)
+    directness = F.when(slack > 0.999, 1.0).otherwise(slack)
     journeys = F.floor(most * directness * F.coalesce("appeal", F.lit(1.0))).alias("journeys")
     itineraries = pairs.join(nonstops, _LEG, "left").select(*_LEG, "hub", journeys)
     return itineraries.where(F.col("journeys") >= assumptions.fewest_journeys)

@@ -14,11 +14,11 @@ from skytally.plans.scope import has_route
 from skytally.schema import (
     CARRIER,
     FILING,
+    FILING_CONTENT,
     ORIGIN_STATE,
     PAID,
     PERIOD,
     ROUTE_MART_KEYS,
-    STAGED_COLUMNS,
     TOTAL_PAID,
     TOTAL_PASSENGERS,
 )
@@ -29,7 +29,7 @@ def duplicate_filings(flights: DataFrame) -> DataFrame:
 
     One version means pure copies; more mean that the rows contradict each other.
     """
-    digested = with_row_digest(flights, STAGED_COLUMNS)
+    digested = with_row_digest(flights, FILING_CONTENT)
     versions = summarise(digested, [*FILING, PAID, *DIGEST_COLUMNS], copies=F.count("*"))
     filings = summarise(
         versions,
@@ -79,7 +79,7 @@ def carrier_reporting_gaps(flights: DataFrame) -> DataFrame:
 
 def run_duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List filings that occur more than once and the passengers counted twice."""
-    return duplicate_filings(read_flights(spark, data_dir))
+    return duplicate_filings(read_flights(spark, data_dir, spread=True))
 
 
 def run_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

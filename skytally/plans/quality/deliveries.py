@@ -1,13 +1,15 @@
 """Checks on delivered files, to be run before one of them replaces the raw table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import summarise
 from skytally.plans.layers.loading import DELIVERY_FILE
-from skytally.plans.layers.staging import has_period
+from skytally.plans.layers.staging import STAGING_TABLE, has_period
 from skytally.schema import DELIVERY, RAW_COLUMNS
+from skytally.sources.delimited import read_lines
 from skytally.sources.tables import read_table
+from skytally.sources.warehouse import Warehouse
 
 LINE_KINDS = ("empty", "malformed", "bad_period", "usable")
 
@@ -46,6 +48,19 @@ def delivery_validation(lines: DataFrame) -> DataFrame:
     return report.withColumn("shrank", F.col("usable_lines") < before)
 
 
+def validate_file(warehouse: Warehouse, path: str) -> Row:
+    """The same checks for one new file, whose usable lines are held against the staged rows."""
+    lines = read_lines(warehouse.spark, path).selectExpr(
+        "int(not is_first) as line_no", f"current_date() as {DELIVERY}", "line"
+    )
+    loaded = warehouse.table(STAGING_TABLE).count() if warehouse.exists(STAGING_TABLE) else 0
+    report = delivery_validation(lines).withColumn("shrank", F.col("usable_lines") < loaded)
+    verdict = report.drop(DELIVERY).first()
+    if verdict is None:
+        raise ValueError(f"{path} holds no lines.")
+    return verdict
+
+
 def run_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file's header, broken lines, unusable periods and length."""
-    return delivery_validation(read_table(spark, data_dir, "delivery_lines"))
+    return delivery_validation(read_table(spark, data_dir, "delivery_lines", spread=True))

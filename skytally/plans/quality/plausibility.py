@@ -91,7 +91,7 @@ def traffic_anomalies(flights: DataFrame, threshold: float = 6, min_months: int
 
 def run_measure_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count impossible or contradictory figures per carrier and year."""
-    return measure_rule_violations(read_flights(spark, data_dir))
+    return measure_rule_violations(read_flights(spark, data_dir, spread=True))
 
 
 def run_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,7 @@ def run_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cast_failure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells of every figure that staging silently turns into null."""
-    return cast_failure_profile(read_table(spark, data_dir, "flight_stats"))
+    return cast_failure_profile(read_table(spark, data_dir, "flight_stats", spread=True))
 
 
 def run_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 """What successive deliveries did to single filings."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.fingerprints import DIGEST_COLUMNS, digest_sums, with_row_digest
@@ -10,12 +8,8 @@ from skytally.functions.measures import total
 from skytally.functions.periods import first_day, in_calendar, month_number
 from skytally.operators.aggregates import first_per_key, summarise
 from skytally.plans.layers.staging import stage
-from skytally.schema import CARRIER, DELIVERY, FILING, PAID, STAGED_COLUMNS
-from skytally.sources.tables import delivery_dates, read_table
-
-
-def _calendar(days: list[date]) -> Column:
-    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+from skytally.schema import CARRIER, DELIVERY, FILING, FILING_CONTENT, PAID
+from skytally.sources.tables import calendar_of, delivery_dates, next_delivery, read_table
 
 
 def delivery_diff(archive: DataFrame) -> DataFrame:
@@ -24,11 +18,11 @@ def delivery_diff(archive: DataFrame) -> DataFrame:
     Every row counts for its own delivery and against the next. One aggregation of row digests then
     compares all pairs of deliveries in all columns, without a join and without shuffling them.
     """
-    calendar = _calendar(delivery_dates(archive))
-    following = F.get(calendar, F.array_position(calendar, F.col(DELIVERY)).cast("int"))
+    calendar = calendar_of(delivery_dates(archive))
+    following = next_delivery(calendar)
     is_after = F.col("is_after")
     sides = (
-        with_row_digest(stage(archive), STAGED_COLUMNS)
+        with_row_digest(stage(archive), FILING_CONTENT)
         .withColumn("is_after", F.explode(F.array(F.lit(True), F.lit(False))))
         .withColumn(DELIVERY, F.when(is_after, F.col(DELIVERY)).otherwise(following))
         .where(F.col(DELIVERY) > F.array_min(calendar))
@@ -55,7 +49,7 @@ def late_filings(archive: DataFrame) -> DataFrame:
     A filing could first have appeared in the first delivery after its month. Those in the oldest
     delivery are left out, since nobody knows when they arrived.
     """
-    calendar = _calendar(delivery_dates(archive))
+    calendar = calendar_of(delivery_dates(archive))
     delivered = summarise(stage(archive).where(in_calendar()), [*FILING, DELIVERY], paid=F.sum(PAID))
     arrivals = first_per_key(delivered, FILING, DELIVERY)
     month_end, arrival = F.last_day(first_day(month_number())), F.col(DELIVERY)
@@ -70,7 +64,7 @@ def late_filings(archive: DataFrame) -> DataFrame:
 
 def run_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each delivery added, removed or revised, which a plain overwrite hides."""
-    return delivery_diff(read_table(spark, data_dir, "stats_archive"))
+    return delivery_diff(read_table(spark, data_dir, "stats_archive", spread=True))
 
 
 def run_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:

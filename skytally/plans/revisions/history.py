@@ -2,13 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.measures import or_zero
 from skytally.operators.aggregates import first_per_key, summarise
-from skytally.operators.joins import join_null_safe
-from skytally.operators.pinning import pin
 from skytally.plans.layers.marts import totals_of
 from skytally.plans.layers.staging import stage
 from skytally.schema import (
@@ -21,64 +18,73 @@ from skytally.schema import (
     TOTAL_DEPARTURES,
     TOTAL_PAID,
 )
-from skytally.sources.tables import delivery_dates, one_delivery, read_table
+from skytally.sources.tables import calendar_of, delivery_dates, next_delivery, read_table
 from skytally.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "market_revision_history"
 HISTORY_KEYS = (*PERIOD, NATURE, CARRIER)
 _TOTALS = (TOTAL_DEPARTURES, TOTAL_PAID)
-_VERSION = ("valid_from", "valid_to", "version", *_TOTALS)
 
 
-def published_totals(flights: DataFrame, *split_by: str) -> DataFrame:
-    """The departures and paid passengers whose versions are kept."""
-    return summarise(flights, [*split_by, *HISTORY_KEYS], **totals_of(DEPARTURES, PAID))
-
-
-def _opened(day: date | None, version: Column) -> dict[str, Column]:
-    valid_from, valid_to = F.lit(day).cast("date"), F.lit(None).cast("date")
-    return {"valid_from": valid_from, "valid_to": valid_to, "version": version.cast("long")}
+def _delivered_spans(archive: DataFrame, days: list[date]) -> DataFrame:
+    """Each key's totals in each of the deliveries, valid until the next delivery."""
+    flights = stage(archive.where(F.col(DELIVERY).isin(days)))
+    totals = summarise(flights, [DELIVERY, *HISTORY_KEYS], **totals_of(DEPARTURES, PAID))
+    return totals.select(
+        *HISTORY_KEYS,
+        *_TOTALS,
+        F.col(DELIVERY).alias("valid_from"),
+        next_delivery(calendar_of(days)).alias("valid_to"),
+        F.expr("cast(null as struct<version: bigint, valid_to: date>) as stored"),
+    )
 
 
-def _changes(history: DataFrame, totals: DataFrame, day: date) -> DataFrame:
-    """The versions that a delivery closes and those that it opens."""
-    latest = first_per_key(history, HISTORY_KEYS, -F.col("version"))
-    compared = join_null_safe(
-        latest.select(*HISTORY_KEYS, F.struct(*_VERSION).alias("latest")),
-        totals.withColumn("delivered", F.lit(True)),
-        HISTORY_KEYS,
-        "full",
-    )
-    is_open = F.isnotnull("latest") & F.isnull("latest.valid_to")
-    is_delivered = F.isnotnull("delivered")
-    same_totals = F.expr(" and ".join(f"latest.{name} <=> {name}" for name in _TOTALS))
-    closed = F.when(is_open, F.col("latest").withField("valid_to", F.lit(day)))
-    opened = F.when(is_delivered, F.struct(*_VERSION))
-    return (
-        compared.where(~(is_open & is_delivered & same_totals))
-        .withColumns(_opened(day, or_zero("latest.version") + 1))
-        .select(*HISTORY_KEYS, F.inline(F.array_compact(F.array(closed, opened))))
+def _stored_spans(history: DataFrame, first_new_day: date) -> DataFrame:
+    """Each key's latest stored version; an open one is valid until the first new delivery."""
+    return first_per_key(history, HISTORY_KEYS, -F.col("version")).select(
+        *HISTORY_KEYS,
+        *_TOTALS,
+        "valid_from",
+        F.coalesce("valid_to", F.lit(first_new_day)).alias("valid_to"),
+        F.struct("version", "valid_to").alias("stored"),
     )
 
 
-def _first_versions(totals: DataFrame, day: date | None) -> DataFrame:
-    return totals.withColumns(_opened(day, F.lit(1))).select(*HISTORY_KEYS, *_VERSION)
+def _changed_versions(spans: DataFrame) -> DataFrame:
+    """Join adjacent spans of equal totals into versions, and keep those not already stored so."""
+    timeline = Window.partitionBy(*HISTORY_KEYS).orderBy("valid_from")
+    previous = F.lag(F.struct(F.col("valid_to").alias("valid_from"), *_TOTALS)).over(timeline)
+    is_new = ~previous.eqNullSafe(F.struct("valid_from", *_TOTALS))
+    steps = spans.withColumn("step", F.coalesce("stored.version", is_new.cast("long")))
+    versions = summarise(
+        steps.withColumn("version", F.sum("step").over(timeline)),
+        [*HISTORY_KEYS, "version", *_TOTALS],
+        valid_from=F.min("valid_from"),
+        valid_to=F.max_by("valid_to", "valid_from"),
+        was_stored=F.count("stored") > 0,
+        stored_to=F.max("stored.valid_to"),
+    )
+    changed = versions.where("not (was_stored and valid_to <=> stored_to)")
+    return changed.select(*HISTORY_KEYS, "valid_from", "valid_to", "version", *_TOTALS)
 
 
-def extend_history(warehouse: Warehouse, totals: DataFrame, day: date) -> DataFrame:
-    """Record one delivery's `published_totals` in the history table, and return the table.
+def extend_history(warehouse: Warehouse, archive: DataFrame, days: list[date]) -> DataFrame:
+    """Record the archive's deliveries of `days` in the history table, and return the table.
 
-    Deliveries are applied oldest first. One that is not newer than the last applied is ignored, so
-    that repeating a delivery, or a whole backfill, adds no version.
+    One delivery or a backlog of many takes one pass, and only opened and closed versions are
+    written. A delivery that is not newer than the last one applied is ignored, so that repeating a
+    delivery, or a whole backfill, adds no version.
     """
-    label, applied = day.isoformat(), warehouse.label(HISTORY_TABLE)
-    if applied is None:
-        return warehouse.publish(HISTORY_TABLE, _first_versions(totals, day), label)
-    history = warehouse.table(HISTORY_TABLE)
-    if label <= applied:
-        return history
-    changes = _changes(history, totals, day)
-    return warehouse.merge(HISTORY_TABLE, changes, [*HISTORY_KEYS, "version"], label)
+    applied = warehouse.label(HISTORY_TABLE)
+    days = sorted(day for day in days if day.isoformat() > (applied or ""))
+    if applied and not days:
+        return warehouse.table(HISTORY_TABLE)
+    spans = _delivered_spans(archive, days)
+    if applied:
+        spans = spans.union(_stored_spans(warehouse.table(HISTORY_TABLE), days[0]))
+    label = days[-1].isoformat() if days else None
+    keys = [*HISTORY_KEYS, "version"]
+    return warehouse.merge(HISTORY_TABLE, _changed_versions(spans), keys, label)
 
 
 def as_published_on(history: DataFrame, day: date) -> DataFrame:
@@ -87,15 +93,10 @@ def as_published_on(history: DataFrame, day: date) -> DataFrame:
     return history.where(in_force).select(*HISTORY_KEYS, *_TOTALS)
 
 
-def backfill_history(warehouse: Warehouse, archive: DataFrame) -> DataFrame:
-    """Apply all of an archive's deliveries in turn, aggregating its rows only once."""
-    totals = pin(published_totals(stage(archive), DELIVERY)).frame
-    history = _first_versions(one_delivery(totals, None), None)
-    for day in delivery_dates(archive):
-        history = extend_history(warehouse, one_delivery(totals, day), day)
-    return history
-
-
 def run_market_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every published version of each carrier's monthly totals."""
-    return backfill_history(Warehouse.scratch(spark), read_table(spark, data_dir, "stats_archive"))
+    """Backfill the history of each carrier's monthly totals and extend it by the newest delivery."""
+    archive = read_table(spark, data_dir, "stats_archive")
+    days = delivery_dates(archive)
+    warehouse = Warehouse.scratch(spark)
+    extend_history(warehouse, archive, days[:-1])
+    return extend_history(warehouse, archive, days)

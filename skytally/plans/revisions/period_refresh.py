@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.fingerprints import DIGEST_COLUMNS, digest_sums, with_row_digest
 from skytally.functions.measures import or_zero, total
@@ -10,9 +11,9 @@ from skytally.operators.pinning import pin
 from skytally.plans.layers.marts import market_totals
 from skytally.plans.layers.staging import stage
 from skytally.schema import MARKET_MART_KEYS, PERIOD, STAGED_COLUMNS, TOTAL_PAID
-from skytally.session import scratch_folder
+from skytally.session import scratch_folder, shuffle_partitions
 from skytally.sources.files import Location
-from skytally.sources.tables import last_two_dates, one_delivery, read_table
+from skytally.sources.tables import empty_table, last_two_dates, one_delivery, read_table
 
 _STORED_SCHEMA = (
     "natureza string, empresa_sigla string, empresa_nome string, empresa_nacionalidade string, "
@@ -60,7 +61,9 @@ class PeriodMart:
         to_write = plan.for_join().where("action in ('added', 'rebuilt')")
         markers = plan.frame.where("action = 'dropped'").select(*PERIOD)
         rows = fresh.join(to_write, list(PERIOD), "left_semi")
-        rows = rows.unionByName(markers, allowMissingColumns=True).hint("rebalance", *PERIOD)
+        rows = rows.unionByName(markers, allowMissingColumns=True)
+        # Ranges give a month few files, yet let several tasks write a month that is very large.
+        rows = rows.repartitionByRange(shuffle_partitions(self.spark), *MARKET_MART_KEYS)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy=list(PERIOD))
         return plan.frame
@@ -76,7 +79,7 @@ class PeriodMart:
 
     def _stored(self) -> DataFrame:
         if not Location(self.spark, self.folder).exists():
-            return self.spark.createDataFrame([], _STORED_SCHEMA).limit(0)
+            return empty_table(self.spark, StructType.fromDDL(_STORED_SCHEMA))
         rows = self.spark.read.schema(_STORED_SCHEMA).parquet(self.folder)
         return rows.where(F.isnotnull(DIGEST_COLUMNS[0]))
 

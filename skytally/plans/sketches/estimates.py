@@ -15,7 +15,7 @@ from skytally.sources.warehouse import Warehouse
 SUMMARY_TABLE = "origin_month_sketches"
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
-# 2^14 registers: about 8 KB for a full sketch, and a standard error of 0.8 percent.
+# 2^14 registers: 16 KB for a full sketch, and a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
 
 

@@ -93,6 +93,7 @@ ROUTE = (ORIGIN, DESTINATION)
 ROUTE_YEAR = (YEAR, *ROUTE)
 SERVICE = (CARRIER, *ROUTE)
 FILING = (CARRIER, *PERIOD, *ROUTE, NATURE, FLIGHT_GROUP)
+FILING_CONTENT = tuple(name for name in STAGED_COLUMNS if name not in FILING)
 ROUTE_MART_KEYS = (*PERIOD, NATURE, *END_COLUMNS)
 MARKET_MART_KEYS = (*PERIOD, NATURE, CARRIER, CARRIER_NAME, NATIONALITY)
 

@@ -29,6 +29,11 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of tasks for a shuffle, for steps whose cost is not in their input."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

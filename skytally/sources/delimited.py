@@ -55,11 +55,12 @@ class CsvDialect:
         options = {"sep": self.separator, "quote": '"', "escape": '"'}
         schema = ", ".join(f"`{name}` string" for name in names)
         shielded = F.expr(f"if(well_formed, {_replace_sql('line', _STAND_INS)}, null)")
-        originals = {new: old for old, new in _STAND_INS.items()}
-        fields = (f"{_replace_sql(f'_fields.`{name}`', originals)} as `{name}`" for name in names)
+        restored = _replace_sql("field", {new: old for old, new in _STAND_INS.items()})
+        fields = (f"get(_fields, {index}) as `{name}`" for index, name in enumerate(names))
         return (
             lines.withColumn("well_formed", self.has_fields(fewest or len(names), len(names)))
-            .withColumn("_fields", F.from_csv(shielded, schema, options))
+            .withColumn("_parsed", F.from_csv(shielded, schema, options))
+            .selectExpr("*", f"transform(array(_parsed.*), field -> {restored}) as _fields")
             .selectExpr(*lines.columns, "well_formed", *fields)
         )
 

@@ -31,6 +31,17 @@ class Location:
         """Whether what is stored here is a folder."""
         return self._storage.getFileStatus(self._path).isDirectory()
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._storage.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        source = parquet.util.HadoopInputFile.fromPath(self._path, self._settings)
+        with closing(parquet.ParquetFileReader.open(source)) as reader:
+            return reader.getRowGroups().size()
+
     def entries(self) -> list[tuple[str, int]]:
         """Path and size of a folder's visible entries, or of a single file, in name order."""
         listed = self._storage.listStatus(self._path)

@@ -2,15 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.schema import DELIVERY, TABLE_SCHEMAS
+from skytally.sources.files import Location
 
+_WORTH_SPREADING_BYTES = 1024 * 1024
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table with its stated schema, which saves a job over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one input table with its stated schema, which saves a job over the file footers.
+
+    Only one task can read a Parquet row group. Jobs that work hard on every row pass `spread`, so
+    that a lone file with too few row groups for the cores is dealt out among them first. Any larger
+    table is scanned where it lies.
+    """
+    stored = Location(spark, f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored.path)
+    if spread and not stored.is_folder() and stored.size() > _WORTH_SPREADING_BYTES:
+        cores = spark.sparkContext.defaultParallelism
+        if stored.row_groups() <= min(cores // 4, 4):
+            return table.repartition(cores)
+    return table
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that the optimizer recognises as such."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def delivery_dates(archive: DataFrame) -> list[date]:
@@ -18,6 +38,16 @@ def delivery_dates(archive: DataFrame) -> list[date]:
     return sorted(row[DELIVERY] for row in archive.select(DELIVERY).distinct().collect())
 
 
+def calendar_of(days: list[date]) -> Column:
+    """The dates as a constant array."""
+    return F.lit([day.isoformat() for day in days]).cast("array<date>")
+
+
+def next_delivery(calendar: Column) -> Column:
+    """The date in the `calendar` that follows the row's delivery date; null after the last."""
+    return F.get(calendar, F.array_position(calendar, F.col(DELIVERY)).cast("int"))
+
+
 def one_delivery(archive: DataFrame, day: date | None) -> DataFrame:
     """The rows delivered on `day`, without the date; no rows if `day` is None."""
     return archive.where(F.col(DELIVERY) == F.lit(day)).drop(DELIVERY)

@@ -19,6 +19,7 @@ from skytally.operators.aggregates import first_per_key
 from skytally.operators.joins import join_null_safe
 from skytally.session import scratch_folder
 from skytally.sources.files import Location, base_name
+from skytally.sources.tables import empty_table
 
 DELETED = "_deleted"
 MAX_CHANGE_SETS = 8
@@ -134,7 +135,7 @@ class Warehouse:
     def _read(self, name: str, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if version.snapshot is None:
-            return self.spark.createDataFrame([], schema)
+            return empty_table(self.spark, schema)
 
         def scan(folder: str, stored: StructType) -> DataFrame:
             return self.spark.read.schema(stored).parquet(f"{self.root}/{name}/{folder}")

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skytally.operators.aggregates import summarise
 from skytally.plans.layers.loading import DELIVERY_FILE
 from skytally.plans.layers.staging import convert
 from skytally.plans.quality.deliveries import LINE_KINDS, line_kind
 from skytally.schema import DELIVERY, RAW_COLUMNS, STAGED_COLUMNS, TABLE_SCHEMAS
+from skytally.sources.tables import empty_table
 from skytally.sources.warehouse import Warehouse
 from skytally.streaming.runtime import (
     StreamOptions,
@@ -43,7 +45,8 @@ def start_staging(
 
 
 def _stored_lines(warehouse: Warehouse) -> DataFrame:
-    schema = _judged(warehouse.spark.createDataFrame([], TABLE_SCHEMAS["delivery_lines"])).schema
+    no_lines = empty_table(warehouse.spark, StructType.fromDDL(TABLE_SCHEMAS["delivery_lines"]))
+    schema = _judged(no_lines).schema
     return warehouse.spark.read.schema(schema).parquet(f"{warehouse.root}/{LINES_TABLE}")
 
 
