@@ -34,8 +34,9 @@ _OPTIONS = {
     "--dashboard": {"required": True, "help": "the folder for the dashboard's files"},
     "--label": {"help": "names the inputs, so that a restart keeps what was finished"},
     "--top-routes": {"type": int, "default": ExportOptions.top_routes, "help": "routes a year"},
-    "--top-carriers": {"type": int, "default": ExportOptions.top_carriers, "help": "for each route"},
+    "--top-carriers": {"type": int, "default": ExportOptions.top_carriers, "help": "on a route"},
     "--market-as-array": {"action": "store_true", "help": "also write the market as one file"},
+    "--by-year": {"action": "store_true", "help": "partition the layers by year"},
     "--source": {"help": "a raw table in Spark's catalog to use instead of the warehouse's"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--publish-to": {"help": "a warehouse to keep the result in; otherwise it is only shown"},
@@ -56,7 +57,8 @@ def _export_options(arguments: argparse.Namespace) -> ExportOptions:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load a delivery, rebuild every layer and export the dashboard."""
     paths = (arguments.statistics, arguments.airports, arguments.warehouse, arguments.dashboard)
-    summary = full_refresh(build_session(), *paths, _export_options(arguments), arguments.label)
+    how = (_export_options(arguments), arguments.label, arguments.by_year)
+    summary = full_refresh(build_session(), *paths, *how)
     summary.orderBy("output", YEAR).show(_SUMMARY_ROWS)
 
 
@@ -76,7 +78,8 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _build(arguments: argparse.Namespace) -> None:
     """Rebuild the staging layer and both marts from the raw table."""
-    layers = build_layers(_warehouse(arguments), arguments.source, arguments.label)
+    how = (arguments.source, arguments.label, arguments.by_year)
+    layers = build_layers(_warehouse(arguments), *how)
     describe_layers(layers).orderBy("layer", YEAR).show(_SUMMARY_ROWS)
 
 
@@ -121,10 +124,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    command(_refresh, "--statistics", "--airports", "--warehouse", *_EXPORT_OPTIONS)
+    command(_refresh, "--statistics", "--airports", "--warehouse", "--by-year", *_EXPORT_OPTIONS)
     command(_validate, "--statistics", "--warehouse")
     command(_load, "--statistics", "--warehouse", "--label")
-    command(_build, "--warehouse", "--source", "--label")
+    command(_build, "--warehouse", "--source", "--label", "--by-year")
     command(_export, "--airports", "--warehouse", *_EXPORT_OPTIONS)
     command(_list)
     command(_run, "--data", "--publish-to").add_argument("job", choices=jobs(), metavar="job")

@@ -23,10 +23,11 @@ _WHITE_SPACE_POINTS = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 
-# Spark's casts alone would also accept control characters as padding, '7d' and '0x1p3'.
-_INTEGER = r"^\s*+[+-]?\d++\s*+\z"
-_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:e[+-]?\d++)?"
-_DOUBLE = rf"(?i)^\s*+(?:[+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan)\s*+\z"
+# Spark's casts alone would also accept control characters as padding, '7d' and '0x1p3'. Bare digits
+# are tried first, which settles nearly every cell in a single step.
+_INTEGER = r"^(?:\d+|\s*[+-]?\d+\s*)\z"
+_DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?"
+_DOUBLE = rf"(?i)^(?:\d+|\s*(?:[+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan)\s*)\z"
 
 
 def integer_sql(name: str) -> str:

@@ -16,6 +16,7 @@ def is_real_month() -> Column:
 
 def in_calendar() -> Column:
     """True for real months of this century, which bounds any monthly series at 1,200 rows."""
+    # Pushed below staging, a list converts the text once, where two bounds would do so twice.
     return F.expr(f"{YEAR} in {tuple(range(FIRST_YEAR, LAST_YEAR + 1))}") & is_real_month()
 
 

@@ -68,7 +68,8 @@ def fit_centres(
     point = F.array(*features)
     mean = F.array(*(F.round(F.avg(name), _DECIMALS) for name in features))
     # Half a standard deviation to a cell, out to four: at most 17 cells along each feature.
-    cell = F.array(*(F.expr(f"int(rint(2 * greatest(-4, least(4, `{name}`))))") for name in features))
+    steps = (f"int(rint(2 * greatest(-4, least(4, `{name}`))))" for name in features)
+    cell = F.expr(f"array({', '.join(steps)})")
     histogram = sorted(summarise(points, [cell], size=F.count("*"), mean=mean).collect())
     if not histogram:
         return np.zeros((1, len(features)))
@@ -83,11 +84,13 @@ def fit_centres(
             before.alias("before"),
             F.array_min(_squared_distances(features, centres)).alias("gap"),
         )
-        measures = {"mean": mean, "moved": F.count_if(F.expr("cluster != before")), "gap": F.max("gap")}
+        moved = F.count_if(F.col("cluster") != F.col("before"))
+        measures = {"mean": mean, "moved": moved, "gap": F.max("gap")}
         if len(centres) < k:
             measures["farthest"] = F.max_by(point, F.struct("gap", point))
         clusters = sorted(summarise(assigned, ["cluster"], **measures).collect())
-        complete = len(clusters) == k or max(row.gap for row in clusters) < 10 ** (2 - 2 * _DECIMALS)
+        nothing_to_split = max(row.gap for row in clusters) < 10 ** (2 - 2 * _DECIMALS)
+        complete = len(clusters) == k or nothing_to_split
         settled = sum(row.moved for row in clusters) <= unsettled * counts.sum()
         if complete and settled and len(previous) == len(clusters):
             return previous

@@ -35,10 +35,11 @@ def _segment_keys(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     start, end = f"(size * part div {parts})", f"(size * (part + 1) div {parts})"
     segment = f"substring(text, {start} + shift + 1, {end} - {start})"
     return (
-        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) size")
+        texts.selectExpr("*", f"explode(sequence(-{slack}, {slack})) growth")
+        .selectExpr("*", "length(text) + growth as size")
         .selectExpr("*", f"explode(sequence(0, {max_edits})) part")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) shift")
-        .where(f"abs(shift) + abs(length(text) - size - shift) <= {slack}")
+        .where(f"abs(shift) + abs(growth + shift) <= {slack}")
         .selectExpr(*texts.columns, f"xxhash64(size, part, {segment}) key", "xxhash64(text) shape")
     )
 
@@ -58,7 +59,8 @@ def nearest_texts(probes: DataFrame, candidates: DataFrame, max_edits: int) -> D
     probe_keys = pin(_keys(probes.select("text").distinct(), max_edits, max_edits).drop("shape"))
     candidate = F.struct("priority", "id", F.col("text").alias("other"))
     distinct = summarise(candidates, ["text"], candidate=F.min(candidate))
-    met = _keys(distinct, max_edits, 0).join(probe_keys.for_join().select("key"), "key", "left_semi")
+    wanted = probe_keys.for_join().select("key")
+    met = _keys(distinct, max_edits, 0).join(wanted, "key", "left_semi")
     # Candidates of one key and shape differ only in deleted characters, so through that key they
     # are equally far from any probe. Keeping the first bounds how many a probe can meet there.
     firsts = summarise(met, ["key", "shape"], candidate=F.min("candidate"))

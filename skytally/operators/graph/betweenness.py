@@ -107,7 +107,8 @@ def betweenness(links: DataFrame, error: float, first_searches: int = FIRST_SEAR
     draw = F.expr("shiftrightunsigned(xxhash64(node), 11) / pow(2, 53)")
     nodes = pin(nodes.withColumns({"id": F.monotonically_increasing_id(), "draw": draw}))
     ids = nodes.for_join().select("node", "id")
-    numbered = pin(look_up_roles(mutual, ids, {"src": ["sender"], "dst": ["id"]}).drop("src", "dst"))
+    roles = {"src": ["sender"], "dst": ["id"]}
+    numbered = pin(look_up_roles(mutual, ids, roles).drop(*roles))
     search = _search_in_tasks if numbered.small else _search_by_joins
 
     population, targets = max(nodes.rows, 1), max(nodes.rows - 2, 1)

@@ -75,7 +75,8 @@ def settle(
         arrays |= {end: pc.index_in(own[end], nodes["node"]).to_numpy() for end in ("src", "dst")}
         settled = solve(nodes, arrays)
         same = [np.isclose(settled[name], nodes[name].to_numpy(), tolerance, 0) for name in values]
-        return pa.table({**{name: nodes[name] for name in node}, **settled, "_moved": ~np.all(same, 0)})
+        names = {name: nodes[name] for name in node}
+        return pa.table({**names, **settled, "_moved": ~np.all(same, axis=0)})
 
     while True:
         inbox = gather(outer.join(state.withColumnRenamed("node", "src"), [*keys, "src"]), node)

@@ -17,6 +17,7 @@ from skytally.operators.graph.components import connected_components
 from skytally.operators.graph.links import both_directions, follow
 from skytally.operators.joins import look_up_roles
 from skytally.operators.pinning import Pinned, pin, pin_state
+from skytally.session import run_together
 
 # After this many passes, merging stops as soon as no single merger gains more than `SLIGHT_GAIN`.
 THOROUGH_PASSES = 10
@@ -24,7 +25,8 @@ SLIGHT_GAIN = 0.001
 
 
 def _contract(links: Pinned, leaders: Pinned) -> DataFrame:
-    return summarise(follow(links.frame, leaders, [], "src", "dst"), ["src", "dst"], weight=F.sum("weight"))
+    between_leaders = follow(links.frame, leaders, [], "src", "dst")
+    return summarise(between_leaders, ["src", "dst"], weight=F.sum("weight"))
 
 
 def _modularity(links: DataFrame, whole: int) -> float:
@@ -64,7 +66,8 @@ def _merge_greedily(links: Pinned, members: DataFrame, whole: int) -> tuple[Data
     """Merge the communities that `links` connect; return the `members` and links that result."""
     for passes in count(1):
         suitors = _suitors(links, whole)
-        if not suitors.rows or (passes > THOROUGH_PASSES and suitors.metrics["gain"] <= SLIGHT_GAIN):
+        worthwhile = 0 if passes <= THOROUGH_PASSES else SLIGHT_GAIN
+        if not suitors.rows or suitors.metrics["gain"] <= worthwhile:
             break
         mergers = _admitted(suitors, whole)
         links = pin_state(_contract(links, mergers))
@@ -81,16 +84,23 @@ def modularity_communities(links: DataFrame, known_groups: DataFrame) -> DataFra
     as good as `known_groups`, each node's `group` with null as one more: should merging single
     nodes fall short of it, merging starts over from the connected parts of those groups.
     """
-    mutual = pin(both_directions(links.select("src", "dst", "weight")), whole=F.sum("weight"))
+    mutual, groups = run_together(
+        links.sparkSession,
+        lambda: pin(both_directions(links.select("src", "dst", "weight")), whole=F.sum("weight")),
+        lambda: pin(known_groups.select("node", "group")),
+    )
     whole = mutual.metrics["whole"] or 1
     nodes = summarise(mutual.frame, [F.col("src").alias("node")], strength=F.sum("weight"))
     alone = nodes.withColumn("leader", F.col("node"))
-    members, merged = _merge_greedily(mutual, alone, whole)
-
-    groups = pin(known_groups.select("node", "group"))
-    grouped = look_up_roles(mutual.frame, groups.for_join(), {"src": ["src_group"], "dst": ["dst_group"]})
+    roles = {"src": ["src_group"], "dst": ["dst_group"]}
+    grouped = look_up_roles(mutual.frame, groups.for_join(), roles)
     between_groups = grouped.selectExpr("src_group as src", "dst_group as dst", "weight")
-    if _modularity(merged.frame, whole) < _modularity(between_groups, whole) - 1e-12:
+    (members, merged), to_beat = run_together(
+        links.sparkSession,
+        lambda: _merge_greedily(mutual, alone, whole),
+        lambda: _modularity(between_groups, whole),
+    )
+    if _modularity(merged.frame, whole) < to_beat - 1e-12:
         parts = connected_components(grouped.where("src_group <=> dst_group"), [])
         parts = pin(parts.selectExpr("node", "component as leader"))
         start = pin_state(_contract(mutual, parts))

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.rows import one_row_each
 from skytally.operators.pinning import Pinned
 
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Every link and its reverse, from one scan."""
-    ends = "inline(array(struct(src, dst), struct(dst as src, src as dst)))"
-    return links.selectExpr(*(name for name in links.columns if name not in ("src", "dst")), ends)
+    ends = one_row_each({"src": "src", "dst": "dst"}, {"src": "dst", "dst": "src"})
+    return links.select(*(name for name in links.columns if name not in ("src", "dst")), ends)
 
 
 def nodes_of(links: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import or_zero
+from skytally.functions.rows import one_row_each
 from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import Pinned, pin
 
@@ -26,9 +27,9 @@ def _shortcuts(upward: Pinned, keys: Sequence[str]) -> DataFrame:
             reached_by=F.collect_list(F.when(F.col("arrives"), F.col("other"))),
         )
     )
-    directed = upward.frame.selectExpr(
-        *keys, "stack(2, leaves, node, other, arrives, other, node) as (present, a, b)"
-    ).where("present")
+    outward = {"present": "leaves", "a": "node", "b": "other"}
+    inward = {"present": "arrives", "a": "other", "b": "node"}
+    directed = upward.frame.select(*keys, one_row_each(outward, inward)).where("present")
     for end in "ab":
         named = lists.for_join().toDF(*keys, end, f"{end}_reaches", f"{end}_reached_by")
         directed = directed.join(named, [*keys, end])
@@ -45,9 +46,9 @@ def two_step_paths(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each node's `in_degree` and `out_degree`, the `paths` through it between two other, different
     nodes, and the `open_paths` among them whose ends have no direct link in that direction.
     """
-    ends = links.where("src != dst").selectExpr(
-        *keys, "stack(2, src, dst, true, dst, src, false) as (node, other, is_source)"
-    )
+    at_source = {"node": "src", "other": "dst", "is_source": "true"}
+    at_target = {"node": "dst", "other": "src", "is_source": "false"}
+    ends = links.where("src != dst").select(*keys, one_row_each(at_source, at_target))
     directions = {"leaves": F.max("is_source"), "arrives": ~F.min("is_source")}
     pairs = pin(summarise(ends, [*keys, "node", "other"], **directions)).frame
     degrees = pin(

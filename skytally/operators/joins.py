@@ -14,7 +14,8 @@ def join_null_safe(
     sides = (side.withColumn("_keys", packed).drop(*keys) for side in (left, right))
     joined = DataFrame.join(*sides, "_keys", how)
     names = dict.fromkeys([*left.columns, *joined.columns[1:]])
-    return joined.selectExpr(*(f"_keys.`{name}`" if name in keys else f"`{name}`" for name in names))
+    unpacked = (f"_keys.`{name}`" if name in keys else f"`{name}`" for name in names)
+    return joined.selectExpr(*unpacked)
 
 
 def look_up_roles(

@@ -66,6 +66,7 @@ def nearest_points(probes: DataFrame, targets: DataFrame, keys: Sequence[str]) -
     leaves = places.for_join().select(*keys, _cell(depth).alias("cell"), target)
     km = great_circle_km("lat", "lon", "target.lat", "target.lon")
     # Distances that differ by less than a micrometre are a tie, not a matter of rounding noise.
-    choice = F.struct(F.rint(km * 1e9), F.col("target.id").alias("nearest"), km.alias("distance_km"))
+    nearest = F.col("target.id").alias("nearest")
+    choice = F.struct(F.rint(km * 1e9), nearest, km.alias("distance_km"))
     best = summarise(open_cells.join(leaves, [*keys, "cell"]), [*keys, "id"], best=F.min(choice))
     return best.select(*keys, "id", "best.nearest", "best.distance_km")

@@ -29,10 +29,11 @@ class Pinned:
     def for_join(self) -> DataFrame:
         """The frame as the lookup side of a join: broadcast if small, otherwise shuffled.
 
-        In the shuffled case it is a plain scan, which adaptive execution needs before it will
-        split a hot key of the other side over several tasks.
+        The measured size overrules Spark's estimate either way. In the shuffled case the frame is
+        a plain scan, which adaptive execution needs before it will split a hot key of the other
+        side over several tasks.
         """
-        return F.broadcast(self.frame) if self.small else self.frame
+        return F.broadcast(self.frame) if self.small else self.frame.hint("merge")
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Pinned":
         """Apply a change that adds no rows, so that the measured size remains a fair bound."""
@@ -45,8 +46,12 @@ def _bytes_sql(path: str, data_type: DataType) -> str:
             return f"8L + coalesce(octet_length({path}), 0)"
         case StructType(fields=fields):
             return " + ".join(_bytes_sql(f"{path}.`{f.name}`", f.dataType) for f in fields)
-        case ArrayType() | MapType():
-            return f"8L + 32L * coalesce(cardinality({path}), 0)"
+        case ArrayType(elementType=inner):
+            added = f"(bytes, item) -> bytes + {_bytes_sql('item', inner)}"
+            return f"8L + coalesce(aggregate({path}, 0L, {added}), 0)"
+        case MapType(keyType=key, valueType=value):
+            sides = {f"map_keys({path})": key, f"map_values({path})": value}
+            return " + ".join(_bytes_sql(side, ArrayType(inner)) for side, inner in sides.items())
     return "8L"
 
 

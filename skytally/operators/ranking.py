@@ -12,6 +12,7 @@ from skytally.operators.joins import join_null_safe
 from skytally.operators.pinning import Pinned, pin
 
 _SALTS = 256
+_BINS_PER_UNIT = 512
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -55,8 +56,8 @@ def with_running_totals(
 
     def by_ranges(frame: DataFrame) -> DataFrame:
         # Range bounds come from a sample, so they are pinned before two branches rely on them.
-        ranged = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        ranged = pin(ranged).frame
+        ranged = frame.repartitionByRange(*keys, *order)
+        ranged = pin(ranged.withColumn("_range", F.spark_partition_id())).frame
         parts = [*keys, "_range"]
         earlier = Window.partitionBy(*keys).orderBy("_range")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
@@ -87,17 +88,28 @@ def with_rank(rows: Pinned, keys: Sequence[str], measure: str, rank: str) -> Pin
     return rows.transform(lambda frame: join_null_safe(frame, ranks.for_join(), level))
 
 
-def with_weighted_median_mark(
-    levels: Pinned, keys: Sequence[str], value: str, weight: str, mark: str
-) -> Pinned:
-    """Mark the rows at or above their group's weighted median; each value has one row.
+def weighted_median(
+    frame: DataFrame, keys: Sequence[str], value: str, weight: str, also_sum: Sequence[str] = ()
+) -> DataFrame:
+    """Each group's exact `median`: the lowest `value` by which half of its `weight` is reached.
 
-    The lowest marked value is the exact median: the first by which half the weight is reached.
+    Values are not negative and weights are positive integers. The result also has the group's sums
+    of `weight` and `also_sum`. A first pass finds the median's bin in a histogram, and a second
+    looks only at that bin's rows, so the rows themselves are never sorted or shuffled.
     """
-    levels = with_running_totals(levels, keys, [value], _reached=F.col(weight))
-    levels = with_group_totals(levels, keys, _whole=F.sum(weight))
-    is_half = F.col("_reached") >= F.col("_whole") - F.col("_reached")
-    return levels.transform(lambda rows: rows.withColumn(mark, is_half).drop("_reached", "_whole"))
+    sums = {name: F.sum(name) for name in (weight, *also_sum)}
+    binned = frame.withColumn("_bin", F.floor(F.log1p(value) * _BINS_PER_UNIT))
+    bins = pin(summarise(binned, [*keys, "_bin"], _in_bin=F.sum(weight), **sums))
+    bins = with_running_totals(bins, keys, ["_bin"], _through=F.col("_in_bin"))
+    bins = with_group_totals(bins, keys, **sums).frame
+    lacking = F.expr(f"`{weight}` - `{weight}` div 2 - (_through - _in_bin)")
+    middles = pin(bins.withColumn("_lacking", lacking).where("_lacking between 1 and _in_bin"))
+
+    rows = binned.select(*keys, "_bin", value, F.col(weight).alias("_weight"))
+    inside = join_null_safe(rows, middles.for_join(), [*keys, "_bin"])
+    levels = pin(summarise(inside, [*keys, *sums, "_lacking", value], _weight=F.sum("_weight")))
+    levels = with_running_totals(levels, keys, [value], _reached=F.col("_weight")).frame
+    return summarise(levels.where("_reached >= _lacking"), [*keys, *sums], median=F.min(value))
 
 
 def sorted_with_position(frame: DataFrame, order: Sequence[Column], position: str) -> DataFrame:
@@ -110,7 +122,8 @@ def sorted_with_position(frame: DataFrame, order: Sequence[Column], position: st
     stored = pin(ids).frame
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     counts = dict(stored.groupBy(partition).count().collect())
-    starts = accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=1)
+    sizes = (counts.get(index, 0) for index in range(max(counts, default=0)))
+    starts = accumulate(sizes, initial=1)
     start = F.expr(f"array({', '.join(f'{row}L' for row in starts)})")[partition]
     offset = F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
     return stored.withColumn(position, start + offset).drop("_id")

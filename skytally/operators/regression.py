@@ -33,12 +33,10 @@ def least_squares(
     for p in range(size):
         usable = f"m_{p}_{p} > {_REDUNDANT} * greatest(variance_{p}, {_REDUNDANT})"
         scaled = [f"if({usable}, m_{p}_{j} / m_{p}_{p}, 0d)" for j in range(size + 1)]
-        system = system.withColumns(
-            {
-                f"m_{i}_{j}": F.expr(scaled[j] if i == p else f"m_{i}_{j} - m_{i}_{p} * {scaled[j]}")
-                for i, j in cells
-            }
-        )
+        reduced = {f"m_{i}_{j}": f"m_{i}_{j} - m_{i}_{p} * {scaled[j]}" for i, j in cells}
+        reduced |= {f"m_{p}_{j}": value for j, value in enumerate(scaled)}
+        system = system.withColumns({name: F.expr(value) for name, value in reduced.items()})
     explained = " + ".join(f"m_{index}_{size} * mean_{index}" for index in range(size))
     slopes = (f"m_{index}_{size} as {name}_slope" for index, name in enumerate(features))
-    return system.selectExpr(*keys, "observations", f"mean_{size} - ({explained}) intercept", *slopes)
+    intercept = f"mean_{size} - ({explained}) as intercept"
+    return system.selectExpr(*keys, "observations", intercept, *slopes)

@@ -46,8 +46,9 @@ def _add_crowded_items(
     overlaps = pin(_profile_overlaps(crowded, keys, crowd))
     owners = pin(crowded.select(*keys, *_AS_RIVAL).distinct()).frame
     rivals = smallest(owners.withColumnsRenamed(_AS_RIVAL), "rival_profile")
-    rivals = pin(smallest(overlaps.frame.join(rivals, [*keys, "rival_profile"]), "profile", "common"))
-    further = owners.join(rivals.for_join(), [*keys, "profile"]).selectExpr(*keys, *_PAIR, "0 shared")
+    rivals = overlaps.frame.join(rivals, [*keys, "rival_profile"])
+    rivals = pin(smallest(rivals, "profile", "common")).for_join()
+    further = owners.join(rivals, [*keys, "profile"]).selectExpr(*keys, *_PAIR, "0 as shared")
     pairs = summarise(pairs.unionByName(further), [*keys, *_PAIR], shared=F.sum("shared"))
     pairs = pairs.join(overlaps.for_join(), [*keys, "profile", "rival_profile"], "left")
     return pairs.withColumn("shared", F.col("shared") + or_zero("common"))
@@ -83,5 +84,6 @@ def closest_sets(
 
     overlap = F.expr("shared / (size + rival_size - shared)")
     scored = pairs.where("owner != rival").withColumn("overlap", overlap)
-    best = top_per_group(scored, [*keys, "owner"], [F.desc("overlap"), "rival"], limit, "rival_rank")
+    order = [F.desc("overlap"), "rival"]
+    best = top_per_group(scored, [*keys, "owner"], order, limit, "rival_rank")
     return best.select(*keys, "owner", "rival", "rival_rank", "shared", "overlap")

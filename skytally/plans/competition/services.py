@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.measures import total
 from skytally.functions.periods import first_day, in_calendar, month_number
+from skytally.functions.rows import one_row_each
 from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import pin
 from skytally.plans.layers.staging import read_flights
@@ -86,11 +87,10 @@ def carrier_entry_effect(flights: DataFrame, months: int = 12) -> DataFrame:
     )
     served = pin(served.drop("departures")).frame
 
-    events = served.selectExpr(
-        *ROUTE,
-        "stack(3, month, paid, 0, is_entry,  month + 1, 0L, 1, false,  counts_until + 1, 0L, -1, false)"
-        " as (month, paid, change, is_entry)",
-    )
+    flying = {"month": "month", "paid": "paid", "change": "0", "is_entry": "is_entry"}
+    start = {"month": "month + 1", "paid": "0", "change": "1", "is_entry": "false"}
+    end = {"month": "counts_until + 1", "paid": "0", "change": "-1", "is_entry": "false"}
+    events = served.select(*ROUTE, one_row_each(flying, start, end))
     sums = {"paid": F.sum("paid"), "change": F.sum("change"), "has_entry": F.max("is_entry")}
     route = Window.partitionBy(*ROUTE).orderBy(month)
     markets = summarise(events, [*ROUTE, "month"], **sums).select(

@@ -32,7 +32,7 @@ def carrier_market_share(flights: DataFrame) -> DataFrame:
 
 
 def route_concentration(flights: DataFrame) -> DataFrame:
-    """Each route-year's carriers with passengers, the sum of their squared shares, and the leader."""
+    """Each route-year's carriers with passengers, their squared shares summed, and the leader."""
     carriers = summarise(flights.where(has_service()), [*ROUTE_YEAR, CARRIER], paid=F.sum(PAID))
     return summarise(
         carriers.where("paid > 0"),
@@ -46,7 +46,7 @@ def route_concentration(flights: DataFrame) -> DataFrame:
 
 
 def annual_route_carriers(flights: DataFrame) -> DataFrame:
-    """Each route's distinct carriers in a year, beside the peak and the sum of its monthly counts."""
+    """Each route's distinct carriers in a year, beside the peak and sum of its monthly counts."""
     counts = (
         flights.where(has_route())
         .groupingSets([[*ROUTE_YEAR, MONTH], list(ROUTE_YEAR)], *ROUTE_YEAR, MONTH)

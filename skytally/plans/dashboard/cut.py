@@ -5,47 +5,47 @@ from pyspark.sql import functions as F
 
 from skytally.functions.measures import total
 from skytally.operators.aggregates import summarise, with_group_totals
-from skytally.operators.pinning import Pinned, pin
-from skytally.operators.ranking import with_running_totals
+from skytally.operators.pinning import pin
+from skytally.operators.ranking import top_per_group, with_running_totals
 from skytally.plans.dashboard import products
 from skytally.plans.layers.marts import read_routes
 from skytally.plans.year_pairs import compare_with_year_before
-from skytally.schema import ROUTE, ROUTE_YEAR, TOTAL_PASSENGERS, YEAR
+from skytally.schema import ROUTE, ROUTE_YEAR, TOTAL_FREE, TOTAL_PAID, TOTAL_PASSENGERS, YEAR
 
 
-def ranked_routes(routes: DataFrame) -> Pinned:
-    """Every annual route with its `route_rank` and the year's passengers `covered` down to it."""
+def ranked_routes(routes: DataFrame) -> DataFrame:
+    """Every annual route with its passengers and its `route_rank`, also beyond the cut."""
     annual = products.annual_routes(routes).select(*products.ANNUAL_ROUTE_KEYS, TOTAL_PASSENGERS)
-    return with_running_totals(
-        pin(annual),
-        [YEAR],
-        products.route_ranking(),
-        route_rank=F.lit(1),
-        covered=F.col(TOTAL_PASSENGERS),
-    )
+    ranking = products.route_ranking()
+    return with_running_totals(pin(annual), [YEAR], ranking, route_rank=F.lit(1)).frame
 
 
 def top_routes_coverage(routes: DataFrame, limit: int = products.TOP_ROUTES) -> DataFrame:
-    """Each year's share of passengers on the map, and the routes needed to reach 80 percent."""
-    ranked = with_group_totals(ranked_routes(routes), [YEAR], passengers=F.sum(TOTAL_PASSENGERS))
-    on_map = total(TOTAL_PASSENGERS, F.col("route_rank") <= limit)
-    has_traffic = F.col("passengers") > 0
-    # Four fifths, rounded up, in integers: exact at any size and never beyond 64 bits.
-    enough = F.col("covered") >= F.expr("passengers - passengers div 5")
-    years = summarise(
-        ranked.frame,
-        [YEAR, "passengers"],
-        routes=F.count("*"),
+    """Each year's share of passengers on the map, and the routes needed to reach 80 percent.
+
+    Routes of equal size are interchangeable here, so only the distinct sizes are put in order.
+    """
+    size = F.col(TOTAL_PASSENGERS).alias("size")
+    sizes = pin(summarise(products.annual_routes(routes), [YEAR, size], n=F.count("*")))
+    carried = F.col("size") * F.col("n")
+    sizes = with_running_totals(sizes, [YEAR], [F.desc("size")], ranked=F.col("n"), covered=carried)
+    sizes = with_group_totals(sizes, [YEAR], routes=F.sum("n"), passengers=F.sum(carried)).frame
+    on_map = F.expr(f"sum(size * greatest(0, least(n, {limit} - (ranked - n))))")
+    # Passengers beyond four fifths, in integers, so that the threshold is exact at any size.
+    sizes = sizes.withColumn("spare", F.expr("covered - (passengers - passengers div 5)"))
+    crosses = "passengers > 0 and spare >= 0 and spare < size * n"
+    return summarise(
+        sizes,
+        [YEAR, "routes", "passengers"],
         top_passengers=on_map,
-        top_share=F.when(has_traffic, F.try_divide(on_map, "passengers")),
-        routes_for_80=F.min(F.when(has_traffic & enough, F.col("route_rank"))),
+        top_share=F.when(F.col("passengers") > 0, F.try_divide(on_map, "passengers")),
+        routes_for_80=F.expr(f"min(if({crosses}, ranked - spare div size, null))"),
     )
-    return years.select(YEAR, "routes", "passengers", "top_passengers", "top_share", "routes_for_80")
 
 
 def top_route_rank_moves(routes: DataFrame, limit: int = products.TOP_ROUTES) -> DataFrame:
     """The airport pairs that entered, left or stayed on the map, with both years' best ranks."""
-    ranks = compare_with_year_before(ranked_routes(routes).frame, ROUTE, "route_rank", F.min)
+    ranks = compare_with_year_before(ranked_routes(routes), ROUTE, "route_rank", F.min)
     is_in, was_in = F.col("current") <= limit, F.col("previous") <= limit
     return ranks.where(is_in | was_in).select(
         *ROUTE_YEAR,
@@ -55,6 +55,27 @@ def top_route_rank_moves(routes: DataFrame, limit: int = products.TOP_ROUTES) ->
     )
 
 
+def routes_missing_from_map(routes: DataFrame, limit: int = products.TOP_ROUTES) -> DataFrame:
+    """The airport pairs that are among a year's busiest in truth, yet have no row on the map.
+
+    The map ranks each spelling and nature of a pair on its own, and does not count a month that
+    lacks either kind of passenger figure. `variants` and `uncounted_passengers` tell which it was.
+    """
+    everyone = total(TOTAL_PAID) + total(TOTAL_FREE)
+    figures = {"everyone": everyone, TOTAL_PASSENGERS: total(TOTAL_PASSENGERS)}
+    annual = pin(summarise(routes, products.ANNUAL_ROUTE_KEYS, **figures)).frame
+    mapped = top_per_group(annual, [YEAR], products.route_ranking(), limit, "route_rank")
+    pairs = summarise(
+        annual,
+        ROUTE_YEAR,
+        passengers=F.sum("everyone"),
+        variants=F.count("*"),
+        uncounted_passengers=F.sum("everyone") - F.sum(TOTAL_PASSENGERS),
+    )
+    busiest = top_per_group(pairs, [YEAR], [F.desc("passengers"), *ROUTE], limit, "true_rank")
+    return busiest.join(mapped.select(*ROUTE_YEAR), list(ROUTE_YEAR), "left_anti")
+
+
 def run_top_routes_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how much of each year's traffic the top-150 map keeps."""
     return top_routes_coverage(read_routes(spark, data_dir))
@@ -63,3 +84,8 @@ def run_top_routes_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_top_route_rank_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which routes entered, left or moved within the top 150 from year to year."""
     return top_route_rank_moves(read_routes(spark, data_dir))
+
+
+def run_routes_missing_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find busy routes that the map loses to split spellings or missing free-passenger counts."""
+    return routes_missing_from_map(read_routes(spark, data_dir))

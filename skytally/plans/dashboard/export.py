@@ -74,7 +74,8 @@ class DashboardFolder:
 
     def write_carriers(self, lists: DataFrame) -> None:
         """Replace the object from route key to leading carriers."""
-        json_files.write_json_object(lists, self.path(CARRIERS), "route_key", "empresas", ROUTE_YEAR)
+        path = self.path(CARRIERS)
+        json_files.write_json_object(lists, path, "route_key", "empresas", ROUTE_YEAR)
 
     def write_market(self, market: DataFrame, as_array: bool = False) -> None:
         """Replace the market records. A single array, once requested, is kept current too."""
@@ -186,7 +187,8 @@ def export_dashboard(
         publish(MARKET, lambda: dashboard.write_market(layers.market, options.market_as_array))
 
     def regional_output() -> None:
-        publish(REGIONAL, lambda: dashboard.write_regional(products.regional_monthly(layers.routes)))
+        regional = products.regional_monthly(layers.routes)
+        publish(REGIONAL, lambda: dashboard.write_regional(regional))
 
     jobs = (route_outputs, market_output, regional_output)
     if options.one_at_a_time:
@@ -207,7 +209,8 @@ def run_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_routes_annual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each year's 150 busiest routes with totals, load factor and coordinates."""
-    top = products.top_routes_annual(read_routes(spark, data_dir), read_coordinates(spark, data_dir))
+    routes, coordinates = read_routes(spark, data_dir), read_coordinates(spark, data_dir)
+    top = products.top_routes_annual(routes, coordinates)
     dashboard = DashboardFolder.scratch(spark)
     dashboard.write_routes(top)
     return dashboard.read(ROUTES, top.schema).drop("record")

@@ -67,7 +67,7 @@ def route_key() -> Column:
 
 
 def on_top_routes(flights: DataFrame, top_routes: Pinned) -> DataFrame:
-    """The rows of the top routes' years and airport pairs, once each however many top rows match."""
+    """The rows of the top routes' years and airport pairs, once however many top rows match."""
     return flights.join(top_routes.for_join().select(*ROUTE_YEAR), list(ROUTE_YEAR), "left_semi")
 
 

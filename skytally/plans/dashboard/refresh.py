@@ -1,6 +1,5 @@
 """The monthly run, from the two input files to every table and dashboard output."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from datetime import date
 
@@ -33,7 +32,7 @@ def full_refresh(
     dashboard_folder: str,
     options: ExportOptions = ExportOptions(),
     label: str | None = None,
-    on_output: Callable[[str], None] = lambda output: None,
+    by_year: bool = False,
 ) -> DataFrame:
     """Load the delivery, rebuild the layers, export the dashboard and summarise its outputs.
 
@@ -44,9 +43,8 @@ def full_refresh(
     coordinates = airport_coordinates(read_airport_file(spark, airports_path))
     warehouse = Warehouse(spark, warehouse_root)
     load_delivery(warehouse, statistics_path, label)
-    layers = build_layers(warehouse, label=label)
-    dashboard = export_dashboard(layers, coordinates, dashboard_folder, options, label, on_output)
-    return dashboard.summary()
+    layers = build_layers(warehouse, label=label, by_year=by_year)
+    return export_dashboard(layers, coordinates, dashboard_folder, options, label).summary()
 
 
 def restart_drill(archive: DataFrame, coordinates: DataFrame, folder: str) -> DashboardFolder:

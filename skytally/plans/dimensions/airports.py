@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.cells import filled
 from skytally.functions.measures import total
+from skytally.functions.rows import one_row_each
 from skytally.operators.aggregates import summarise
 from skytally.operators.fuzzy import nearest_texts
 from skytally.operators.pinning import pin
@@ -26,15 +27,15 @@ def describe_airports(flights: DataFrame, attributes: Sequence[str] = DESCRIPTIO
     An attribute's current value is the most frequent one in the latest period that gives any.
     """
 
-    def mention(end: str, paid: str) -> str:
-        described = (f"aeroporto_{end}_{name} as {name}" for name in ("sigla", *attributes))
-        return f"struct({', '.join(described)}, {paid} as paid)"
+    def mention(end: str, paid: str) -> dict[str, str]:
+        return {name: f"aeroporto_{end}_{name}" for name in ("sigla", *attributes)} | {"paid": paid}
 
     # A row from an airport to itself mentions it twice, but its passengers count once.
     passengers = (PAID, f"if({ORIGIN} = {DESTINATION}, null, {PAID})")
-    both_ends = f"inline(array({', '.join(map(mention, ENDS, passengers))}))"
-    mentions = flights.selectExpr(*PERIOD, both_ends).where(filled("sigla"))
-    counted = summarise(mentions, ["sigla", *PERIOD, *attributes], n=F.count("*"), paid=F.sum("paid"))
+    both_ends = one_row_each(*map(mention, ENDS, passengers))
+    mentions = flights.select(*PERIOD, both_ends).where(filled("sigla"))
+    described = ["sigla", *PERIOD, *attributes]
+    counted = summarise(mentions, described, n=F.count("*"), paid=F.sum("paid"))
     counted = summarise(
         counted.unpivot(["sigla", *PERIOD, "n", "paid"], list(attributes), "attribute", "value"),
         ["sigla", "attribute", "value", *PERIOD],

@@ -52,9 +52,8 @@ def carrier_lineage(flights: DataFrame) -> DataFrame:
 
     codes = summarise(uses.frame, [CARRIER], **years).join(linked, CARRIER, "left")
     codes = codes.select(CARRIER, F.coalesce("component", CARRIER).alias("lineage"), *years)
-    spans = {f"all_{name}": extreme for name, extreme in years.items()}
-    lineages = with_group_totals(pin(codes), ["lineage"], codes=F.count("*"), **spans).frame
-    return lineages.select(CARRIER, "lineage", "codes", *spans).toDF(CARRIER, "lineage", "codes", *years)
+    lineages = with_group_totals(pin(codes), ["lineage"], codes=F.count("*"), **years).frame
+    return lineages.select(CARRIER, "lineage", "codes", *years)
 
 
 def run_carrier_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

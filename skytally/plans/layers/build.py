@@ -43,18 +43,26 @@ class Layers(NamedTuple):
 
 
 def build_layers(
-    warehouse: Warehouse, source: str | None = None, label: str | None = None
+    warehouse: Warehouse, source: str | None = None, label: str | None = None, by_year: bool = False
 ) -> Layers:
     """Publish the staging layer, then both marts from what was stored, replacing all three.
 
-    `source` names a raw table in Spark's catalog; by default the warehouse's own is read.
+    `source` names a raw table in Spark's catalog; by default the warehouse's own is read. `by_year`
+    partitions the tables, which pays once a single year fills many files.
     """
+    partition_by = [YEAR] if by_year else []
+
+    def publish_mart(name: str, mart: DataFrame) -> DataFrame:
+        # A delivery comes in period order, but after an aggregation every task holds every year.
+        gathered = mart.hint("rebalance", YEAR) if by_year else mart
+        return warehouse.publish(name, gathered, label, partition_by)
+
     raw = warehouse.spark.table(source) if source else warehouse.table(RAW_TABLE)
-    flights = warehouse.publish(STAGING_TABLE, stage(raw), label)
+    flights = warehouse.publish(STAGING_TABLE, stage(raw), label, partition_by)
     routes, market = run_together(
         warehouse.spark,
-        lambda: warehouse.publish(ROUTE_MART, routes_monthly(flights), label),
-        lambda: warehouse.publish(MARKET_MART, market_monthly(flights), label),
+        lambda: publish_mart(ROUTE_MART, routes_monthly(flights)),
+        lambda: publish_mart(MARKET_MART, market_monthly(flights)),
     )
     return Layers(flights, routes, market)
 

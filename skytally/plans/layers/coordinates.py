@@ -33,11 +33,12 @@ def parse_airport_lines(lines: DataFrame) -> DataFrame:
     missing = [name for name in COORDINATE_COLUMNS if name not in names]
     if missing:
         raise ValueError(f"The airport file's header lacks {', '.join(missing)}.")
-    is_header = F.col("is_first") if "is_first" in lines.columns else F.col("line_no") == header.line_no
+    has_marker = "is_first" in lines.columns
+    is_header = F.col("is_first") if has_marker else F.col("line_no") == header.line_no
+    usable = lines.where(~is_header & filled("line") & _AIRPORT_FILE.has_fields(1, len(names)))
     fields = [f"field_{index}" for index in range(len(names))]
-    rows = _AIRPORT_FILE.split(lines.where(~is_header & filled("line")), fields, fewest=1)
     ident, latitude, longitude = (fields[names.index(name)] for name in COORDINATE_COLUMNS)
-    return rows.where("well_formed").select(
+    return _AIRPORT_FILE.parse(usable, fields, [ident, latitude, longitude]).select(
         "line_no",
         F.col(ident).alias("ident"),
         to_double(latitude).alias(LATITUDE),

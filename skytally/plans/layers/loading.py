@@ -22,12 +22,10 @@ def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     The first line is skipped. A later line gives a row if it has exactly 38 well-formed fields.
     """
     lines = read_lines(spark, path).where("not is_first").select("line")
-    rows = DELIVERY_FILE.split(lines, RAW_COLUMNS)
-    reason = "if(line = '', 'empty', 'malformed') as reason"
-    return (
-        rows.where("well_formed").selectExpr(*RAW_COLUMNS),
-        rows.where("not well_formed").selectExpr("line", reason),
-    )
+    is_loadable = DELIVERY_FILE.has_fields(len(RAW_COLUMNS), len(RAW_COLUMNS))
+    reason = F.when(F.col("line") == "", "empty").otherwise("malformed")
+    rows = DELIVERY_FILE.parse(lines.where(is_loadable), RAW_COLUMNS).drop("line")
+    return rows, lines.where(~is_loadable).withColumn("reason", reason)
 
 
 def load_delivery(warehouse: Warehouse, path: str, label: str | None = None) -> DataFrame:

@@ -14,13 +14,15 @@ from skytally.schema import DESTINATION, ORIGIN, PAID, ROUTE_YEAR, YEAR
 _FACTORS = ("origin_size", "destination_size", "distance_km")
 
 
-def gravity_demand_model(flights: DataFrame, coordinates: DataFrame, min_routes: int = 10) -> Fitted:
+def gravity_demand_model(
+    flights: DataFrame, coordinates: DataFrame, min_routes: int = 10
+) -> Fitted:
     """Each route's passengers against what the size of its ends and its distance would suggest.
 
     The fit is in logarithms, so the reported slopes are elasticities.
     """
-    routes = summarise(flights, ROUTE_YEAR, paid_passengers=F.sum(PAID)).where("paid_passengers > 0")
-    placed = between_located(routes, coordinates).where("direct_km >= 1")
+    routes = summarise(flights, ROUTE_YEAR, paid_passengers=F.sum(PAID))
+    placed = between_located(routes, coordinates).where("paid_passengers > 0 and direct_km >= 1")
     placed = placed.selectExpr(*routes.columns, "direct_km as distance_km")
     size = F.sum("paid_passengers")
     sized = with_group_totals(pin(placed), [YEAR, ORIGIN], origin_size=size)

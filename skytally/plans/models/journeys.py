@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import great_circle_km
 from skytally.functions.measures import total
+from skytally.functions.rows import one_row_each
 from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.joins import look_up_roles
 from skytally.operators.pinning import Pinned, pin
@@ -47,9 +48,9 @@ def _legs(flights: DataFrame, coordinates: DataFrame, connecting_share: float) -
     """Each year's legs, with the passengers that may `feed` or come `onward` from a connection."""
     totals = summarise(as_links(flights), _LEG, paid=F.sum(PAID)).where("paid > 0")
     # An airport's size is all the passengers it handles, so each leg also appears reversed.
-    ends = totals.selectExpr(
-        YEAR, "paid", "stack(2, src, dst, true, dst, src, false) as (src, dst, is_real)"
-    )
+    reported = {"src": "src", "dst": "dst", "is_real": "true"}
+    mirrored = {"src": "dst", "dst": "src", "is_real": "false"}
+    ends = totals.select(YEAR, "paid", one_row_each(reported, mirrored))
     legs = with_group_totals(pin(ends), [YEAR, "src"], src_size=F.sum("paid"))
     legs = with_group_totals(legs, [YEAR, "dst"], dst_size=F.sum("paid"))
     roles = {end: [f"{end}_lat", f"{end}_lon"] for end in ("src", "dst")}
@@ -57,7 +58,8 @@ def _legs(flights: DataFrame, coordinates: DataFrame, connecting_share: float) -
     placed = placed.withColumn("km", great_circle_km(*roles["src"], *roles["dst"]))
     # Without coordinates a detour cannot be judged, so such a leg has only nonstop passengers.
     able = f"if(km > 0, {connecting_share}d, 0) * paid / (double(src_size) + dst_size)"
-    return pin(placed.selectExpr("*", f"floor({able} * dst_size) feed", f"floor({able} * src_size) onward"))
+    feed, onward = f"floor({able} * dst_size) as feed", f"floor({able} * src_size) as onward"
+    return pin(placed.selectExpr(*_LEG, "paid", "km", *roles["src"], *roles["dst"], feed, onward))
 
 
 def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
@@ -67,7 +69,9 @@ def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
     and a feeding leg joins only the classes in which that can reach the minimum, so the many pairs
     at a hub that would round to nothing are never formed.
     """
-    ends = legs.frame.selectExpr(YEAR, "stack(2, dst, feed, 0L, src, 0L, onward) (hub, feed, onward)")
+    arriving = {"hub": "dst", "feed": "feed", "onward": "0"}
+    leaving = {"hub": "src", "feed": "0", "onward": "onward"}
+    ends = legs.frame.select(YEAR, one_row_each(arriving, leaving))
     pool = F.greatest(F.sum("feed"), F.sum("onward"))
     hubs = pin(summarise(ends, [YEAR, "hub"], pool=pool, widest=F.max("onward")))
     needed = f"greatest(1, floor({assumptions.fewest_journeys} * try_divide(pool, feed)))"
@@ -108,12 +112,13 @@ def connecting_demand_estimate(
     """
     legs = _legs(flights, coordinates, assumptions.connecting_share)
     # An itinerary adds to its own market and takes the same people off both of its legs.
-    entries = _itineraries(legs, assumptions).selectExpr(
-        YEAR,
-        "stack(3, src, dst, journeys, 0L, hub,"
-        "         src, hub, 0L, journeys, null,"
-        "         hub, dst, 0L, journeys, null) as (src, dst, connecting, transferring, via)",
+    on_leg = {"connecting": "0", "transferring": "journeys", "via": "null"}
+    effects = one_row_each(
+        {"src": "src", "dst": "dst", "connecting": "journeys", "transferring": "0", "via": "hub"},
+        {"src": "src", "dst": "hub", **on_leg},
+        {"src": "hub", "dst": "dst", **on_leg},
     )
+    entries = _itineraries(legs, assumptions).select(YEAR, effects)
     entries = entries.unionByName(legs.frame.select(*_LEG, "paid"), allowMissingColumns=True)
     nonstop = total("paid") - total("transferring")
     markets = summarise(

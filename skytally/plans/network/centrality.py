@@ -12,13 +12,13 @@ from skytally.schema import PAID, YEAR
 
 
 def airport_pagerank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
-    """The share of time that a traveller who follows the year's passengers spends at each airport."""
+    """The share of time that someone who follows the year's passengers spends at each airport."""
     links = summarise(as_links(flights), [YEAR, "src", "dst"], weight=F.sum(PAID))
     return pagerank(links.where("weight > 0"), [YEAR], damping).withColumnRenamed("node", "airport")
 
 
 def airport_betweenness(flights: DataFrame, error: float = 0.02) -> DataFrame:
-    """The share of journeys with the fewest flights that pass through each airport, over all years."""
+    """Over all years, the share of journeys with the fewest flights that pass each airport."""
     return betweenness(flown_links(flights), error).withColumnRenamed("node", "airport")
 
 

@@ -17,7 +17,8 @@ from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
 
 def as_links(flights: DataFrame) -> DataFrame:
     """The rows between two different airports, with their codes as `src` and `dst`."""
-    return flights.where(links_two_airports()).withColumnsRenamed({ORIGIN: "src", DESTINATION: "dst"})
+    linking = flights.where(links_two_airports())
+    return linking.withColumnsRenamed({ORIGIN: "src", DESTINATION: "dst"})
 
 
 def flown_links(flights: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def hub_connectivity(flights: DataFrame) -> DataFrame:
 
 
 def airport_communities(flights: DataFrame) -> DataFrame:
-    """Travel regions over all years, which fit the traffic at least as well as the official ones."""
+    """Travel regions over all years, which fit the traffic no worse than the official ones."""
     rows = flights.where(links_two_airports()).select(airport_pair().alias("pair"), PAID)
     links = summarise(rows, ["pair.src", "pair.dst"], weight=F.sum(PAID)).where("weight > 0")
     regions = describe_airports(flights, ["regiao"]).selectExpr("sigla as node", "regiao as group")

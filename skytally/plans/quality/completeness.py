@@ -10,9 +10,10 @@ from skytally.functions.periods import first_day, in_calendar, month_number
 from skytally.operators.aggregates import summarise
 from skytally.plans.layers.marts import route_totals
 from skytally.plans.layers.staging import read_flights
-from skytally.plans.scope import has_route
+from skytally.plans.scope import both_ends, has_route, has_service, was_flown
 from skytally.schema import (
     CARRIER,
+    DEPARTURES,
     FILING,
     FILING_CONTENT,
     ORIGIN_STATE,
@@ -77,6 +78,25 @@ def carrier_reporting_gaps(flights: DataFrame) -> DataFrame:
     return gaps.where("months > 0")
 
 
+def unbalanced_airports(flights: DataFrame, tolerance: float = 0.2, at_least: int = 5) -> DataFrame:
+    """The airport-months in which a carrier's take-offs and landings cannot both be right.
+
+    An aircraft that lands takes off again, so apart from a few at the turn of the month the two
+    counts agree. A gap of `at_least` flights and over `tolerance` of the larger count points to a
+    leg that is missing, doubled or filed under another code.
+    """
+    ends = flights.where(has_service() & was_flown() & in_calendar()).select("*", both_ends())
+    counts = summarise(
+        ends,
+        [CARRIER, "airport", *PERIOD],
+        departures=total(DEPARTURES, F.col("leaving")),
+        arrivals=total(DEPARTURES, ~F.col("leaving")),
+    ).withColumn("surplus_departures", F.col("departures") - F.col("arrivals"))
+    gap = F.abs("surplus_departures")
+    larger = F.greatest("departures", "arrivals")
+    return counts.where((gap >= at_least) & (gap / larger > tolerance))
+
+
 def run_duplicate_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List filings that occur more than once and the passengers counted twice."""
     return duplicate_filings(read_flights(spark, data_dir, spread=True))
@@ -90,3 +110,8 @@ def run_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_carrier_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stretches of months in which a carrier filed nothing."""
     return carrier_reporting_gaps(read_flights(spark, data_dir))
+
+
+def run_unbalanced_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find missing or doubled legs from a carrier's take-offs not matching its landings."""
+    return unbalanced_airports(read_flights(spark, data_dir))

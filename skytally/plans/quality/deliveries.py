@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skytally.operators.aggregates import summarise
 from skytally.plans.layers.loading import DELIVERY_FILE
 from skytally.plans.layers.staging import STAGING_TABLE, has_period
-from skytally.schema import DELIVERY, RAW_COLUMNS
+from skytally.schema import DELIVERY, PERIOD, RAW_COLUMNS
 from skytally.sources.delimited import read_lines
 from skytally.sources.tables import read_table
 from skytally.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def delivery_validation(lines: DataFrame) -> DataFrame:
 
     All lines are counted in one pass, and the first line is then taken out of its kind's count.
     """
-    checked = DELIVERY_FILE.split(lines, RAW_COLUMNS).withColumn("kind", line_kind())
+    checked = DELIVERY_FILE.split(lines, RAW_COLUMNS, PERIOD).withColumn("kind", line_kind())
     first_kind = F.min_by("kind", "line_no")
     counts = {
         f"{name}_lines": F.count_if(F.col("kind") == kind) - (first_kind == kind).cast("long")

@@ -9,7 +9,7 @@ from skytally.functions.text import plain_form
 from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.pinning import pin
 from skytally.plans.layers.staging import has_period
-from skytally.schema import ENDS, FIGURES, INTEGER_COLUMNS, RAW_COLUMNS, YEAR
+from skytally.schema import FIGURES, INTEGER_COLUMNS, RAW_COLUMNS, YEAR
 from skytally.sources.tables import read_table
 from skytally.sources.warehouse import Warehouse
 
@@ -20,11 +20,11 @@ CATEGORY_COLUMNS = (
     "empresa_nacionalidade",
     "natureza",
     "grupo_de_voo",
-    *(f"aeroporto_de_{end}_{part}" for end in ENDS for part in ("uf", "regiao", "pais", "continente")),
+    *(name for name in RAW_COLUMNS if name.endswith(("_uf", "_regiao", "_pais", "_continente"))),
 )
 
-_BLANK = r"^\s*+\z"
-_DECIMAL_COMMA = r"^\s*+[+-]?\d++,\d++\s*+\z"
+_BLANK = r"^\s*\z"
+_DECIMAL_COMMA = r"^\s*[+-]?\d+,\d+\s*\z"
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:

@@ -1,14 +1,15 @@
-"""What successive deliveries did to single filings."""
+"""What successive deliveries did to the filings, and what the next ones are likely to do."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.fingerprints import DIGEST_COLUMNS, digest_sums, with_row_digest
 from skytally.functions.measures import total
 from skytally.functions.periods import first_day, in_calendar, month_number
 from skytally.operators.aggregates import first_per_key, summarise
+from skytally.operators.pinning import pin
 from skytally.plans.layers.staging import stage
-from skytally.schema import CARRIER, DELIVERY, FILING, FILING_CONTENT, PAID
+from skytally.schema import CARRIER, DELIVERY, FILING, FILING_CONTENT, PAID, PERIOD
 from skytally.sources.tables import calendar_of, delivery_dates, next_delivery, read_table
 
 
@@ -40,7 +41,8 @@ def delivery_diff(archive: DataFrame) -> DataFrame:
         .when(F.expr(" or ".join(f"{name} != 0" for name in DIGEST_COLUMNS)), "revised")
     )
     filings = summarise(sides, [DELIVERY, *FILING], **figures, **balance)
-    return filings.select(DELIVERY, *FILING, change.alias("change"), *figures).dropna(subset="change")
+    judged = filings.select(DELIVERY, *FILING, change.alias("change"), *figures)
+    return judged.dropna(subset="change")
 
 
 def late_filings(archive: DataFrame) -> DataFrame:
@@ -50,7 +52,8 @@ def late_filings(archive: DataFrame) -> DataFrame:
     delivery are left out, since nobody knows when they arrived.
     """
     calendar = calendar_of(delivery_dates(archive))
-    delivered = summarise(stage(archive).where(in_calendar()), [*FILING, DELIVERY], paid=F.sum(PAID))
+    rows = stage(archive).where(in_calendar())
+    delivered = summarise(rows, [*FILING, DELIVERY], paid=F.sum(PAID))
     arrivals = first_per_key(delivered, FILING, DELIVERY)
     month_end, arrival = F.last_day(first_day(month_number())), F.col(DELIVERY)
     missed = F.filter(calendar, lambda day: (day > month_end) & (day < arrival))
@@ -62,6 +65,36 @@ def late_filings(archive: DataFrame) -> DataFrame:
     )
 
 
+def settled_traffic_estimate(archive: DataFrame, settling_months: int = 6) -> DataFrame:
+    """What the newest delivery's latest months will show once late filings and revisions are in.
+
+    A month's age in a delivery is the number of calendar months since. As with the chain ladder
+    for insurance claims, earlier deliveries show by what factor totals grow from each age to the
+    next, and a young month is multiplied by the factors up to `settling_months`.
+    """
+    newest = F.array_max(calendar_of(delivery_dates(archive)))
+    age = F.year(DELIVERY) * 12 + F.month(DELIVERY) - 1 - month_number()
+    rows = stage(archive).where(in_calendar())
+    totals = summarise(rows, [*PERIOD, DELIVERY], paid=total(PAID)).withColumn("age", age)
+    # From here on there are only `settling_months` rows for each delivery.
+    young = pin(totals).frame.where(F.col("age").between(1, settling_months))
+    young = first_per_key(young, [*PERIOD, "age"], -F.unix_date(DELIVERY))
+    month_later = Window.partitionBy(*PERIOD).orderBy("age").rangeBetween(1, 1)
+    is_current, was_followed = F.col(DELIVERY) == newest, F.isnotnull("later")
+    ages = summarise(
+        young.withColumn("later", F.max("paid").over(month_later)),
+        ["age"],
+        growth=F.coalesce(F.try_divide(F.sum("later"), total("paid", was_followed)), F.lit(1.0)),
+        current=F.max(F.when(is_current, F.struct(*PERIOD, F.expr("paid as paid_passengers")))),
+    )
+    still_to_come = F.product("growth").over(Window.orderBy(F.desc("age")))
+    return (
+        ages.select("current.*", "age", still_to_come.alias("expected_growth"))
+        .dropna(subset="paid_passengers")
+        .withColumn("settled_passengers", F.col("paid_passengers") * F.col("expected_growth"))
+    )
+
+
 def run_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each delivery added, removed or revised, which a plain overwrite hides."""
     return delivery_diff(read_table(spark, data_dir, "stats_archive", spread=True))
@@ -70,3 +103,8 @@ def run_delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_late_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many deliveries late each carrier's figures first appear."""
     return late_filings(read_table(spark, data_dir, "stats_archive"))
+
+
+def run_settled_traffic_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the newest months' final passengers from how earlier months filled up."""
+    return settled_traffic_estimate(read_table(spark, data_dir, "stats_archive"))

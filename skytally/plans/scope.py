@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skytally.functions.cells import filled
+from skytally.functions.rows import one_row_each
 from skytally.schema import DEPARTURES, DESTINATION, ORIGIN, ROUTE, SERVICE
 
 # The last normal year before traffic collapsed; recovery is measured against it.
@@ -33,3 +34,10 @@ def was_flown() -> Column:
 def airport_pair() -> Column:
     """The row's two airport codes regardless of direction, as `src` and `dst`, lowest first."""
     return F.struct(F.least(*ROUTE).alias("src"), F.greatest(*ROUTE).alias("dst"))
+
+
+def both_ends() -> Column:
+    """Two rows for one: each end's `airport`, and whether the flight is `leaving` it."""
+    return one_row_each(
+        {"airport": ORIGIN, "leaving": "true"}, {"airport": DESTINATION, "leaving": "false"}
+    )

@@ -20,7 +20,7 @@ def flights_and_top_routes(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def run_rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all of each year's routes by passengers, also beyond the cut."""
-    return ranked_routes(read_routes(spark, data_dir)).frame.drop("covered")
+    return ranked_routes(read_routes(spark, data_dir))
 
 
 def run_top_n_per_year(spark: SparkSession, data_dir: str) -> DataFrame:

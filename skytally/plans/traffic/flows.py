@@ -9,7 +9,7 @@ from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.pinning import pin
 from skytally.operators.ranking import with_rank
 from skytally.plans.layers.staging import read_flights
-from skytally.plans.scope import has_route
+from skytally.plans.scope import both_ends, has_route
 from skytally.schema import (
     CARGO,
     CARRIER,
@@ -18,7 +18,6 @@ from skytally.schema import (
     DESTINATION_COUNTRY,
     DESTINATION_STATE,
     NATIONALITY,
-    ORIGIN,
     ORIGIN_COUNTRY,
     ORIGIN_STATE,
     PAID,
@@ -32,12 +31,9 @@ def airport_traffic_annual(flights: DataFrame) -> DataFrame:
     services = summarise(
         flights.where(has_route()), [YEAR, *SERVICE], paid=F.sum(PAID), flown=F.sum(DEPARTURES)
     )
-    ends = services.selectExpr(
-        "*", f"stack(2, {ORIGIN}, true, {DESTINATION}, false) as (airport, leaving)"
-    )
     leaving, destination = F.col("leaving"), F.col(DESTINATION)
     airports = summarise(
-        ends,
+        services.select("*", both_ends()),
         [YEAR, "airport"],
         boarded=total("paid", leaving),
         landed=total("paid", ~leaving),

@@ -1,15 +1,26 @@
 """Operating ratios, freight lanes and how full flights are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skytally.functions.cells import filled
 from skytally.functions.measures import finite, is_finite, is_positive, or_zero, paired_ratio, total
+from skytally.functions.periods import in_calendar
 from skytally.operators.aggregates import summarise
-from skytally.operators.pinning import pin
-from skytally.operators.ranking import top_per_group, with_weighted_median_mark
+from skytally.operators.ranking import top_per_group, weighted_median
 from skytally.plans.layers.staging import read_flights
 from skytally.plans.scope import has_route
-from skytally.schema import CARGO, CARRIER, DEPARTURES, DISTANCE, FUEL, ROUTE, ROUTE_YEAR, SEATS, YEAR
+from skytally.schema import (
+    CARGO,
+    CARRIER,
+    DEPARTURES,
+    DISTANCE,
+    FUEL,
+    ROUTE,
+    ROUTE_YEAR,
+    SEATS,
+    YEAR,
+)
 
 # Each operating ratio's numerator and denominator.
 OPERATING_RATIOS = {
@@ -21,6 +32,14 @@ OPERATING_RATIOS = {
     "litres_per_rtk": (FUEL, "rtk"),
 }
 
+# Flights, times their mean length, times seats per flight, times the share of seats sold.
+GROWTH_FACTORS = {
+    "from_departures": DEPARTURES,
+    "from_stage_length": f"{DISTANCE} / {DEPARTURES}",
+    "from_aircraft_size": f"ask / {DISTANCE}",
+    "from_load_factor": "rpk / ask",
+}
+
 # The lower bounds of the stage-length bands.
 BANDS_KM = (0, 250, 500, 1000, 2000, 4000, 8000)
 
@@ -51,21 +70,34 @@ def load_factor_by_distance(flights: DataFrame) -> DataFrame:
     usable = is_positive(DEPARTURES, DISTANCE, "ask") & is_finite("rpk") & (F.col("rpk") >= 0)
     stage_km = F.try_divide(DISTANCE, DEPARTURES)
     band = F.greatest(*(F.when(stage_km >= bound, bound) for bound in BANDS_KM)).cast("long")
-    bands = [YEAR, "band_km"]
-    loads = summarise(
-        flights.where(usable),
-        [YEAR, band.alias("band_km"), F.try_divide("rpk", "ask").alias("load")],
-        **{name: F.sum(name) for name in (DEPARTURES, "ask", "rpk")},
-    )
-    return summarise(
-        with_weighted_median_mark(pin(loads), bands, "load", DEPARTURES, "upper_half").frame,
-        bands,
-        departures=F.sum(DEPARTURES),
-        load_factor=F.sum("rpk") / F.sum("ask"),
-        median_load=F.min(F.when(F.col("upper_half"), F.col("load"))),
+    rows = flights.where(usable).withColumns({"band_km": band, "load": F.try_divide("rpk", "ask")})
+    bands = weighted_median(rows, [YEAR, "band_km"], "load", DEPARTURES, also_sum=["ask", "rpk"])
+    return bands.selectExpr(
+        YEAR, "band_km", f"{DEPARTURES} departures", "rpk / ask load_factor", "median median_load"
     )
 
 
+def growth_decomposition(flights: DataFrame) -> DataFrame:
+    """Each carrier's change in passenger-kilometres on the year before, split among its causes.
+
+    Passenger-kilometres are the product of the four `GROWTH_FACTORS`. Each factor's logarithmic
+    change is weighted by the logarithmic mean of the two years, which makes the parts add up to the
+    whole with no remainder (Ang, "The LMDI approach to decomposition analysis", 2005).
+    """
+    figures = (DEPARTURES, DISTANCE, "ask", "rpk")
+    usable = flights.where(filled(CARRIER) & in_calendar() & is_positive(*figures))
+    years = summarise(usable, [CARRIER, YEAR], **{name: F.sum(name) for name in figures})
+    year_before = Window.partitionBy(CARRIER).orderBy(YEAR).rangeBetween(-1, -1)
+    levels = {name: F.log(F.expr(factor)) for name, factor in GROWTH_FACTORS.items()}
+    steps = {name: level - F.max(level).over(year_before) for name, level in levels.items()}
+    years = years.withColumns({"rpk_before": F.max("rpk").over(year_before), **steps})
+    change = F.col("rpk") - F.col("rpk_before")
+    mean = F.coalesce(F.try_divide(change, F.log(F.col("rpk") / F.col("rpk_before"))), "rpk")
+    parts = ((mean * F.col(name)).alias(name) for name in GROWTH_FACTORS)
+    compared = years.dropna(subset="rpk_before")
+    return compared.select(CARRIER, YEAR, "rpk", change.alias("rpk_change"), *parts)
+
+
 def run_carrier_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each carrier's yearly load, stage length, speed and fuel ratios."""
     return carrier_efficiency(read_flights(spark, data_dir))
@@ -79,3 +111,8 @@ def run_top_cargo_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_load_factor_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how full flights are by stage length and year."""
     return load_factor_by_distance(read_flights(spark, data_dir))
+
+
+def run_growth_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each carrier's traffic growth into flights, stage length, aircraft size and load."""
+    return growth_decomposition(read_flights(spark, data_dir))

@@ -64,6 +64,7 @@ def lost_traffic_estimate(
     )
     expected = F.greatest(F.col("level") + F.col("slope") * (F.col(YEAR) - middle), F.lit(0.0))
     shortfall = expected - F.col("actual_passengers")
+    so_far = Window.partitionBy(ORIGIN).orderBy(YEAR)
     return (
         origins.where("base > 0")
         .select("*", F.inline("actuals"))
@@ -74,9 +75,7 @@ def lost_traffic_estimate(
             expected.alias("expected_passengers"),
             shortfall.alias("shortfall"),
         )
-        .withColumn(
-            "cumulative_shortfall", F.sum("shortfall").over(Window.partitionBy(ORIGIN).orderBy(YEAR))
-        )
+        .withColumn("cumulative_shortfall", F.sum("shortfall").over(so_far))
     )
 
 

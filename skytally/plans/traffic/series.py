@@ -71,8 +71,12 @@ def route_seasonality(flights: DataFrame) -> DataFrame:
             "ratio": F.col("paid_passengers") / F.avg("paid_passengers").over(year),
         }
     )
-    full_years = ratios.where("months = 12")
-    return summarise(full_years, [*ROUTE, MONTH], full_years=F.count("*"), seasonal_index=F.avg("ratio"))
+    return summarise(
+        ratios.where("months = 12"),
+        [*ROUTE, MONTH],
+        full_years=F.count("*"),
+        seasonal_index=F.avg("ratio"),
+    )
 
 
 def run_route_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,38 +32,48 @@ class CsvDialect:
 
     separator: str
 
-    @property
-    def _field(self) -> str:
-        return f'(?>"(?:[^"]++|"")*+"|(?!")[^{re.escape(self.separator)}]*+)'
-
     def has_fields(self, fewest: int, most: int) -> Column:
         """True for a line that consists of between `fewest` and `most` well-formed fields."""
-        further = f"(?:{re.escape(self.separator)}{self._field}){{{fewest - 1},{most - 1}}}+"
-        return F.col("line").rlike(rf"^{self._field}{further}\z")
+        separator = re.escape(self.separator)
+        field = f'(?>[^"{separator}][^{separator}]*|(?:"[^"]*")*+)'
+        return F.col("line").rlike(rf"^{field}(?:{separator}{field}){{{fewest - 1},{most - 1}}}+\z")
 
     def is_header(self, names: Sequence[str]) -> Column:
         """True for a line whose fields are exactly `names`, in order, ignoring case."""
         fields = (f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in names)
         return F.col("line").rlike(rf"(?iu)^{re.escape(self.separator).join(fields)}\z")
 
-    def split(self, lines: DataFrame, names: Sequence[str], fewest: int | None = None) -> DataFrame:
-        """Add `well_formed` and one text column for each name, matched by position.
+    def parse(
+        self,
+        lines: DataFrame,
+        names: Sequence[str],
+        wanted: Sequence[str] | None = None,
+        text: str = "line",
+    ) -> DataFrame:
+        """Add the `wanted` fields, by default all, of well-formed lines whose fields are `names`.
 
-        A well-formed line has at least `fewest` fields, by default all of them. Empty and
-        missing fields are null, as are all the fields of any other line.
+        Fields are text and are matched by position. Empty and missing ones are null.
         """
+        wanted = wanted or names
         options = {"sep": self.separator, "quote": '"', "escape": '"'}
         schema = ", ".join(f"`{name}` string" for name in names)
-        shielded = F.expr(f"if(well_formed, {_replace_sql('line', _STAND_INS)}, null)")
+        parsed = F.from_csv(F.expr(_replace_sql(text, _STAND_INS)), schema, options)
+        chosen = ", ".join(f"_parsed.`{name}`" for name in wanted)
         restored = _replace_sql("field", {new: old for old, new in _STAND_INS.items()})
-        fields = (f"get(_fields, {index}) as `{name}`" for index, name in enumerate(names))
+        fields = (f"get(_fields, {index}) as `{name}`" for index, name in enumerate(wanted))
         return (
-            lines.withColumn("well_formed", self.has_fields(fewest or len(names), len(names)))
-            .withColumn("_parsed", F.from_csv(shielded, schema, options))
-            .selectExpr("*", f"transform(array(_parsed.*), field -> {restored}) as _fields")
-            .selectExpr(*lines.columns, "well_formed", *fields)
+            lines.withColumn("_parsed", parsed)
+            .selectExpr("*", f"transform(array({chosen}), field -> {restored}) as _fields")
+            .selectExpr(*lines.columns, *fields)
         )
 
+    def split(
+        self, lines: DataFrame, names: Sequence[str], wanted: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Like `parse` for any lines: adds `well_formed`, without which all fields are null."""
+        judged = lines.withColumn("well_formed", self.has_fields(len(names), len(names)))
+        return self.parse(judged, names, wanted, text="if(well_formed, line, null)")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 file, or a folder of its pieces in name order, with one row for each line.
@@ -75,7 +85,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     position = F.struct("_metadata.file_name", "_metadata.file_block_start", row.alias("row"))
 
     def scan(pieces: list[str]) -> DataFrame:
-        return spark.read.text(pieces).select(position.alias("line_no"), F.col("value").alias("line"))
+        return spark.read.text(pieces).select(position, "value").toDF("line_no", "line")
 
     # The first piece is scanned alone, because only then is its first line row 0 of the scan.
     lines = scan(files[:1] or [str(path)]).withColumn("is_first", F.col("line_no.row") == 0)
@@ -86,7 +96,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str) -> str:
     """Restore archived `line_no` and `line` rows to a new folder of ordered text pieces."""
-    pieces = lines.sparkSession.sparkContext.defaultParallelism
+    pieces = max(lines.sparkSession.sparkContext.defaultParallelism, lines.rdd.getNumPartitions())
     ordered = lines.repartitionByRange(pieces, "line_no").sortWithinPartitions("line_no")
     ordered.select("line").write.text(folder)
     return folder

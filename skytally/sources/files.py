@@ -3,9 +3,25 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from skytally.session import scratch_folder
+
+
+class Entry(NamedTuple):
+    """One item of a listing."""
+
+    name: str
+    path: str
+    size: int
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers skip it."""
+        return self.name.startswith((".", "_"))
+
 
 class Location:
     """A file or folder on any Hadoop-compatible file system."""
@@ -20,6 +36,16 @@ class Location:
             # Without this, hidden checksum files would appear beside every published file.
             self._storage = self._storage.getRawFileSystem()
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Location"]:
+        """A new path in the shared folder, which is removed again when the block ends."""
+        made = cls(spark, scratch_folder(spark, purpose))
+        try:
+            yield made
+        finally:
+            made._storage.delete(made._path, True)
+
     def _class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
@@ -42,15 +68,14 @@ class Location:
         with closing(parquet.ParquetFileReader.open(source)) as reader:
             return reader.getRowGroups().size()
 
-    def entries(self) -> list[tuple[str, int]]:
-        """Path and size of a folder's visible entries, or of a single file, in name order."""
-        listed = self._storage.listStatus(self._path)
-        entries = ((status.getPath().toString(), status.getLen()) for status in listed)
-        return sorted(entry for entry in entries if not base_name(entry[0]).startswith((".", "_")))
+    def entries(self) -> list[Entry]:
+        """What a folder holds, or the file itself, in name order."""
+        listed = ((item.getPath(), item.getLen()) for item in self._storage.listStatus(self._path))
+        return sorted(Entry(path.getName(), path.toString(), size) for path, size in listed)
 
     def data_files(self) -> list[str]:
-        """The paths of the visible entries that are not empty, in name order."""
-        return [path for path, size in self.entries() if size > 0]
+        """The paths of the entries that are neither hidden nor empty, in name order."""
+        return [entry.path for entry in self.entries() if entry.size and not entry.is_hidden]
 
     def read_text(self) -> str | None:
         """The content of a small UTF-8 file, or None if there is no such file."""
@@ -89,10 +114,6 @@ class Location:
         option = self._class("fs.Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
-        context = self._class("fs.FileContext").getFileContext(self._storage.getUri(), self._settings)
+        address = self._storage.getUri()
+        context = self._class("fs.FileContext").getFileContext(address, self._settings)
         context.rename(draft, self._path, options)
-
-
-def base_name(path: str) -> str:
-    """The last component of a path."""
-    return path.rstrip("/").rpartition("/")[2]

@@ -5,6 +5,7 @@ that grow with the data. A single document, which a browser needs, is made by st
 pieces into one file; it keeps one entry on each line so that it can be read back in parallel.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +14,10 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.json_text import json_text, null_non_finite
 from skytally.operators.ranking import ascending
-from skytally.session import scratch_folder
-from skytally.sources.files import Location, base_name
+from skytally.sources.files import Location
+
+# What Spark leaves in a folder of JSON Lines, finished or not.
+_EXPORT_ENTRY = re.compile(r"\.?(part-.*\.json|_SUCCESS|_temporary)(\.crc)?")
 
 
 def write_json_lines(frame: DataFrame, folder: str) -> None:
@@ -23,10 +26,9 @@ def write_json_lines(frame: DataFrame, folder: str) -> None:
     A folder that holds anything but such an export is refused rather than overwritten.
     """
     target = Location(frame.sparkSession, folder)
-    present = [base_name(path) for path, _ in target.entries()] if target.exists() else []
-    foreign = [name for name in present if not (name.startswith("part-") and name.endswith(".json"))]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is not part of an export.")
+    for entry in target.entries() if target.exists() else []:
+        if not _EXPORT_ENTRY.fullmatch(entry.name):
+            raise FileExistsError(f"{folder} holds {entry.name}, which is not part of an export.")
     null_non_finite(frame).write.json(str(folder), mode="overwrite", ignoreNullFields=False)
 
 
@@ -47,15 +49,15 @@ def _write_document(
     frame: DataFrame, entry: Column, order_by: Sequence[str], path: str, brackets: str
 ) -> None:
     spark = frame.sparkSession
-    pieces = scratch_folder(spark, "json")
     ordered = null_non_finite(frame).orderBy(*ascending(order_by))
-    ordered.select(F.concat(F.lit(","), entry)).write.text(pieces)
-    with Location(spark, path).replacing() as document:
-        document.write(f"{brackets[0]}\n".encode())
-        for index, piece in enumerate(Location(spark, pieces).data_files()):
-            # Every entry was written after a comma, which the very first must not have.
-            Location(spark, piece).copy_to(document, skip=1 if index == 0 else 0)
-        document.write(f"{brackets[1]}\n".encode())
+    with Location.temporary(spark, "json") as pieces:
+        ordered.select(F.concat(F.lit(","), entry)).write.text(pieces.path, compression="none")
+        with Location(spark, path).replacing() as document:
+            document.write(f"{brackets[0]}\n".encode())
+            for index, piece in enumerate(pieces.data_files()):
+                # Every entry was written after a comma, which the very first must not have.
+                Location(spark, piece).copy_to(document, skip=1 if index == 0 else 0)
+            document.write(f"{brackets[1]}\n".encode())
 
 
 def _entries(spark: SparkSession, path: str) -> DataFrame:

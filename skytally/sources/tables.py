@@ -12,19 +12,32 @@ from skytally.sources.files import Location
 _WORTH_SPREADING_BYTES = 1024 * 1024
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def needs_spreading(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is a lone Parquet file that would leave most cores idle.
+
+    Only one task can read a row group. Anything with more than a few is scanned where it lies.
+    """
+    stored = Location(spark, path)
+    if stored.is_folder() or stored.size() < _WORTH_SPREADING_BYTES:
+        return False
+    return stored.row_groups() <= min(spark.sparkContext.defaultParallelism // 4, 4)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one input table with its stated schema, which saves a job over the file footers.
 
-    Only one task can read a Parquet row group. Jobs that work hard on every row pass `spread`, so
-    that a lone file with too few row groups for the cores is dealt out among them first. Any larger
-    table is scanned where it lies.
+    Jobs that work hard on every row pass `spread`, to have the rows dealt out among the cores
+    first if the table `needs_spreading`.
     """
-    stored = Location(spark, f"{data_dir}/{name}.parquet")
-    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(stored.path)
-    if spread and not stored.is_folder() and stored.size() > _WORTH_SPREADING_BYTES:
-        cores = spark.sparkContext.defaultParallelism
-        if stored.row_groups() <= min(cores // 4, 4):
-            return table.repartition(cores)
+    path = table_path(data_dir, name)
+    table = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if spread and needs_spreading(spark, path):
+        return table.repartition(spark.sparkContext.defaultParallelism)
     return table
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from skytally.operators.aggregates import first_per_key
 from skytally.operators.joins import join_null_safe
 from skytally.session import scratch_folder
-from skytally.sources.files import Location, base_name
+from skytally.sources.files import Location
 from skytally.sources.tables import empty_table
 
 DELETED = "_deleted"
@@ -74,7 +74,11 @@ class Warehouse:
             self._point_to(name, _Version(schema.jsonValue()))
 
     def publish(
-        self, name: str, frame: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        frame: DataFrame,
+        label: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace the whole table, expose it to SQL under its name and return it."""
         if label is None or label != self.label(name):
@@ -115,7 +119,7 @@ class Warehouse:
         version = self._version(name)
         used = {version.snapshot, *version.change_sets} if version else set()
         stored = Location(self.spark, f"{self.root}/{name}").entries()
-        return [path for path, _ in stored if base_name(path) not in used]
+        return [entry.path for entry in stored if not entry.is_hidden and entry.name not in used]
 
     def _pointer(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/{name}/_current.json")

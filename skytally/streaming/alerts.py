@@ -47,7 +47,8 @@ def start_revision_alerts(
     def apply(updates: DataFrame) -> None:
         batch = pin(updates)
         stored = warehouse.merge(TOTALS_TABLE, batch.frame, [*ALERT_KEYS, DELIVERY])
-        touched = join_null_safe(stored, batch.for_join().select(*ALERT_KEYS), ALERT_KEYS, "left_semi")
+        changed = batch.for_join().select(*ALERT_KEYS)
+        touched = join_null_safe(stored, changed, ALERT_KEYS, "left_semi")
         verdicts = _first_and_last(touched).withColumn(DELETED, is_calm)
         warehouse.merge(ALERTS_TABLE, verdicts, ALERT_KEYS)
 

@@ -91,7 +91,7 @@ def start_distinct_rows(
 
 def run_stream_staged_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse, clean and store delivered lines as a stream, setting bad lines aside."""
-    return staged_lines(backfill(spark, data_dir, "delivery_lines", start_staging))
+    return staged_lines(backfill(spark, data_dir, "delivery_lines", start_staging, spread=True))
 
 
 def run_stream_distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,4 +82,5 @@ def run_stream_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the market mart on the newest of a stream of full-history deliveries."""
-    return backfill(spark, data_dir, "stats_archive", start_latest_market).table(LATEST_MARKET_TABLE)
+    warehouse = backfill(spark, data_dir, "stats_archive", start_latest_market)
+    return warehouse.table(LATEST_MARKET_TABLE)

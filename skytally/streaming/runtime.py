@@ -1,6 +1,7 @@
 """What the streaming jobs share: the inbox, exactly-once batches, and replaying a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.schema import TABLE_SCHEMAS
 from skytally.sources.files import Location
+from skytally.sources.tables import needs_spreading, table_path
 from skytally.sources.warehouse import Warehouse
 
+# State grows with the data, so it belongs in RocksDB rather than on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a job reads its inbox.
 
     With an `interval`, such as "1 minute", it keeps watching; without, it stops when all the files
-    present are done. `files_per_batch` bounds the work that a failure can cost.
+    present are done. `files_per_batch` bounds the work that a failure can cost. `spread` deals
+    each batch out among the cores, for an inbox whose files are too few to keep them busy.
     """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    spread: bool = False
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, options: StreamOptions) -> DataFrame:
@@ -28,7 +41,8 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, options: StreamOptio
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     # By default, a file much older than the newest one seen would be skipped without notice.
     reader = reader.options(maxFilesPerTrigger=options.files_per_batch, maxFileAge="36500d")
-    return reader.parquet(str(inbox))
+    rows = reader.parquet(str(inbox))
+    return rows.repartition(spark.sparkContext.defaultParallelism) if options.spread else rows
 
 
 def resumable_writer(
@@ -40,6 +54,19 @@ def resumable_writer(
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start streams with `_STATE_SETTINGS`, except for those that the session has chosen itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def maintain_table(
     aggregates: DataFrame,
     warehouse: Warehouse,
@@ -54,20 +81,22 @@ def maintain_table(
     """
     warehouse.create(table, aggregates.schema)
     writer = resumable_writer(aggregates, warehouse, table, options).outputMode("update")
-    return writer.foreachBatch(lambda updates, _: apply(updates)).start()
-
-
-def stored_inbox(spark: SparkSession, data_dir: str, table: str) -> str:
-    """An input table's own files as an inbox, to backfill a job without copying them."""
-    path = f"{data_dir}/{table}.parquet"
-    # The file source wants a folder or a pattern, so a single file is named by a pattern.
-    return path if Location(spark, path).is_folder() else f"{data_dir}/{{{table}.parquet}}"
+    with _state_on_disk(warehouse.spark):
+        return writer.foreachBatch(lambda updates, _: apply(updates)).start()
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[..., StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[..., StreamingQuery],
+    spread: bool = False,
 ) -> Warehouse:
-    """Run a streaming job over a stored input table to its end, into a new warehouse."""
+    """Run a streaming job over an input table's own files to their end, into a new warehouse."""
+    path = table_path(data_dir, table)
+    # The file source wants a folder or a pattern, so a single file is named by a pattern.
+    inbox = path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]"
+    options = StreamOptions(spread=spread and needs_spreading(spark, path))
     warehouse = Warehouse.scratch(spark)
-    start(warehouse, stored_inbox(spark, data_dir, table)).awaitTermination()
+    start(warehouse, inbox, options).awaitTermination()
     return warehouse

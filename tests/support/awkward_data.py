@@ -17,7 +17,8 @@ HEADER = ";".join(name.upper() for name in RAW_COLUMNS)
 
 _ODD_FIGURES = (
     *(None, "", " ", "n/d", "12.0", "1e2", "1_000", "7d", "0x1A", "1,5", " -2,25", "1.234,5"),
-    *("NaN", "nan", "-NaN", "inf", "-Infinity", "1e400", "-4", "-0", "+7", "007", " 8\t", ".5", "5."),
+    *("NaN", "nan", "-NaN", "inf", "-Infinity", "1e400"),
+    *("-4", "-0", "+7", "007", " 8\t", ".5", "5."),
 )
 _ODD_YEARS = (None, "", "19", "20", " 2019", "2019.0", "ANO", "1999", "2100", str(2**63 - 1))
 _ODD_MONTHS = (None, "", "0", "13", "03", "JAN", "-1")
@@ -96,7 +97,8 @@ def _archive(chance: random.Random) -> list[dict]:
             revised = {chance.choice(["passageiros_pagos", "ask", "payload"]): "11"}
             versions = [] if fate < 0.1 else [row | revised] if fate < 0.2 else [row]
             copies = 2 if fate > 0.97 else 1
-            rows += [version | {"delivery_date": date(2025, month, 20)} for version in versions] * copies
+            delivered = {"delivery_date": date(2025, month, 20)}
+            rows += [version | delivered for version in versions] * copies
     return rows
 
 
@@ -105,7 +107,8 @@ def _delivered_lines(chance: random.Random) -> list[dict]:
     for day, size, first in ((1, 150, HEADER), (2, 100, as_line(_row(chance))), (3, 200, HEADER)):
         lines = [as_line(row) for row in _statistics(chance, size)]
         lines += [line[: chance.randrange(len(line))] for line in lines[:8]]
-        lines += ["", " ", lines[0] + ";x", lines[1] + lines[2], '"a"b' + ";" * 37, 'a"b' + ";" * 37]
+        lines += ["", " ", lines[0] + ";x", lines[1] + lines[2]]
+        lines += ['"a"b' + ";" * 37, 'a"b' + ";" * 37]
         lines += [";".join(f'"{cell}"' for cell in ["q", "", "x", "2019", "5"] + [""] * 33)]
         chance.shuffle(lines)
         rows += [{"delivery_date": date(2025, day, 20), "line": line} for line in [first, *lines]]
@@ -116,6 +119,7 @@ def _airport_list(chance: random.Random) -> list[dict]:
     codes = [*_AIRPORTS[:4], *_AIRPORTS[6:14]] * 3 + [None, "", "NA", " ", "a01", "a02", "Z1", "Z2"]
     latitudes = (None, float("nan"), 95.0, float("inf"), -0.1, 89.5, 5.0, *range(-40, 40, 7))
     longitudes = (None, 179.5, -179.75, -180.0, 200.0, *range(-70, 10, 6))
+    towns = (None, "", *_TOWNS, *(town[1:] + "s" for town in _TOWNS))
     chance.shuffle(codes)
     return [
         {
@@ -123,7 +127,7 @@ def _airport_list(chance: random.Random) -> list[dict]:
             "ident": code,
             "latitude_deg": chance.choice(latitudes),
             "longitude_deg": chance.choice(longitudes),
-            "municipality": chance.choice([None, "", *_TOWNS, *(town[1:] + "s" for town in _TOWNS)]),
+            "municipality": chance.choice(towns),
         }
         for index, code in enumerate(codes)
     ]

@@ -55,7 +55,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         for rows in (actual, expected)
     )
     for left, right in zip(got, wanted):
-        alike = len(left) == len(right) and all(_same(*pair, tolerance) for pair in zip(left, right))
+        alike = len(left) == len(right) and all(_same(*two, tolerance) for two in zip(left, right))
         assert alike, f"got {left}, expected {right} ({len(got)} and {len(wanted)} rows)"
     assert len(got) == len(wanted)
 

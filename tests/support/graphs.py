@@ -82,7 +82,8 @@ def assert_good_communities(weights: dict[tuple, float], found: dict, known: dic
     assert set(found) == {node for link in weights for node in link}
     inside = [link for link in weights if found[link[0]] == found[link[1]]]
     reach = distances(dict.fromkeys(inside + [link[::-1] for link in inside], 1))
-    assert all(name == node or (name < node and reach[name, node] < np.inf) for node, name in found.items())
+    for node, name in found.items():
+        assert name == node or (name < node and reach[name, node] < np.inf)
     excess = mixing(weights, found)
     assert np.trace(excess) >= np.trace(mixing(weights, known)) - 1e-12
     assert (2 * (excess - np.diag(np.diag(excess)))).max() <= 0.001

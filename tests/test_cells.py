@@ -32,7 +32,8 @@ NUMBERS = [
     ("\t-infinity", None, -inf),
 ]
 NOT_NUMBERS = [
-    *(None, "", " ", "+", ".", "1e", "1 2", "1,5", "1.234,5", "1_000", "1d", "1.5f", "0x1A", "0x1p3"),
+    *(None, "", " ", "+", ".", "1e", "1 2", "1,5", "1.234,5"),
+    *("1_000", "1d", "1.5f", "0x1A", "0x1p3"),
     *("-NaN", "n/d", "12 kg", "\x0112", f"12{NBSP}", "\N{ARABIC-INDIC DIGIT THREE}"),
 ]
 

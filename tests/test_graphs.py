@@ -37,6 +37,11 @@ def links(spark):
     return frame(spark, rows, "year bigint, src string, dst string, weight double")
 
 
+def weighted_links(spark, weights: dict[tuple, int]):
+    rows = [(*link, weight) for link, weight in weights.items()]
+    return frame(spark, rows, "src string, dst string, weight bigint")
+
+
 def passengers_by_link(data_dir: str, key) -> dict:
     totals = Counter()
     for row in sql_rows("routed_flights", data_dir):
@@ -51,7 +56,7 @@ def test_pagerank_across_blocks(spark, any_blocks):
     layers = [[f"{layer}{index}" for index in range(4)] for layer in "abcd"]
     pairs = ((a, b) for upper, lower in zip(layers, layers[1:]) for a in upper for b in lower)
     graph = {pair: chance.randint(1, 9) for pair in pairs}
-    rows = frame(spark, [(*link, w) for link, w in graph.items()], "src string, dst string, weight int")
+    rows = weighted_links(spark, graph)
     assert_same_rows(pagerank(rows, []), list(graphs.pagerank(graph).items()))
 
 
@@ -108,7 +113,7 @@ def test_betweenness_of_two_airports_is_zero(spark):
 def test_sampled_betweenness_keeps_to_its_error(spark):
     graph = random_graph(3, nodes=300, links=600) | {("N000", f"N{n:03}"): 1 for n in range(1, 150)}
     rows = frame(spark, list(graph), "src string, dst string")
-    found = {row.node: row.betweenness for row in betweenness(rows, 0.1, first_searches=30).collect()}
+    found = dict(betweenness(rows, 0.1, first_searches=30).drop("neighbours").collect())
     errors = [abs(found[node] - exact) for node, _, exact in graphs.betweenness(graph)]
     assert 1e-6 < max(errors) <= 0.1
 
@@ -132,7 +137,7 @@ def test_communities_fall_back_on_known_groups_that_are_better(spark):
     known = {f"{side}{index}": side for side in "ab" for index in range(4)} | {"c0": "a", "c1": "a"}
     weights = {(a, b): 10 for a in known for b in known if a < b and a[0] == b[0]}
     weights["a0", "b0"] = 20
-    rows = frame(spark, [(*link, w) for link, w in weights.items()], "src string, dst string, weight long")
+    rows = weighted_links(spark, weights)
     found = modularity_communities(rows, frame(spark, known.items(), "node string, group string"))
     communities = {row.node: row.community for row in found.collect()}
     assert communities == {node: f"{node[0]}0" for node in known}

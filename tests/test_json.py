@@ -62,7 +62,8 @@ def test_lines_keep_their_order_across_files_and_replace_the_old_export(spark, t
     json_files.write_json_lines(spark.range(5), folder)
     with settings(spark, NEVER_COALESCE):
         shuffled = spark.range(500).selectExpr("id * 7 % 500 as key")
-        json_files.write_json_lines(sorted_with_position(shuffled, ascending(["key"]), "at"), folder)
+        numbered = sorted_with_position(shuffled, ascending(["key"]), "at")
+        json_files.write_json_lines(numbered, folder)
     files = sorted(folder.glob("part-*"))
     records = [strict_json(line) for file in files for line in file.read_text().splitlines()]
     assert len(files) > 1
@@ -86,5 +87,6 @@ def test_market_records_parse_to_exactly_their_columns(spark, awkward_dir):
 
 
 def test_regional_json_text_holds_the_regional_rows(spark, awkward_dir):
-    records = [strict_json(row.record) for row in jobs()["rows_to_json"](spark, awkward_dir).collect()]
+    texts = jobs()["rows_to_json"](spark, awkward_dir)
+    records = [strict_json(row.record) for row in texts.collect()]
     assert_same_rows(records, sql_rows("regional_monthly", awkward_dir))

@@ -86,7 +86,7 @@ def test_nearest_points_in_clusters_at_the_poles_and_across_the_date_line(spark)
 def test_closest_sets(spark, crowd):
     chance = random.Random(crowd)
     sets = {
-        (year, f"C{owner:02}"): {int(40 * chance.random() ** 4) for _ in range(chance.randint(1, 6))}
+        (year, f"C{owner:02}"): {int(40 * chance.random() ** 4) for _ in range(1 + owner % 6)}
         for year in (1, 2)
         for owner in range(60)
     }

@@ -18,7 +18,18 @@ from skytally.plans.models.fuel import TEST_MONTHS, fuel_imputation
 from skytally.plans.models.journeys import Assumptions, connecting_demand_estimate
 from skytally.plans.models.segments import route_segments
 from skytally.plans.models.suggestions import carrier_airport_suggestions
-from skytally.schema import CARRIER, DESTINATION, DISTANCE, FUEL, MONTH, ORIGIN, PAID, ROUTE, SERVICE, YEAR
+from skytally.schema import (
+    CARRIER,
+    DESTINATION,
+    DISTANCE,
+    FUEL,
+    MONTH,
+    ORIGIN,
+    PAID,
+    ROUTE,
+    SERVICE,
+    YEAR,
+)
 from tests.support.compare import assert_same_rows, sql_result, sql_rows
 from tests.support.frames import filing, frame, staged
 
@@ -36,7 +47,8 @@ def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def test_forecast_beats_repeating_last_year_without_seeing_the_next(flights, sample_dir):
-    paid = Counter({tuple(row.values())[:4]: row["paid_passengers"] for row in sql_rows("route_months", sample_dir)})
+    months = (row.values() for row in sql_rows("route_months", sample_dir))
+    paid = Counter({tuple(key): passengers for *key, passengers in months})
     busy_months = Counter(key[:2] for key in +paid if key[2] == 2024)
     keys = [(*r, 2025, month) for r, n in busy_months.items() if n >= 6 for month in range(1, 13)]
     rows, report = passenger_forecast(flights)
@@ -65,7 +77,8 @@ def test_fuel_model_beats_a_flat_rate_without_seeing_the_test_fuel(flights):
     table = rows.toPandas()
     train, test = (table[table.split == split] for split in ("train", "test"))
     flat = test[DISTANCE] * train.reported_litres.sum() / train[DISTANCE].sum()
-    errors = [(litres / test.reported_litres - 1).abs().median() for litres in (test.estimated_litres, flat)]
+    guesses = (test.estimated_litres, flat)
+    errors = [(litres / test.reported_litres - 1).abs().median() for litres in guesses]
     assert errors[0] <= 0.6 * errors[1]
     assert list(report.first()) == pytest.approx([len(test), *errors], rel=0.01)
 
@@ -167,8 +180,9 @@ def test_gravity_model_is_each_years_least_squares_fit(spark, awkward_dir):
 
 
 def test_least_squares_ignores_constant_and_collinear_features(spark):
-    rows = spark.range(20).selectExpr("7d fixed", "id / 3 x", "1 - id / 9 twin", "5 + 2 * (id / 3) y")
-    assert_same_rows(least_squares(rows, [], ["fixed", "x", "twin"], "y"), [(20, 5.0, 0.0, 2.0, 0.0)])
+    rows = spark.range(20).selectExpr("7d fixed", "id / 3 x", "1 - id / 9 twin", "5 + 2 * x y")
+    fit = least_squares(rows, [], ["fixed", "x", "twin"], "y")
+    assert_same_rows(fit, [(20, 5.0, 0.0, 2.0, 0.0)])
 
 
 def test_journeys_connect_straight_through_a_hub_but_do_not_turn_back(spark):
@@ -193,8 +207,9 @@ def test_journeys_account_for_every_reported_passenger(spark, flights, sample_di
     for row in sql_rows("routed_flights", sample_dir):
         if row[ORIGIN] != row[DESTINATION]:
             legs[row[YEAR], row[ORIGIN], row[DESTINATION]] += row[PAID] or 0
-    markets = connecting_demand_estimate(flights, read_coordinates(spark, sample_dir)).rows.collect()
-    seats_taken = Counter({row[:3]: row.nonstop_journeys + row.transfer_passengers for row in markets})
+    coordinates = read_coordinates(spark, sample_dir)
+    markets = connecting_demand_estimate(flights, coordinates).rows.collect()
+    seats_taken = Counter({m[:3]: m.nonstop_journeys + m.transfer_passengers for m in markets})
     assert +seats_taken == +legs
     assert all(row.nonstop_journeys >= 0 and row.journeys > 0 for row in markets)
     connecting = sum(row.connecting_journeys for row in markets)

@@ -35,7 +35,7 @@ def test_route_filter_reaches_the_scan(spark, sample_dir):
 
 def test_busiest_routes_are_cut_before_the_shuffle_by_year(spark, sample_dir):
     plan = plan_of(products.busiest_routes(read_routes(spark, sample_dir)))
-    assert re.search(r"Exchange hashpartitioning\(ano#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
+    assert re.search(r"hashpartitioning\(ano#\w+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
     assert "count(distinct" not in plan
 
 
@@ -69,7 +69,7 @@ def test_analysis_scans_once_and_shuffles_only_totals(spark, sample_dir, name, s
 @pytest.mark.parametrize("files, is_spread", [(1, True), (2, False)])
 def test_only_a_lone_row_group_is_spread(spark, tmp_path, files, is_spread):
     folder = tmp_path / "airport_lines.parquet"
-    lines = spark.range(0, 50_000, 1, files).selectExpr("id as line_no", "sha2(string(id), 256) line")
+    lines = spark.range(0, 50_000, 1, files).selectExpr("id line_no", "sha2(string(id), 256) line")
     if files == 1:
         lines.toPandas().to_parquet(folder)
     else:

@@ -11,7 +11,7 @@ from skytally.schema import CARRIER_NAME, END_COLUMNS, NATIONALITY, NATURE, ROUT
 from tests.support.compare import assert_same_rows
 from tests.support.frames import filing, frame, staged
 
-FIELDS = ("year", "month", "nature", "carrier", "origin", "destination", "paid", "free", "ask", "rpk")
+FIELDS = "year month nature carrier origin destination paid free ask rpk".split()
 ROWS = [
     (2019, 1, "DOM", "C1", "AAAA", "BBBB", 100, 10, 1000, 800),
     (2019, 1, "DOM", "C2", "AAAA", "BBBB", 50, "", 1000, 400),
@@ -24,7 +24,10 @@ ROWS = [
     (2019, "", "DOM", "C1", "AAAA", "BBBB", 999, 0, 1, 1),
     (2020, 1, "DOM", "C1", "AAAA", "BBBB", 40, 0, 400, 100),
 ]
-PLACES = {"AAAA": {"state": "SP", "region": "SUDESTE"}, "BBBB": {"state": "BA", "region": "NORDESTE"}}
+PLACES = {
+    "AAAA": {"state": "SP", "region": "SUDESTE"},
+    "BBBB": {"state": "BA", "region": "NORDESTE"},
+}
 ABROAD = {"state": " ", "region": " "}
 AIRPORTS = [
     (1, "AAAA", None, -46.0),

@@ -36,7 +36,8 @@ def write_delivery(path: Path, rows: list[dict], extra_lines=(), header: str = H
 
 def data_outputs(folder: Path) -> dict:
     """The parsed content of the four data outputs."""
-    market = [line for file in folder.glob(f"{MARKET}/part-*") for line in file.open(encoding="utf-8")]
+    files = folder.glob(f"{MARKET}/part-*")
+    market = [line for file in files for line in file.read_text("utf-8").splitlines()]
     documents = (name for name in DATA_OUTPUTS if name != MARKET)
     return {
         MARKET: [strict_json(line) for line in sorted(market)],
@@ -45,7 +46,8 @@ def data_outputs(folder: Path) -> dict:
 
 
 def export(spark, rows: list[dict], folder: Path, **how) -> DashboardFolder:
-    places = frame(spark, [("AAAA", 1.0, 2.0)], "ident string, latitude_deg double, longitude_deg double")
+    schema = "ident string, latitude_deg double, longitude_deg double"
+    places = frame(spark, [("AAAA", 1.0, 2.0)], schema)
     return export_dashboard(Layers.derived(staged(spark, rows)), places, str(folder), **how)
 
 
@@ -88,7 +90,8 @@ def test_validate_command_refuses_a_shrunken_or_misheaded_delivery(spark, tmp_pa
     full = f"--statistics={write_delivery(tmp_path / 'full.csv', OLDER, ['cut;short'])}"
     shorter = f"--statistics={write_delivery(tmp_path / 'shorter.csv', NEWER)}"
     renamed = f"--statistics={write_delivery(tmp_path / 'renamed.csv', OLDER, header='x' + HEADER)}"
-    assert main(["load", full, tables]) == main(["build", tables]) == 0
+    assert main(["load", full, tables]) == main(["build", tables, "--by-year"]) == 0
+    assert len(list(tmp_path.glob("tables/*/*/ano=1999"))) == 3
     assert "3 rows loaded, 1 lines set aside" in capsys.readouterr().out
     assert [main(["validate", file, tables]) for file in (full, shorter, renamed)] == [0, 1, 1]
     assert Warehouse(spark, tmp_path / "tables").table(RAW_TABLE).count() == 3

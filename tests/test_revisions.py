@@ -11,8 +11,9 @@ from skytally.schema import DELIVERY, MONTH, TABLE_SCHEMAS, TOTAL_PAID
 from tests.support.compare import assert_same_rows
 from tests.support.frames import filing, frame, staged
 
-OLDER = [filing(month=1, ask="NaN"), filing(month=2, paid=2), filing(month=3), filing(month=5, ask=1)]
-NEWER = [OLDER[0], filing(month=2, paid=3), filing(month=4), filing(month=5, ask=1 + 1e-12)]
+UNCHANGED = filing(month=1, ask="NaN")
+OLDER = [UNCHANGED, filing(month=2, paid=2), filing(month=3), filing(month=5, ask=1)]
+NEWER = [UNCHANGED, filing(month=2, paid=3), filing(month=4), filing(month=5, ask=1 + 1e-12)]
 
 
 def actions(report) -> dict:
@@ -56,7 +57,7 @@ def test_refresh_repairs_a_period_lost_to_an_interruption(spark, tmp_path):
 
 def test_history_grows_with_each_delivery_but_not_with_a_repeated_one(spark, warehouse):
     days = [date(2020, month, 20) for month in range(1, 6)]
-    delivered = [filing(paid=5), filing(paid=5), filing(year="ANO"), filing(paid=5), filing(paid=None)]
+    delivered = [filing(paid=5), filing(paid=5), filing(year="ANO"), filing(paid=5), filing()]
     rows = [row | {DELIVERY: day} for row, day in zip(delivered, days)]
     archive = frame(spark, rows, TABLE_SCHEMAS["stats_archive"])
     for day in days:

@@ -65,9 +65,10 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, awkward_dir):
         if row["load_factor"] is not None and isfinite(row["load_factor"]):
             groups[row[YEAR], row[NATURE]].append(row["load_factor"])
     estimates = jobs()["approx_load_factor_quantiles"](spark, awkward_dir).collect()
-    assert {row[:2]: row.route_months for row in estimates} == {k: len(v) for k, v in groups.items()}
+    assert Counter(row[:2] for row in estimates) == Counter(list(groups))
     for row in estimates:
         values = groups[row[:2]]
+        assert row.route_months == len(values)
         for name, level in QUANTILES.items():
             assert row[name] in values
             assert sum(value < row[name] for value in values) <= (level + 0.01) * len(values)

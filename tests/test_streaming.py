@@ -35,10 +35,10 @@ def on_day(day: int, **cells) -> dict:
 @pytest.mark.parametrize(
     "job, source, start, table",
     [
-        ("stream_routes_monthly", "flight_stats", marts.start_route_mart, marts.LIVE_ROUTES_TABLE),
-        ("stream_latest_delivery", "stats_archive", marts.start_latest_market, marts.LATEST_MARKET_TABLE),
-        ("stream_distinct_rows", "stats_archive", ingest.start_distinct_rows, ingest.DISTINCT_ROWS_TABLE),
-        ("stream_revision_alerts", "stats_archive", alerts.start_revision_alerts, alerts.ALERTS_TABLE),
+        ("routes_monthly", "flight_stats", marts.start_route_mart, marts.LIVE_ROUTES_TABLE),
+        ("latest_delivery", "stats_archive", marts.start_latest_market, marts.LATEST_MARKET_TABLE),
+        ("distinct_rows", "stats_archive", ingest.start_distinct_rows, ingest.DISTINCT_ROWS_TABLE),
+        ("revision_alerts", "stats_archive", alerts.start_revision_alerts, alerts.ALERTS_TABLE),
     ],
 )
 def test_shuffled_pieces_and_a_failure_give_the_batch_result(
@@ -52,7 +52,7 @@ def test_shuffled_pieces_and_a_failure_give_the_batch_result(
     with pytest.raises(StreamingQueryException, match="Made-up failure"):
         start(FailingWarehouse(spark, warehouse.root), inbox, FILE_BY_FILE).awaitTermination()
     start(warehouse, inbox, FILE_BY_FILE).awaitTermination()
-    assert_matches_sql(warehouse.table(table), job, awkward_dir)
+    assert_matches_sql(warehouse.table(table), f"stream_{job}", awkward_dir)
 
 
 def test_every_line_is_stored_once_although_a_batch_is_repeated(warehouse, tmp_path, awkward_dir):

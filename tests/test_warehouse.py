@@ -16,8 +16,8 @@ SCHEMA = "ano bigint, value string"
 
 
 def test_publishing_replaces_every_partition_and_keeps_the_schema(spark, warehouse):
-    warehouse.publish("years", frame(spark, [(2019, "a"), (2020, "b")], SCHEMA), partition_by=["ano"])
-    warehouse.publish("years", frame(spark, [(2020, "c")], SCHEMA), partition_by=["ano"])
+    for rows in ([(2019, "a"), (2020, "b")], [(2020, "c")]):
+        warehouse.publish("years", frame(spark, rows, SCHEMA), partition_by=["ano"])
     reopened = Warehouse(spark, warehouse.root).table("years")
     assert reopened.dtypes == [("ano", "bigint"), ("value", "string")]
     assert_same_rows(reopened, [(2020, "c")])
@@ -81,8 +81,10 @@ def test_pinned_frame_is_measured_and_can_be_read_without_its_lineage(spark):
     assert b"ReliableCheckpointRDD" in pinned.frame.rdd.toDebugString()
 
 
-def test_few_rows_of_long_text_are_not_small(spark):
-    assert not pin(spark.range(40).selectExpr("repeat('x', 1000000) as text")).small
+@pytest.mark.parametrize("holder", ["{}", "array(struct({}))", "map(1, {})"])
+def test_few_rows_of_long_text_are_not_small(spark, holder):
+    text = "repeat('x', 1000000 + int(id))"
+    assert not pin(spark.range(40).selectExpr(f"{holder.format(text)} as value")).small
 
 
 def test_jobs_run_together_return_in_order_and_pass_on_failures(spark):
