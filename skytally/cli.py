@@ -42,6 +42,7 @@ _OPTIONS = {
     "--publish-to": {"help": "a warehouse to keep the result in; otherwise it is only shown"},
     "--inbox": {"required": True, "help": "the folder in which Parquet files arrive"},
     "--interval": {"help": "keep watching at this pace, such as '1 minute'"},
+    "--state-partitions": {"type": int, "help": "fixed when a job first starts"},
 }
 _EXPORT_OPTIONS = ("--dashboard", "--label", "--top-routes", "--top-carriers", "--market-as-array")
 
@@ -109,7 +110,7 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
-    options = StreamOptions(interval=arguments.interval)
+    options = StreamOptions(arguments.interval, state_partitions=arguments.state_partitions)
     STREAMS[arguments.job](_warehouse(arguments), arguments.inbox, options).awaitTermination()
 
 
@@ -131,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, "--airports", "--warehouse", *_EXPORT_OPTIONS)
     command(_list)
     command(_run, "--data", "--publish-to").add_argument("job", choices=jobs(), metavar="job")
-    command(_stream, "--inbox", "--warehouse", "--interval").add_argument("job", choices=STREAMS)
+    stream = command(_stream, "--inbox", "--warehouse", "--interval", "--state-partitions")
+    stream.add_argument("job", choices=STREAMS)
     return parser
 
 

@@ -23,7 +23,6 @@ from skytally.operators.graph.blocks import sent_by_value
 from skytally.operators.graph.links import both_directions
 from skytally.operators.joins import look_up_roles
 from skytally.operators.pinning import pin, pin_state
-from skytally.session import shuffle_partitions
 
 FIRST_SEARCHES = 2048
 # The stated error must hold at this many standard errors: about one miss in 150,000 nodes.
@@ -68,7 +67,7 @@ def _search_in_tasks(roots: DataFrame, links: DataFrame) -> DataFrame:
                 squares += dependency**2
             yield pa.record_batch({"id": nodes, "sum": sums, "squares": squares}).filter(sums > 0)
 
-    dealt = roots.select("id").repartition(shuffle_partitions(spark), "id")
+    dealt = roots.select("id").repartition(spark.sparkContext.defaultParallelism, "id")
     return dealt.mapInArrow(search_all, "id bigint, sum double, squares double")
 
 

@@ -14,7 +14,7 @@ from skytally.operators.pinning import pin
 
 
 def pagerank(
-    links: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-10
+    links: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each node's `score`, given links with a positive `weight`; a graph's scores add up to 1.
 
@@ -31,7 +31,7 @@ def pagerank(
         while True:
             inflow = np.bincount(own["dst"], visits[own["src"]] * own["share"], len(visits))
             visits, previous = from_outside + damping * inflow, visits
-            if np.allclose(visits, previous, max(tolerance / 100, 1e-14), 0):
+            if np.allclose(visits, previous, max(tolerance / 1000, 1e-14), 0):
                 return {"visits": visits}
 
     weighted = pin(links.selectExpr(*keys, "src", "dst", "double(weight) as weight"))

@@ -19,10 +19,11 @@ DEFAULT_SMALL_FRAME_BYTES = 32 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Pinned:
-    """A stored frame. It is `small` if one task, or every executor, can hold all of it."""
+    """A stored frame of `size` bytes. It is `small` if any one task can hold all of it."""
 
     frame: DataFrame
     rows: int
+    size: int
     small: bool
     metrics: dict
 
@@ -69,7 +70,8 @@ def _measured(
     stored = store(observed)
     seen = observation.get
     limit = int(frame.sparkSession.conf.get(SMALL_FRAME_SETTING, str(DEFAULT_SMALL_FRAME_BYTES)))
-    return Pinned(stored, seen.pop("_rows"), seen.pop("_bytes") < limit, seen)
+    rows, size = seen.pop("_rows"), seen.pop("_bytes")
+    return Pinned(stored, rows, size, size < limit, seen)
 
 
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:

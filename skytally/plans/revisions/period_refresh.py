@@ -11,7 +11,7 @@ from skytally.operators.pinning import pin
 from skytally.plans.layers.marts import market_totals
 from skytally.plans.layers.staging import stage
 from skytally.schema import MARKET_MART_KEYS, PERIOD, STAGED_COLUMNS, TOTAL_PAID
-from skytally.session import scratch_folder, shuffle_partitions
+from skytally.session import scratch_folder, tasks_for
 from skytally.sources.files import Location
 from skytally.sources.tables import empty_table, last_two_dates, one_delivery, read_table
 
@@ -48,22 +48,22 @@ class PeriodMart:
     def refresh(self, flights: DataFrame) -> DataFrame:
         """Make the mart that of the staged `flights`; return each period's `action`."""
         digested = with_row_digest(flights, STAGED_COLUMNS)
-        fresh = pin(summarise(digested, MARKET_MART_KEYS, **market_totals(), **digest_sums())).frame
+        fresh = pin(summarise(digested, MARKET_MART_KEYS, **market_totals(), **digest_sums()))
         action = (
             F.when(F.isnull("old"), "added")
             .when(F.isnull("new"), "dropped")
             .when(F.col("old") != F.col("new"), "rebuilt")
             .otherwise("untouched")
         )
-        old, new = _period_digests(self._stored(), "old"), _period_digests(fresh, "new")
+        old, new = _period_digests(self._stored(), "old"), _period_digests(fresh.frame, "new")
         plan = pin(old.join(new, list(PERIOD), "full").select(*PERIOD, action.alias("action")))
 
         to_write = plan.for_join().where("action in ('added', 'rebuilt')")
         markers = plan.frame.where("action = 'dropped'").select(*PERIOD)
-        rows = fresh.join(to_write, list(PERIOD), "left_semi")
+        rows = fresh.frame.join(to_write, list(PERIOD), "left_semi")
         rows = rows.unionByName(markers, allowMissingColumns=True)
         # Ranges give a month few files, yet let several tasks write a month that is very large.
-        rows = rows.repartitionByRange(shuffle_partitions(self.spark), *MARKET_MART_KEYS)
+        rows = rows.repartitionByRange(tasks_for(self.spark, fresh.size), *MARKET_MART_KEYS)
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder, mode="overwrite", partitionBy=list(PERIOD))
         return plan.frame

@@ -1,9 +1,11 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
@@ -23,6 +25,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_BYTES_PER_TASK = 64 * 1024 * 1024
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start a session with the settings the jobs are tuned for; `settings` override them."""
@@ -30,9 +34,25 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of tasks for a shuffle, for steps whose cost is not in their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """How many tasks should share `size` bytes, where adaptive execution cannot decide it."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / _BYTES_PER_TASK))
 
 
 def shared_folder(spark: SparkSession) -> str:

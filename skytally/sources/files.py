@@ -58,8 +58,8 @@ class Location:
         return self._storage.getFileStatus(self._path).isDirectory()
 
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._storage.getFileStatus(self._path).getLen()
+        """The bytes in the file, or in all the files under the folder."""
+        return self._storage.getContentSummary(self._path).getLength()
 
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file."""

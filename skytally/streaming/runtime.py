@@ -1,13 +1,13 @@
 """What the streaming jobs share: the inbox, exactly-once batches, and replaying a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally.schema import TABLE_SCHEMAS
+from skytally.session import changed_settings, tasks_for
 from skytally.sources.files import Location
 from skytally.sources.tables import needs_spreading, table_path
 from skytally.sources.warehouse import Warehouse
@@ -24,16 +24,16 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a job reads its inbox.
-
-    With an `interval`, such as "1 minute", it keeps watching; without, it stops when all the files
-    present are done. `files_per_batch` bounds the work that a failure can cost. `spread` deals
-    each batch out among the cores, for an inbox whose files are too few to keep them busy.
-    """
+    """How a job reads its inbox and keeps its state."""
 
+    # Keep watching at this pace, such as "1 minute"; by default, stop after the files present.
     interval: str | None = None
+    # Bounds the work that a failure can cost.
     files_per_batch: int = 1000
+    # Deal each batch out among the cores, for an inbox whose files are too few to keep them busy.
     spread: bool = False
+    # Fixed for good when a job first starts; by default, the session's shuffle partitions.
+    state_partitions: int | None = None
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, options: StreamOptions) -> DataFrame:
@@ -54,17 +54,12 @@ def resumable_writer(
     return stream.writeStream.trigger(**trigger).option("checkpointLocation", checkpoint)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with `_STATE_SETTINGS`, except for those that the session has chosen itself."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, options: StreamOptions) -> dict:
+    """What to set while a stream starts; a choice that the session has made itself is kept."""
+    chosen = {name: spark.conf.get(name, None) or value for name, value in _STATE_SETTINGS.items()}
+    if options.state_partitions:
+        chosen["spark.sql.shuffle.partitions"] = options.state_partitions
+    return chosen
 
 
 def maintain_table(
@@ -81,7 +76,7 @@ def maintain_table(
     """
     warehouse.create(table, aggregates.schema)
     writer = resumable_writer(aggregates, warehouse, table, options).outputMode("update")
-    with _state_on_disk(warehouse.spark):
+    with changed_settings(warehouse.spark, _state_settings(warehouse.spark, options)):
         return writer.foreachBatch(lambda updates, _: apply(updates)).start()
 
 
@@ -94,9 +89,13 @@ def backfill(
 ) -> Warehouse:
     """Run a streaming job over an input table's own files to their end, into a new warehouse."""
     path = table_path(data_dir, table)
+    stored = Location(spark, path)
     # The file source wants a folder or a pattern, so a single file is named by a pattern.
-    inbox = path if Location(spark, path).is_folder() else f"{path[:-1]}[{path[-1]}]"
-    options = StreamOptions(spread=spread and needs_spreading(spark, path))
+    inbox = path if stored.is_folder() else f"{path[:-1]}[{path[-1]}]"
+    options = StreamOptions(
+        spread=spread and needs_spreading(spark, path),
+        state_partitions=tasks_for(spark, stored.size()),
+    )
     warehouse = Warehouse.scratch(spark)
     start(warehouse, inbox, options).awaitTermination()
     return warehouse

@@ -7,10 +7,9 @@ import pytest
 
 from skytally.operators.graph.blocks import BLOCK_LINKS_SETTING
 from skytally.operators.pinning import SMALL_FRAME_SETTING
-from skytally.session import build_session
+from skytally.session import build_session, changed_settings
 from skytally.sources.warehouse import Warehouse
 from tests.support.awkward_data import write_awkward_tables
-from tests.support.frames import settings
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +50,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def nothing_is_small(spark):
     """Take the plans meant for large data: no broadcasts and no windows over whole groups."""
-    with settings(spark, {SMALL_FRAME_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    limits = {SMALL_FRAME_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with changed_settings(spark, limits):
         yield
 
 
@@ -65,5 +65,5 @@ def either_size(request):
 @pytest.fixture(params=[1000, 25], ids=["one block", "several blocks"])
 def any_blocks(request, spark):
     """Run a graph test once with each graph in a single block and once cut into several."""
-    with settings(spark, {BLOCK_LINKS_SETTING: request.param}):
+    with changed_settings(spark, {BLOCK_LINKS_SETTING: request.param}):
         yield

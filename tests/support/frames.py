@@ -1,7 +1,6 @@
 """Building small inputs, and looking at plans."""
 
 import json
-from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -84,19 +83,3 @@ def strict_json(text: str):
 def plan_of(rows: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict):
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,9 +6,10 @@ import random
 import pytest
 
 from skytally.plans.layers.coordinates import airport_coordinates, read_airport_file
+from skytally.session import changed_settings
 from skytally.sources.delimited import CsvDialect, read_lines, write_lines
 from tests.support.compare import assert_same_rows
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 256, "spark.sql.files.openCostInBytes": 1}
 
@@ -54,7 +55,7 @@ def test_header_must_name_exactly_the_columns(spark):
 def test_a_split_file_keeps_its_order_and_has_one_first_line(spark, tmp_path, ending):
     texts = ["", *(f"line {number}" for number in range(300)), "", "last"]
     (tmp_path / "file.csv").write_bytes(ending.join(texts).encode())
-    with settings(spark, TINY_SPLITS):
+    with changed_settings(spark, TINY_SPLITS):
         lines = sorted(read_lines(spark, tmp_path / "file.csv").collect())
     assert [row.line for row in lines] == texts
     assert [row.is_first for row in lines] == [True] + [False] * (len(texts) - 1)
@@ -72,7 +73,7 @@ def test_first_complete_airport_wins_across_splits(spark, tmp_path):
     lines = ["longitude_deg,ident,latitude_deg", "1,NA,", "2,NA,NaN"]
     lines += [f"{number},NA,{-number}" for number in range(3, 200)]
     (tmp_path / "airports.csv").write_text("\n".join(lines), encoding="utf-8-sig")
-    with settings(spark, TINY_SPLITS):
+    with changed_settings(spark, TINY_SPLITS):
         airports = read_airport_file(spark, tmp_path / "airports.csv")
         assert_same_rows(airport_coordinates(airports), [("NA", -3.0, 3.0)])
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytally.catalog import jobs
 from skytally.functions.json_text import null_non_finite
 from skytally.operators.ranking import ascending, sorted_with_position
+from skytally.session import changed_settings
 from skytally.sources import json_files
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.support.frames import frame, settings, strict_json
+from tests.support.frames import frame, strict_json
 
 NEVER_COALESCE = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 SCHEMA = "name string, count bigint, ratio double"
@@ -28,7 +29,7 @@ def test_array_is_one_strict_document_in_key_order(spark, tmp_path):
     path = tmp_path / "out" / "records.json"
     rows = [(None, 1, nan), *((name, None, 0.1) for name in NAMES)]
     json_files.write_json_array(frame(spark, [("old", 0, 0.0)] * 50, SCHEMA), path, ["name"])
-    with settings(spark, NEVER_COALESCE):
+    with changed_settings(spark, NEVER_COALESCE):
         json_files.write_json_array(frame(spark, rows, SCHEMA), path, ["name"])
 
     expected = [{"name": name, "count": None, "ratio": 0.1} for name in sorted(NAMES)]
@@ -60,7 +61,7 @@ def test_failed_write_leaves_the_old_document_even_an_empty_one(spark, tmp_path)
 def test_lines_keep_their_order_across_files_and_replace_the_old_export(spark, tmp_path):
     folder = tmp_path / "export"
     json_files.write_json_lines(spark.range(5), folder)
-    with settings(spark, NEVER_COALESCE):
+    with changed_settings(spark, NEVER_COALESCE):
         shuffled = spark.range(500).selectExpr("id * 7 % 500 as key")
         numbered = sorted_with_position(shuffled, ascending(["key"]), "at")
         json_files.write_json_lines(numbered, folder)

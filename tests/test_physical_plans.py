@@ -8,8 +8,9 @@ from skytally.catalog import jobs
 from skytally.plans.dashboard import products
 from skytally.plans.layers.marts import market_monthly, read_routes
 from skytally.plans.layers.staging import read_flights
+from skytally.session import changed_settings
 from skytally.sources.tables import read_table
-from tests.support.frames import plan_of, settings
+from tests.support.frames import plan_of
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": 100_000}
 
@@ -20,7 +21,7 @@ def test_staging_is_one_scan_without_a_shuffle_or_python(spark, sample_dir):
 
 
 def test_market_mart_reads_ten_columns_and_combines_before_its_one_shuffle(spark, sample_dir):
-    with settings(spark, WHOLE_PLANS):
+    with changed_settings(spark, WHOLE_PLANS):
         plan = plan_of(market_monthly(read_flights(spark, sample_dir)))
     assert re.search(r"ReadSchema: struct<(.*)>", plan)[1].count(":") == 10
     assert plan.count("Exchange") == 1
@@ -28,7 +29,7 @@ def test_market_mart_reads_ten_columns_and_combines_before_its_one_shuffle(spark
 
 
 def test_route_filter_reaches_the_scan(spark, sample_dir):
-    with settings(spark, WHOLE_PLANS):
+    with changed_settings(spark, WHOLE_PLANS):
         plan = plan_of(read_routes(spark, sample_dir))
     assert "Not(EqualTo(aeroporto_de_origem_sigla,))" in plan.partition("PushedFilters")[2]
 

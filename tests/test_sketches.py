@@ -8,8 +8,9 @@ from skytally.catalog import jobs
 from skytally.operators.heavy_hitters import heavy_hitters
 from skytally.plans.sketches.estimates import QUANTILES, distinct_summaries, roll_up_summaries
 from skytally.schema import CARRIER, DESTINATION, MONTH, NATURE, ORIGIN, PAID, SERVICE, YEAR
+from skytally.session import changed_settings
 from tests.support.compare import sql_rows
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 
 
 def assert_close_count(estimate: int, exact: int) -> None:
@@ -89,7 +90,7 @@ def test_heavy_hitters_survive_far_more_items_than_counters(spark):
     for group, item, weight in rows:
         weights[group, item] += weight
     given = frame(spark, rows, "group bigint, item string, weight bigint")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}):
         found = heavy_hitters(given, ["group"], ["item"], "weight", 0.025, 0.01).collect()
     assert any(row.estimate < weights[row[:2]] for row in found)
     assert_heavy_hitters(found, weights, share=0.025, error=0.01)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.pinning import pin
-from skytally.session import run_together, scratch_folder, shared_folder
+from skytally.session import changed_settings, run_together, scratch_folder, shared_folder
 from skytally.sources.warehouse import DELETED, MAX_CHANGE_SETS, Warehouse
 from tests.support.compare import assert_same_rows
-from tests.support.frames import frame, settings
+from tests.support.frames import frame
 
 SCHEMA = "ano bigint, value string"
 
@@ -68,8 +68,8 @@ def test_unknown_table_is_an_error(warehouse):
 
 def test_scratch_space_lies_in_the_configured_folder(spark, tmp_path):
     shared_folder(spark)
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             first, second = (scratch_folder(spark, "trial") for _ in range(2))
     assert first != second
     assert Path(first).is_relative_to(tmp_path)
