@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from skytally.catalog import jobs
 from skytally.plans.dashboard.export import ExportOptions, export_dashboard
 from skytally.plans.dashboard.refresh import full_refresh
-from skytally.plans.layers.build import Layers, build_layers, describe_layers
+from skytally.plans.layers.build import LAYER_NAMES, Layers, build_layers, describe_layers
 from skytally.plans.layers.coordinates import airport_coordinates, read_airport_file
 from skytally.plans.layers.loading import UNLOADED_TABLE, load_delivery
 from skytally.plans.quality.deliveries import validate_file
@@ -37,6 +37,7 @@ _OPTIONS = {
     "--top-carriers": {"type": int, "default": ExportOptions.top_carriers, "help": "on a route"},
     "--market-as-array": {"action": "store_true", "help": "also write the market as one file"},
     "--by-year": {"action": "store_true", "help": "partition the layers by year"},
+    "--database": {"help": "also register the layers in this database of Spark's catalog"},
     "--source": {"help": "a raw table in Spark's catalog to use instead of the warehouse's"},
     "--data": {"required": True, "help": "the folder that holds the input tables"},
     "--publish-to": {"help": "a warehouse to keep the result in; otherwise it is only shown"},
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--interval": {"help": "keep watching at this pace, such as '1 minute'"},
     "--state-partitions": {"type": int, "help": "fixed when a job first starts"},
 }
+_LAYER_OPTIONS = ("--warehouse", "--by-year", "--database")
 _EXPORT_OPTIONS = ("--dashboard", "--label", "--top-routes", "--top-carriers", "--market-as-array")
 
 
@@ -55,11 +57,17 @@ def _export_options(arguments: argparse.Namespace) -> ExportOptions:
     return ExportOptions(arguments.top_routes, arguments.top_carriers, arguments.market_as_array)
 
 
+def _register_layers(arguments: argparse.Namespace) -> None:
+    for name in LAYER_NAMES if arguments.database else ():
+        _warehouse(arguments).register(name, arguments.database)
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load a delivery, rebuild every layer and export the dashboard."""
     paths = (arguments.statistics, arguments.airports, arguments.warehouse, arguments.dashboard)
     how = (_export_options(arguments), arguments.label, arguments.by_year)
     summary = full_refresh(build_session(), *paths, *how)
+    _register_layers(arguments)
     summary.orderBy("output", YEAR).show(_SUMMARY_ROWS)
 
 
@@ -81,6 +89,7 @@ def _build(arguments: argparse.Namespace) -> None:
     """Rebuild the staging layer and both marts from the raw table."""
     how = (arguments.source, arguments.label, arguments.by_year)
     layers = build_layers(_warehouse(arguments), *how)
+    _register_layers(arguments)
     describe_layers(layers).orderBy("layer", YEAR).show(_SUMMARY_ROWS)
 
 
@@ -125,10 +134,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_OPTIONS[option])
         return added
 
-    command(_refresh, "--statistics", "--airports", "--warehouse", "--by-year", *_EXPORT_OPTIONS)
+    command(_refresh, "--statistics", "--airports", *_LAYER_OPTIONS, *_EXPORT_OPTIONS)
     command(_validate, "--statistics", "--warehouse")
     command(_load, "--statistics", "--warehouse", "--label")
-    command(_build, "--warehouse", "--source", "--label", "--by-year")
+    command(_build, *_LAYER_OPTIONS, "--source", "--label")
     command(_export, "--airports", "--warehouse", *_EXPORT_OPTIONS)
     command(_list)
     command(_run, "--data", "--publish-to").add_argument("job", choices=jobs(), metavar="job")

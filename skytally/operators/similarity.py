@@ -1,57 +1,97 @@
 """Each set's most similar sets by Jaccard overlap, exactly, without pairing up a crowd.
 
-Owners are paired directly only through items that few of them hold. Crowded items are handled by
-profile, that is, by the combination of crowded items that an owner holds: among rivals that share
-equally many crowded items with an owner, the smallest overlap most, so only those few can reach
-its list without also sharing a rare item. The work on a crowded item therefore depends on the
-number of different profiles among its holders, not on the number of holders.
+Owners are paired directly only through items that few of them hold. Crowded items are put in tiers
+by how many hold them, and their holders are grouped by profile: the combination of items that they
+hold in that tier and the tiers above. Among rivals that share equally many of those with an owner,
+the smallest overlap most, so only those few can reach its list without also sharing a rarer item.
+
+The work on a crowded item thus depends on its holders' distinct profiles, not on their number. The
+more widely an item is held, the fewer items rank with it, and the fewer profiles there can be.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.fingerprints import DIGEST_COLUMNS, digest_sums, with_row_digest
+from skytally.functions.fingerprints import digest_sums, with_row_digest
 from skytally.functions.measures import or_zero
 from skytally.operators.aggregates import summarise, with_group_totals
-from skytally.operators.pinning import pin
+from skytally.operators.pinning import Pinned, pin
 from skytally.operators.ranking import top_per_group
 
 CROWD = 128
+# Each tier's items are held by up to this many times more owners than those of the tier below.
+_TIER_RATIO = 8
+
+_AS_RIVAL = {"owner": "rival", **{name: f"rival_{name}" for name in ("size", "tiers", "profile")}}
+_PAIR = ("owner", "size", "rival", "rival_size")
+
+
+def _direct_pairs(rare: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """Every two owners that meet on one of these items, with how many they have `shared`."""
+    own = rare.select(*keys, "item", "owner", "size", *carried)
+    pairs = own.join(own.withColumnsRenamed(_AS_RIVAL), [*keys, "item"]).drop("item")
+    return summarise(pairs, pairs.columns, shared=F.count("*"))
+
 
-_AS_RIVAL = {"owner": "rival", "size": "rival_size", "profile": "rival_profile"}
-_PAIR = (*_AS_RIVAL, *_AS_RIVAL.values())
+def _with_tiers(sets: Pinned, crowded_items: Pinned, keys: Sequence[str]) -> DataFrame:
+    """Add each owner's `size`, and as `tiers` a digest of what it holds in each tier."""
 
+    def digest(tier: int) -> Column:
+        return F.xxhash64(*digest_sums(F.col("tier").eqNullSafe(tier).cast("int")).values())
 
-def _profile_overlaps(crowded: DataFrame, keys: Sequence[str], crowd: int) -> DataFrame:
-    """The number of crowded items that two profiles have in `common`; items are salted."""
-    held = crowded.select(*keys, "item", "profile", F.ceil(F.col("holders") / crowd).alias("salts"))
-    held = held.distinct()
-    left = held.selectExpr(*keys, "item", "profile", "pmod(xxhash64(profile), salts) salt")
-    right = held.selectExpr(*keys, "item", "profile", "explode(sequence(0, salts - 1)) salt")
+    levels = range(1, crowded_items.metrics["tiers"] + 1)
+    tiered = sets.frame.join(crowded_items.for_join(), [*keys, "item"], "left")
+    described = {"size": F.count("*"), "tiers": F.array(*map(digest, levels))}
+    owners = pin(summarise(with_row_digest(tiered, ["item"]), [*keys, "owner"], **described))
+    return tiered.join(owners.for_join(), [*keys, "owner"])
+
+
+def _profile_overlaps(crowded: DataFrame, keys: Sequence[str], crowd: int) -> Pinned:
+    """How many items of their lowest tier two profiles have `in_common`; items are salted."""
+    held = pin(crowded.select(*keys, "item", "profile").distinct())
+    held = with_group_totals(held, [*keys, "item"], profiles=F.count("*")).frame
+    salts = f"ceil(profiles / {crowd})"
+    left = held.selectExpr(*keys, "item", "profile", f"pmod(xxhash64(profile), {salts}) salt")
+    right = held.selectExpr(*keys, "item", "profile", f"explode(sequence(0, {salts} - 1)) salt")
     pairs = left.join(right.withColumnsRenamed(_AS_RIVAL), [*keys, "item", "salt"])
-    return summarise(pairs, [*keys, "profile", "rival_profile"], common=F.count("*"))
+    return pin(summarise(pairs, [*keys, "profile", "rival_profile"], in_common=F.count("*")))
 
 
-def _add_crowded_items(
-    pairs: DataFrame, crowded: DataFrame, keys: Sequence[str], limit: int, crowd: int
+def _pairs_despite_crowds(
+    sets: Pinned, crowded_items: Pinned, keys: Sequence[str], limit: int, crowd: int
 ) -> DataFrame:
-    """Add the rivals that crowded items alone can put on a list, and count those items in."""
-
-    def smallest(rivals: DataFrame, *group: str) -> DataFrame:
+    """The pairs that can be on a list, with all the items that they have `shared`."""
+    tiers = crowded_items.metrics["tiers"]
+    members = _with_tiers(sets, crowded_items, keys)
+    crowded = members.dropna(subset="tier").withColumn("profile", F.slice("tiers", "tier", tiers))
+    overlaps = _profile_overlaps(crowded, keys, crowd)
+
+    def count_crowded_items(pairs: DataFrame, digests: str) -> DataFrame:
+        lookup = overlaps.for_join().toDF(*keys, "_own", "_other", "_found")
+        for depth in range(1, tiers + 1):
+            sides = {"_own": digests, "_other": _AS_RIVAL[digests]}
+            pairs = pairs.withColumns({k: F.slice(v, -depth, depth) for k, v in sides.items()})
+            pairs = pairs.join(lookup, [*keys, *sides], "left")
+            pairs = pairs.withColumn("shared", F.col("shared") + or_zero("_found"))
+            pairs = pairs.drop(*sides, "_found")
+        return pairs
+
+    def smallest(rivals: DataFrame, *group: str) -> Pinned:
         order = ["rival_size", "rival"]
-        return top_per_group(rivals, [*keys, *group], order, limit + 1, "_place").drop("_place")
+        return pin(top_per_group(rivals, [*keys, *group], order, limit + 1, "_n").drop("_n"))
+
+    holders = pin(crowded.select(*keys, *_AS_RIVAL).distinct()).frame
+    rivals = smallest(holders.withColumnsRenamed(_AS_RIVAL), "rival_profile").for_join()
+    related = count_crowded_items(overlaps.frame.withColumn("shared", F.lit(0)), "profile")
+    rivals = smallest(related.join(rivals, [*keys, "rival_profile"]), "profile", "shared")
 
-    overlaps = pin(_profile_overlaps(crowded, keys, crowd))
-    owners = pin(crowded.select(*keys, *_AS_RIVAL).distinct()).frame
-    rivals = smallest(owners.withColumnsRenamed(_AS_RIVAL), "rival_profile")
-    rivals = overlaps.frame.join(rivals, [*keys, "rival_profile"])
-    rivals = pin(smallest(rivals, "profile", "common")).for_join()
-    further = owners.join(rivals, [*keys, "profile"]).selectExpr(*keys, *_PAIR, "0 as shared")
-    pairs = summarise(pairs.unionByName(further), [*keys, *_PAIR], shared=F.sum("shared"))
-    pairs = pairs.join(overlaps.for_join(), [*keys, "profile", "rival_profile"], "left")
-    return pairs.withColumn("shared", F.col("shared") + or_zero("common"))
+    pair = [*keys, *_PAIR, "tiers", "rival_tiers"]
+    further = holders.join(rivals.for_join(), [*keys, "profile"]).selectExpr(*pair, "0 as shared")
+    direct = _direct_pairs(members.where("tier is null"), keys, "tiers")
+    pairs = summarise(direct.unionByName(further), pair, shared=F.sum("shared"))
+    return count_crowded_items(pairs, "tiers")
 
 
 def closest_sets(
@@ -63,24 +103,14 @@ def closest_sets(
     `shared` items and their `overlap`. Rivals share at least one item; ties go to the lowest.
     """
     sets = pin(members.select(*keys, "owner", "item").distinct())
-    sets = with_group_totals(sets, [*keys, "item"], holders=F.count("*"))
-    is_crowded = F.col("holders") > crowd
-    sets = with_group_totals(
-        sets.transform(lambda rows: with_row_digest(rows, ["item"])),
-        [*keys, "owner"],
-        size=F.count("*"),
-        **digest_sums(is_crowded.cast("int")),
-    )
-    sets = pin(
-        sets.frame.withColumn("profile", F.struct(*DIGEST_COLUMNS)).drop(*DIGEST_COLUMNS),
-        crowded=F.count_if(is_crowded),
-    )
-
-    rare = sets.frame.where(~is_crowded).drop("holders")
-    pairs = rare.join(rare.withColumnsRenamed(_AS_RIVAL), [*keys, "item"])
-    pairs = summarise(pairs, [*keys, *_PAIR], shared=F.count("*"))
-    if sets.metrics["crowded"]:
-        pairs = _add_crowded_items(pairs, sets.frame.where(is_crowded), keys, limit, crowd)
+    tier = F.ceil(F.log(float(_TIER_RATIO), F.count("*") / crowd)).cast("int")
+    items = summarise(sets.frame, [*keys, "item"], tier=tier)
+    crowded_items = pin(items.where("tier > 0"), tiers=F.max("tier"))
+    if crowded_items.rows:
+        pairs = _pairs_despite_crowds(sets, crowded_items, keys, limit, crowd)
+    else:
+        sized = with_group_totals(sets, [*keys, "owner"], size=F.count("*"))
+        pairs = _direct_pairs(pin(sized.frame).frame, keys)
 
     overlap = F.expr("shared / (size + rival_size - shared)")
     scored = pairs.where("owner != rival").withColumn("overlap", overlap)

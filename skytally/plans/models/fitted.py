@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 class Fitted(NamedTuple):
-    """A model's `rows`, and a short `report` by which to judge them."""
+    """A model's `rows`, and a short `report` on how good they are."""
 
     rows: DataFrame
     report: DataFrame

@@ -22,12 +22,16 @@ ACTIVE_MONTHS = 6
 # The pattern of all routes weighs as much as this many of a route's own years.
 COMMON_PATTERN_YEARS = 3
 MODEL_WEIGHTS = (0.0, 0.25, 0.5, 0.75, 1.0)
-_MONTHS = range(12)
+
+
+def _twelve(sql: str) -> Column:
+    """An array of one aggregate for each month, whose index replaces `{index}` in the SQL."""
+    return F.expr(f"array({', '.join(sql.replace('{index}', str(index)) for index in range(12))})")
 
 
 def _route_years(flights: DataFrame, last_year: int) -> DataFrame:
     """Each route-year's twelve `values` and, if all are above 0, their `pattern`."""
-    values = F.array(*(total(PAID, F.col(MONTH) == index + 1) for index in _MONTHS))
+    values = _twelve(f"coalesce(sum({PAID}) filter (where {MONTH} = {{index}} + 1), 0)")
     rows = flights.where(has_route() & in_calendar() & (F.col(YEAR) <= last_year))
     pattern = "transform(values, value -> least(2d, greatest(0.5d, value / middle)))"
     return (
@@ -41,7 +45,7 @@ def _candidates(years: DataFrame, cut_off: int, common: list[float | None]) -> D
     """For the year after `cut_off`: each month's `actual`, `repeated` and `modelled` passengers."""
 
     def values_of(year: int) -> Column:
-        return F.array(*(total(F.col("values")[index], F.col(YEAR) == year) for index in _MONTHS))
+        return _twelve(f"sum(if({YEAR} = {year}, values[{{index}}], 0))")
 
     known = f"{YEAR} <= {cut_off} and pattern is not null"
     season = (
@@ -72,16 +76,14 @@ def _candidates(years: DataFrame, cut_off: int, common: list[float | None]) -> D
 
 
 def _mixed(weight: float) -> Column:
-    mix = weight * F.col("modelled") + (1 - weight) * F.greatest("repeated", F.lit(0))
-    return F.round(mix, 3)
+    return F.expr(f"round({weight}d * modelled + {1 - weight}d * greatest(repeated, 0), 3)")
 
 
 def passenger_forecast(flights: DataFrame, cut_off: int = CUT_OFF_YEAR) -> Fitted:
     """Forecast the year after `cut_off` from the history through it, beside what happened."""
 
     def common_pattern(through: int) -> Column:
-        means = (f"round(avg(if({YEAR} <= {through}, pattern[{i}], null)), 6)" for i in _MONTHS)
-        return F.expr(f"array({', '.join(means)})")
+        return _twelve(f"round(avg(if({YEAR} <= {through}, pattern[{{index}}], null)), 6)")
 
     years = pin(
         _route_years(flights, cut_off + 1),

@@ -26,8 +26,11 @@ from skytally.plans.layers.staging import read_flights
 from skytally.plans.models.fitted import Fitted
 from skytally.plans.network.structure import as_links
 from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
+from skytally.session import tasks_for
 
 _LEG = [YEAR, "src", "dst"]
+_PAIRS_PER_SALT = 100_000
+_BYTES_PER_PAIR = 64
 
 
 @dataclass(frozen=True)
@@ -62,44 +65,67 @@ def _legs(flights: DataFrame, coordinates: DataFrame, connecting_share: float) -
     return pin(placed.selectExpr(*_LEG, "paid", "km", *roles["src"], *roles["dst"], feed, onward))
 
 
-def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
-    """The whole `journeys` from `src` to `dst` with a change at `hub`.
-
-    A pair of legs has at most feed * onward / pool journeys. Onward legs are classed by magnitude
-    and a feeding leg joins only the classes in which that can reach the minimum, so the many pairs
-    at a hub that would round to nothing are never formed.
-    """
+def _hubs(legs: Pinned, fewest_journeys: int) -> Pinned:
+    """Each airport's `pool` of connecting passengers, and the `salts` its pairs of legs need."""
     arriving = {"hub": "dst", "feed": "feed", "onward": "0"}
     leaving = {"hub": "src", "feed": "0", "onward": "onward"}
-    ends = legs.frame.select(YEAR, one_row_each(arriving, leaving))
     pool = F.greatest(F.sum("feed"), F.sum("onward"))
-    hubs = pin(summarise(ends, [YEAR, "hub"], pool=pool, widest=F.max("onward")))
-    needed = f"greatest(1, floor({assumptions.fewest_journeys} * try_divide(pool, feed)))"
-    first_legs = (
-        legs.frame.where("feed > 0")
-        .selectExpr(YEAR, "src", "dst as hub", "src_lat", "src_lon", "km as first_km", "feed")
+    pairs = F.least(F.expr("count_if(feed > 0) * count_if(onward > 0)"), pool / fewest_journeys)
+    hubs = summarise(
+        legs.frame.select(YEAR, one_row_each(arriving, leaving)),
+        [YEAR, "hub"],
+        pool=pool,
+        widest=F.max("onward"),
+        pairs=pairs,
+        salts=F.ceil(pairs / _PAIRS_PER_SALT),
+    )
+    return pin(hubs.where("salts > 0"), pairs=total("pairs"))
+
+
+def _leg_pairs(legs: Pinned, fewest_journeys: int) -> DataFrame:
+    """The pairs of legs at a `hub` that could carry `fewest_journeys`, and the `most` they could.
+
+    That is feed * onward / pool, which adds up to no more than the pool, so such pairs cannot
+    outnumber the passengers. Onward legs are classed by magnitude and a feeding leg joins only the
+    classes that are large enough for it; the many other pairs at a hub are never formed.
+    """
+    hubs = _hubs(legs, fewest_journeys)
+    needed = f"greatest(1, floor({fewest_journeys} * try_divide(pool, feed)))"
+    first = (
+        legs.frame.selectExpr(YEAR, "src", "dst hub", "src_lat", "src_lon", "km first_km", "feed")
         .join(hubs.for_join(), [YEAR, "hub"])
-        .where(f"{needed} <= widest")
+        .where(f"feed > 0 and {needed} <= widest")
         .selectExpr("*", f"explode(sequence(floor(log2({needed})), floor(log2(widest)))) as class")
+        .selectExpr("*", "pmod(xxhash64(src), salts) as salt")
     )
-    second_legs = (
-        legs.for_join()
+    second = (
+        legs.frame.selectExpr(YEAR, "src hub", "dst", "dst_lat", "dst_lon", "km next_km", "onward")
+        .join(hubs.for_join().select(YEAR, "hub", "salts"), [YEAR, "hub"])
         .where("onward > 0")
-        .selectExpr(YEAR, "src as hub", "dst", "dst_lat", "dst_lon", "km as second_km", "onward")
-        .withColumn("class", F.floor(F.log2("onward")))
+        .selectExpr("*", "floor(log2(onward)) as class", "explode(sequence(0, salts - 1)) as salt")
     )
-    nonstops = legs.for_join().select(*_LEG, F.lit(assumptions.against_nonstop).alias("appeal"))
+    # The join's output is far larger than its input, which is all that adaptive execution sees.
+    tasks = tasks_for(legs.frame.sparkSession, hubs.metrics["pairs"] * _BYTES_PER_PAIR)
+    keys = [YEAR, "hub", "class", "salt"]
+    pairs = first.repartition(tasks, *keys).join(second.drop("salts").hint("merge"), keys)
     most = F.expr("try_divide(double(feed) * onward, pool)")
-    pairs = first_legs.join(second_legs, [YEAR, "hub", "class"])
-    pairs = pairs.where((F.col("src") != F.col("dst")) & (most >= assumptions.fewest_journeys))
+    return pairs.withColumn("most", most).where(f"src != dst and most >= {fewest_journeys}")
+
 
+def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
+    """The whole `journeys` from `src` to `dst` with a change at `hub`."""
     direct_km = great_circle_km("src_lat", "src_lon", "dst_lat", "dst_lon")
-    detour = F.try_divide(F.col("first_km") + F.col("second_km"), direct_km)
+    detour = F.try_divide(F.col("first_km") + F.col("next_km"), direct_km)
     slack = (assumptions.longest_detour - detour) / (assumptions.longest_detour - 1)
-    directness = F.when(slack > 0.999, 1.0).otherwise(slack)
-    journeys = F.floor(most * directness * F.coalesce("appeal", F.lit(1.0))).alias("journeys")
-    itineraries = pairs.join(nonstops, _LEG, "left").select(*_LEG, "hub", journeys)
-    return itineraries.where(F.col("journeys") >= assumptions.fewest_journeys)
+    directness = F.rint(slack * 1000) / 1000
+    nonstops = legs.for_join().select(*_LEG, F.lit(assumptions.against_nonstop).alias("appeal"))
+    journeys = F.floor(F.col("most") * directness * F.coalesce("appeal", F.lit(1.0)))
+    return (
+        _leg_pairs(legs, assumptions.fewest_journeys)
+        .join(nonstops, _LEG, "left")
+        .select(*_LEG, "hub", journeys.alias("journeys"))
+        .where(F.col("journeys") >= assumptions.fewest_journeys)
+    )
 
 
 def connecting_demand_estimate(

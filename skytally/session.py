@@ -26,6 +26,7 @@ SETTINGS = {
 }
 
 _BYTES_PER_TASK = 64 * 1024 * 1024
+_JOBS_AT_ONCE = 4
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -84,6 +85,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

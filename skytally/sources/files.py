@@ -49,6 +49,10 @@ class Location:
     def _class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same in any other application."""
+        return self._storage.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._storage.exists(self._path)

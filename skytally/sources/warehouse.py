@@ -39,8 +39,8 @@ class _Version:
 class Warehouse:
     """The tables under one root folder. Each table may have one writer at a time.
 
-    Writes take an optional `label`, such as a delivery date or a batch number. A write whose label
-    the table already carries is skipped, which makes a restarted job resume instead of repeat.
+    Writes take an optional `label`, such as a delivery date. A write whose label the table already
+    carries is skipped, which makes a restarted job resume instead of repeat.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -103,8 +103,7 @@ class Warehouse:
             change_sets = [*version.change_sets, self._write(name, changes)]
             version = replace(version, change_sets=change_sets, keys=list(keys))
             if len(change_sets) >= MAX_CHANGE_SETS:
-                folded = self._write(name, self._read(name, version))
-                version = replace(version, snapshot=folded, change_sets=[])
+                version = self._folded(name, version)
             self._point_to(name, replace(version, label=label or version.label))
         return self.expose(name)
 
@@ -114,6 +113,20 @@ class Warehouse:
         table.createOrReplaceTempView(name)
         return table
 
+    def register(self, name: str, database: str) -> None:
+        """Point a view in Spark's catalog at the table's current rows, for other applications."""
+        columns = (f"cast(`{c}` as {sql_type}) as `{c}`" for c, sql_type in self.table(name).dtypes)
+        version = self._version(name)
+        if version.change_sets or version.snapshot is None:
+            version = self._folded(name, version)
+            self._point_to(name, version)
+        folder = Location(self.spark, f"{self.root}/{name}/{version.snapshot}").full_path()
+        self.spark.sql(f"create database if not exists `{database}`")
+        self.spark.sql(
+            f"create or replace view `{database}`.`{name}` as "
+            f"select {', '.join(columns)} from parquet.`{folder}`"
+        )
+
     def superseded(self, name: str) -> list[str]:
         """The table's folders that the current version does not use, for a retention policy."""
         version = self._version(name)
@@ -136,6 +149,10 @@ class Warehouse:
         frame.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _folded(self, name: str, version: _Version) -> _Version:
+        snapshot = self._write(name, self._read(name, version))
+        return replace(version, snapshot=snapshot, change_sets=[])
+
     def _read(self, name: str, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if version.snapshot is None:

@@ -57,8 +57,10 @@ def start_latest_market(
     """
     # Rows without a period are dropped only at the end: even they show that a delivery has begun.
     rows = convert(read_inbox(warehouse.spark, inbox, "stats_archive", options))
-    rows = rows.withColumn("_delivered", F.to_timestamp(DELIVERY))
-    market = market_monthly(rows.withWatermark("_delivered", "1 hour"), ["_delivered", DELIVERY])
+    # One second for each day, shifted so that no date lies before the first watermark, 1970.
+    clock = F.timestamp_seconds(F.unix_date(DELIVERY) + 2**32)
+    rows = rows.withColumn("_delivered", clock).withWatermark("_delivered", "500 milliseconds")
+    market = market_monthly(rows, ["_delivered", DELIVERY])
     market = market.select(*market.drop("_delivered", DELIVERY).columns, DELIVERY)
 
     def apply(updates: DataFrame) -> None:

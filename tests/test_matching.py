@@ -105,7 +105,9 @@ def test_closest_sets(spark, crowd):
 
 
 def test_item_held_by_everyone_is_not_paired_up(spark):
-    # Pairing these owners would make ten billion rows.
-    members = spark.range(100_000).selectExpr("id as owner", "explode(array(-1, id div 2)) as item")
-    closest = closest_sets(members, [], 2).where("owner = 501")
-    assert_same_rows(closest, [(501, 500, 1, 2, 1.0), (501, 0, 2, 1, 1 / 3)])
+    # Every four owners also have a crowded item of their own, and so differ from all the others.
+    # Pairing even those 20,000 groups through the common item would make 400 million rows.
+    members = spark.range(80_000).selectExpr("id as owner", "explode(array(-1, id div 4)) as item")
+    closest = closest_sets(members, [], 4, crowd=2).where("owner = 501").drop("owner")
+    expected = [(500, 1, 2, 1.0), (502, 2, 2, 1.0), (503, 3, 2, 1.0), (0, 4, 1, 1 / 3)]
+    assert_same_rows(closest, expected)

@@ -90,7 +90,9 @@ def test_validate_command_refuses_a_shrunken_or_misheaded_delivery(spark, tmp_pa
     full = f"--statistics={write_delivery(tmp_path / 'full.csv', OLDER, ['cut;short'])}"
     shorter = f"--statistics={write_delivery(tmp_path / 'shorter.csv', NEWER)}"
     renamed = f"--statistics={write_delivery(tmp_path / 'renamed.csv', OLDER, header='x' + HEADER)}"
-    assert main(["load", full, tables]) == main(["build", tables, "--by-year"]) == 0
+    assert main(["load", full, tables]) == 0
+    assert main(["build", tables, "--by-year", "--database=air"]) == 0
+    assert spark.table("air.market_monthly").count() == 2
     assert len(list(tmp_path.glob("tables/*/*/ano=1999"))) == 3
     assert "3 rows loaded, 1 lines set aside" in capsys.readouterr().out
     assert [main(["validate", file, tables]) for file in (full, shorter, renamed)] == [0, 1, 1]

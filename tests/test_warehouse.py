@@ -2,12 +2,14 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.pinning import pin
 from skytally.session import changed_settings, run_together, scratch_folder, shared_folder
+from skytally.sources.files import Location
 from skytally.sources.warehouse import DELETED, MAX_CHANGE_SETS, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
@@ -61,6 +63,30 @@ def test_merges_behave_like_a_dictionary_before_and_after_folding(spark, warehou
     assert len(warehouse.superseded("pairs")) == MAX_CHANGE_SETS + 1
 
 
+def test_registered_view_shows_merged_rows_to_another_session(spark, warehouse):
+    warehouse.publish("years", frame(spark, [(2019, "a")], SCHEMA), partition_by=["ano"])
+    warehouse.register("years", "shared")
+    assert spark.newSession().table("shared.years").dtypes == warehouse.table("years").dtypes
+    warehouse.merge("years", frame(spark, [(2019, "b"), (2020, "c")], SCHEMA), ["ano"])
+    warehouse.register("years", "shared")
+    assert_same_rows(spark.newSession().table("shared.years"), [(2019, "b"), (2020, "c")])
+
+
+def test_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path):
+    (tmp_path / "pointer").write_text("old")
+    location = Location(spark, tmp_path / "pointer")
+    location._storage = Mock(wraps=location._storage, rename=Mock(return_value=False))
+    location.write_text("new")
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["new"]
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_unknown_table_is_an_error(warehouse):
     with pytest.raises(LookupError, match="missing"):
         warehouse.table("missing")
