@@ -8,7 +8,7 @@ size is fixed by its grid, and Lloyd's passes over all the points then settle th
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import summarise
@@ -57,6 +57,41 @@ def _cluster_histogram(cells: np.ndarray, counts: np.ndarray, k: int) -> np.ndar
     return min(attempts, key=lambda centres: counts @ distances(centres).min(axis=1))
 
 
+def _mean_point(features: Sequence[str]) -> Column:
+    return F.array(*(F.round(F.avg(name), _DECIMALS) for name in features))
+
+
+def _histogram(points: DataFrame, features: Sequence[str]) -> list[Row]:
+    """The `size` and `mean` of each occupied grid cell, in a fixed order.
+
+    A cell is half a standard deviation wide, out to four: at most 17 along each feature.
+    """
+    steps = (f"int(rint(2 * greatest(-4, least(4, `{name}`))))" for name in features)
+    cell = F.expr(f"array({', '.join(steps)})")
+    cells = summarise(points, [cell], size=F.count("*"), mean=_mean_point(features))
+    return sorted(cells.collect())
+
+
+def _clusters(
+    points: DataFrame, features: Sequence[str], centres: np.ndarray, previous: np.ndarray | None
+) -> list[Row]:
+    """Each occupied cluster's `mean`, its widest `gap`, and how many points have `moved` to it."""
+    before = F.lit(-1) if previous is None else nearest_centre(features, previous)
+    clusters = summarise(
+        points.withColumn("cluster", nearest_centre(features, centres)),
+        ["cluster"],
+        mean=_mean_point(features),
+        gap=F.max(F.array_min(_squared_distances(features, centres))),
+        moved=F.count_if(F.col("cluster") != before),
+    )
+    return sorted(clusters.collect())
+
+
+def _farthest_point(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[float]:
+    gap = F.array_min(_squared_distances(features, centres))
+    return list(points.select(*features).orderBy(gap.desc(), *features).first())
+
+
 def fit_centres(
     points: DataFrame, features: Sequence[str], k: int, unsettled: float = 0.01
 ) -> np.ndarray:
@@ -65,37 +100,22 @@ def fit_centres(
     Under `nearest_centre`, at most the share `unsettled` of the points is nearer to the mean of
     another cluster than to that of its own.
     """
-    point = F.array(*features)
-    mean = F.array(*(F.round(F.avg(name), _DECIMALS) for name in features))
-    # Half a standard deviation to a cell, out to four: at most 17 cells along each feature.
-    steps = (f"int(rint(2 * greatest(-4, least(4, `{name}`))))" for name in features)
-    cell = F.expr(f"array({', '.join(steps)})")
-    histogram = sorted(summarise(points, [cell], size=F.count("*"), mean=mean).collect())
+    histogram = _histogram(points, features)
     if not histogram:
         return np.zeros((1, len(features)))
     _, counts, cells = map(np.array, zip(*histogram))
     centres, previous = _cluster_histogram(cells, counts, k), None
 
     for _ in range(MAX_PASSES):
-        before = F.lit(-1) if previous is None else nearest_centre(features, previous)
-        assigned = points.select(
-            *features,
-            nearest_centre(features, centres).alias("cluster"),
-            before.alias("before"),
-            F.array_min(_squared_distances(features, centres)).alias("gap"),
-        )
-        moved = F.count_if(F.col("cluster") != F.col("before"))
-        measures = {"mean": mean, "moved": moved, "gap": F.max("gap")}
-        if len(centres) < k:
-            measures["farthest"] = F.max_by(point, F.struct("gap", point))
-        clusters = sorted(summarise(assigned, ["cluster"], **measures).collect())
+        clusters = _clusters(points, features, centres, previous)
         nothing_to_split = max(row.gap for row in clusters) < 10 ** (2 - 2 * _DECIMALS)
         complete = len(clusters) == k or nothing_to_split
         settled = sum(row.moved for row in clusters) <= unsettled * counts.sum()
         if complete and settled and len(previous) == len(clusters):
-            return previous
+            break
         means = [row.mean for row in clusters]
-        if not complete and len(centres) < k:
-            means.append(max(clusters, key=lambda row: row.gap).farthest)
+        if not complete:
+            means.append(_farthest_point(points, features, centres))
         centres, previous = np.array(means), centres
+    # Each pass measures how well the centres before it had settled, so those are the vetted ones.
     return previous

@@ -30,7 +30,10 @@ def _twelve(sql: str) -> Column:
 
 
 def _route_years(flights: DataFrame, last_year: int) -> DataFrame:
-    """Each route-year's twelve `values` and, if all are above 0, their `pattern`."""
+    """Each route-year's twelve `values` and, if all are above 0, their `pattern`.
+
+    The pattern is each month over the year's median, held between a half and double.
+    """
     values = _twelve(f"coalesce(sum({PAID}) filter (where {MONTH} = {{index}} + 1), 0)")
     rows = flights.where(has_route() & in_calendar() & (F.col(YEAR) <= last_year))
     pattern = "transform(values, value -> least(2d, greatest(0.5d, value / middle)))"
@@ -60,6 +63,7 @@ def _candidates(years: DataFrame, cut_off: int, common: list[float | None]) -> D
         next=values_of(cut_off + 1),
         season=F.expr(f"array({', '.join(season)})"),
     )
+    # The level is the median of August to December, with their season taken out.
     last_five = "slice(zip_with(last, season, (value, index) -> value / index), 8, 5)"
     return (
         routes.where(f"cardinality(filter(last, value -> value > 0)) >= {ACTIVE_MONTHS}")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from skytally.session import scratch_folder
@@ -32,7 +33,8 @@ class Location:
         self._path = self._class("fs.Path")(self.path)
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._storage = self._path.getFileSystem(self._settings)
-        if self._storage.getScheme() == "file":
+        self._gateway = spark.sparkContext._gateway
+        if is_instance_of(self._gateway, self._storage, "org.apache.hadoop.fs.ChecksumFileSystem"):
             # Without this, hidden checksum files would appear beside every published file.
             self._storage = self._storage.getRawFileSystem()
 
@@ -116,7 +118,7 @@ class Location:
     def _rename_over(self, draft) -> None:
         """Rename on a file system that wants to be told that the target may exist."""
         option = self._class("fs.Options$Rename")
-        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options = self._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
         address = self._storage.getUri()
         context = self._class("fs.FileContext").getFileContext(address, self._settings)

@@ -2,13 +2,19 @@
 
 import random
 from itertools import accumulate
+from math import inf
 
 import pytest
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import roll_up, with_group_totals
 from skytally.operators.pinning import pin
-from skytally.operators.ranking import top_per_group, with_rank, with_running_totals
+from skytally.operators.ranking import (
+    top_per_group,
+    weighted_median,
+    with_rank,
+    with_running_totals,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, plan_of
 
@@ -68,6 +74,15 @@ def test_large_frame_gets_group_totals_without_a_window_or_a_broadcast(rows, not
     assert "Broadcast" not in plan
 
 
+def test_weighted_median_is_exact_when_one_bin_holds_nearly_everything(spark, either_size):
+    crowded = [(None, 1 + index / 1e7, 1) for index in range(1000)] + [(None, 0.0, 100)]
+    given = [*crowded, ("even", 1.0, 2), ("even", 9.0, 2), ("odd", 1.0, 2), ("odd", inf, 3)]
+    values = frame(spark, given, "key string, x double, n bigint")
+    medians = weighted_median(values, ["key"], "x", "n")
+    expected = [(None, 1100, crowded[449][1]), ("even", 4, 1.0), ("odd", 5, inf)]
+    assert_same_rows(medians, expected, tolerance=0)
+
+
 def test_roll_up_skips_nan_and_gives_zero_for_nothing(spark):
     given = [(None, None, 1.0), (None, None, float("nan")), ("a", 2, None)]
     rolled = roll_up(frame(spark, given, "key string, n bigint, x double"), ["key"], ["n", "x"])
