@@ -1,46 +1,32 @@
 """Connected components in a number of passes that is logarithmic, however long the chains.
 
-In each pass every node joins the member of its neighbourhood with the lowest hash, which shrinks
-the graph by a constant factor. A remainder that fits one block is finished in a single step. See
-Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
+In each pass every node draws a ticket and joins the holder of the lowest ticket within two links
+of it. That shrinks any graph by a constant factor, and folds a hub with all its spokes at once.
+The passes go on until no link is left. See Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import summarise, with_group_totals
-from skytally.operators.graph.blocks import blocks_needed
 from skytally.operators.graph.links import both_directions, follow
-from skytally.operators.pinning import pin, pin_state
+from skytally.operators.pinning import Pinned, pin_state
 
 
-def _lowest_neighbours(links: DataFrame, keys: Sequence[str], seed: int) -> DataFrame:
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+def _leaders(links: DataFrame, keys: Sequence[str], seed: int) -> Pinned:
+    def ticket(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("draw"), F.col(column).alias("node"))
 
-    lowest = F.min(F.least(ticket("src"), ticket("dst")))["node"]
-    return summarise(both_directions(links), [*keys, F.col("src").alias("node")], leader=lowest)
+    def lowest(offers: DataFrame, offer: Column) -> DataFrame:
+        return summarise(offers, [*keys, F.col("src").alias("node")], leader=F.min(offer)["node"])
 
-
-def _finish_in_blocks(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    def leaders(block: pa.Table) -> pa.Table:
-        nodes = pc.unique(pa.chunked_array(block["src"].chunks + block["dst"].chunks))
-        src, dst = (pc.index_in(block[end], nodes).to_numpy() for end in ("src", "dst"))
-        root = np.arange(len(nodes))
-        while (root[src] != root[dst]).any():
-            np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-            while (root != root[root]).any():
-                root = root[root]
-        graph = {key: pa.repeat(block[key][0], len(nodes)) for key in keys}
-        return pa.table({**graph, "node": nodes, "leader": nodes.take(root)})
-
-    schema = links.selectExpr(*keys, "src as node", "dst as leader").schema.toNullable()
-    return links.groupBy(*keys).applyInArrow(leaders, schema)
+    mutual = both_directions(links)
+    near = pin_state(lowest(mutual, F.least(ticket("src"), ticket("dst"))))
+    relayed = mutual.join(near.for_join().withColumnRenamed("node", "dst"), [*keys, "dst"])
+    return near.replaced_by(lowest(relayed, ticket("leader")))
 
 
 def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,16 +34,18 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Direction is ignored. A link from a node to itself just makes the node known.
     """
-    remaining = pin(links.select(*keys, "src", "dst").distinct())
+    remaining = pin_state(links.select(*keys, "src", "dst").distinct())
     passes = []
-    while blocks_needed(remaining, keys) > 1:
-        passes.append(pin_state(_lowest_neighbours(remaining.frame, keys, seed=len(passes))))
+    while remaining.rows or not passes:
+        passes.append(_leaders(remaining.frame, keys, seed=len(passes)))
         contracted = follow(remaining.frame, passes[-1], keys, "src", "dst")
-        remaining = pin_state(contracted.where("src != dst").distinct())
+        remaining = remaining.replaced_by(contracted.where("src != dst").distinct())
+    remaining.release()
 
     # Composing from the last pass backwards joins the small frames first.
-    leaders = pin(_finish_in_blocks(remaining.frame, keys))
+    leaders = passes.pop()
     for earlier in reversed(passes):
-        leaders = pin_state(follow(earlier.frame, leaders, keys, "leader"))
+        leaders = leaders.replaced_by(follow(earlier.frame, leaders, keys, "leader"))
+        earlier.release()
     members = {"component": F.min("node"), "component_size": F.count("*")}
     return with_group_totals(leaders, [*keys, "leader"], **members).frame.drop("leader")

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from skytally.session import scratch_folder, shared_folder
+from skytally.session import changed_settings, shared_folder
+from skytally.sources.files import Scratch
 
 SMALL_FRAME_SETTING = "spark.skytally.smallFrameBytes"
 DEFAULT_SMALL_FRAME_BYTES = 32 * 1024 * 1024
 
+# Otherwise shuffle files stay on the executors until the JVM happens to collect their plan.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Pinned:
@@ -26,6 +30,7 @@ class Pinned:
     size: int
     small: bool
     metrics: dict
+    folder: Scratch | None = None
 
     def for_join(self) -> DataFrame:
         """The frame as the lookup side of a join: broadcast if small, otherwise shuffled.
@@ -40,6 +45,17 @@ class Pinned:
         """Apply a change that adds no rows, so that the measured size remains a fair bound."""
         return replace(self, frame=change(self.frame))
 
+    def release(self) -> None:
+        """Delete the working table behind `pin_state`, once nothing will read it again."""
+        if self.folder:
+            self.folder.remove()
+
+    def replaced_by(self, successor: DataFrame, **metrics: Column) -> "Pinned":
+        """Store the next state of a loop, which may be computed from this one, and release this."""
+        stored = pin_state(successor, **metrics)
+        self.release()
+        return stored
+
 
 def _bytes_sql(path: str, data_type: DataType) -> str:
     match data_type:
@@ -84,15 +100,18 @@ def pin(frame: DataFrame, **metrics: Column) -> Pinned:
 
 
 def pin_state(frame: DataFrame, **metrics: Column) -> Pinned:
-    """Like `pin`, for the frame that one pass of a loop hands to the next.
+    """Like `pin`, for the frame that one pass of a loop or one phase of a job hands to the next.
 
     A checkpoint inherits its plan's size estimate, which every join multiplies, so that after some
-    passes the planner is busy with numbers of millions of digits. A written table starts afresh.
+    passes the planner is busy with numbers of millions of digits. A written table starts afresh,
+    is compressed, and can be released. The shuffle files that led to it are dropped at once.
     """
+    spark = frame.sparkSession
+    folder = Scratch(spark, "state")
 
     def written(rows: DataFrame) -> DataFrame:
-        folder = scratch_folder(rows.sparkSession, "state")
-        rows.write.parquet(folder)
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        with changed_settings(spark, _DROP_SHUFFLE_FILES):
+            rows.write.parquet(folder.path, compression="zstd")
+        return spark.read.schema(rows.schema).parquet(folder.path)
 
-    return _measured(frame, written, metrics)
+    return replace(_measured(frame, written, metrics), folder=folder)

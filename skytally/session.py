@@ -1,6 +1,8 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
+import atexit
 import math
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -59,7 +61,8 @@ def tasks_for(spark: SparkSession, size: int) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out. It then gets a temporary
+    folder, which goes when the process ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -69,9 +72,11 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if current is None:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="skytally-"))
+        own = tempfile.TemporaryDirectory(prefix="skytally-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

@@ -38,16 +38,6 @@ class Location:
             # Without this, hidden checksum files would appear beside every published file.
             self._storage = self._storage.getRawFileSystem()
 
-    @classmethod
-    @contextmanager
-    def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Location"]:
-        """A new path in the shared folder, which is removed again when the block ends."""
-        made = cls(spark, scratch_folder(spark, purpose))
-        try:
-            yield made
-        finally:
-            made._storage.delete(made._path, True)
-
     def _class(self, name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
 
@@ -123,3 +113,20 @@ class Location:
         address = self._storage.getUri()
         context = self._class("fs.FileContext").getFileContext(address, self._settings)
         context.rename(draft, self._path, options)
+
+
+class Scratch(Location):
+    """A new path in the shared folder. As a context manager, it is removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, scratch_folder(spark, purpose))
+
+    def remove(self) -> None:
+        """Delete whatever this run has written here."""
+        self._storage.delete(self._path, True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.remove()

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from skytally.functions.json_text import json_text, null_non_finite
 from skytally.operators.ranking import ascending
-from skytally.sources.files import Location
+from skytally.sources.files import Location, Scratch
 
 # What Spark leaves in a folder of JSON Lines, finished or not.
 _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.json|_SUCCESS|_temporary)(\.crc)?")
@@ -50,7 +50,7 @@ def _write_document(
 ) -> None:
     spark = frame.sparkSession
     ordered = null_non_finite(frame).orderBy(*ascending(order_by))
-    with Location.temporary(spark, "json") as pieces:
+    with Scratch(spark, "json") as pieces:
         ordered.select(F.concat(F.lit(","), entry)).write.text(pieces.path, compression="none")
         with Location(spark, path).replacing() as document:
             document.write(f"{brackets[0]}\n".encode())
