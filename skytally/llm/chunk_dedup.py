@@ -51,9 +51,12 @@ def chunk_bounds(block: Block, average_bytes: int, max_bytes: int) -> np.ndarray
     clear_of_start = cuts - radius - _GEAR_WINDOW >= block.bounds[row]
     cuts = cuts[clear_of_start & (cuts + radius <= block.bounds[row + 1])]
 
-    natural = np.sort(np.concatenate([cuts, block.bounds]))
-    extra = np.maximum(np.diff(natural) - 1, 0) // max_bytes
-    cuts = np.concatenate([cuts, np.repeat(natural[:-1], extra) + max_bytes * ranges(1, extra)])
+    # Text with a short period has no lone minimum. Cutting it at its lowest hashes keeps the phase.
+    natural, stride = np.sort(np.concatenate([cuts, block.bounds])), max_bytes - radius
+    extra = np.maximum(np.diff(natural) - radius, 0) // stride
+    latest = np.repeat(natural[:-1], extra) + stride * ranges(1, extra)
+    forced = latest - hashes[latest[:, None] - 1 - np.arange(radius)].argmin(axis=1)
+    cuts = np.concatenate([cuts, forced])
     for _ in range(3):
         cuts -= block.data[cuts] & 0xC0 == 0x80
     bounds = np.sort(np.concatenate([cuts, block.bounds]))
@@ -74,7 +77,7 @@ def _without_repeats(block: Block, chunks: _Chunks, census: Census, min_bytes: i
 
 
 def remove_repeated_chunks(
-    documents: DataFrame, average_bytes: int = 48, max_bytes: int = 512, min_run_bytes: int = 100
+    documents: DataFrame, average_bytes: int = 32, max_bytes: int = 128, min_run_bytes: int = 100
 ) -> DataFrame:
     """Keep each chunk only in the document with the lowest id that holds it.
 
