@@ -69,8 +69,10 @@ class Network:
 
     def _activations(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         embedded = self.weights["embedding"][codes]
-        patches = sliding_window_view(embedded, _KERNEL, axis=1).reshape(-1, _CHANNELS * _KERNEL)
-        responses = self._layer("filters", patches).reshape(len(codes), -1, _FILTERS)
+        patches = sliding_window_view(embedded, _KERNEL, axis=1)
+        # One small product for each row: a large one would start threads, which crawl on busy cores.
+        patches = patches.reshape(len(codes), -1, _CHANNELS * _KERNEL)
+        responses = self._layer("filters", patches)
         pooled = np.maximum(np.hstack([responses[:, part].max(axis=1) for part in _REGIONS]), 0)
         hidden = np.maximum(self._layer("hidden", pooled), 0)
         return patches, responses, pooled, hidden, self._layer("output", hidden)[:, 0]
@@ -80,7 +82,7 @@ class Network:
         if not findings:
             return np.zeros(0)
         codes, bounds = windows(findings)
-        batches = (codes[start : start + 4 * _BATCH] for start in range(0, len(codes), 4 * _BATCH))
+        batches = (codes[start : start + _BATCH] for start in range(0, len(codes), _BATCH))
         scores = np.concatenate([self._activations(batch)[-1] for batch in batches])
         return np.maximum.reduceat(scores, bounds[:-1])
 
@@ -90,7 +92,9 @@ class Network:
         slopes = {}
 
         def back(name: str, inputs: np.ndarray, error: np.ndarray) -> np.ndarray:
-            slopes.update({name: inputs.T @ error, f"{name}_bias": error.sum(axis=0)})
+            shape = self.weights[name].shape
+            slopes[name] = (inputs.mT @ error).reshape(-1, *shape).sum(axis=0)
+            slopes[f"{name}_bias"] = error.reshape(-1, shape[1]).sum(axis=0)
             return error @ self.weights[name].T
 
         error = back("output", hidden, (sigmoid(output) - targets)[:, None] / len(codes))
@@ -99,8 +103,7 @@ class Network:
         for part, share in zip(_REGIONS, np.hsplit(error, len(_REGIONS))):
             winners = responses[:, part].argmax(axis=1, keepdims=True)
             np.put_along_axis(by_response[:, part], winners, share[:, None], axis=1)
-        by_patch = back("filters", patches, by_response.reshape(-1, _FILTERS))
-        by_patch = by_patch.reshape(len(codes), -1, _CHANNELS, _KERNEL)
+        by_patch = back("filters", patches, by_response).reshape(len(codes), -1, _CHANNELS, _KERNEL)
         by_place = np.zeros((*codes.shape, _CHANNELS), by_patch.dtype)
         for shift in range(_KERNEL):
             by_place[:, shift : shift + by_patch.shape[1]] += by_patch[..., shift]
