@@ -2,8 +2,8 @@
 
 Three patterns find the plain cases. Beyond them, anything that is assigned to a name, is the
 password of a URL or merely looks random is a candidate, and a character network reads each
-candidate in its context. Its scores are calibrated on held-out findings, and its threshold is as
-high as it can be while still finding a stated share of the held-out secrets.
+candidate in its context. Its scores are calibrated on held-out findings. The threshold is even
+odds, or as much lower as it takes to find a stated share of the held-out secrets.
 """
 
 import re
@@ -124,7 +124,7 @@ def fit_secret_model(
     network = train_network(*training, steps, seed)
     calibration = fit_calibration(network.log_odds(tuning[0]), tuning[1])
     chances, is_secret = calibration(network.log_odds(testing[0])), testing[1]
-    threshold = float(np.quantile(chances[is_secret], 1 - min_recall, method="lower"))
+    threshold = min(0.5, float(np.quantile(chances[is_secret], 1 - min_recall, method="lower")))
     flagged = chances >= threshold
     recall, precision = float(flagged[is_secret].mean()), float(is_secret[flagged].mean())
     return SecretModel(network, calibration, threshold, recall, precision)
