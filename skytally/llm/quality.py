@@ -1,10 +1,11 @@
 """Keep the documents that read like a trusted sample, with DataFrame functions alone.
 
-Words and pairs of words are hashed into a fixed number of buckets, which gives one multinomial for
-the trusted documents and one for the whole raw corpus. A document's score is the mean log-ratio of
-the two over its own n-grams (Xie and others, "Data selection for language models via importance
-resampling", 2023). Ratios are whole numbers of millionths, so a score, and with it the verdict, is
-the same however the rows are partitioned. Scoring is a projection: no word is ever shuffled.
+A text's tokens are its words and its runs of punctuation. Tokens and pairs of tokens are hashed
+into a fixed number of buckets, which gives one multinomial for the trusted documents and one for
+the whole raw corpus. A document's score is the mean log-ratio of the two over its own n-grams (Xie
+and others, "Data selection for language models via importance resampling", 2023). Ratios are whole
+numbers of millionths, so a score, and with it the verdict, is the same however the rows are
+partitioned. Scoring is a projection: no token is ever shuffled.
 """
 
 import math
@@ -17,7 +18,8 @@ from skytally.llm.corpus import draw, spread_fields, whole_text
 from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import pin_state
 
-_WORD = r"[^\x20\x09-\x0D]+"
+# In Java's patterns, white space and punctuation are those of ASCII.
+_TOKEN = r"[^\s\p{Punct}]+|\p{Punct}+"
 _SYMBOL = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 _MILLION = 1_000_000
@@ -34,36 +36,35 @@ class QualityModel:
     threshold: float = -math.inf
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    words = rows.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
-    return words.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+def _hashed(pieces: Column | str) -> Column:
+    return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
 
-def _buckets(word: Column, place: Column, size: int) -> list[Column]:
-    """The buckets of a hashed word, and of its pair with the next word or with the text's end."""
-    pair = F.xxhash64(word, F.get("hashes", place + 1))
-    return [F.pmod(gram, F.lit(size)).cast("int") for gram in (word, pair)]
+def _with_tokens(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("tokens", _hashed(F.regexp_extract_all("text", F.lit(_TOKEN), 0)))
+
+
+def _buckets(token: Column, place: Column, size: int) -> list[Column]:
+    """The buckets of a hashed token, and of its pair with the next one or with the text's end."""
+    pair = F.xxhash64(token, F.get("tokens", place + 1))
+    return [F.pmod(gram, F.lit(size)).cast("int") for gram in (token, pair)]
 
 
 def _score(model: QualityModel) -> Column:
     # One literal that the optimizer folds is far quicker to build than an array of literals.
     table = F.split(F.lit(",".join(map(str, model.log_ratios))), ",").cast("array<long>")
 
-    def evidence(word: Column, place: Column) -> Column:
-        single, pair = _buckets(word, place, len(model.log_ratios))
+    def evidence(token: Column, place: Column) -> Column:
+        single, pair = _buckets(token, place, len(model.log_ratios))
         return F.get(table, single) + F.get(table, pair)
 
-    total = F.aggregate(F.transform("hashes", evidence), F.lit(0).cast("long"), lambda a, b: a + b)
-    return total / (2.0 * _MILLION * F.greatest(F.size("hashes"), F.lit(1)))
+    total = F.aggregate(F.transform("tokens", evidence), F.lit(0).cast("long"), lambda a, b: a + b)
+    return total / (2.0 * _MILLION * F.greatest(F.size("tokens"), F.lit(1)))
 
 
 def _log_ratios(texts: DataFrame, buckets: int, smoothing: float) -> list[int]:
-    placed = _with_words(texts).select(
-        "target",
-        F.posexplode("hashes").alias("place", "word"),
-        "hashes",
-    )
-    grams = F.explode(F.array(*_buckets(F.col("word"), F.col("place"), buckets)))
+    placed = _with_tokens(texts).select("*", F.posexplode("tokens").alias("place", "token"))
+    grams = F.explode(F.array(*_buckets(F.col("token"), F.col("place"), buckets)))
     counts = summarise(
         placed.select("target", grams.alias("bucket")),
         ["bucket"],
@@ -83,8 +84,8 @@ def _quantile(histogram: list[tuple[int, int]], share: float) -> float:
     for edge, count in histogram:
         left -= count
         if left <= 0:
-            break
-    return edge / _BIN
+            return edge / _BIN
+    return -math.inf
 
 
 def train_quality_model(
@@ -94,15 +95,14 @@ def train_quality_model(
     smoothing: float = 4.0,
     held_out: float = 0.2,
     miss_rate: float = 0.01,
-    min_words: int = 50,
+    margin: float = 0.25,
 ) -> QualityModel:
     """Count the n-grams of all documents, and of those whose `doc_id` is among `trusted_ids`.
 
     `smoothing` counts are added to what a bucket holds of the trusted text and to what it would
     hold if that were like the raw text, so a rare bucket says little. A share `held_out` of the
-    trusted rows is not counted as such and sets the threshold: among those with `min_words`, it
-    lies twice as far below the median score as the lowest `miss_rate` of the scores begin. Without
-    any, nothing is below the threshold.
+    trusted rows is not counted as such and sets the threshold, `margin` nats below the score that
+    all but `miss_rate` of them reach, by length. Without any, nothing is below the threshold.
     """
     trusted = pin_state(trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct())
     rows = documents.select("doc_id", whole_text().alias("text"))
@@ -111,14 +111,12 @@ def train_quality_model(
     marked = rows.join(trusted.for_join(), "doc_id", "left").withColumn("target", is_target)
     model = QualityModel(_log_ratios(marked, buckets, smoothing))
 
-    checks = _with_words(rows.where(is_held_out).join(trusted.for_join(), "doc_id", "left_semi"))
+    checks = _with_tokens(rows.where(is_held_out).join(trusted.for_join(), "doc_id", "left_semi"))
     edge = F.floor(_score(model) * _BIN).alias("edge")
-    bins = summarise(checks, [edge], texts=F.count_if(F.size("hashes") >= min_words)).collect()
+    bins = summarise(checks, [edge], tokens=F.sum(F.size("tokens"))).collect()
     trusted.release()
-    histogram = sorted((row.edge, row.texts) for row in bins if row.texts)
-    if not histogram:
-        return model
-    return replace(model, threshold=2 * _quantile(histogram, miss_rate) - _quantile(histogram, 0.5))
+    histogram = sorted((row.edge, row.tokens) for row in bins if row.tokens)
+    return replace(model, threshold=_quantile(histogram, miss_rate) - margin)
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -133,6 +131,7 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
         return (entry["key"] == before) | (entry["key"] == after)
 
     firsts = F.slice("hashes", 1, F.greatest(F.size("hashes") - _REPEAT_WINDOW + 1, F.lit(0)))
+    rows = rows.withColumn("hashes", _hashed("words"))
     rows = rows.withColumn("windows", F.sort_array(F.transform(firsts, window)))
     return rows.withColumn("repeats", F.sort_array(F.filter("windows", has_twin)["place"]))
 
@@ -166,13 +165,14 @@ def judge_quality(
     new columns replace those of the same names.
     """
     rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    rows = _with_repeats(_with_words(rows)).withColumn("lines", lines)
-    # The generator keeps a caller's filter from being pushed into, and so repeating, the steps above.
+    words = F.array_remove(F.split("text", r"\s"), "")
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    rows = _with_tokens(_with_repeats(rows.withColumns({"words": words, "lines": lines})))
+    # The generator keeps a caller's filter from being pushed down, which would repeat these steps.
     figures = F.inline(F.array(F.struct(*_counts(), _score(model).alias("score"))))
     measured = rows.select("row", figures)
-    words, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (words < min_words) | (100 * repeated > max_repeat_percent * words)
+    size, repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (size < min_words) | (100 * repeated > max_repeat_percent * size)
     kept = ~failed & (F.col("score") >= model.threshold)
     added = F.struct(*measured.columns[1:], failed.alias("base_failed"), kept.alias("kept"))
     return spread_fields(measured.select("row", added.alias("added")))
