@@ -2,133 +2,122 @@
 
 A breadth-first search from a root counts shortest paths on the way out and adds up each node's
 part in them on the way back (Brandes, "A faster algorithm for betweenness centrality", 2001).
-Searches start from as many roots as the error demands (Brandes and Pich, 2007), which on a small
-graph is every node. Roots are picked by a hash of the node, so reruns agree.
+Searches start from as many roots as the error demands (Brandes and Pich, 2007), or until the nodes
+run out. Roots are taken in the order of a hash of the node, so reruns agree.
 
-Links that are measured to be small are broadcast, and the roots are dealt out among the tasks.
-Otherwise all searches advance together, with one join for each level.
+A node with one neighbour is first folded into that neighbour, which then weighs more as a target
+and stands in for it as a root. The searches of a bounded batch of roots advance together, with one
+join for each level.
 """
 
-from collections.abc import Iterator
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import or_zero
 from skytally.operators.aggregates import summarise
-from skytally.operators.graph.blocks import sent_by_value
 from skytally.operators.graph.links import both_directions
 from skytally.operators.joins import look_up_roles
-from skytally.operators.pinning import pin, pin_state
+from skytally.operators.pinning import Pinned, pin, pin_state
+from skytally.session import tasks_for
 
 FIRST_SEARCHES = 2048
+BATCH_ROWS = 200_000_000
 # The stated error must hold at this many standard errors: about one miss in 150,000 nodes.
 _STANDARD_ERRORS = 4.5
+_BYTES_PER_ROW = 32
 _SEARCH = ["root", "id"]
 
 
-@sent_by_value
-def _search(root: int, starts: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
-    """How many of the root's shortest paths run through each node, given adjacency lists."""
-    paths, dependency = np.zeros((2, len(starts) - 1))
-    paths[root] = 1
-    frontier, steps = np.array([root]), []
-    while len(frontier):
-        degrees = starts[frontier + 1] - starts[frontier]
-        offsets = np.repeat(starts[frontier + 1] - np.cumsum(degrees), degrees)
-        near, far = np.repeat(frontier, degrees), neighbours[offsets + np.arange(len(offsets))]
-        is_new = paths[far] == 0
-        steps.append((near[is_new], far[is_new]))
-        np.add.at(paths, far[is_new], paths[near[is_new]])
-        frontier = np.unique(far[is_new])
-    for near, far in reversed(steps[1:]):
-        np.add.at(dependency, near, paths[near] / paths[far] * (1 + dependency[far]))
-    return dependency
-
-
-def _search_in_tasks(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """Partial sums of each node's dependencies, and of their squares, from broadcast links."""
-    spark = roots.sparkSession
-    ordered = links.toArrow().sort_by("sender")
-    ids, starts = np.unique(ordered["sender"].to_numpy(), return_index=True)
-    lists = (ids, np.append(starts, len(ordered)), np.searchsorted(ids, ordered["id"].to_numpy()))
-    graph = spark.sparkContext.broadcast(lists)
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, *adjacency = graph.value
-        for batch in batches:
-            sums, squares = np.zeros((2, len(nodes)))
-            for root in np.searchsorted(nodes, batch["id"].to_numpy()):
-                dependency = _search(root, *adjacency)
-                sums += dependency
-                squares += dependency**2
-            yield pa.record_batch({"id": nodes, "sum": sums, "squares": squares}).filter(sums > 0)
-
-    dealt = roots.select("id").repartition(spark.sparkContext.defaultParallelism, "id")
-    return dealt.mapInArrow(search_all, "id bigint, sum double, squares double")
-
-
-def _search_by_joins(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """The same as `_search_in_tasks`, for links of any size."""
+def _search(roots: DataFrame, links: Pinned, tasks: int) -> list[Pinned]:
+    """By level, the weight of the targets that each root reaches through each node, `beyond` it."""
 
     def pass_on(values: DataFrame) -> DataFrame:
-        sent = values.withColumnRenamed("id", "sender").join(links, "sender")
-        return summarise(sent, _SEARCH, value=F.sum("value"))
-
-    levels, level = [], pin_state(roots.selectExpr("id as root", "id", "1d as paths"))
-    while level.rows:
-        levels.append(level.frame)
-        reached = pass_on(level.frame.withColumnRenamed("paths", "value"))
+        # The join's output is far larger than its input, which is all that adaptive execution sees.
+        dealt = values.repartition(tasks, "root").toDF("root", "sender", "value")
+        sent = dealt.join(links.for_join(), "sender")
+        return summarise(sent, [*_SEARCH, "weight"], value=F.sum("value"))
+
+    levels = [pin_state(roots.selectExpr("id as root", "id", "weight", "1d as paths"))]
+    while levels[-1].rows:
+        reached = pass_on(levels[-1].frame.select(*_SEARCH, "paths"))
         # Links run both ways, so a node seen before lies on one of the last two levels.
-        new = reached.join(reduce(DataFrame.union, levels[-2:]), _SEARCH, "left_anti")
-        level = pin_state(new.withColumnRenamed("value", "paths"))
-
-    done = [level.frame.withColumn("dependency", F.lit(0.0))]
-    for nearer in reversed(levels[1:]):
-        owed = pass_on(done[-1].selectExpr(*_SEARCH, "(1 + dependency) / paths as value"))
-        dependency = (F.col("paths") * or_zero("value")).alias("dependency")
-        credited = nearer.join(owed, _SEARCH, "left").select(*_SEARCH, "paths", dependency)
-        done.append(pin_state(credited).frame)
-    return reduce(DataFrame.union, done).selectExpr(
-        "id", "dependency as sum", "dependency * dependency as squares"
+        seen = reduce(DataFrame.union, (level.frame for level in levels[-2:]))
+        new = reached.join(seen, _SEARCH, "left_anti")
+        levels.append(pin_state(new.withColumnRenamed("value", "paths")))
+
+    done = [levels.pop().transform(lambda nobody: nobody.withColumn("beyond", F.lit(0.0)))]
+    for nearer in reversed(levels):
+        owed = pass_on(done[-1].frame.selectExpr(*_SEARCH, "(weight + beyond) / paths"))
+        credited = nearer.frame.join(owed.drop("weight"), _SEARCH, "left")
+        beyond = F.col("paths") * or_zero("value")
+        done.append(nearer.replaced_by(credited.withColumn("beyond", beyond).drop("value")))
+    return done
+
+
+def _add_searches(sums: Pinned, chosen: DataFrame, inner: Pinned, links: Pinned, tasks: int) -> Pinned:
+    """Add each node's dependencies, and their squares, in the searches from the `chosen` nodes."""
+    roots = summarise(chosen, ["anchor"], searches=F.count("*"), folded=F.count_if("is_folded"))
+    roots = pin(roots.join(inner.for_join(), "anchor"))
+    levels = _search(roots.frame, links, tasks)
+    stands_for = roots.for_join().selectExpr("id as root", "searches", "folded")
+    found = reduce(DataFrame.union, (level.frame for level in levels)).join(stands_for, "root")
+    # A root lies on paths only for the nodes folded into it, and then on all of theirs.
+    terms = found.selectExpr(
+        "id",
+        "if(id = root, folded, searches) as times",
+        "beyond + weight - if(id = root, 2, 1) as dependency",
+    ).selectExpr("id", "times * dependency as sum", "times * dependency * dependency as squares")
+    sums = sums.replaced_by(
+        summarise(terms.union(sums.frame), ["id"], sum=F.sum("sum"), squares=F.sum("squares"))
     )
+    for level in levels:
+        level.release()
+    return sums
 
 
-def betweenness(links: DataFrame, error: float, first_searches: int = FIRST_SEARCHES) -> DataFrame:
+def betweenness(
+    links: DataFrame, error: float, first_searches: int = FIRST_SEARCHES, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """Each node's `neighbours` and `betweenness`: over all pairs of other nodes, the mean fraction
     of their shortest paths that pass through it.
+
+    The scatter of the `first_searches` tells how many are needed. A batch has as many roots as
+    makes about `batch_rows` joined rows.
     """
     mutual = pin(both_directions(links.select("src", "dst").where("src != dst")).distinct()).frame
-    nodes = summarise(mutual, [F.col("src").alias("node")], neighbours=F.count("*"))
-    draw = F.expr("shiftrightunsigned(xxhash64(node), 11) / pow(2, 53)")
-    nodes = pin(nodes.withColumns({"id": F.monotonically_increasing_id(), "draw": draw}))
-    ids = nodes.for_join().select("node", "id")
-    roles = {"src": ["sender"], "dst": ["id"]}
-    numbered = pin(look_up_roles(mutual, ids, roles).drop(*roles))
-    search = _search_in_tasks if numbered.small else _search_by_joins
+    nodes = summarise(mutual, [F.col("src").alias("node")], neighbours=F.count("*"), one=F.min("dst"))
+    nodes = pin(
+        nodes.selectExpr(
+            "*",
+            "neighbours = 1 as is_folded",
+            "if(neighbours = 1, one, node) as anchor",
+            "shiftrightunsigned(xxhash64(node), 11) / pow(2, 53) as draw",
+        )
+    )
+    inner = summarise(nodes.frame, ["anchor"], weight=F.count("*"), is_inner=~F.min("is_folded"))
+    inner = pin(inner.where("is_inner").withColumn("id", F.monotonically_increasing_id()))
+    roles = {"src": ["sender", "sender_weight"], "dst": ["id", "weight"]}
+    numbered = look_up_roles(mutual, inner.for_join().select("anchor", "id", "weight"), roles, "inner")
+    numbered = pin(numbered.select("sender", "id", "weight"))
 
     population, targets = max(nodes.rows, 1), max(nodes.rows - 2, 1)
-    batches, covered, searches, wanted = [], 0.0, 0, first_searches
+    sums = pin_state(inner.frame.selectExpr("id", "0d as sum", "0d as squares"))
+    covered, searches, wanted = 0.0, 0, first_searches
     while covered < 1 and searches < wanted:
         # A tenth more than wanted, so that chance seldom leaves the sample just short.
-        low, covered = covered, covered + (1.1 * wanted - searches) / population
-        roots = nodes.frame.where((F.col("draw") >= low) & (F.col("draw") < covered))
-        searches = nodes.rows if covered >= 1 else searches + roots.count()
-        batches.append(search(roots, numbered.frame))
-        sums = pin_state(
-            summarise(
-                reduce(DataFrame.union, batches), ["id"], sum=F.sum("sum"), squares=F.sum("squares")
-            ),
-            scatter=F.max(F.expr(f"squares - try_divide(sum * sum, {searches})")),
-        )
-        batches = [sums.frame]
-        variance = (sums.metrics["scatter"] or 0) / max(searches, 1) / targets**2
+        batch = min(1.1 * wanted - searches, population, max(1, batch_rows / max(numbered.rows, 1)))
+        low, covered = covered, covered + batch / population
+        chosen = nodes.frame.where((F.col("draw") >= low) & (F.col("draw") < covered))
+        tasks = tasks_for(links.sparkSession, batch * numbered.rows * _BYTES_PER_ROW)
+        sums, searches = _add_searches(sums, chosen, inner, numbered, tasks), searches + chosen.count()
+        scatter = sums.frame.selectExpr(f"max(squares - try_divide(sum * sum, {searches}))").first()
+        variance = (scatter[0] or 0) / max(searches, 1) / targets**2
         with_replacement = variance * (_STANDARD_ERRORS / error) ** 2
         wanted = max(first_searches, with_replacement / (1 + with_replacement / population))
 
     other_roots = searches - (F.col("draw") < covered).cast("int")
     estimate = F.round(or_zero(F.try_divide("sum", other_roots)) / targets, 10).alias("betweenness")
-    return nodes.frame.join(sums.for_join(), "id", "left").select("node", "neighbours", estimate)
+    found = inner.frame.join(sums.for_join(), "id").selectExpr("anchor as node", "sum")
+    return nodes.frame.join(found, "node", "left").select("node", "neighbours", estimate)

@@ -19,9 +19,9 @@ from skytally.operators.joins import look_up_roles
 from skytally.operators.pinning import Pinned, pin, pin_state
 from skytally.session import run_together
 
-# After this many passes, merging stops as soon as no single merger gains more than `SLIGHT_GAIN`.
-THOROUGH_PASSES = 10
-SLIGHT_GAIN = 0.001
+# Merging ends when all the mergers on offer together would gain no more modularity than this.
+SLIGHT_GAIN = 0.0001
+_PASSES_PER_RELABELLING = 10
 
 
 def _contract(links: Pinned, leaders: Pinned) -> DataFrame:
@@ -43,7 +43,7 @@ def _suitors(links: Pinned, whole: int) -> Pinned:
     gain = 2 * (F.col("weight") / whole - (F.col("own") / whole) * (F.col("other") / whole))
     options = sized.withColumn("gain", gain).where("src != dst and gain > 0")
     choices = first_per_key(options, ["src"], F.struct(-F.col("gain"), "dst"))
-    return pin(choices.where("other > own or (other = own and dst < src)"), gain=F.max("gain"))
+    return pin(choices.where("other > own or (other = own and dst < src)"), gain=F.sum("gain"))
 
 
 def _admitted(suitors: Pinned, whole: int) -> Pinned:
@@ -62,18 +62,17 @@ def _admitted(suitors: Pinned, whole: int) -> Pinned:
     return pin(admitted.selectExpr("src as node", "dst as leader"))
 
 
-def _merge_greedily(links: Pinned, members: DataFrame, whole: int) -> tuple[DataFrame, Pinned]:
+def _merge_greedily(links: Pinned, members: Pinned, whole: int) -> tuple[Pinned, Pinned]:
     """Merge the communities that `links` connect; return the `members` and links that result."""
     for passes in count(1):
         suitors = _suitors(links, whole)
-        worthwhile = 0 if passes <= THOROUGH_PASSES else SLIGHT_GAIN
-        if not suitors.rows or suitors.metrics["gain"] <= worthwhile:
+        if not suitors.rows or suitors.metrics["gain"] <= SLIGHT_GAIN:
             break
         mergers = _admitted(suitors, whole)
-        links = pin_state(_contract(links, mergers))
-        members = follow(members, mergers, [], "leader")
-        if passes % THOROUGH_PASSES == 0:
-            members = pin_state(members).frame
+        links = links.replaced_by(_contract(links, mergers))
+        members = members.transform(lambda frame: follow(frame, mergers, [], "leader"))
+        if passes % _PASSES_PER_RELABELLING == 0:
+            members = members.replaced_by(members.frame)
     return members, links
 
 
@@ -91,7 +90,7 @@ def modularity_communities(links: DataFrame, known_groups: DataFrame) -> DataFra
     )
     whole = mutual.metrics["whole"] or 1
     nodes = summarise(mutual.frame, [F.col("src").alias("node")], strength=F.sum("weight"))
-    alone = nodes.withColumn("leader", F.col("node"))
+    alone = pin(nodes.withColumn("leader", F.col("node")))
     roles = {"src": ["src_group"], "dst": ["dst_group"]}
     grouped = look_up_roles(mutual.frame, groups.for_join(), roles)
     between_groups = grouped.selectExpr("src_group as src", "dst_group as dst", "weight")
@@ -104,7 +103,7 @@ def modularity_communities(links: DataFrame, known_groups: DataFrame) -> DataFra
         parts = connected_components(grouped.where("src_group <=> dst_group"), [])
         parts = pin(parts.selectExpr("node", "component as leader"))
         start = pin_state(_contract(mutual, parts))
-        members, _ = _merge_greedily(start, follow(alone, parts, [], "leader"), whole)
+        members, _ = _merge_greedily(start, pin(follow(alone.frame, parts, [], "leader")), whole)
 
-    named = with_group_totals(pin(members), ["leader"], community=F.min("node")).frame
+    named = with_group_totals(pin(members.frame), ["leader"], community=F.min("node")).frame
     return named.select("node", "strength", "community")

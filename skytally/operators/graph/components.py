@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.aggregates import summarise, with_group_totals
+from skytally.operators.aggregates import summarise
 from skytally.operators.graph.links import both_directions, follow
-from skytally.operators.pinning import Pinned, pin_state
+from skytally.operators.pinning import Pinned, pin, pin_state
 
 
 def _leaders(links: DataFrame, keys: Sequence[str], seed: int) -> Pinned:
@@ -47,5 +47,7 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     for earlier in reversed(passes):
         leaders = leaders.replaced_by(follow(earlier.frame, leaders, keys, "leader"))
         earlier.release()
-    members = {"component": F.min("node"), "component_size": F.count("*")}
-    return with_group_totals(leaders, [*keys, "leader"], **members).frame.drop("leader")
+    group = [*keys, "leader"]
+    named = summarise(leaders.frame, group, component=F.min("node"), component_size=F.count("*"))
+    members = leaders.frame.join(pin(named).for_join(), group)
+    return members.select(*keys, "node", "component", "component_size")

@@ -3,49 +3,55 @@
 Starting from its degree, a node repeatedly lowers its level to the largest k for which k of its
 neighbours are at level k or above. The levels come to rest at the core numbers (Montresor, De
 Pellegrini and Miorandi, "Distributed k-core decomposition", 2013).
+
+A node keeps a count of its neighbours by level, which for a hub stays near the square root of the
+links. Only a node whose level has just fallen tells its neighbours to move its vote.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.aggregates import summarise
-from skytally.operators.graph.blocks import sent_by_value, settle
 from skytally.operators.graph.links import both_directions
+from skytally.operators.graph.network import Network
 from skytally.operators.pinning import pin
 
+_MOVED_VOTE = "array(struct(core as level, 1L as votes), struct(former as level, -1L as votes))"
 
-def _gather(messages: DataFrame, node: list[str]) -> DataFrame:
-    """Count neighbours by level, which keeps a hub's inbox near the square root of the links."""
-    counts = summarise(messages, [*node, "core"], votes=F.count("*"))
-    return summarise(counts, node, outside=F.collect_list(F.struct("core", "votes")))
-
-
-@sent_by_value
-def _solve(nodes: pa.Table, own: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    inbox = nodes["outside"].combine_chunks()
-    outside = pc.list_flatten(inbox)
-    receiver = np.concatenate([own["dst"], pc.list_parent_indices(inbox).to_numpy()])
-    votes = np.concatenate([np.ones_like(own["dst"]), outside.field("votes").to_numpy()])
-    neighbours, core = nodes["neighbours"].to_numpy(), nodes["core"].to_numpy()
-    votes_before = np.cumsum(neighbours) - neighbours
-    while True:
-        level = np.concatenate([core[own["src"]], outside.field("core").to_numpy()])
-        order = np.lexsort((-level, receiver))
-        at_or_above = np.cumsum(votes[order]) - votes_before[receiver[order]]
-        core, previous = np.zeros_like(core), core
-        np.maximum.at(core, receiver[order], np.minimum(level[order], at_or_above))
-        if np.array_equal(core, previous):
-            return {"neighbours": neighbours, "core": core}
+# Walks down the levels, adding up their votes.
+_SUPPORTED_LEVEL = """aggregate(
+    tally,
+    struct(0L as votes, 0L as best),
+    (above, next) -> struct(
+        above.votes + next.votes as votes,
+        greatest(above.best, least(next.level, above.votes + next.votes)) as best)
+).best"""
 
 
 def core_numbers(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each node's distinct `neighbours` and its `core` number; direction and loops are ignored."""
     mutual = pin(both_directions(links.select(*keys, "src", "dst").where("src != dst")).distinct())
-    node = [*keys, F.col("src").alias("node")]
-    start = summarise(mutual.frame, node, neighbours=F.count("*"), core=F.count("*"))
-    return settle(mutual, start, keys, _gather, _solve).frame
+    network = Network.of(mutual.frame, keys)
+    node = network.node_key
+
+    def step(state: DataFrame) -> DataFrame:
+        ballots = network.send(state, senders="changed").selectExpr(
+            *node, "if(own, core, null) as held", f"inline(if(own, tally, {_MOVED_VOTE}))"
+        )
+        levels = summarise(ballots, [*node, "level"], votes=F.sum("votes"), held=F.max("held"))
+        counted = F.when(F.col("votes") > 0, F.struct("level", "votes"))
+        tally = F.sort_array(F.collect_list(counted), asc=False)
+        return (
+            summarise(levels, node, tally=tally, former=F.max("held"))
+            .selectExpr("*", f"{_SUPPORTED_LEVEL} as core")
+            .selectExpr("*", "core < former as changed")
+        )
+
+    no_votes = "array(struct(0L as level, 0L as votes)) as tally"
+    start = network.nodes.frame.selectExpr(
+        *node, no_votes, "0L as former", "out_degree as core", "true as changed"
+    )
+    neighbours = "aggregate(tally.votes, 0L, (sum, votes) -> sum + votes) as neighbours"
+    return network.settle(start, step).frame.selectExpr(*keys, "node", neighbours, "core")

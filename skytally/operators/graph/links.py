@@ -15,11 +15,6 @@ def both_directions(links: DataFrame) -> DataFrame:
     return links.select(*(name for name in links.columns if name not in ("src", "dst")), ends)
 
 
-def nodes_of(links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every node at either end of a link."""
-    return links.selectExpr(*keys, "explode(array(src, dst)) as node").distinct()
-
-
 def follow(frame: DataFrame, leaders: Pinned, keys: Sequence[str], *columns: str) -> DataFrame:
     """Replace the nodes in `columns` by their `leader`; a node without one stays as it is."""
     for column in columns:

@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.measures import total
 from skytally.operators.aggregates import summarise, with_group_totals
-from skytally.operators.graph.blocks import settle
-from skytally.operators.graph.links import nodes_of
+from skytally.operators.graph.network import Network
 from skytally.operators.pinning import pin
 
 
@@ -20,24 +18,18 @@ def pagerank(
 
     Jumps, including those from nodes without leaving links, land on all nodes alike. They only
     scale the solution, so the iteration leaves them out and needs no graph-wide sum until its end.
+    It ends when a step moves no score by more than the relative `tolerance`.
     """
-
-    def gather(messages: DataFrame, node: list[str]) -> DataFrame:
-        return summarise(messages, node, inflow=F.sum(F.col("visits") * F.col("share")))
-
-    def solve(nodes: pa.Table, own: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        visits = nodes["visits"].to_numpy()
-        from_outside = 1 + damping * nodes["inflow"].fill_null(0).to_numpy()
-        while True:
-            inflow = np.bincount(own["dst"], visits[own["src"]] * own["share"], len(visits))
-            visits, previous = from_outside + damping * inflow, visits
-            if np.allclose(visits, previous, max(tolerance / 1000, 1e-14), 0):
-                return {"visits": visits}
-
     weighted = pin(links.selectExpr(*keys, "src", "dst", "double(weight) as weight"))
     shares = with_group_totals(weighted, [*keys, "src"], leaving=F.sum("weight")).frame
-    shares = pin(shares.selectExpr(*keys, "src", "dst", "weight / leaving as share"))
-    start = nodes_of(shares.frame, keys).withColumn("visits", F.lit(1 / (1 - damping)))
-    visits = settle(shares, start, keys, gather, solve, tolerance)
-    totals = with_group_totals(visits, keys, everywhere=F.sum("visits")).frame
+    network = Network.of(shares.selectExpr(*keys, "src", "dst", "weight / leaving as share"), keys)
+    visits = 1 + damping * total(F.col("visits") * F.col("share"))
+    changed = F.abs(visits - total("visits", F.col("own"))) > tolerance * visits
+
+    def step(state: DataFrame) -> DataFrame:
+        arrived = network.send(state, senders="true")
+        return summarise(arrived, network.node_key, visits=visits, changed=changed)
+
+    start = network.nodes.frame.withColumn("visits", F.lit(1 / (1 - damping)))
+    totals = with_group_totals(network.settle(start, step), keys, everywhere=F.sum("visits")).frame
     return totals.selectExpr(*keys, "node", "visits / everywhere as score")

@@ -2,15 +2,11 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.measures import finite
 from skytally.operators.aggregates import summarise
-from skytally.operators.graph.blocks import settle
-from skytally.operators.graph.links import nodes_of
+from skytally.operators.graph.network import Network
 from skytally.operators.pinning import Pinned
 
 
@@ -19,29 +15,18 @@ def shortest_paths(
 ) -> DataFrame:
     """The least sum of each of the links' non-negative `costs` from the `start` to every node.
 
-    Each cost is minimised on its own, in `least_<cost>`, which is null if there is no path.
+    Each cost is minimised on its own, in `least_<cost>`, which is null if there is no path. Only
+    nodes that have just come closer pass their distances on.
     """
-
-    def gather(messages: DataFrame, node: list[str]) -> DataFrame:
-        offers = {f"offered_{cost}": F.min(F.col(f"least_{cost}") + F.col(cost)) for cost in costs}
-        return summarise(messages, node, **offers)
-
-    def relax(nodes: pa.Table, own: dict[str, np.ndarray], cost: str) -> np.ndarray:
-        least = np.fmin(nodes[f"least_{cost}"].to_numpy(), nodes[f"offered_{cost}"].to_numpy())
-        improved = np.isfinite(least)
-        while improved.any():
-            active, before = improved[own["src"]], least.copy()
-            np.minimum.at(least, own["dst"][active], before[own["src"][active]] + own[cost][active])
-            improved = least < before
-        return least
-
-    def solve(nodes: pa.Table, own: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        return {f"least_{cost}": relax(nodes, own, cost) for cost in costs}
-
-    names = [f"least_{cost}" for cost in costs]
-    links = links.transform(lambda frame: frame.select(*keys, "src", "dst", *costs))
-    origins = starts.for_join().selectExpr(*keys, "start as node", "0d as _zero")
-    nodes = nodes_of(links.frame, keys).join(origins, [*keys, "node"], "left")
-    start = nodes.selectExpr(*keys, "node", *(f"coalesce(_zero, double('inf')) {n}" for n in names))
-    settled = settle(links, start, keys, gather, solve).frame
-    return settled.withColumns({name: finite(name) for name in names})
+    network = Network.of(links.frame.select(*keys, "src", "dst", *costs), keys)
+    least = {f"least_{cost}": f"min(least_{cost} + if(own, 0, {cost}))" for cost in costs}
+    same = " and ".join(f"{best} <=> min({name}) filter (where own)" for name, best in least.items())
+    measures = {name: F.expr(sql) for name, sql in (least | {"changed": f"not ({same})"}).items()}
+
+    def step(state: DataFrame) -> DataFrame:
+        return summarise(network.send(state, senders="changed"), network.node_key, **measures)
+
+    origins = starts.for_join().selectExpr(*keys, "start as node", "true as changed")
+    nodes = network.nodes.frame.join(origins, [*keys, "node"], "left")
+    start = nodes.selectExpr("*", *(f"if(changed, 0d, null) as {name}" for name in least))
+    return network.settle(start, step).frame.select(*keys, "node", *least)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from skytally.operators.graph.blocks import BLOCK_LINKS_SETTING
+from skytally.operators.graph.network import PART_LINKS_SETTING
 from skytally.operators.pinning import SMALL_FRAME_SETTING
 from skytally.session import build_session, changed_settings
 from skytally.sources.warehouse import Warehouse
@@ -33,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of about ten thousand rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -62,8 +64,8 @@ def either_size(request):
         request.getfixturevalue("nothing_is_small")
 
 
-@pytest.fixture(params=[1000, 25], ids=["one block", "several blocks"])
-def any_blocks(request, spark):
-    """Run a graph test once with each graph in a single block and once cut into several."""
-    with changed_settings(spark, {BLOCK_LINKS_SETTING: request.param}):
+@pytest.fixture
+def split_hubs(spark):
+    """Cut the links of even a small hub into parts."""
+    with changed_settings(spark, {PART_LINKS_SETTING: 3}):
         yield

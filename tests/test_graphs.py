@@ -1,8 +1,10 @@
-"""Graph algorithms against textbook versions, whole and cut into blocks."""
+"""Graph algorithms against textbook versions, on graphs with cycles, hubs and long chains."""
 
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -15,6 +17,7 @@ from skytally.operators.graph.pagerank import pagerank
 from skytally.operators.graph.paths import shortest_paths
 from skytally.operators.pinning import pin
 from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
+from skytally.session import shared_folder
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.frames import frame
@@ -50,14 +53,9 @@ def passengers_by_link(data_dir: str, key) -> dict:
     return dict(+totals)
 
 
-def test_pagerank_across_blocks(spark, any_blocks):
-    # Without cycles, the blocks come to rest within as many passes as the longest path has links.
-    chance = random.Random(0)
-    layers = [[f"{layer}{index}" for index in range(4)] for layer in "abcd"]
-    pairs = ((a, b) for upper, lower in zip(layers, layers[1:]) for a in upper for b in lower)
-    graph = {pair: chance.randint(1, 9) for pair in pairs}
-    rows = weighted_links(spark, graph)
-    assert_same_rows(pagerank(rows, []), list(graphs.pagerank(graph).items()))
+def test_pagerank_on_cycles_with_split_hubs(links, split_hubs, nothing_is_small):
+    expected = [(year, *row) for year in GRAPHS for row in graphs.pagerank(GRAPHS[year]).items()]
+    assert_same_rows(pagerank(links, ["year"]), expected)
 
 
 def test_airport_pagerank_solves_each_years_equations(spark, awkward_dir):
@@ -68,7 +66,7 @@ def test_airport_pagerank_solves_each_years_equations(spark, awkward_dir):
     assert_same_rows(jobs()["airport_pagerank"](spark, awkward_dir), expected)
 
 
-def test_shortest_paths(spark, links, any_blocks):
+def test_shortest_paths(spark, links, split_hubs):
     starts = pin(frame(spark, [(1, "N000"), (2, "Y")], "year bigint, start string"))
     expected = [
         (year, node, length if length < math.inf else None)
@@ -79,7 +77,21 @@ def test_shortest_paths(spark, links, any_blocks):
     assert_same_rows(shortest_paths(pin(links), starts, ["year"], ["weight"]), expected)
 
 
-def test_core_numbers(links, any_blocks):
+def test_values_cross_a_long_chain_and_only_the_last_state_stays_stored(spark):
+    def stored() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).glob("skytally/state-*"))
+
+    ring = {("C40", "R1"): 1, ("R1", "R2"): 1, ("R2", "C40"): 1}
+    graph = {(f"C{n:02}", f"C{n + 1:02}"): 1 for n in range(40)} | ring
+    rows, starts = weighted_links(spark, graph), pin(frame(spark, [("C00",)], "start string"))
+    before = stored()
+    lengths = [(b, length) for (a, b), length in graphs.distances(graph).items() if a == "C00"]
+    assert_same_rows(shortest_paths(pin(rows), starts, [], ["weight"]), lengths)
+    assert_same_rows(core_numbers(rows, []), graphs.cores(graph))
+    assert len(stored() - before) == 2
+
+
+def test_core_numbers(links, split_hubs, nothing_is_small):
     expected = [(year, *row) for year, graph in GRAPHS.items() for row in graphs.cores(graph)]
     assert_same_rows(core_numbers(links, ["year"]), expected)
 
@@ -92,7 +104,7 @@ def test_network_core_of_each_year(spark, awkward_dir):
     assert_same_rows(jobs()["network_core"](spark, awkward_dir), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, any_blocks):
+def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, either_size):
     chain = [(f"C{n:03}", f"C{n + 1:03}") for n in range(200)]
     star = [(f"S{n:03}", "S999") for n in range(40)]
     rows = frame(spark, [*chain, *star, *star, ("L", "L")], "src string, dst string")
@@ -101,8 +113,10 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, any_blocks):
     assert_same_rows(connected_components(rows, []), expected)
 
 
-def test_betweenness_is_exact_when_every_node_is_searched(links, either_size):
-    assert_same_rows(betweenness(links.where("year = 1"), 0.02), graphs.betweenness(GRAPHS[1]))
+def test_betweenness_is_exact_when_every_node_is_searched_in_some_batch(spark, either_size):
+    graph = GRAPHS[1] | dict.fromkeys([("X", "L1"), ("X", "L2"), ("P", "Q"), ("S", "T"), ("S", "U")], 1)
+    found = betweenness(weighted_links(spark, graph), 0.02, batch_rows=800)
+    assert_same_rows(found, graphs.betweenness(graph))
 
 
 def test_betweenness_of_two_airports_is_zero(spark):
@@ -111,11 +125,11 @@ def test_betweenness_of_two_airports_is_zero(spark):
 
 
 def test_sampled_betweenness_keeps_to_its_error(spark):
-    graph = random_graph(3, nodes=300, links=600) | {("N000", f"N{n:03}"): 1 for n in range(1, 150)}
-    rows = frame(spark, list(graph), "src string, dst string")
-    found = dict(betweenness(rows, 0.1, first_searches=30).drop("neighbours").collect())
+    graph = random_graph(3, nodes=500, links=700) | {("N000", f"N{n:03}"): 1 for n in range(1, 500)}
+    found = betweenness(weighted_links(spark, graph), 0.02, first_searches=40).drop("neighbours")
+    found = dict(found.collect())
     errors = [abs(found[node] - exact) for node, _, exact in graphs.betweenness(graph)]
-    assert 1e-6 < max(errors) <= 0.1
+    assert 1e-6 < max(errors) <= 0.02
 
 
 def test_airport_betweenness(spark, awkward_dir):
