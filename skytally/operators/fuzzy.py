@@ -6,8 +6,13 @@ Texts meet on keys that any two close texts must share, and each meeting is then
   Stiller, "Fast similarity search in large dictionaries", 2007).
 * Long texts, which would have too many such remainders, are cut into `max_edits + 1` segments, of
   which one must survive intact (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+
+Where a crowd shares a segment, the `rest` of two close texts is still close, so the crowd is split
+again by the keys of the rest. A probe thus meets a bounded number of candidates on any key.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,56 +20,83 @@ from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import pin
 
 LONGEST_SHORT_TEXT = 32
+CROWD = 64
 
 
 def _deletion_keys(texts: DataFrame, max_edits: int) -> DataFrame:
     """One `key` for each remainder; `shape` identifies the length and the deleted positions."""
-    rows = texts.selectExpr("*", "text as rest", "1 as cut", "length(text) as shape")
+    rows = texts.selectExpr("*", "1 as cut", "length(rest) as shape")
     for _ in range(max_edits):
         # Cuts move only rightwards, and the position past the end deletes nothing.
         rows = rows.withColumn("cut", F.expr("explode(sequence(cut, length(rest) + 1))"))
         rows = rows.withColumns(
             {"rest": F.expr("overlay(rest, '', cut, 1)"), "shape": F.xxhash64("shape", "cut")}
         )
-    return rows.selectExpr(*texts.columns, "xxhash64(rest) as key", "shape")
+    return rows.selectExpr("entry", "xxhash64(key, rest) as key", "shape", "string(null) as rest")
 
 
 def _segment_keys(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
     """One `key` for each segment of a text whose length and offsets differ by up to `slack`."""
     parts = max_edits + 1
     start, end = f"(size * part div {parts})", f"(size * (part + 1) div {parts})"
-    segment = f"substring(text, {start} + shift + 1, {end} - {start})"
+    segment = f"greatest({start} + shift + 1, 1), {end} - {start}"
     return (
         texts.selectExpr("*", f"explode(sequence(-{slack}, {slack})) growth")
-        .selectExpr("*", "length(text) + growth as size")
+        .selectExpr("*", "length(rest) + growth as size")
         .selectExpr("*", f"explode(sequence(0, {max_edits})) part")
         .selectExpr("*", f"explode(sequence(-{slack}, {slack})) shift")
         .where(f"abs(shift) + abs(growth + shift) <= {slack}")
-        .selectExpr(*texts.columns, f"xxhash64(size, part, {segment}) key", "xxhash64(text) shape")
+        .selectExpr(
+            "entry",
+            f"xxhash64(key, size, part, substring(rest, {segment})) as key",
+            "xxhash64(rest) as shape",
+            f"overlay(rest, '', {segment}) as rest",
+        )
     )
 
 
 def _keys(texts: DataFrame, max_edits: int, slack: int) -> DataFrame:
-    short = texts.where(F.length("text") <= LONGEST_SHORT_TEXT + slack)
-    long = texts.where(F.length("text") > LONGEST_SHORT_TEXT - slack)
+    """The keys of each `entry` within the `key` that it has come by."""
+    short = texts.where(F.length("rest") <= LONGEST_SHORT_TEXT + slack)
+    long = texts.where(F.length("rest") > LONGEST_SHORT_TEXT - slack)
     return _deletion_keys(short, max_edits).union(_segment_keys(long, max_edits, slack))
 
 
-def nearest_texts(probes: DataFrame, candidates: DataFrame, max_edits: int) -> DataFrame:
+def meetings(
+    probes: DataFrame, candidates: DataFrame, max_edits: int, crowd: int = CROWD
+) -> DataFrame:
+    """The pairs that `nearest_texts` verifies: a probe `text` beside an `other` and its fields."""
+    asking = probes.selectExpr("text as entry", "0L as key", "text as rest")
+    candidate = F.struct("priority", "id", F.col("text").alias("other"))
+    offered = summarise(candidates, [F.col("text").alias("rest")], entry=F.min(candidate))
+    offered, found = offered.selectExpr("*", "0L as key"), []
+    while True:
+        asked = pin(_keys(asking.distinct(), max_edits, max_edits).drop("shape"))
+        met = _keys(offered, max_edits, 0).join(asked.for_join().select("key"), "key", "left_semi")
+        # Candidates of one key and shape differ only in deleted characters, so through that key they
+        # are equally far from any probe. Keeping the first bounds how many a probe can meet there.
+        firsts = pin(summarise(met, ["key", "shape", "rest"], entry=F.min("entry"))).frame
+        crowded = pin(summarise(firsts, ["key"], size=F.count("rest")).where(F.col("size") > crowd))
+        apart = firsts.join(crowded.for_join(), "key", "left_anti").select("key", "entry.*")
+        found.append(apart.join(asked.for_join().selectExpr("key", "entry as text"), "key"))
+        if not crowded.rows:
+            return reduce(DataFrame.union, found)
+        asking, offered = (
+            side.join(crowded.for_join(), "key", "left_semi").select("entry", "key", "rest")
+            for side in (asked.frame, firsts)
+        )
+
+
+def nearest_texts(
+    probes: DataFrame, candidates: DataFrame, max_edits: int, crowd: int = CROWD
+) -> DataFrame:
     """For each probe `text`, the nearest candidate's `id` and its `distance` in code points.
 
     Candidates have `text`, `id` and a `priority` whose lowest value wins a tie. A probe with no
-    candidate within `max_edits` gives no row.
+    candidate within `max_edits` gives no row. A segment that more than `crowd` candidates share is
+    split further, which does not change the result.
     """
-    probe_keys = pin(_keys(probes.select("text").distinct(), max_edits, max_edits).drop("shape"))
-    candidate = F.struct("priority", "id", F.col("text").alias("other"))
-    distinct = summarise(candidates, ["text"], candidate=F.min(candidate))
-    wanted = probe_keys.for_join().select("key")
-    met = _keys(distinct, max_edits, 0).join(wanted, "key", "left_semi")
-    # Candidates of one key and shape differ only in deleted characters, so through that key they
-    # are equally far from any probe. Keeping the first bounds how many a probe can meet there.
-    firsts = summarise(met, ["key", "shape"], candidate=F.min("candidate"))
-    pairs = firsts.select("key", "candidate.*").join(probe_keys.for_join(), "key")
+    pairs = meetings(probes, candidates, max_edits, crowd)
     close = pairs.withColumn("distance", F.levenshtein("text", "other", max_edits))
     best = F.min(F.struct("distance", "priority", "id"))
     nearest = summarise(close.where("distance >= 0"), ["text"], best=best)

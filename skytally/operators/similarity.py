@@ -1,119 +1,134 @@
 """Each set's most similar sets by Jaccard overlap, exactly, without pairing up a crowd.
 
-Owners are paired directly only through items that few of them hold. Crowded items are put in tiers
-by how many hold them, and their holders are grouped by profile: the combination of items that they
-hold in that tier and the tiers above. Among rivals that share equally many of those with an owner,
-the smallest overlap most, so only those few can reach its list without also sharing a rarer item.
+Rivals are found in three ways:
 
-The work on a crowded item thus depends on its holders' distinct profiles, not on their number. The
-more widely an item is held, the fewer items rank with it, and the fewer profiles there can be.
+1. Owners are paired directly through the items that few of them hold.
+2. A narrow owner, one with few crowded items, lists every combination of them. Of the rivals that
+   share just that combination with it the smallest overlap most, so it meets only those few.
+3. By then most owners have a full list, and its last overlap is a bar. Pairs that involve a wide
+   owner are formed only where the two sizes, and the items left to share, could clear that bar.
+
+The first two make a bounded number of pairs for each owner, however large the crowds.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.fingerprints import digest_sums, with_row_digest
-from skytally.functions.measures import or_zero
-from skytally.operators.aggregates import summarise, with_group_totals
+from skytally.functions.measures import total
+from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import Pinned, pin
 from skytally.operators.ranking import top_per_group
 
 CROWD = 128
-# Each tier's items are held by up to this many times more owners than those of the tier below.
-_TIER_RATIO = 8
+NARROW = 8
 
-_AS_RIVAL = {"owner": "rival", **{name: f"rival_{name}" for name in ("size", "tiers", "profile")}}
-_PAIR = ("owner", "size", "rival", "rival_size")
+_PAIR = ("owner", "rival")
 
 
-def _direct_pairs(rare: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Every two owners that meet on one of these items, with how many they have `shared`."""
-    own = rare.select(*keys, "item", "owner", "size", *carried)
-    pairs = own.join(own.withColumnsRenamed(_AS_RIVAL), [*keys, "item"]).drop("item")
-    return summarise(pairs, pairs.columns, shared=F.count("*"))
+def _smallest(holders: DataFrame, group: Sequence[str], limit: int) -> DataFrame:
+    """The owners of each group that can be on a list, given that one may be the list's own."""
+    return top_per_group(holders, group, ["size", "owner"], limit + 1, "_place").drop("_place")
 
 
-def _with_tiers(sets: Pinned, crowded_items: Pinned, keys: Sequence[str]) -> DataFrame:
-    """Add each owner's `size`, and as `tiers` a digest of what it holds in each tier."""
+def _through_rare_items(rare: DataFrame, keys: Sequence[str]) -> DataFrame:
+    own = rare.select(*keys, "item", "owner")
+    pairs = own.join(own.withColumnRenamed("owner", "rival"), [*keys, "item"])
+    return pairs.selectExpr(*keys, *_PAIR, "1 as rare")
 
-    def digest(tier: int) -> Column:
-        return F.xxhash64(*digest_sums(F.col("tier").eqNullSafe(tier).cast("int")).values())
 
-    levels = range(1, crowded_items.metrics["tiers"] + 1)
-    tiered = sets.frame.join(crowded_items.for_join(), [*keys, "item"], "left")
-    described = {"size": F.count("*"), "tiers": F.array(*map(digest, levels))}
-    owners = pin(summarise(with_row_digest(tiered, ["item"]), [*keys, "owner"], **described))
-    return tiered.join(owners.for_join(), [*keys, "owner"])
+def _through_combinations(owners: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    choices = owners.where("not is_wide and cardinality(crowded) > 0").selectExpr(
+        "*", "explode(sequence(1, shiftleft(1, cardinality(crowded)) - 1)) as choice"
+    )
+    chosen = "filter(crowded, (item, place) -> bit_get(choice, place) = 1) as combination"
+    held = choices.selectExpr(*keys, "owner", "size", chosen)
+    rivals = pin(_smallest(held, [*keys, "combination"], limit).withColumnRenamed("owner", "rival"))
+    return held.join(rivals.for_join(), [*keys, "combination"]).selectExpr(*keys, *_PAIR, "0 rare")
 
 
-def _profile_overlaps(crowded: DataFrame, keys: Sequence[str], crowd: int) -> Pinned:
-    """How many items of their lowest tier two profiles have `in_common`; items are salted."""
-    held = pin(crowded.select(*keys, "item", "profile").distinct())
-    held = with_group_totals(held, [*keys, "item"], profiles=F.count("*")).frame
-    salts = f"ceil(profiles / {crowd})"
-    left = held.selectExpr(*keys, "item", "profile", f"pmod(xxhash64(profile), {salts}) salt")
-    right = held.selectExpr(*keys, "item", "profile", f"explode(sequence(0, {salts} - 1)) salt")
-    pairs = left.join(right.withColumnsRenamed(_AS_RIVAL), [*keys, "item", "salt"])
-    return pin(summarise(pairs, [*keys, "profile", "rival_profile"], in_common=F.count("*")))
+def _within_bounds(
+    owners: DataFrame, bars: DataFrame, keys: Sequence[str], limit: int, crowd: int
+) -> DataFrame:
+    """The pairs with a wide owner that crowded items alone could lift to the owner's `bar`.
 
+    If an item is the rarest that two owners share, they share at most the items `left` from it on.
+    """
 
-def _pairs_despite_crowds(
-    sets: Pinned, crowded_items: Pinned, keys: Sequence[str], limit: int, crowd: int
+    def items(holders: DataFrame) -> DataFrame:
+        placed = holders.selectExpr("*", "posexplode(crowded) as (place, item)")
+        return placed.selectExpr("*", "cardinality(crowded) - place as left").drop("crowded", "place")
+
+    def reaches_bar(shared: str, rival_size: str) -> str:
+        return f"{shared} / (size + greatest({rival_size} - {shared}, 0)) >= bar"
+
+    band = [*keys, "item", "rival_is_wide", "magnitude"]
+    rivals = items(_smallest(owners.where("cardinality(crowded) > 0"), [*keys, "crowded"], limit))
+    names = {"owner": "rival"} | {name: f"rival_{name}" for name in ("size", "left", "is_wide")}
+    rivals = rivals.withColumn("magnitude", F.floor(F.log2("size"))).withColumnsRenamed(names)
+    salts = F.ceil(F.count("*") / crowd)
+    bands = pin(summarise(rivals, band, smallest=F.min("rival_size"), salts=salts)).for_join()
+    rivals = rivals.join(bands, band).selectExpr("*", "pmod(xxhash64(rival), salts) as salt")
+    probes = (
+        items(owners.join(bars, [*keys, "owner"], "left").fillna(0.0, "bar"))
+        .join(bands, [*keys, "item"])
+        .where("is_wide or rival_is_wide")
+        .where(reaches_bar("least(left, pow(2, magnitude + 1))", "smallest"))
+        .selectExpr("*", "explode(sequence(0, salts - 1)) as salt")
+    )
+    pairs = probes.join(rivals, [*band, "salt"])
+    return pairs.where(reaches_bar("least(left, rival_left)", "rival_size")).select(*keys, *_PAIR)
+
+
+def _scored(pairs: DataFrame, owners: Pinned, keys: Sequence[str]) -> DataFrame:
+    """Each pair once, with the items `shared` and the `overlap`."""
+    pairs = summarise(pairs.where("owner != rival"), [*keys, *_PAIR], rare=total("rare"))
+    for side in _PAIR:
+        named = (f"owner as {side}", f"size as {side}_size", f"crowded as {side}_crowded")
+        pairs = pairs.join(owners.for_join().selectExpr(*keys, *named), [*keys, side])
+    shared = "rare + cardinality(array_intersect(owner_crowded, rival_crowded)) as shared"
+    overlap = "shared / (owner_size + rival_size - shared) as overlap"
+    return pairs.selectExpr("*", shared).selectExpr(*keys, *_PAIR, "shared", overlap)
+
+
+def _best(scored: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    return top_per_group(scored, [*keys, "owner"], [F.desc("overlap"), "rival"], limit, "rival_rank")
+
+
+def candidate_rivals(
+    members: DataFrame, keys: Sequence[str], limit: int, crowd: int = CROWD, narrow: int = NARROW
 ) -> DataFrame:
-    """The pairs that can be on a list, with all the items that they have `shared`."""
-    tiers = crowded_items.metrics["tiers"]
-    members = _with_tiers(sets, crowded_items, keys)
-    crowded = members.dropna(subset="tier").withColumn("profile", F.slice("tiers", "tier", tiers))
-    overlaps = _profile_overlaps(crowded, keys, crowd)
-
-    def count_crowded_items(pairs: DataFrame, digests: str) -> DataFrame:
-        lookup = overlaps.for_join().toDF(*keys, "_own", "_other", "_found")
-        for depth in range(1, tiers + 1):
-            sides = {"_own": digests, "_other": _AS_RIVAL[digests]}
-            pairs = pairs.withColumns({k: F.slice(v, -depth, depth) for k, v in sides.items()})
-            pairs = pairs.join(lookup, [*keys, *sides], "left")
-            pairs = pairs.withColumn("shared", F.col("shared") + or_zero("_found"))
-            pairs = pairs.drop(*sides, "_found")
-        return pairs
-
-    def smallest(rivals: DataFrame, *group: str) -> Pinned:
-        order = ["rival_size", "rival"]
-        return pin(top_per_group(rivals, [*keys, *group], order, limit + 1, "_n").drop("_n"))
-
-    holders = pin(crowded.select(*keys, *_AS_RIVAL).distinct()).frame
-    rivals = smallest(holders.withColumnsRenamed(_AS_RIVAL), "rival_profile").for_join()
-    related = count_crowded_items(overlaps.frame.withColumn("shared", F.lit(0)), "profile")
-    rivals = smallest(related.join(rivals, [*keys, "rival_profile"]), "profile", "shared")
-
-    pair = [*keys, *_PAIR, "tiers", "rival_tiers"]
-    further = holders.join(rivals.for_join(), [*keys, "profile"]).selectExpr(*pair, "0 as shared")
-    direct = _direct_pairs(members.where("tier is null"), keys, "tiers")
-    pairs = summarise(direct.unionByName(further), pair, shared=F.sum("shared"))
-    return count_crowded_items(pairs, "tiers")
+    """Scored pairs among which are all that `closest_sets` returns.
+
+    An item is crowded if more than `crowd` hold it, and an owner is wide if it holds more than
+    `narrow` crowded items.
+    """
+    sets = pin(members.select(*keys, "owner", "item").distinct()).frame
+    items = summarise(sets, [*keys, "item"], holders=F.count("*")).where(F.col("holders") > crowd)
+    items = pin(items.withColumn("id", F.monotonically_increasing_id()))
+    held = sets.join(items.for_join(), [*keys, "item"], "left")
+    by_rarity = F.sort_array(F.collect_list(F.when(F.isnotnull("id"), F.struct("holders", "id"))))
+    owners = summarise(held, [*keys, "owner"], size=F.count("*"), crowded=by_rarity["id"])
+    owners = pin(owners.withColumn("is_wide", F.size("crowded") > narrow))
+
+    rare = _through_rare_items(held.where("id is null"), keys)
+    found = pin(_scored(rare.union(_through_combinations(owners.frame, keys, limit)), owners, keys))
+    last = _best(found.frame, keys, limit).where(F.col("rival_rank") == limit)
+    bars = last.selectExpr(*keys, "owner", "overlap as bar")
+    further = _within_bounds(owners.frame, bars, keys, limit, crowd)
+    further = further.join(found.frame, [*keys, *_PAIR], "left_anti").withColumn("rare", F.lit(0))
+    return found.frame.union(_scored(further, owners, keys))
 
 
 def closest_sets(
-    members: DataFrame, keys: Sequence[str], limit: int, crowd: int = CROWD
+    members: DataFrame, keys: Sequence[str], limit: int, crowd: int = CROWD, narrow: int = NARROW
 ) -> DataFrame:
     """Each owner's `limit` closest rivals among the owners with the same non-null `keys`.
 
     `members` has `owner` and `item`. The result has `owner`, `rival`, `rival_rank`, the number of
     `shared` items and their `overlap`. Rivals share at least one item; ties go to the lowest.
+    `crowd` and `narrow` divide the work, as in `candidate_rivals`, and do not change the result.
     """
-    sets = pin(members.select(*keys, "owner", "item").distinct())
-    tier = F.ceil(F.log(float(_TIER_RATIO), F.count("*") / crowd)).cast("int")
-    items = summarise(sets.frame, [*keys, "item"], tier=tier)
-    crowded_items = pin(items.where("tier > 0"), tiers=F.max("tier"))
-    if crowded_items.rows:
-        pairs = _pairs_despite_crowds(sets, crowded_items, keys, limit, crowd)
-    else:
-        sized = with_group_totals(sets, [*keys, "owner"], size=F.count("*"))
-        pairs = _direct_pairs(pin(sized.frame).frame, keys)
-
-    overlap = F.expr("shared / (size + rival_size - shared)")
-    scored = pairs.where("owner != rival").withColumn("overlap", overlap)
-    order = [F.desc("overlap"), "rival"]
-    best = top_per_group(scored, [*keys, "owner"], order, limit, "rival_rank")
-    return best.select(*keys, "owner", "rival", "rival_rank", "shared", "overlap")
+    best = _best(candidate_rivals(members, keys, limit, crowd, narrow), keys, limit)
+    return best.select(*keys, *_PAIR, "rival_rank", "shared", "overlap")

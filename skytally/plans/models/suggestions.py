@@ -1,8 +1,11 @@
 """New airports for each carrier, from where carriers with similar route networks fly."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.measures import total
 from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import Pinned, pin
 from skytally.operators.ranking import top_per_group, with_running_totals
@@ -15,6 +18,7 @@ from skytally.schema import CARRIER, YEAR
 
 CUT_OFF_YEAR = 2014
 PEERS = 20
+BIG_PEER_AIRPORTS = 200
 _VISIT = [CARRIER, "airport"]
 
 
@@ -30,22 +34,60 @@ def _popular_airports(known: DataFrame, active: DataFrame, limit: int) -> DataFr
     return places.join(ranking.for_join(), "place").select(*_VISIT, "place")
 
 
-def _peer_votes(networks: DataFrame, known: Pinned, active: Pinned) -> DataFrame:
-    """A `vote` for each airport of each peer, weighted by how much the two networks overlap."""
-    peers = closest_sets(networks.withColumnRenamed(CARRIER, "owner"), [], PEERS)
-    peers = peers.withColumnRenamed("owner", CARRIER).join(active.for_join(), CARRIER, "left_semi")
-    theirs = known.for_join().selectExpr(f"{CARRIER} as rival", "airport")
+def _peers(networks: DataFrame, carriers: Pinned, count: int, big_above: int) -> Pinned:
+    """Each active carrier's peers, as `rival`, with a `vote` by how much their networks overlap."""
+    peers = closest_sets(networks.withColumnRenamed(CARRIER, "owner"), [], count)
+    active = carriers.for_join().where("flies")
+    sizes = carriers.for_join().selectExpr(f"{CARRIER} as rival", f"airports > {big_above} is_big")
+    peers = peers.withColumnRenamed("owner", CARRIER).join(active, CARRIER, "left_semi")
     # Whole millionths add up to the same score in any order.
-    return peers.join(theirs, "rival").selectExpr(*_VISIT, "ceil(overlap * 1e6) as vote")
+    vote = "ceil(overlap * 1e6) as vote"
+    return pin(peers.join(sizes, "rival").selectExpr(CARRIER, "rival", "is_big", vote))
+
+
+def _candidates(peers: Pinned, popular: DataFrame, visits: Pinned, limit: int) -> DataFrame:
+    """The `score` of every new airport that could be among a carrier's best `limit`.
+
+    A big carrier is the peer of very many, so its airports are not copied to them all. They are
+    looked up for the shortlist that the small peers and popularity make. Any other airport can get
+    no more than all the big peers' votes, and is fetched only for a carrier where that might do.
+    """
+    theirs = visits.for_join().where("is_known").selectExpr(f"{CARRIER} as rival", "airport")
+
+    def scored(*offers: DataFrame) -> DataFrame:
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), offers)
+        return (
+            summarise(together, _VISIT, vote=total("vote"), place=F.min("place"))
+            .join(visits.for_join(), _VISIT, "left")
+            .where("is_known is not true")
+            .selectExpr("*", "(vote + coalesce(1 / (place + 1), 0)) / 1e6 as score")
+        )
+
+    big = peers.frame.where("is_big")
+    shortlist = pin(scored(peers.frame.where("not is_big").join(theirs, "rival"), popular)).frame
+    asked = shortlist.select(*_VISIT).join(big, CARRIER)
+    shortlist = pin(scored(shortlist, asked.join(theirs, ["rival", "airport"], "left_semi"))).frame
+
+    reach = summarise(big, [CARRIER], most=F.sum("vote") / 1e6)
+    safe = shortlist.join(reach, CARRIER).where("score > most").groupBy(CARRIER).count()
+    unsettled = big.join(safe.where(F.col("count") >= limit), CARRIER, "left_anti")
+    return scored(shortlist, unsettled.join(theirs, "rival").join(shortlist, _VISIT, "left_anti"))
 
 
 def carrier_airport_suggestions(
-    flights: DataFrame, cut_off: int = CUT_OFF_YEAR, limit: int = 10
+    flights: DataFrame,
+    cut_off: int = CUT_OFF_YEAR,
+    limit: int = 10,
+    peers: int = PEERS,
+    big_peer_airports: int = BIG_PEER_AIRPORTS,
 ) -> Fitted:
     """Suggest airports to the carriers flying in `cut_off`, from the history through that year.
 
-    Popularity settles ties and fills the list of a carrier with few peers. The report counts the
-    suggestions that the carrier later flew to, beside those of going by popularity alone.
+    This is a nearest-neighbour model: each carrier's `peers` most similar carriers vote for their
+    airports. Popularity settles ties and fills the list of a carrier with few peers. Peers with
+    more than `big_peer_airports` are consulted more sparingly, which does not change the result.
+    The report counts the suggestions that the carrier later flew to, beside those of going by
+    popularity alone.
     """
     year = F.col(YEAR)
     eras = {"is_known": year <= cut_off, "is_current": year == cut_off, "is_later": year > cut_off}
@@ -57,20 +99,11 @@ def carrier_airport_suggestions(
     networks = pin(networks).frame
     ends = networks.selectExpr("*", "explode(array(item.src, item.dst)) as airport")
     visits = pin(summarise(ends, _VISIT, **{name: F.max(name) for name in eras}))
-    known = visits.transform(lambda frame: frame.where("is_known"))
-    carriers = summarise(known.frame, [CARRIER], airports=F.count("*"), flies=F.max("is_current"))
-    active = pin(carriers.where("flies"))
-
-    offers = _peer_votes(networks.where("is_known"), known, active).unionByName(
-        _popular_airports(known.frame, active.frame, limit), allowMissingColumns=True
-    )
-    candidates = (
-        summarise(offers, _VISIT, votes=F.sum("vote"), place=F.min("place"))
-        .join(visits.for_join(), _VISIT, "left")
-        .where("is_known is not true")
-        .selectExpr("*", "(coalesce(votes, 0) + coalesce(1 / (place + 1), 0)) / 1e6 as score")
-    )
-    candidates = pin(candidates).frame
+    known = visits.frame.where("is_known")
+    carriers = pin(summarise(known, [CARRIER], airports=F.count("*"), flies=F.max("is_current")))
+    voters = _peers(networks.where("is_known"), carriers, peers, big_peer_airports)
+    popular = _popular_airports(known, carriers.frame.where("flies"), limit)
+    candidates = pin(_candidates(voters, popular, visits, limit)).frame
 
     def best(*order) -> DataFrame:
         return top_per_group(candidates, [CARRIER], [*order, "airport"], limit, "suggestion_rank")

@@ -5,9 +5,9 @@ import random
 
 import pytest
 
-from skytally.operators.fuzzy import LONGEST_SHORT_TEXT, nearest_texts
+from skytally.operators.fuzzy import LONGEST_SHORT_TEXT, meetings, nearest_texts
 from skytally.operators.nearest import nearest_points
-from skytally.operators.similarity import closest_sets
+from skytally.operators.similarity import candidate_rivals, closest_sets
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 
@@ -29,7 +29,8 @@ def kilometres(here: tuple, there: tuple) -> float:
     return 2 * 6371 * math.asin(math.sqrt(min(1, math.sin((lat_b - lat_a) / 2) ** 2 + east)))
 
 
-def test_nearest_texts_of_every_length(spark):
+@pytest.mark.parametrize("crowd", [64, 1], ids=["no crowd", "crowds"])
+def test_nearest_texts_of_every_length(spark, crowd):
     chance, letters = random.Random(0), "abã \N{GRINNING FACE}"
 
     def misspelt(text: str) -> str:
@@ -54,10 +55,20 @@ def test_nearest_texts_of_every_length(spark):
         frame(spark, [(probe,) for probe in [*probes, None]], "text string"),
         frame(spark, candidates, "text string, id string, priority int"),
         max_edits=2,
+        crowd=crowd,
     )
     assert_same_rows(found, expected)
 
 
+def test_long_names_that_share_most_of_their_text_are_not_all_compared(spark):
+    def compared(count: int) -> int:
+        name = "concat('aeroporto internacional de ', substring(md5(string(id)), 1, 12)) as text"
+        towns = spark.range(count).selectExpr(name, "id", "id as priority")
+        return meetings(towns, towns, max_edits=2).count()
+
+    assert compared(600) <= 2.1 * compared(300)
+
+
 def test_nearest_points_in_clusters_at_the_poles_and_across_the_date_line(spark):
     chance = random.Random(0)
 
@@ -82,8 +93,12 @@ def test_nearest_points_in_clusters_at_the_poles_and_across_the_date_line(spark)
     assert_same_rows(nearest_points(with_orphan, frame(spark, targets, POINTS), ["year"]), expected)
 
 
-@pytest.mark.parametrize("crowd", [1000, 8, 1], ids=["no crowd", "some crowds", "all crowds"])
-def test_closest_sets(spark, crowd):
+@pytest.mark.parametrize(
+    "crowd, narrow",
+    [(1000, 8), (8, 2), (1, 8), (1, 0)],
+    ids=["no crowd", "some of each", "all narrow", "all wide"],
+)
+def test_closest_sets(spark, crowd, narrow):
     chance = random.Random(crowd)
     sets = {
         (year, f"C{owner:02}"): {int(40 * chance.random() ** 4) for _ in range(1 + owner % 6)}
@@ -101,7 +116,17 @@ def test_closest_sets(spark, crowd):
             expected.append((year, owner, rival, rank, shared, -overlap))
     members = [(*key, item) for key, items in sets.items() for item in items] * 2
     given = frame(spark, members, "year int, owner string, item bigint")
-    assert_same_rows(closest_sets(given, ["year"], 3, crowd), expected)
+    assert_same_rows(closest_sets(given, ["year"], 3, crowd, narrow), expected)
+
+
+def test_candidate_rivals_double_with_a_crowd_in_which_everyone_has_another_mix(spark):
+    def candidates(count: int) -> int:
+        # The first three owners hold nearly all of the forty items, and the others four each.
+        held = spark.range(count).selectExpr("id", "explode(sequence(1, if(id < 3, 90, 4))) as n")
+        members = held.selectExpr("id as owner", "pmod(xxhash64(id, n), 40) as item")
+        return candidate_rivals(members, [], 5).count()
+
+    assert candidates(6000) <= 2.3 * candidates(3000)
 
 
 def test_item_held_by_everyone_is_not_paired_up(spark):
