@@ -28,6 +28,7 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_POINTS))
 _INTEGER = r"^(?:\d+|\s*[+-]?\d+\s*)\z"
 _DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?"
 _DOUBLE = rf"(?i)^(?:\d+|\s*(?:[+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan)\s*)\z"
+_DECIMAL_COMMA = r"^\s*[+-]?\d+,\d+\s*\z"
 
 
 def integer_sql(name: str) -> str:
@@ -55,6 +56,12 @@ def to_double(name: str) -> Column:
     return F.expr(double_sql(name))
 
 
+def from_decimal_comma(name: str) -> Column:
+    """The number in a cell like '1,5', which `to_double` rejects; otherwise null."""
+    number = F.when(F.col(name).rlike(_DECIMAL_COMMA), F.replace(name, F.lit(","), F.lit(".")))
+    return number.try_cast("double")
+
+
 def blank_to_null(name: str) -> Column:
     """The text without surrounding Unicode white space, or null if nothing remains."""
     return F.expr(blank_to_null_sql(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.cells import to_double, to_integer
+from skytally.functions.cells import from_decimal_comma, to_double, to_integer
 from skytally.functions.measures import is_finite, total
 from skytally.functions.text import plain_form
 from skytally.operators.aggregates import summarise, with_group_totals
@@ -24,7 +24,6 @@ CATEGORY_COLUMNS = (
 )
 
 _BLANK = r"^\s*\z"
-_DECIMAL_COMMA = r"^\s*[+-]?\d+,\d+\s*\z"
 
 
 def rejected_rows(raw: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def cast_failure_profile(raw: DataFrame) -> DataFrame:
         cells=F.count("*"),
     )
     lost, count = F.col("lost"), F.col("cells")
-    has_comma = lost.rlike(_DECIMAL_COMMA)
+    recoverable = from_decimal_comma("lost")
     return summarise(
         outcomes,
         [YEAR, "column_name"],
@@ -63,8 +62,8 @@ def cast_failure_profile(raw: DataFrame) -> DataFrame:
         converted=total(count, F.col("finite")),
         non_finite=total(count, ~F.col("finite")),
         failed=total(count, lost.isNotNull()),
-        comma_cells=total(count, has_comma),
-        comma_total=total(count * F.translate(lost, ",", ".").try_cast("double"), has_comma),
+        comma_cells=total(count, recoverable.isNotNull()),
+        comma_total=total(count * recoverable),
         commonest_failure=F.min_by(lost, F.when(lost.isNotNull(), F.struct(-count, lost))),
     )
 
