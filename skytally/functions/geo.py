@@ -23,3 +23,10 @@ def unit_vector(latitude: str, longitude: str) -> dict[str, Column]:
     """The point as x, y and z on the unit sphere, where nearness has no seams."""
     north, east = F.radians(latitude), F.radians(longitude)
     return {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
+
+
+def bearing(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The direction in which the way from the first point to the second sets out, in radians."""
+    here, there, east = F.radians(lat_a), F.radians(lat_b), F.radians(F.col(lon_b) - F.col(lon_a))
+    north = F.cos(here) * F.sin(there) - F.sin(here) * F.cos(there) * F.cos(east)
+    return F.atan2(F.sin(east) * F.cos(there), north)

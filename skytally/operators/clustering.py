@@ -93,12 +93,16 @@ def _farthest_point(points: DataFrame, features: Sequence[str], centres: np.ndar
 
 
 def fit_centres(
-    points: DataFrame, features: Sequence[str], k: int, unsettled: float = 0.01
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    unsettled: float = 0.01,
+    max_passes: int = MAX_PASSES,
 ) -> np.ndarray:
     """Centres for a few standardised `features`; fewer than `k` only if distinct points are fewer.
 
     Under `nearest_centre`, at most the share `unsettled` of the points is nearer to the mean of
-    another cluster than to that of its own.
+    another cluster than to that of its own. It is an error if `max_passes` do not get that far.
     """
     histogram = _histogram(points, features)
     if not histogram:
@@ -106,16 +110,16 @@ def fit_centres(
     _, counts, cells = map(np.array, zip(*histogram))
     centres, previous = _cluster_histogram(cells, counts, k), None
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         clusters = _clusters(points, features, centres, previous)
         nothing_to_split = max(row.gap for row in clusters) < 10 ** (2 - 2 * _DECIMALS)
         complete = len(clusters) == k or nothing_to_split
         settled = sum(row.moved for row in clusters) <= unsettled * counts.sum()
         if complete and settled and len(previous) == len(clusters):
-            break
+            # A pass measures how well the centres before it had settled, so those are vetted.
+            return previous
         means = [row.mean for row in clusters]
         if not complete:
             means.append(_farthest_point(points, features, centres))
         centres, previous = np.array(means), centres
-    # Each pass measures how well the centres before it had settled, so those are the vetted ones.
-    return previous
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")

@@ -1,21 +1,25 @@
 """Journeys between true origins and final destinations, estimated from the totals of single legs.
 
-The statistics count someone who changes planes once on each leg, and no ticket data says who did.
-The estimate rests on three stated assumptions:
+The statistics count someone who changes planes once on each leg, and do not say who did. The
+estimate rests on three assumptions, whose default figures follow a survey of travellers:
 
 * Part of a leg's passengers may change planes, mostly at whichever of its ends is larger.
 * At an airport, those arriving spread over the onward legs in proportion to the room on them.
-* A connection is less likely the longer its detour, and where a nonstop flight exists.
+* A connection is less likely the longer its detour.
 
-Whatever the assumptions, the journeys add up to exactly the reported passengers on every leg.
+Detours are judged between zones, the bands of direction and distance around a hub. There are at
+most a few hundred of those, so every leg's connecting passengers follow from the zones' totals,
+without forming the pairs of legs. Pairs are formed only for the itineraries that are listed, and
+the rest of each leg's connecting passengers are reported together.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import great_circle_km
+from skytally.functions.geo import bearing, great_circle_km
 from skytally.functions.measures import total
 from skytally.functions.rows import one_row_each
 from skytally.operators.aggregates import summarise, with_group_totals
@@ -29,8 +33,12 @@ from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
 from skytally.session import tasks_for
 
 _LEG = [YEAR, "src", "dst"]
+_HUB = [YEAR, "hub"]
+_SECTORS = 16
 _PAIRS_PER_SALT = 100_000
 _BYTES_PER_PAIR = 64
+# A remainder below this is what rounding leaves of a leg whose itineraries are all listed.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -38,133 +46,163 @@ class Assumptions:
     """The behaviour assumed of passengers."""
 
     # The most of a leg's passengers that change planes, at its two ends together.
-    connecting_share: float = 0.6
-    # Nobody flies this multiple of the direct distance, or more.
-    longest_detour: float = 2.0
-    # How much of a connection's appeal remains where a nonstop flight exists.
-    against_nonstop: float = 0.25
-    # Fewer people than this in a year do not make an itinerary; they stay nonstop passengers.
-    fewest_journeys: int = 1
-
-
-def _legs(flights: DataFrame, coordinates: DataFrame, connecting_share: float) -> Pinned:
-    """Each year's legs, with the passengers that may `feed` or come `onward` from a connection."""
-    totals = summarise(as_links(flights), _LEG, paid=F.sum(PAID)).where("paid > 0")
-    # An airport's size is all the passengers it handles, so each leg also appears reversed.
-    reported = {"src": "src", "dst": "dst", "is_real": "true"}
-    mirrored = {"src": "dst", "dst": "src", "is_real": "false"}
-    ends = totals.select(YEAR, "paid", one_row_each(reported, mirrored))
-    legs = with_group_totals(pin(ends), [YEAR, "src"], src_size=F.sum("paid"))
-    legs = with_group_totals(legs, [YEAR, "dst"], dst_size=F.sum("paid"))
-    roles = {end: [f"{end}_lat", f"{end}_lon"] for end in ("src", "dst")}
-    placed = look_up_roles(legs.frame.where("is_real"), pin(located(coordinates)).for_join(), roles)
-    placed = placed.withColumn("km", great_circle_km(*roles["src"], *roles["dst"]))
-    # Without coordinates a detour cannot be judged, so such a leg has only nonstop passengers.
-    able = f"if(km > 0, {connecting_share}d, 0) * paid / (double(src_size) + dst_size)"
-    feed, onward = f"floor({able} * dst_size) as feed", f"floor({able} * src_size) as onward"
-    return pin(placed.selectExpr(*_LEG, "paid", "km", *roles["src"], *roles["dst"], feed, onward))
-
-
-def _hubs(legs: Pinned, fewest_journeys: int) -> Pinned:
-    """Each airport's `pool` of connecting passengers, and the `salts` its pairs of legs need."""
-    arriving = {"hub": "dst", "feed": "feed", "onward": "0"}
-    leaving = {"hub": "src", "feed": "0", "onward": "onward"}
-    pool = F.greatest(F.sum("feed"), F.sum("onward"))
-    pairs = F.least(F.expr("count_if(feed > 0) * count_if(onward > 0)"), pool / fewest_journeys)
+    connecting_share: float = 0.5
+    # A connection's appeal is the direct distance over the distance flown, to this positive power.
+    detour_aversion: float = 1.0
+
+
+def _appeal(zone: Column, other: Column, aversion: float) -> Column:
+    """From 1 for a hub straight on the way between two zones, to 0 for turning back."""
+    first, second = (F.pow(F.lit(2.0), end["band"]) for end in (zone, other))
+    angle = (zone["sector"] - other["sector"]) * (2 * math.pi / _SECTORS)
+    direct = F.hypot(first - second * F.cos(angle), second * F.sin(angle))
+    return F.pow(direct / (first + second), aversion)
+
+
+def _spokes(legs: DataFrame, coordinates: DataFrame, connecting_share: float) -> Pinned:
+    """Each leg as seen from each end, its `hub`: the passengers that may `feed` a connection there
+    or come `onward` from one, and the `zone` of the `far` end.
+
+    Without coordinates a detour cannot be judged, so such a leg has only nonstop passengers.
+    """
+    arriving = {"hub": "dst", "far": "src", "arrives": "true"}
+    leaving = {"hub": "src", "far": "dst", "arrives": "false"}
+    ends = pin(legs.select(YEAR, "paid", one_row_each(arriving, leaving)))
+    ends = with_group_totals(ends, _HUB, hub_size=F.sum("paid"))
+    ends = with_group_totals(ends, [YEAR, "far"], far_size=F.sum("paid"))
+    roles = {end: [f"{end}_lat", f"{end}_lon"] for end in ("hub", "far")}
+    placed = look_up_roles(ends.frame, pin(located(coordinates)).for_join(), roles, "inner")
+
+    km, heading = (measure(*roles["hub"], *roles["far"]) for measure in (great_circle_km, bearing))
+    sector = F.pmod(F.rint(heading * _SECTORS / (2 * math.pi)).cast("int"), F.lit(_SECTORS))
+    zone = F.struct(sector.alias("sector"), F.rint(F.log2(km + 1)).cast("int").alias("band"))
+    able = f"{connecting_share}d * paid * hub_size / (double(hub_size) + far_size)"
+    feed, onward = f"if(arrives, {able}, 0) as feed", f"if(arrives, 0, {able}) as onward"
+    zoned = placed.where(km > 0).withColumn("zone", zone)
+    return pin(zoned.selectExpr(*_HUB, "far", "zone", feed, onward))
+
+
+def _with_uptake(spokes: Pinned, aversion: float) -> Pinned:
+    """Add the hub's `pool`, and the `uptake`: the share of a spoke's `feed` or `onward` that does
+    connect. Two spokes exchange feed * onward / pool journeys, times the appeal of their zones.
+    """
+    sums = {"feed": F.sum("feed"), "onward": F.sum("onward")}
     hubs = summarise(
-        legs.frame.select(YEAR, one_row_each(arriving, leaving)),
-        [YEAR, "hub"],
-        pool=pool,
-        widest=F.max("onward"),
-        pairs=pairs,
-        salts=F.ceil(pairs / _PAIRS_PER_SALT),
+        summarise(spokes.frame, [*_HUB, "zone"], **sums),
+        _HUB,
+        zones=F.sort_array(F.collect_list(F.struct("zone", *sums))),
+        pool=F.greatest(*sums.values()),
     )
-    return pin(hubs.where("salts > 0"), pairs=total("pairs"))
 
+    def reach(side: str) -> Column:
+        def add(so_far: Column, other: Column) -> Column:
+            return so_far + other[side] * _appeal(F.col("zone"), other["zone"], aversion)
 
-def _leg_pairs(legs: Pinned, fewest_journeys: int) -> DataFrame:
-    """The pairs of legs at a `hub` that could carry `fewest_journeys`, and the `most` they could.
+        return F.try_divide(F.aggregate("zones", F.lit(0.0), add), "pool").alias(f"{side}_reach")
 
-    That is feed * onward / pool, which adds up to no more than the pool, so such pairs cannot
-    outnumber the passengers. Onward legs are classed by magnitude and a feeding leg joins only the
-    classes that are large enough for it; the many other pairs at a hub are never formed.
+    zones = hubs.withColumn("zone", F.explode("zones.zone"))
+    zones = pin(zones.select(*_HUB, "zone", "pool", *map(reach, sums)))
+    joined = spokes.frame.join(zones.for_join(), [*_HUB, "zone"])
+    uptake = "if(feed > 0, onward_reach, feed_reach) as uptake"
+    return pin(joined.selectExpr(*spokes.frame.columns, "pool", uptake).where("uptake > 0"))
+
+
+def _itineraries(spokes: Pinned, aversion: float, listed_from: float) -> DataFrame:
+    """The `journeys` from `src` by `hub` to `dst`, where feed * onward / pool is `listed_from` or
+    more. Those products add up to no more than the pool, so pairs cannot outgrow the passengers.
+
+    Onward legs are classed by magnitude and a feeding leg joins only the classes that are large
+    enough for it; the many other pairs at a hub are never formed.
     """
-    hubs = _hubs(legs, fewest_journeys)
-    needed = f"greatest(1, floor({fewest_journeys} * try_divide(pool, feed)))"
-    first = (
-        legs.frame.selectExpr(YEAR, "src", "dst hub", "src_lat", "src_lon", "km first_km", "feed")
-        .join(hubs.for_join(), [YEAR, "hub"])
-        .where(f"feed > 0 and {needed} <= widest")
-        .selectExpr("*", f"explode(sequence(floor(log2({needed})), floor(log2(widest)))) as class")
-        .selectExpr("*", "pmod(xxhash64(src), salts) as salt")
+    pairs = F.expr(f"least(count_if(feed > 0) * count_if(onward > 0), max(pool) / {listed_from}d)")
+    salts = F.ceil(pairs / _PAIRS_PER_SALT)
+    hubs = summarise(spokes.frame, _HUB, widest=F.max("onward"), pairs=pairs, salts=salts)
+    hubs = pin(hubs.where("salts > 0"), pairs=total("pairs"))
+    at_hubs = spokes.frame.join(hubs.for_join(), _HUB)
+    needed = f"{listed_from}d * try_divide(pool, feed)"
+    first = at_hubs.where(f"{needed} <= widest").selectExpr(
+        *(*_HUB, "far as src", "zone", "feed", "pool"),
+        f"explode(sequence(floor(log2({needed})), floor(log2(widest)))) as class",
+        "pmod(xxhash64(far), salts) as salt",
     )
-    second = (
-        legs.frame.selectExpr(YEAR, "src hub", "dst", "dst_lat", "dst_lon", "km next_km", "onward")
-        .join(hubs.for_join().select(YEAR, "hub", "salts"), [YEAR, "hub"])
-        .where("onward > 0")
-        .selectExpr("*", "floor(log2(onward)) as class", "explode(sequence(0, salts - 1)) as salt")
+    second = at_hubs.where("onward > 0").selectExpr(
+        *(*_HUB, "far as dst", "zone as next_zone", "onward"),
+        "floor(log2(onward)) as class",
+        "explode(sequence(0, salts - 1)) as salt",
     )
     # The join's output is far larger than its input, which is all that adaptive execution sees.
-    tasks = tasks_for(legs.frame.sparkSession, hubs.metrics["pairs"] * _BYTES_PER_PAIR)
-    keys = [YEAR, "hub", "class", "salt"]
-    pairs = first.repartition(tasks, *keys).join(second.drop("salts").hint("merge"), keys)
-    most = F.expr("try_divide(double(feed) * onward, pool)")
-    return pairs.withColumn("most", most).where(f"src != dst and most >= {fewest_journeys}")
-
-
-def _itineraries(legs: Pinned, assumptions: Assumptions) -> DataFrame:
-    """The whole `journeys` from `src` to `dst` with a change at `hub`."""
-    direct_km = great_circle_km("src_lat", "src_lon", "dst_lat", "dst_lon")
-    detour = F.try_divide(F.col("first_km") + F.col("next_km"), direct_km)
-    slack = (assumptions.longest_detour - detour) / (assumptions.longest_detour - 1)
-    directness = F.rint(slack * 1000) / 1000
-    nonstops = legs.for_join().select(*_LEG, F.lit(assumptions.against_nonstop).alias("appeal"))
-    journeys = F.floor(F.col("most") * directness * F.coalesce("appeal", F.lit(1.0)))
-    return (
-        _leg_pairs(legs, assumptions.fewest_journeys)
-        .join(nonstops, _LEG, "left")
-        .select(*_LEG, "hub", journeys.alias("journeys"))
-        .where(F.col("journeys") >= assumptions.fewest_journeys)
+    tasks = tasks_for(spokes.frame.sparkSession, hubs.metrics["pairs"] * _BYTES_PER_PAIR)
+    keys = [*_HUB, "class", "salt"]
+    met = first.repartition(tasks, *keys).join(second.hint("merge"), keys)
+    most = F.expr("try_divide(feed * onward, pool)")
+    journeys = most * _appeal(F.col("zone"), F.col("next_zone"), aversion)
+    listed = met.where((most >= listed_from) & (journeys > 0))
+    return listed.select(*_LEG, "hub", journeys.alias("journeys"))
+
+
+def _entry(src: str, dst: str, **values: str) -> dict[str, str]:
+    nothing = {"connecting": "0d", "transferring": "0d", "via": "null", "beyond": "null"}
+    return {"src": src, "dst": dst} | nothing | values
+
+
+def _markets(legs: DataFrame, spokes: DataFrame, itineraries: DataFrame) -> DataFrame:
+    """Every leg's connecting passengers start in its remainder; an itinerary moves its own out."""
+    from_legs = one_row_each(
+        _entry("far", "hub", transferring="feed * uptake"),
+        _entry("hub", "far", transferring="onward * uptake"),
+        _entry("far", "null", connecting="feed * uptake", beyond="hub"),
     )
-
-
-def connecting_demand_estimate(
-    flights: DataFrame, coordinates: DataFrame, assumptions: Assumptions = Assumptions()
-) -> Fitted:
-    """Each year's journeys between two airports, nonstop and with one change of planes.
-
-    `leg_passengers` is what was reported between the two, of whom `transfer_passengers` are
-    thought to be on a longer journey. `main_hub` is where most of the market's connections happen.
-    """
-    legs = _legs(flights, coordinates, assumptions.connecting_share)
-    # An itinerary adds to its own market and takes the same people off both of its legs.
-    on_leg = {"connecting": "0", "transferring": "journeys", "via": "null"}
-    effects = one_row_each(
-        {"src": "src", "dst": "dst", "connecting": "journeys", "transferring": "0", "via": "hub"},
-        {"src": "src", "dst": "hub", **on_leg},
-        {"src": "hub", "dst": "dst", **on_leg},
+    from_itineraries = one_row_each(
+        _entry("src", "dst", connecting="journeys", via="hub"),
+        _entry("src", "null", connecting="-journeys", beyond="hub"),
+    )
+    entries = (
+        spokes.select(YEAR, from_legs)
+        .where("connecting + transferring > 0")
+        .union(itineraries.select(YEAR, from_itineraries))
+        .unionByName(legs, allowMissingColumns=True)
     )
-    entries = _itineraries(legs, assumptions).select(YEAR, effects)
-    entries = entries.unionByName(legs.frame.select(*_LEG, "paid"), allowMissingColumns=True)
     nonstop = total("paid") - total("transferring")
+    busiest = F.min_by("via", F.when(F.isnotnull("via"), F.struct(-F.col("connecting"), "via")))
     markets = summarise(
         entries,
-        [YEAR, F.col("src").alias(ORIGIN), F.col("dst").alias(DESTINATION)],
+        [YEAR, F.col("src").alias(ORIGIN), F.col("dst").alias(DESTINATION), "beyond"],
         journeys=nonstop + total("connecting"),
         nonstop_journeys=nonstop,
         connecting_journeys=total("connecting"),
-        main_hub=F.min_by("via", F.when(F.isnotnull("via"), F.struct(-F.col("connecting"), "via"))),
+        main_hub=F.coalesce("beyond", busiest),
         leg_passengers=total("paid"),
         transfer_passengers=total("transferring"),
     )
-    markets = pin(markets).frame
+    return markets.where(F.isnull("beyond") | (F.col("journeys") > _ROUNDING)).drop("beyond")
+
+
+def connecting_demand_estimate(
+    flights: DataFrame,
+    coordinates: DataFrame,
+    assumptions: Assumptions = Assumptions(),
+    listed_from: float = 1.0,
+) -> Fitted:
+    """Each year's expected journeys between two airports, nonstop and with one change of planes.
+
+    `leg_passengers` is what was reported between the two, of whom `transfer_passengers` are
+    thought to be on a longer journey. `main_hub` is where most of the market's connections happen.
+    Itineraries that could not carry `listed_from` journeys share one row for each origin and hub,
+    which has no destination. That limit decides only what is itemised, and changes no total.
+    """
+    legs = pin(summarise(as_links(flights), _LEG, paid=F.sum(PAID)).where("paid > 0")).frame
+    spokes = _spokes(legs, coordinates, assumptions.connecting_share)
+    spokes = _with_uptake(spokes, assumptions.detour_aversion)
+    itineraries = _itineraries(spokes, assumptions.detour_aversion, listed_from)
+    markets = pin(_markets(legs, spokes.frame, itineraries)).frame
     report = summarise(
         markets,
         [YEAR],
         leg_passengers=F.sum("leg_passengers"),
         journeys=F.sum("journeys"),
         connecting_share=F.sum("connecting_journeys") / F.sum("journeys"),
-        markets_without_nonstop=F.count_if(F.col("leg_passengers") == 0),
+        unitemised_journeys=total("journeys", F.isnull(DESTINATION)),
+        markets_without_nonstop=F.count(F.when(F.col("leg_passengers") == 0, F.col(DESTINATION))),
     )
     return Fitted(markets, report)
 

@@ -137,6 +137,11 @@ def test_clustering_uses_every_centre_it_can_even_within_one_grid_cell(spark, di
     assert points.select(nearest_centre(["x", "y"], centres)).distinct().count() == clusters
 
 
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_centres(spark.range(200).selectExpr("id / 1000 as x"), ["x"], 3, max_passes=1)
+
+
 def test_suggestions_beat_popularity_without_seeing_later_years(flights, sample_dir):
     known, later, active = defaultdict(set), defaultdict(set), set()
     for row in sql_rows("service_months", sample_dir):
@@ -159,10 +164,19 @@ def test_suggestions_beat_popularity_without_seeing_later_years(flights, sample_
     }
     assert hits["similar_carriers"] >= hits["most_visited"]
     assert dict(report.select("method", "hits").collect()) == hits
-    blind = carrier_airport_suggestions(flights.where(F.col(YEAR) <= 2014).repartition(5)).rows
+    history = flights.where(F.col(YEAR) <= 2014).repartition(5)
+    blind = carrier_airport_suggestions(history, big_peer_airports=12).rows
     assert_same_rows(blind, rows, tolerance=0)
 
 
+def test_only_the_stated_number_of_peers_vote(spark):
+    networks = {"OWN": "AB", "TWIN": "ABC", "FAR": "ADEF"}
+    rows = [filing(carrier=c, year=2014, destination=to) for c in networks for to in networks[c]]
+    found = carrier_airport_suggestions(staged(spark, rows), limit=2, peers=1).rows
+    own = found.where(F.col(CARRIER) == "OWN").select("airport", F.round("score", 3))
+    assert_same_rows(own, [("C", 0.667), ("D", 0.0)])
+
+
 def test_gravity_model_is_each_years_least_squares_fit(spark, awkward_dir):
     located = sql_result("located_flights", awkward_dir).to_pandas()
     routes = located.groupby([YEAR, *ROUTE], as_index=False).agg({PAID: "sum", "direct_km": "max"})
@@ -193,15 +207,28 @@ def test_journeys_connect_straight_through_a_hub_but_do_not_turn_back(spark):
     # from WEST spread evenly over the two located onward legs, of which NEAR is no way to go.
     model = connecting_demand_estimate(flights, frame(spark, places, COORDINATES), Assumptions(0.5))
     expected = [
-        (2019, "WEST", "EAST", 200, 0, 200, "HUB", 0, 0),
-        (2019, "WEST", "HUB", 800, 800, 0, None, 1000, 200),
-        (2019, "HUB", "EAST", 800, 800, 0, None, 1000, 200),
-        (2019, "HUB", "NEAR", 1000, 1000, 0, None, 1000, 0),
-        (2019, "HUB", "UNLISTED", 1000, 1000, 0, None, 1000, 0),
+        (2019, "WEST", "EAST", 200.0, 0.0, 200.0, "HUB", 0, 0.0),
+        (2019, "WEST", "HUB", 800.0, 800.0, 0.0, None, 1000, 200.0),
+        (2019, "HUB", "EAST", 800.0, 800.0, 0.0, None, 1000, 200.0),
+        (2019, "HUB", "NEAR", 1000.0, 1000.0, 0.0, None, 1000, 0.0),
+        (2019, "HUB", "UNLISTED", 1000.0, 1000.0, 0.0, None, 1000, 0.0),
     ]
     assert_same_rows(model.rows, expected)
 
 
+def test_a_hub_of_thin_spokes_loses_no_connecting_passenger(spark):
+    west, east = ([f"{side}{number}" for number in range(50)] for side in "WE")
+    places = [("HUB", 0.0, 0.0), *((w, 0.0, -10.0) for w in west), *((e, 0.0, 10.0) for e in east)]
+    legs = [*((w, "HUB") for w in west), *(("HUB", e) for e in east)]
+    flights = staged(spark, [filing(origin=a, destination=b, paid=10) for a, b in legs])
+    # Each leg feeds nearly five passengers, a tenth of one for each onward leg.
+    each = 0.5 * 10 * 1000 / 1010
+    expected = [(2019, *leg, 10 - each, 10 - each, 0.0, None, 10, each) for leg in legs]
+    expected += [(2019, origin, None, each, 0.0, each, "HUB", 0, 0.0) for origin in west]
+    model = connecting_demand_estimate(flights, frame(spark, places, COORDINATES))
+    assert_same_rows(model.rows, expected)
+
+
 def test_journeys_account_for_every_reported_passenger(spark, flights, sample_dir):
     legs = Counter()
     for row in sql_rows("routed_flights", sample_dir):
@@ -210,10 +237,13 @@ def test_journeys_account_for_every_reported_passenger(spark, flights, sample_di
     coordinates = read_coordinates(spark, sample_dir)
     markets = connecting_demand_estimate(flights, coordinates).rows.collect()
     seats_taken = Counter({m[:3]: m.nonstop_journeys + m.transfer_passengers for m in markets})
-    assert +seats_taken == +legs
+    assert dict(+seats_taken) == pytest.approx(dict(+legs), rel=1e-12)
     assert all(row.nonstop_journeys >= 0 and row.journeys > 0 for row in markets)
     connecting = sum(row.connecting_journeys for row in markets)
-    assert 0 < 2 * connecting == sum(row.transfer_passengers for row in markets)
+    transferring = sum(row.transfer_passengers for row in markets)
+    assert 0 < 2 * connecting == pytest.approx(transferring, rel=1e-9)
+    coarse = connecting_demand_estimate(flights, coordinates, listed_from=1000).rows.collect()
+    assert sum(row.connecting_journeys for row in coarse) == pytest.approx(connecting, rel=1e-9)
 
 
 @pytest.mark.parametrize(
