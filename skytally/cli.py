@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from skytally.catalog import jobs
 from skytally.plans.dashboard.export import ExportOptions, export_dashboard
-from skytally.plans.dashboard.refresh import full_refresh
+from skytally.plans.dashboard.refresh import export_label, full_refresh
 from skytally.plans.layers.build import LAYER_NAMES, Layers, build_layers, describe_layers
 from skytally.plans.layers.coordinates import airport_coordinates, read_airport_file
 from skytally.plans.layers.loading import UNLOADED_TABLE, load_delivery
@@ -97,7 +97,8 @@ def _export(arguments: argparse.Namespace) -> None:
     """Export the dashboard from the published layers."""
     warehouse = _warehouse(arguments)
     coordinates = airport_coordinates(read_airport_file(warehouse.spark, arguments.airports))
-    how = (arguments.dashboard, _export_options(arguments), arguments.label)
+    label = export_label(arguments.label, warehouse, arguments.airports)
+    how = (arguments.dashboard, _export_options(arguments), label)
     dashboard = export_dashboard(Layers.published(warehouse), coordinates, *how)
     dashboard.summary().orderBy("output", YEAR).show(_SUMMARY_ROWS)
 

@@ -78,12 +78,16 @@ class DashboardFolder:
         json_files.write_json_object(lists, path, "route_key", "empresas", ROUTE_YEAR)
 
     def write_market(self, market: DataFrame, as_array: bool = False) -> None:
-        """Replace the market records. A single array, once requested, is kept current too."""
+        """Replace the market records, also `as_array` in one file. Unless that is asked for, an
+        earlier array is set aside, so that it cannot be taken for current.
+        """
         json_files.write_json_lines(market, self.path(MARKET))
         array = f"{self.path(MARKET)}.json"
-        if as_array or Location(self.spark, array).exists():
+        if as_array:
             written = self.read(MARKET, market.schema).drop("record")
             json_files.write_json_array(written, array, MARKET_MART_KEYS)
+        else:
+            Location(self.spark, array).set_aside()
 
     def write_regional(self, regional: DataFrame) -> None:
         """Replace the array of regional totals."""
@@ -202,7 +206,7 @@ def export_dashboard(
 
 def run_dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's four data outputs and the refresh time, and summarise the files."""
-    layers = Layers.derived(read_flights(spark, data_dir))
+    layers = Layers.stored(read_flights(spark, data_dir, spread=True))
     folder = scratch_folder(spark, "dashboard")
     return export_dashboard(layers, read_coordinates(spark, data_dir), folder).summary()
 

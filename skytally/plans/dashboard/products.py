@@ -22,6 +22,7 @@ from skytally.schema import (
     ORIGIN_STATE,
     PAID,
     PERIOD,
+    ROUTE,
     ROUTE_YEAR,
     TOTAL_PASSENGERS,
     YEAR,
@@ -52,8 +53,11 @@ def top_routes_annual(
     routes: DataFrame, coordinates: DataFrame, limit: int = TOP_ROUTES
 ) -> DataFrame:
     """The route map: the busiest routes, with coordinates looked up only after the cut."""
-    busiest = busiest_routes(routes, limit).drop("route_rank")
-    return null_non_finite(with_coordinates(busiest, coordinates))
+    busiest = pin(busiest_routes(routes, limit).drop("route_rank"))
+    codes = busiest.frame.select(F.explode(F.array(*ROUTE)).alias("ident"))
+    # Spark moves this join below the choice of one row for each code, which then shuffles few.
+    wanted = coordinates.join(codes.hint("broadcast") if busiest.small else codes, "ident", "semi")
+    return null_non_finite(with_coordinates(busiest.frame, wanted))
 
 
 def top_route_keys(routes: DataFrame, limit: int = TOP_ROUTES) -> Pinned:

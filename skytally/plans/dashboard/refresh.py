@@ -2,11 +2,12 @@
 
 from contextlib import suppress
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.plans.dashboard.export import DashboardFolder, ExportOptions, export_dashboard
-from skytally.plans.layers.build import Layers, build_layers
+from skytally.plans.layers.build import LAYER_NAMES, Layers, build_layers
 from skytally.plans.layers.coordinates import (
     airport_coordinates,
     read_airport_file,
@@ -16,6 +17,7 @@ from skytally.plans.layers.loading import load_delivery, restore_delivery
 from skytally.plans.layers.staging import stage
 from skytally.session import run_together, scratch_folder
 from skytally.sources.delimited import write_lines
+from skytally.sources.files import Location
 from skytally.sources.tables import last_two_dates, one_delivery, read_table
 from skytally.sources.warehouse import Warehouse
 
@@ -24,6 +26,12 @@ class RefreshStopped(Exception):
     """Raised from an `on_output` callback to stop a refresh between two outputs."""
 
 
+def export_label(label: str | None, warehouse: Warehouse, airports_path: str) -> str | None:
+    """The label tied to the published layers and the airport file, so that it lapses with them."""
+    airports = Location(warehouse.spark, airports_path)
+    return label and " ".join([label, *map(warehouse.stamp, LAYER_NAMES), airports.stamp()])
+
+
 def full_refresh(
     spark: SparkSession,
     statistics_path: str,
@@ -37,13 +45,15 @@ def full_refresh(
     """Load the delivery, rebuild the layers, export the dashboard and summarise its outputs.
 
     To recover from any failure, run it again. With the same `label`, such as the delivery's date,
-    the tables and outputs that were finished are kept; without one, everything is redone.
+    the tables and outputs that were finished from the same files are kept; without one, everything
+    is redone. A file is the same if its path, size and modification time are.
     """
     # The airport file comes first so that a bad header stops the run before anything changes.
     coordinates = airport_coordinates(read_airport_file(spark, airports_path))
     warehouse = Warehouse(spark, warehouse_root)
     load_delivery(warehouse, statistics_path, label)
     layers = build_layers(warehouse, label=label, by_year=by_year)
+    label = export_label(label, warehouse, airports_path)
     return export_dashboard(layers, coordinates, dashboard_folder, options, label).summary()
 
 
@@ -54,9 +64,12 @@ def restart_drill(archive: DataFrame, coordinates: DataFrame, folder: str) -> Da
     when the refresh time must still be the old one, and is then simply started again.
     """
 
+    @cache
+    def layers_of(day: date | None) -> Layers:
+        return Layers.stored(stage(one_delivery(archive, day)))
+
     def refresh(day: date | None, **how) -> DashboardFolder:
-        layers = Layers.derived(stage(one_delivery(archive, day)))
-        return export_dashboard(layers, coordinates, folder, label=str(day), **how)
+        return export_dashboard(layers_of(day), coordinates, folder, label=str(day), **how)
 
     def stop(output: str) -> None:
         raise RefreshStopped(f"Stopped after {output}.")

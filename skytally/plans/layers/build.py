@@ -8,10 +8,25 @@ from pyspark.sql import functions as F
 
 from skytally.functions.measures import total
 from skytally.operators.aggregates import summarise
+from skytally.operators.pinning import pin_state
 from skytally.plans.layers.loading import RAW_TABLE
-from skytally.plans.layers.marts import MARKET_MART, ROUTE_MART, market_monthly, routes_monthly
+from skytally.plans.layers.marts import (
+    MARKET_MART,
+    MART_FIGURES,
+    ROUTE_MART,
+    market_monthly,
+    routes_monthly,
+)
 from skytally.plans.layers.staging import STAGING_TABLE, stage
-from skytally.schema import DEPARTURES, PAID, TOTAL_DEPARTURES, TOTAL_PAID, YEAR
+from skytally.schema import (
+    DEPARTURES,
+    MARKET_MART_KEYS,
+    PAID,
+    ROUTE_MART_KEYS,
+    TOTAL_DEPARTURES,
+    TOTAL_PAID,
+    YEAR,
+)
 from skytally.session import run_together
 from skytally.sources.tables import read_table
 from skytally.sources.warehouse import Warehouse
@@ -36,6 +51,16 @@ class Layers(NamedTuple):
         """The layers as unstored views over staged rows."""
         return cls(flights, routes_monthly(flights), market_monthly(flights))
 
+    @classmethod
+    def stored(cls, flights: DataFrame) -> "Layers":
+        """The layers for a run that reads them several times, from one scan of the staged rows.
+
+        Only the columns that the marts and the dashboard need are converted and kept.
+        """
+        needed = dict.fromkeys([*ROUTE_MART_KEYS, *MARKET_MART_KEYS, *MART_FIGURES])
+        flights = pin_state(flights.select(*needed)).frame
+        return cls(flights, pin_state(routes_monthly(flights)).frame, market_monthly(flights))
+
     def expose(self) -> None:
         """Make the three layers readable by name in this session, whether stored or not."""
         for name, layer in zip(LAYER_NAMES, self):
@@ -48,8 +73,10 @@ def build_layers(
     """Publish the staging layer, then both marts from what was stored, replacing all three.
 
     `source` names a raw table in Spark's catalog; by default the warehouse's own is read. `by_year`
-    partitions the tables, which pays once a single year fills many files.
+    partitions the tables, which pays once a single year fills many files. Layers that were built
+    under the same `label` are kept, unless the warehouse's raw table has been replaced since.
     """
+    label = label and f"{label} {source or warehouse.stamp(RAW_TABLE)}"
     partition_by = [YEAR] if by_year else []
 
     def publish_mart(name: str, mart: DataFrame) -> DataFrame:

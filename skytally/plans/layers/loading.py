@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.schema import RAW_COLUMNS
 from skytally.session import run_together, scratch_folder
 from skytally.sources.delimited import CsvDialect, read_lines, write_lines
+from skytally.sources.files import Location
 from skytally.sources.tables import delivery_dates, one_delivery, read_table
 from skytally.sources.warehouse import Warehouse
 
@@ -16,27 +17,37 @@ UNLOADED_TABLE = "unloaded_lines"
 DELIVERY_FILE = CsvDialect(";")
 
 
-def read_delivery(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """The raw rows of a delivered file, all 38 columns as text, and the lines that give none.
+def _data_lines(spark: SparkSession, path: str) -> DataFrame:
+    return read_lines(spark, path).where("not is_first").select("line")
+
+
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """The raw rows of a delivered file, all 38 columns as text.
 
     The first line is skipped. A later line gives a row if it has exactly 38 well-formed fields.
     """
-    lines = read_lines(spark, path).where("not is_first").select("line")
     is_loadable = DELIVERY_FILE.has_fields(len(RAW_COLUMNS), len(RAW_COLUMNS))
-    reason = F.when(F.col("line") == "", "empty").otherwise("malformed")
-    rows = DELIVERY_FILE.parse(lines.where(is_loadable), RAW_COLUMNS).drop("line")
-    return rows, lines.where(~is_loadable).withColumn("reason", reason)
+    lines = _data_lines(spark, path).where(is_loadable)
+    return DELIVERY_FILE.parse(lines, RAW_COLUMNS).drop("line")
 
 
 def load_delivery(warehouse: Warehouse, path: str, label: str | None = None) -> DataFrame:
-    """Replace the raw table with the file at `path`, and return it.
+    """Replace the raw table with the rows that `read_delivery` finds at `path`, and return it.
 
-    Lines that cannot be loaded are set aside in `UNLOADED_TABLE`. The raw table is switched last,
-    so a load that fails at any point leaves the previous one in place.
+    The same pass over the file sets the other lines aside in `UNLOADED_TABLE`. The raw table is
+    switched last, so a load that fails at any point leaves the previous one in place. A load is
+    skipped only if both its `label` and its file are those of the last one.
     """
-    rows, unloaded = read_delivery(warehouse.spark, path)
-    warehouse.publish(UNLOADED_TABLE, unloaded, label)
-    return warehouse.publish(RAW_TABLE, rows, label)
+    judged = DELIVERY_FILE.split(_data_lines(warehouse.spark, path), RAW_COLUMNS).selectExpr(
+        *RAW_COLUMNS,
+        "if(well_formed, null, line) as line",
+        "case when well_formed then null when line = '' then 'empty' else 'malformed' end reason",
+        f"if(well_formed, '{RAW_TABLE}', '{UNLOADED_TABLE}') as table",
+    )
+    label = label and f"{label} {Location(warehouse.spark, path).stamp()}"
+    columns = {UNLOADED_TABLE: ["line", "reason"], RAW_TABLE: RAW_COLUMNS}
+    warehouse.publish_parts(judged, "table", columns, label)
+    return warehouse.table(RAW_TABLE)
 
 
 def restore_delivery(archived_lines: DataFrame, day: date | None) -> str:

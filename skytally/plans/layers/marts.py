@@ -26,6 +26,7 @@ from skytally.sources.warehouse import Warehouse
 
 ROUTE_MART = "routes_monthly"
 MARKET_MART = "market_monthly"
+MART_FIGURES = (DEPARTURES, PAID, FREE, CARGO, "ask", "rpk")
 
 # The route mart's measures that can be added up. The carrier count and the load factor cannot.
 ROUTE_TOTALS = (

@@ -72,17 +72,20 @@ def extend_history(warehouse: Warehouse, archive: DataFrame, days: list[date]) -
     """Record the archive's deliveries of `days` in the history table, and return the table.
 
     One delivery or a backlog of many takes one pass, and only opened and closed versions are
-    written. A delivery that is not newer than the last one applied is ignored, so that repeating a
-    delivery, or a whole backfill, adds no version.
+    written. A delivery that was applied before is skipped, so that repeating a delivery, or a whole
+    backfill, adds no version. A new one that is older than the last applied is refused: it would
+    renumber published versions, and needs a backfill into a new table.
     """
-    applied = warehouse.label(HISTORY_TABLE)
-    days = sorted(day for day in days if day.isoformat() > (applied or ""))
+    applied = (warehouse.label(HISTORY_TABLE) or "").split()
+    days = sorted({day for day in days if day.isoformat() not in applied})
     if applied and not days:
         return warehouse.table(HISTORY_TABLE)
+    if applied and days[0].isoformat() < applied[-1]:
+        raise ValueError(f"The delivery of {days[0]} is older than that of {applied[-1]}.")
     spans = _delivered_spans(archive, days)
     if applied:
         spans = spans.union(_stored_spans(warehouse.table(HISTORY_TABLE), days[0]))
-    label = days[-1].isoformat() if days else None
+    label = " ".join([*applied, *map(date.isoformat, days)]) or None
     keys = [*HISTORY_KEYS, "version"]
     return warehouse.merge(HISTORY_TABLE, _changed_versions(spans), keys, label)
 

@@ -1,5 +1,7 @@
 """A market mart stored by month, in which a new delivery rewrites only the months that changed."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +14,7 @@ from skytally.plans.layers.marts import market_totals
 from skytally.plans.layers.staging import stage
 from skytally.schema import MARKET_MART_KEYS, PERIOD, STAGED_COLUMNS, TOTAL_PAID
 from skytally.session import scratch_folder, tasks_for
-from skytally.sources.files import Location
+from skytally.sources.files import SUPERSEDED, Location, Scratch
 from skytally.sources.tables import empty_table, last_two_dates, one_delivery, read_table
 
 _STORED_SCHEMA = (
@@ -33,8 +35,8 @@ class PeriodMart:
 
     Each row carries a digest of the staged rows behind it. The table thus knows by itself what it
     was built from: the older delivery is not needed, and whichever months an interrupted refresh
-    had reached, the next one finds exactly those that still differ. A month that is no longer
-    delivered is overwritten with one marker row, which has no digest and which `read` skips.
+    had reached, the next one finds exactly those that still differ. The folder of a month that is
+    rebuilt or no longer delivered leaves the table for `SUPERSEDED`, which Parquet readers skip.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,15 +61,22 @@ class PeriodMart:
         plan = pin(old.join(new, list(PERIOD), "full").select(*PERIOD, action.alias("action")))
 
         to_write = plan.for_join().where("action in ('added', 'rebuilt')")
-        markers = plan.frame.where("action = 'dropped'").select(*PERIOD)
         rows = fresh.frame.join(to_write, list(PERIOD), "left_semi")
-        rows = rows.unionByName(markers, allowMissingColumns=True)
         # Ranges give a month few files, yet let several tasks write a month that is very large.
         rows = rows.repartitionByRange(tasks_for(self.spark, fresh.size), *MARKET_MART_KEYS)
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy=list(PERIOD))
+        self._replace_periods(plan.frame.where("action != 'untouched'"), rows)
         return plan.frame
 
+    def _replace_periods(self, periods: DataFrame, rows: DataFrame) -> None:
+        """Swap in the `rows` of some periods once all are written; a period may have none."""
+        retired = f"{self.folder}/{SUPERSEDED}/{uuid.uuid4().hex}"
+        with Scratch(self.spark, "draft", beside=Location(self.spark, self.folder)) as draft:
+            rows.write.parquet(draft.path, partitionBy=list(PERIOD))
+            for period in periods.collect():
+                name = "/".join(f"{column}={period[column]}" for column in PERIOD)
+                Location(self.spark, f"{self.folder}/{name}").move_to(f"{retired}/{name}")
+                Location(self.spark, f"{draft.path}/{name}").move_to(f"{self.folder}/{name}")
+
     def describe(self, actions: DataFrame) -> DataFrame:
         """Add to each period how many rows and paid passengers the mart now holds for it."""
         held = summarise(self.read(), PERIOD, rows=F.count("*"), paid=total(TOTAL_PAID))
@@ -80,8 +89,7 @@ class PeriodMart:
     def _stored(self) -> DataFrame:
         if not Location(self.spark, self.folder).exists():
             return empty_table(self.spark, StructType.fromDDL(_STORED_SCHEMA))
-        rows = self.spark.read.schema(_STORED_SCHEMA).parquet(self.folder)
-        return rows.where(F.isnotnull(DIGEST_COLUMNS[0]))
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.folder)
 
 
 def run_changed_period_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,7 @@ from skytally.sources.warehouse import Warehouse
 def run_raw_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the newest delivered file as 38 text columns, without loading it."""
     lines = read_table(spark, data_dir, "delivery_lines")
-    rows, _ = read_delivery(spark, restore_delivery(lines, last_two_dates(lines)[-1]))
-    return rows
+    return read_delivery(spark, restore_delivery(lines, last_two_dates(lines)[-1]))
 
 
 def run_snapshot_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.json_text import json_text, null_non_finite
-from skytally.operators.aggregates import summarise
+from skytally.operators.aggregates import roll_up, summarise
 from skytally.operators.ranking import ascending, sorted_with_position
 from skytally.plans.dashboard import products
 from skytally.plans.dashboard.export import CARRIERS, DashboardFolder, run_dashboard_export
-from skytally.plans.layers.marts import market_monthly, read_routes
-from skytally.plans.layers.staging import read_flights
+from skytally.plans.layers.marts import read_routes
 from skytally.plans.steps.leaders import flights_and_top_routes
-from skytally.schema import MARKET_MART_KEYS
+from skytally.schema import ORIGIN_STATE, TOTAL_PAID, YEAR
 from skytally.session import scratch_folder
 from skytally.sources import json_files
 
@@ -34,11 +33,12 @@ def run_rows_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_json_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the market mart as one JSON array and read it back."""
-    market = market_monthly(read_flights(spark, data_dir))
-    path = f"{scratch_folder(spark, 'market')}/market.json"
-    json_files.write_json_array(market, path, MARKET_MART_KEYS)
-    return json_files.read_json_records(spark, path, market.schema).drop("record")
+    """Write each year's and state's passengers as one JSON array and read it back."""
+    regional = products.regional_monthly(read_routes(spark, data_dir))
+    states = roll_up(regional, [YEAR, ORIGIN_STATE], [TOTAL_PAID])
+    path = f"{scratch_folder(spark, 'states')}/states.json"
+    json_files.write_json_array(states, path, [YEAR, ORIGIN_STATE])
+    return json_files.read_json_records(spark, path, states.schema).drop("record")
 
 
 def run_json_keyed_sink(spark: SparkSession, data_dir: str) -> DataFrame:

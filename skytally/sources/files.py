@@ -1,5 +1,10 @@
-"""Small file operations on whatever storage Spark is configured to reach."""
+"""Small file operations on whatever storage Spark is configured to reach.
 
+Only a `Scratch` path, which the run has made itself, is ever deleted. A published folder that must
+give way is set aside, for a retention policy to deal with.
+"""
+
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +15,9 @@ from pyspark.sql import SparkSession
 
 from skytally.session import scratch_folder
 
+# Where replaced outputs are kept. Spark's readers skip names that begin with an underscore.
+SUPERSEDED = "_superseded"
+
 
 class Entry(NamedTuple):
     """One item of a listing."""
@@ -17,6 +25,7 @@ class Entry(NamedTuple):
     name: str
     path: str
     size: int
+    modified: int
 
     @property
     def is_hidden(self) -> bool:
@@ -66,8 +75,15 @@ class Location:
 
     def entries(self) -> list[Entry]:
         """What a folder holds, or the file itself, in name order."""
-        listed = ((item.getPath(), item.getLen()) for item in self._storage.listStatus(self._path))
-        return sorted(Entry(path.getName(), path.toString(), size) for path, size in listed)
+        listed = ((item.getPath(), item) for item in self._storage.listStatus(self._path))
+        return sorted(
+            Entry(path.getName(), path.toString(), item.getLen(), item.getModificationTime())
+            for path, item in listed
+        )
+
+    def stamp(self) -> str:
+        """A short text that changes with the path, size or modification time of any entry."""
+        return hashlib.sha256(repr(self.entries()).encode()).hexdigest()[:16]
 
     def data_files(self) -> list[str]:
         """The paths of the entries that are neither hidden nor empty, in name order."""
@@ -91,11 +107,26 @@ class Location:
             source.seek(skip)
             self._class("io.IOUtils").copyBytes(source, target, self._settings, False)
 
+    def move_to(self, path: str) -> None:
+        """Give whatever is stored here, if anything, a new and unused path on the same storage."""
+        if self.exists():
+            target = self._class("fs.Path")(path)
+            self._storage.mkdirs(target.getParent())
+            if self._storage.exists(target) or not self._storage.rename(self._path, target):
+                raise OSError(f"Could not move {self.path} to {path}.")
+
+    def _unused_beside(self, prefix: str) -> str:
+        parent = self._storage.makeQualified(self._path).getParent().toString()
+        return f"{parent}/{prefix}{self._path.getName()}.{uuid.uuid4().hex}"
+
+    def set_aside(self) -> None:
+        """Move whatever is stored here out of its readers' sight, into `SUPERSEDED` beside it."""
+        self.move_to(self._unused_beside(f"{SUPERSEDED}/"))
+
     @contextmanager
     def replacing(self) -> Iterator:
         """An output stream to a hidden draft that takes this file's place once it is complete."""
-        name = f".{self._path.getName()}.{uuid.uuid4().hex}"
-        draft = self._class("fs.Path")(self._path.getParent(), name)
+        draft = self._class("fs.Path")(self._unused_beside("."))
         try:
             with closing(self._storage.create(draft, False)) as target:
                 yield target
@@ -116,10 +147,14 @@ class Location:
 
 
 class Scratch(Location):
-    """A new path in the shared folder. As a context manager, it is removed when the block ends."""
+    """A path that no other run uses. As a context manager, it is removed when the block ends.
+
+    It lies in the shared folder, or else hidden `beside` an output of which it is the draft.
+    """
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, scratch_folder(spark, purpose))
+    def __init__(self, spark: SparkSession, purpose: str, beside: Location | None = None):
+        path = beside._unused_beside(f"_{purpose}.") if beside else scratch_folder(spark, purpose)
+        super().__init__(spark, path)
 
     def remove(self) -> None:
         """Delete whatever this run has written here."""

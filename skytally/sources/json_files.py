@@ -23,13 +23,17 @@ _EXPORT_ENTRY = re.compile(r"\.?(part-.*\.json|_SUCCESS|_temporary)(\.crc)?")
 def write_json_lines(frame: DataFrame, folder: str) -> None:
     """Write one record per line, in the frame's order, in place of an earlier export.
 
-    A folder that holds anything but such an export is refused rather than overwritten.
+    The earlier one stays until the new one is complete, and is then set aside. A folder that holds
+    anything but such an export is refused.
     """
     target = Location(frame.sparkSession, folder)
     for entry in target.entries() if target.exists() else []:
         if not _EXPORT_ENTRY.fullmatch(entry.name):
             raise FileExistsError(f"{folder} holds {entry.name}, which is not part of an export.")
-    null_non_finite(frame).write.json(str(folder), mode="overwrite", ignoreNullFields=False)
+    with Scratch(frame.sparkSession, "draft", beside=target) as draft:
+        null_non_finite(frame).write.json(draft.path, ignoreNullFields=False)
+        target.set_aside()
+        draft.move_to(target.path)
 
 
 def write_json_array(frame: DataFrame, path: str, order_by: Sequence[str]) -> None:

@@ -2,12 +2,12 @@
 
 Every write goes to a new folder, and a small pointer file is switched only after the write has
 succeeded. A failed job therefore leaves the previous table in place, and readers that are under
-way finish on the version they started with. Nothing is ever deleted here.
+way finish on the version they started with. No version is ever deleted here.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from skytally.operators.aggregates import first_per_key
 from skytally.operators.joins import join_null_safe
-from skytally.session import scratch_folder
-from skytally.sources.files import Location
+from skytally.session import changed_settings, scratch_folder
+from skytally.sources.files import Location, Scratch
 from skytally.sources.tables import empty_table
 
 DELETED = "_deleted"
@@ -61,6 +61,11 @@ class Warehouse:
         version = self._version(name)
         return version.label if version else None
 
+    def stamp(self, name: str) -> str:
+        """A short text that changes with every write to the table, labelled or not."""
+        version = self._version(name)
+        return " ".join([version.snapshot or "", *version.change_sets]) if version else ""
+
     def table(self, name: str) -> DataFrame:
         """The table's current rows."""
         version = self._version(name)
@@ -86,6 +91,28 @@ class Warehouse:
             self._point_to(name, _Version(frame.schema.jsonValue(), label, snapshot))
         return self.expose(name)
 
+    def publish_parts(
+        self, frame: DataFrame, by: str, columns: Mapping[str, Sequence[str]], label: str | None
+    ) -> None:
+        """Replace several tables, in the order of `columns`, from one pass over a frame whose
+        column `by` names each row's table.
+        """
+        if label is None or any(label != self.label(name) for name in columns):
+            beside = Location(self.spark, f"{self.root}/{by}")
+            # With a file open for each table, the rows need not be sorted by it.
+            unsorted = {"spark.sql.maxConcurrentOutputFileWriters": len(columns) + 1}
+            with Scratch(self.spark, "draft", beside) as draft:
+                with changed_settings(self.spark, unsorted):
+                    frame.write.parquet(draft.path, partitionBy=by)
+                for name, own in columns.items():
+                    part = Location(self.spark, f"{draft.path}/{by}={name}")
+                    snapshot = uuid.uuid4().hex if part.exists() else None
+                    part.move_to(f"{self.root}/{name}/{snapshot}")
+                    schema = frame.select(*own).schema.jsonValue()
+                    self._point_to(name, _Version(schema, label, snapshot))
+        for name in columns:
+            self.expose(name)
+
     def merge(
         self, name: str, changes: DataFrame, keys: Sequence[str], label: str | None = None
     ) -> DataFrame:

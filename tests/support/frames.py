@@ -1,6 +1,8 @@
 """Building small inputs, and looking at plans."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,3 +85,18 @@ def strict_json(text: str):
 def plan_of(rows: DataFrame) -> str:
     """The text of a frame's physical plan."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plan of each query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() + 1 if store.executionsCount() else 0
+
+    first = next_id()
+    yield plans
+    for number in range(first, next_id()):
+        plans.append(store.execution(number).get().physicalPlanDescription())

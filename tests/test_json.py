@@ -71,6 +71,16 @@ def test_lines_keep_their_order_across_files_and_replace_the_old_export(spark, t
     assert records == [{"key": key, "at": key + 1} for key in range(500)]
 
 
+def test_failed_write_leaves_the_old_lines_and_no_draft(spark, tmp_path):
+    folder = tmp_path / "export"
+    json_files.write_json_lines(spark.range(5), folder)
+    failing = spark.range(9).withColumn("name", F.when(F.col("id") > 7, F.raise_error("lost")))
+    with pytest.raises(Exception, match="lost"):
+        json_files.write_json_lines(failing, folder)
+    assert_same_rows(spark.read.json(str(folder)), spark.range(5))
+    assert not list(tmp_path.glob("_draft*/part-*"))
+
+
 def test_folder_with_other_content_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):

@@ -10,7 +10,7 @@ from skytally.plans.layers.marts import market_monthly, read_routes
 from skytally.plans.layers.staging import read_flights
 from skytally.session import changed_settings
 from skytally.sources.tables import read_table
-from tests.support.frames import plan_of
+from tests.support.frames import executed_plans, plan_of
 
 WHOLE_PLANS = {"spark.sql.maxMetadataStringLength": 100_000}
 
@@ -67,6 +67,23 @@ def test_analysis_scans_once_and_shuffles_only_totals(spark, sample_dir, name, s
     assert "Aggregate" in plan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    "name, source, passes, marts",
+    [
+        ("raw_reload", "Location: .*/delivery-", 2, 0),
+        ("full_refresh", "Location: .*/delivery-", 1, 1),
+        ("dashboard_export", "flight_stats.parquet", 1, 1),
+        ("output_row_counts", "flight_stats.parquet", 1, 1),
+        ("refresh_restart", "ano:string", 2, 2),
+    ],
+)
+def test_each_delivery_is_read_and_summed_once(spark, sample_dir, name, source, passes, marts):
+    with changed_settings(spark, WHOLE_PLANS), executed_plans(spark) as plans:
+        jobs()[name](spark, sample_dir).collect()
+    assert sum(bool(re.search(source, plan)) for plan in plans) == passes
+    assert sum("partial_sum(passageiros_gratis" in plan for plan in plans) == marts
+
+
 @pytest.mark.parametrize("files, is_spread", [(1, True), (2, False)])
 def test_only_a_lone_row_group_is_spread(spark, tmp_path, files, is_spread):
     folder = tmp_path / "airport_lines.parquet"

@@ -14,7 +14,7 @@ from skytally.plans.dashboard.export import (
     ExportOptions,
     export_dashboard,
 )
-from skytally.plans.dashboard.refresh import RefreshStopped
+from skytally.plans.dashboard.refresh import RefreshStopped, full_refresh
 from skytally.plans.layers.build import Layers
 from skytally.plans.layers.loading import RAW_TABLE, UNLOADED_TABLE, load_delivery
 from skytally.sources.warehouse import Warehouse
@@ -85,6 +85,33 @@ def test_refresh_command_turns_two_files_into_tables_and_outputs(spark, tmp_path
     assert DashboardFolder(spark, site).refresh_time() > stamp
 
 
+def test_a_label_keeps_finished_work_only_while_the_files_are_the_same(spark, tmp_path):
+    paths = [tmp_path / name for name in ("statistics.csv", "airports.csv", "tables", "site")]
+    statistics, airports, _, site = paths
+
+    def refresh() -> tuple:
+        full_refresh(spark, *map(str, paths), label="2030-01-20")
+        [route] = data_outputs(site)["rotas_mensal"]
+        written_at = (site / "rotas_mensal.json").stat().st_mtime_ns
+        return route["total_passageiros_pagos"], route["origem_lat"], written_at
+
+    write_delivery(statistics, [filing(paid=100)])
+    airports.write_text("ident,latitude_deg,longitude_deg\nAAAA,1,2\n")
+    first = refresh()
+    assert first[:2] == (100, 1.0) and refresh() == first
+    write_delivery(statistics, [filing(paid=999)])
+    assert refresh()[:2] == (999, 1.0)
+    airports.write_text("ident,latitude_deg,longitude_deg\nAAAA,5,2\n")
+    assert refresh()[:2] == (999, 5.0)
+
+
+def test_market_array_is_there_only_after_a_run_that_asked_for_it(spark, tmp_path):
+    market = Layers.derived(staged(spark, NEWER)).market
+    for as_array in (True, False):
+        DashboardFolder(spark, tmp_path).write_market(market, as_array)
+        assert (tmp_path / f"{MARKET}.json").exists() == as_array
+
+
 def test_validate_command_refuses_a_shrunken_or_misheaded_delivery(spark, tmp_path, capsys):
     tables = f"--warehouse={tmp_path}/tables"
     full = f"--statistics={write_delivery(tmp_path / 'full.csv', OLDER, ['cut;short'])}"

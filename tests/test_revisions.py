@@ -3,11 +3,14 @@
 from datetime import date
 from pathlib import Path
 
+import pytest
+
 from skytally.plans.layers.marts import ROUTE_MART, market_monthly, routes_monthly
 from skytally.plans.revisions.history import as_published_on, extend_history
 from skytally.plans.revisions.period_refresh import PeriodMart
 from skytally.plans.revisions.route_merge import merge_route_mart
 from skytally.schema import DELIVERY, MONTH, TABLE_SCHEMAS, TOTAL_PAID
+from skytally.sources.files import Location
 from tests.support.compare import assert_same_rows
 from tests.support.frames import filing, frame, staged
 
@@ -20,6 +23,12 @@ def actions(report) -> dict:
     return dict(report.select(MONTH, "action").collect())
 
 
+def assert_plain_read_gives_mart_of(flights, folder: Path) -> None:
+    expected = market_monthly(flights)
+    stored = flights.sparkSession.read.parquet(str(folder))
+    assert_same_rows(stored.select(*expected.columns), expected)
+
+
 def test_merge_leaves_the_new_mart_and_can_be_repeated(spark, warehouse):
     older, newer = (routes_monthly(staged(spark, rows)) for rows in (OLDER, NEWER))
     assert set(actions(merge_route_mart(warehouse, older)).values()) == {"inserted"}
@@ -40,12 +49,26 @@ def test_refresh_rewrites_only_the_periods_that_changed(spark, tmp_path):
     assert actions(mart.refresh(newer)) == expected
     assert {file.parent.name for file in before & files()} == {"mes=1"}
     assert_same_rows(mart.read(), market_monthly(newer))
+    assert_plain_read_gives_mart_of(newer, tmp_path / "mart")
+    assert not (tmp_path / "mart/ano=2019/mes=3").exists()
 
     before = files()
     assert set(actions(mart.refresh(newer)).values()) == {"untouched"}
     assert files() == before
 
 
+@pytest.mark.parametrize("moves", [1, 4])
+def test_refresh_that_stopped_between_two_moves_is_completed(spark, tmp_path, monkeypatch, moves):
+    mart, newer = PeriodMart(spark, tmp_path / "mart"), staged(spark, NEWER)
+    mart.refresh(staged(spark, [*OLDER, filing(year=1999)]))
+    allowed = iter([Location.move_to] * moves)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Location, "move_to", lambda *arguments: next(allowed)(*arguments))
+        mart.refresh(newer)
+    mart.refresh(newer)
+    assert_plain_read_gives_mart_of(newer, tmp_path / "mart")
+
+
 def test_refresh_repairs_a_period_lost_to_an_interruption(spark, tmp_path):
     mart, flights = PeriodMart(spark, tmp_path / "mart"), staged(spark, OLDER)
     mart.refresh(flights)
@@ -69,3 +92,5 @@ def test_history_grows_with_each_delivery_but_not_with_a_repeated_one(spark, war
     assert_same_rows(history.select("valid_from", "valid_to", "version", TOTAL_PAID), expected)
     assert_same_rows(as_published_on(history, date(2020, 3, 19)).select(TOTAL_PAID), [(5,)])
     assert as_published_on(history, date(2020, 3, 20)).isEmpty()
+    with pytest.raises(ValueError, match="older"):
+        extend_history(warehouse, archive, [date(2020, 2, 1)])
