@@ -73,8 +73,8 @@ def meetings(
     while True:
         asked = pin(_keys(asking.distinct(), max_edits, max_edits).drop("shape"))
         met = _keys(offered, max_edits, 0).join(asked.for_join().select("key"), "key", "left_semi")
-        # Candidates of one key and shape differ only in deleted characters, so through that key they
-        # are equally far from any probe. Keeping the first bounds how many a probe can meet there.
+        # Candidates of one key and shape differ only in deleted characters, so through that key
+        # they are equally far from any probe. Keeping the first bounds how many a probe meets.
         firsts = pin(summarise(met, ["key", "shape", "rest"], entry=F.min("entry"))).frame
         crowded = pin(summarise(firsts, ["key"], size=F.count("rest")).where(F.col("size") > crowd))
         apart = firsts.join(crowded.for_join(), "key", "left_anti").select("key", "entry.*")

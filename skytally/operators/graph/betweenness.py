@@ -30,6 +30,28 @@ _BYTES_PER_ROW = 32
 _SEARCH = ["root", "id"]
 
 
+def _folded(links: DataFrame) -> tuple[Pinned, Pinned, Pinned]:
+    """All nodes, each with the `anchor` that stands for it; the inner nodes, with an `id` and the
+    `weight` of the nodes that they stand for; and the links between those.
+    """
+    mutual = pin(both_directions(links.select("src", "dst").where("src != dst")).distinct()).frame
+    nodes = pin(
+        summarise(mutual, ["src"], neighbours=F.count("*"), lowest=F.min("dst")).selectExpr(
+            "src as node",
+            "neighbours",
+            "neighbours = 1 as is_folded",
+            "if(neighbours = 1, lowest, src) as anchor",
+            "shiftrightunsigned(xxhash64(src), 11) / pow(2, 53) as draw",
+        )
+    )
+    inner = summarise(nodes.frame, ["anchor"], weight=F.count("*"), is_inner=~F.min("is_folded"))
+    inner = pin(inner.where("is_inner").withColumn("id", F.monotonically_increasing_id()))
+    ids = inner.for_join().select("anchor", "id", "weight")
+    roles = {"src": ["sender", "sender_weight"], "dst": ["id", "weight"]}
+    numbered = look_up_roles(mutual, ids, roles, "inner")
+    return nodes, inner, pin(numbered.select("sender", "id", "weight"))
+
+
 def _search(roots: DataFrame, links: Pinned, tasks: int) -> list[Pinned]:
     """By level, the weight of the targets that each root reaches through each node, `beyond` it."""
 
@@ -56,7 +78,9 @@ def _search(roots: DataFrame, links: Pinned, tasks: int) -> list[Pinned]:
     return done
 
 
-def _add_searches(sums: Pinned, chosen: DataFrame, inner: Pinned, links: Pinned, tasks: int) -> Pinned:
+def _add_searches(
+    sums: Pinned, chosen: DataFrame, inner: Pinned, links: Pinned, tasks: int
+) -> Pinned:
     """Add each node's dependencies, and their squares, in the searches from the `chosen` nodes."""
     roots = summarise(chosen, ["anchor"], searches=F.count("*"), folded=F.count_if("is_folded"))
     roots = pin(roots.join(inner.for_join(), "anchor"))
@@ -78,7 +102,10 @@ def _add_searches(sums: Pinned, chosen: DataFrame, inner: Pinned, links: Pinned,
 
 
 def betweenness(
-    links: DataFrame, error: float, first_searches: int = FIRST_SEARCHES, batch_rows: int = BATCH_ROWS
+    links: DataFrame,
+    error: float,
+    first_searches: int = FIRST_SEARCHES,
+    batch_rows: int = BATCH_ROWS,
 ) -> DataFrame:
     """Each node's `neighbours` and `betweenness`: over all pairs of other nodes, the mean fraction
     of their shortest paths that pass through it.
@@ -86,22 +113,7 @@ def betweenness(
     The scatter of the `first_searches` tells how many are needed. A batch has as many roots as
     makes about `batch_rows` joined rows.
     """
-    mutual = pin(both_directions(links.select("src", "dst").where("src != dst")).distinct()).frame
-    nodes = summarise(mutual, [F.col("src").alias("node")], neighbours=F.count("*"), one=F.min("dst"))
-    nodes = pin(
-        nodes.selectExpr(
-            "*",
-            "neighbours = 1 as is_folded",
-            "if(neighbours = 1, one, node) as anchor",
-            "shiftrightunsigned(xxhash64(node), 11) / pow(2, 53) as draw",
-        )
-    )
-    inner = summarise(nodes.frame, ["anchor"], weight=F.count("*"), is_inner=~F.min("is_folded"))
-    inner = pin(inner.where("is_inner").withColumn("id", F.monotonically_increasing_id()))
-    roles = {"src": ["sender", "sender_weight"], "dst": ["id", "weight"]}
-    numbered = look_up_roles(mutual, inner.for_join().select("anchor", "id", "weight"), roles, "inner")
-    numbered = pin(numbered.select("sender", "id", "weight"))
-
+    nodes, inner, numbered = _folded(links)
     population, targets = max(nodes.rows, 1), max(nodes.rows - 2, 1)
     sums = pin_state(inner.frame.selectExpr("id", "0d as sum", "0d as squares"))
     covered, searches, wanted = 0.0, 0, first_searches
@@ -111,7 +123,8 @@ def betweenness(
         low, covered = covered, covered + batch / population
         chosen = nodes.frame.where((F.col("draw") >= low) & (F.col("draw") < covered))
         tasks = tasks_for(links.sparkSession, batch * numbered.rows * _BYTES_PER_ROW)
-        sums, searches = _add_searches(sums, chosen, inner, numbered, tasks), searches + chosen.count()
+        sums = _add_searches(sums, chosen, inner, numbered, tasks)
+        searches += chosen.count()
         scatter = sums.frame.selectExpr(f"max(squares - try_divide(sum * sum, {searches}))").first()
         variance = (scatter[0] or 0) / max(searches, 1) / targets**2
         with_replacement = variance * (_STANDARD_ERRORS / error) ** 2

@@ -38,7 +38,8 @@ class Network:
         """Prepare links, which are read twice, with whatever other columns they have."""
         limit = int(links.sparkSession.conf.get(PART_LINKS_SETTING, str(DEFAULT_PART_LINKS)))
         ends = one_row_each({"node": "src", "leaves": "true"}, {"node": "dst", "leaves": "false"})
-        nodes = summarise(links.select(*keys, ends), [*keys, "node"], out_degree=F.count_if("leaves"))
+        degree = F.count_if("leaves")
+        nodes = summarise(links.select(*keys, ends), [*keys, "node"], out_degree=degree)
         nodes = pin_state(nodes.selectExpr("*", f"out_degree div {limit} + 1 as parts"))
         for end, name in (("src", "src_parts"), ("dst", "parts")):
             parts = nodes.for_join().selectExpr(*keys, f"node as {end}", f"parts as {name}")

@@ -20,7 +20,7 @@ def shortest_paths(
     """
     network = Network.of(links.frame.select(*keys, "src", "dst", *costs), keys)
     least = {f"least_{cost}": f"min(least_{cost} + if(own, 0, {cost}))" for cost in costs}
-    same = " and ".join(f"{best} <=> min({name}) filter (where own)" for name, best in least.items())
+    same = " and ".join(f"{sql} <=> min({name}) filter (where own)" for name, sql in least.items())
     measures = {name: F.expr(sql) for name, sql in (least | {"changed": f"not ({same})"}).items()}
 
     def step(state: DataFrame) -> DataFrame:

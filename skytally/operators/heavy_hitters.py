@@ -6,6 +6,7 @@ losing their guarantee (Agarwal and others, "Mergeable summaries", 2012).
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.pinning import pin
 
+_BUFFERED_ROWS = 50_000
+
 
 def heavy_hitters(
     frame: DataFrame,
@@ -30,18 +33,24 @@ def heavy_hitters(
     """
     keys, items, counters = list(keys), list(items), round(1 / error) + 1
 
+    def pruned(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        """The parts added up. The first counter that does not fit is taken off its whole group."""
+        merged = pd.concat(parts).groupby(keys + items, as_index=False, sort=False).sum()
+        estimates = merged["estimate"].to_numpy(copy=True)
+        for group in merged.groupby(keys, sort=False).indices.values():
+            if len(group) > counters:
+                estimates[group] -= np.partition(estimates[group], -counters - 1)[-counters - 1]
+        return merged.assign(estimate=estimates)[estimates > 0]
+
     def summarise_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = seen = None
+        parts, seen = [], None
         for batch in batches:
             seen = pd.concat([seen, batch[[*keys, "estimate"]]]).groupby(keys, as_index=False).sum()
-            merged = pd.concat([summary, batch]).groupby(keys + items, as_index=False).sum()
-            merged = merged.sort_values("estimate", ascending=False)
-            # The first counter that does not fit is taken off all of its group's counters.
-            overflow = merged["estimate"].where(merged.groupby(keys).cumcount() == counters, 0)
-            merged["estimate"] -= overflow.groupby([merged[key] for key in keys]).transform("max")
-            summary = merged[merged["estimate"] > 0]
-        if seen is not None:
-            yield summary.assign(seen=0)
+            parts.append(batch)
+            if sum(map(len, parts)) > max(2 * len(parts[0]), _BUFFERED_ROWS):
+                parts = [pruned(parts)]
+        if parts:
+            yield pruned(parts).assign(seen=0)
             yield seen.assign(seen=seen["estimate"], estimate=0, **dict.fromkeys(items))
 
     rows = frame.select(*keys, *items, F.col(weight).cast("long").alias("estimate"))

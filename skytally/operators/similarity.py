@@ -58,7 +58,7 @@ def _within_bounds(
 
     def items(holders: DataFrame) -> DataFrame:
         placed = holders.selectExpr("*", "posexplode(crowded) as (place, item)")
-        return placed.selectExpr("*", "cardinality(crowded) - place as left").drop("crowded", "place")
+        return placed.selectExpr("*", "cardinality(crowded) - place as left")
 
     def reaches_bar(shared: str, rival_size: str) -> str:
         return f"{shared} / (size + greatest({rival_size} - {shared}, 0)) >= bar"
@@ -93,7 +93,8 @@ def _scored(pairs: DataFrame, owners: Pinned, keys: Sequence[str]) -> DataFrame:
 
 
 def _best(scored: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    return top_per_group(scored, [*keys, "owner"], [F.desc("overlap"), "rival"], limit, "rival_rank")
+    order = [F.desc("overlap"), "rival"]
+    return top_per_group(scored, [*keys, "owner"], order, limit, "rival_rank")
 
 
 def candidate_rivals(

@@ -41,7 +41,10 @@ def _tidied(raw: DataFrame) -> DataFrame:
     cells = F.struct(*(F.col(old).alias(new) for old, new in mendable.items()))
     commas = {f"{name}_comma": from_decimal_comma(f"raw.{name}") for name in _DECIMALS}
     figures = {name: F.coalesce(name, f"{name}_comma") for name in _DECIMALS}
-    codes = {n: F.translate(blank_to_null(n), ascii_lowercase, ascii_uppercase) for n in _CODE_KINDS}
+    codes = {
+        name: F.translate(blank_to_null(name), ascii_lowercase, ascii_uppercase)
+        for name in _CODE_KINDS
+    }
     return stage(raw.withColumn("raw", cells)).withColumns(commas).withColumns(figures | codes)
 
 
@@ -79,9 +82,9 @@ def repair_filings(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Publish and return the mended rows, and publish a log with one row for each changed cell.
 
     A figure with a decimal comma gets its value. Codes lose their padding and go to upper case, and
-    a missing one is taken from its name if that had exactly one code in the year. Rows that are then
-    equal are merged, with their number in `source_rows` and `repaired_rows`; conflicting versions
-    of a filing all stay.
+    a missing one is taken from its name if that had exactly one code in the year. Rows that are
+    then equal are merged, with their number in `source_rows` and `repaired_rows`; conflicting
+    versions of a filing all stay.
     """
     rows = _with_missing_codes(_tidied(raw))
     mended = pin_state(rows.select(*STAGED_COLUMNS, _changes().alias("changes")))

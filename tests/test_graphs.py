@@ -114,7 +114,8 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark, either_size):
 
 
 def test_betweenness_is_exact_when_every_node_is_searched_in_some_batch(spark, either_size):
-    graph = GRAPHS[1] | dict.fromkeys([("X", "L1"), ("X", "L2"), ("P", "Q"), ("S", "T"), ("S", "U")], 1)
+    leaves = [("X", "L1"), ("X", "L2"), ("P", "Q"), ("S", "T"), ("S", "U")]
+    graph = GRAPHS[1] | dict.fromkeys(leaves, 1)
     found = betweenness(weighted_links(spark, graph), 0.02, batch_rows=800)
     assert_same_rows(found, graphs.betweenness(graph))
 

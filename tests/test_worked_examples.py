@@ -109,11 +109,12 @@ def test_carrier_entry_effect(spark):
 
 def test_late_filings(spark):
     known, prompt, slow = filing(month=1), filing(month=2, paid=7), filing(carrier=None, paid=3)
+    revised = filing(month=2, paid=99)
     deliveries = {
         date(2019, 2, 20): [known],
         date(2019, 3, 20): [known, prompt, prompt],
         date(2019, 3, 31): [known, slow],
-        date(2019, 4, 20): [filing(month=2, paid=99), filing(month=3), filing(carrier="C2", month=2)],
+        date(2019, 4, 20): [revised, filing(month=3), filing(carrier="C2", month=2)],
     }
     expected = [("C1", 0, 2, 14), (None, 2, 1, 3), ("C2", 2, 1, 0)]
     assert_same_rows(late_filings(archive(spark, deliveries)), expected)
@@ -158,9 +159,9 @@ def test_top_cargo_lanes_with_a_tie_at_the_cut(spark):
         filing(origin="Z", destination="Y", correio_kg=5, assentos=9),
         filing(year=2020, carga_paga_kg=0),
     )
-    expected = [(2019, "AAAA", "BBBB", 1, 1000.0, 150.0, 0.75), (2019, "Z", "Y", 150, 5.0, 5.0, 0.0)]
+    expected = [(2019, "AAAA", "BBBB", 1, 1000.0, 150.0, 0.75)]
     expected += [(2019, "AAAA", f"D{n:03}", n + 2, 500.0 - n, 0.0, 0.0) for n in range(148)]
-    assert_same_rows(top_cargo_lanes(rows), expected)
+    assert_same_rows(top_cargo_lanes(rows), [*expected, (2019, "Z", "Y", 150, 5.0, 5.0, 0.0)])
 
 
 def test_carrier_exit_impact(spark, either_size):
