@@ -84,7 +84,7 @@ def _profiles(block: Block, sets: Shingles, census: Census, threshold: Fraction)
 def _overlaps(
     items: np.ndarray, starts: np.ndarray, lengths: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:
-    """How many items each set of `left` shares with each of `right`, by products of 0-1 matrices."""
+    """How many items each set of `left` shares with each of `right`, by matrix products."""
     sets, places = distinct(np.concatenate([left, right]))
     _, column = distinct(items[ranges(starts[sets], lengths[sets])])
     useful = np.bincount(column) > 1
@@ -119,7 +119,8 @@ def _candidates(
     lower = tile["lower_cells"].combine_chunks()
     counts = lower.value_lengths().to_numpy()
     if counts.any():
-        passes &= _overlaps(lower.flatten().to_numpy(), bounds_of(counts), counts, ours, theirs) == 0
+        cells = lower.flatten().to_numpy()
+        passes &= _overlaps(cells, bounds_of(counts), counts, ours, theirs) == 0
         passes &= (ours[:, None] != theirs) | (counts[theirs] == 0)
     return passes[np.ix_(our_group, their_group)]
 
@@ -149,7 +150,8 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     sizes, copies = tile["n_shingles"].to_numpy(), tile["copies"].to_numpy()
     common = _overlaps(shingles, bounds, np.diff(bounds), left, right)
     union = sizes[left, None] + sizes[right] - common
-    linked = np.nonzero(candidates & (common * threshold.denominator >= union * threshold.numerator))
+    is_similar = common * threshold.denominator >= union * threshold.numerator
+    linked = np.nonzero(candidates & is_similar)
     ends = np.stack([left[linked[0]], right[linked[1]]])
     links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
     roots = tile["node"].take(_roots(len(tile), *ends))

@@ -154,8 +154,8 @@ def _gradients(model: LanguageModel, words: pa.Array, labels: np.ndarray) -> lis
 
     errors = posterior.marginals - np.eye(len(model.languages))[labels]
     word, columns = map(np.concatenate, zip(*features))
-    size = model.weights.shape[1]
-    by_weight = [np.bincount(columns, np.bincount(numbers, error)[word], size) for error in errors.T]
+    by_word = (np.bincount(numbers, error) for error in errors.T)
+    by_weight = [np.bincount(columns, error[word], model.weights.shape[1]) for error in by_word]
     arrivals = np.flatnonzero(~opens_chain)
     by_transition = posterior.expected_moves(arrivals)
     np.subtract.at(by_transition, (labels[arrivals - 1], labels[arrivals]), 1)
@@ -230,7 +230,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(documents, whole_text(), lambda texts: shared.value.label(texts), _RESULT)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, of which at least the share `min_score` is in one known language."""
     judged = identify_languages(documents.select(F.struct("*").alias("original"), "text"), model)
     is_clear = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

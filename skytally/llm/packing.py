@@ -76,7 +76,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
 
 
 def packing_groups(documents: DataFrame, group_bytes: int = 8 * 1024 * 1024) -> int:
-    """How many groups give each about `group_bytes` of text. Each leaves one sequence part empty."""
+    """How many groups give each about `group_bytes` of text. Each ends in one loose sequence."""
     return max(1, math.ceil(corpus_bytes(documents) / group_bytes))
 
 

@@ -74,7 +74,8 @@ def _log_ratios(texts: DataFrame, buckets: int, smoothing: float) -> list[int]:
     share = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
     ratios = [0] * buckets
     for bucket, raw, target in counts:
-        ratios[bucket] = round(_MILLION * math.log((target + smoothing) / (raw * share + smoothing)))
+        ratio = (target + smoothing) / (raw * share + smoothing)
+        ratios[bucket] = round(_MILLION * math.log(ratio))
     return ratios
 
 

@@ -51,12 +51,14 @@ def _removal_report(cut: DataFrame) -> DataFrame:
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to strings of 50 bytes that an earlier one holds."""
-    return _removal_report(remove_repeated_passages(read_corpus_table(spark, data_dir, "documents")))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return _removal_report(remove_repeated_passages(documents))
 
 
 def run_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to content-defined chunks that an earlier one holds."""
-    return _removal_report(remove_repeated_chunks(read_corpus_table(spark, data_dir, "documents")))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return _removal_report(remove_repeated_chunks(documents))
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,7 +123,7 @@ class _Maker:
 
 
 def generated_findings(prose: Sequence[str], count: int, seed: int) -> list[tuple[Finding, bool]]:
-    """`count` findings set in the given prose, each with whether it is a secret; half of them are."""
+    """`count` findings set in the given prose, each with whether it is a secret, as half are."""
     maker = _Maker(prose, seed)
     labels = (number % 2 == 0 for number in range(count))
     return [(maker.secret() if label else maker.lookalike(), label) for label in labels]

@@ -55,7 +55,7 @@ class Network:
             "hidden": (len(_REGIONS) * _FILTERS, _HIDDEN),
             "output": (_HIDDEN, 1),
         }
-        weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
+        weights = {name: random.normal(0, size[0] ** -0.5, size) for name, size in shapes.items()}
         weights |= {f"{name}_bias": np.zeros(shape[1]) for name, shape in shapes.items()}
         characters = [chr(code) for code in range(_BEYOND_ASCII + 1)]
         embedding = random.normal(0, 0.5, (len(characters), _CHANNELS))
@@ -70,7 +70,7 @@ class Network:
     def _activations(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         embedded = self.weights["embedding"][codes]
         patches = sliding_window_view(embedded, _KERNEL, axis=1)
-        # One small product for each row: a large one would start threads, which crawl on busy cores.
+        # One small product for each row: a large one starts threads, which crawl on busy cores.
         patches = patches.reshape(len(codes), -1, _CHANNELS * _KERNEL)
         responses = self._layer("filters", patches)
         pooled = np.maximum(np.hstack([responses[:, part].max(axis=1) for part in _REGIONS]), 0)

@@ -34,8 +34,9 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 _IS_LETTER = _byte_set(bytes(code for code in range(128) if chr(code).isalpha()))
 _IS_STOP = _byte_set(b".,;:!?#$%&*")
-# First bytes of letters, digits and the characters beyond ASCII that cannot be white space.
-_OPENS_WORD = _IS_LETTER | _byte_set(b"0123456789" + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+# The first bytes of characters beyond ASCII, without those that can begin white space.
+_LEAD_BYTES = bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_OPENS_WORD = _IS_LETTER | _byte_set(b"0123456789" + _LEAD_BYTES)
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,7 @@ def test_without_labelled_texts_nothing_is_determined(spark, no_documents):
     assert_same_rows(labelled.select("lang_pred", "score", "segments"), [("und", 0.0, [])])
 
 
-def test_query_is_accurate_on_held_out_documents_whose_labels_it_ignores(spark, sample_dir, tmp_path):
+def test_query_is_right_on_held_out_documents_whose_labels_it_ignores(spark, sample_dir, tmp_path):
     table = read_corpus_table(spark, sample_dir, "documents")
     truth = dict(table.select("doc_id", "lang").collect())
     rows = run_document_languages(spark, sample_dir).collect()

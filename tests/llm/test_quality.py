@@ -61,8 +61,8 @@ def test_score_is_the_mean_log_ratio_of_the_two_multinomials(spark, either_size)
 
 def test_a_score_at_the_threshold_is_kept(spark):
     rows = documents(spark, [(1, prose(1, 60))])
-    verdicts = [judge_quality(rows, QualityModel([250_000], t)).first().kept for t in (0.25, 0.2501)]
-    assert verdicts == [True, False]
+    models = [QualityModel([250_000], threshold) for threshold in (0.25, 0.2501)]
+    assert [judge_quality(rows, model).first().kept for model in models] == [True, False]
 
 
 def test_verdicts_agree_with_labels_that_training_never_saw(spark, sample_dir):

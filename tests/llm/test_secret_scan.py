@@ -98,7 +98,8 @@ def test_reviewed_findings_teach_a_local_convention(spark, no_documents):
     schema = "before string, value string, after string, is_secret boolean"
     reviewed = frame(spark, [*rows, (None, None, None, None)], schema)
     local = train_secret_model(no_documents, reviewed, generated=0, steps=100)
-    door, room = local.probabilities([Finding(b, "555123-777456", "") for b in ("door: ", "room: ")])
+    unseen = [Finding(before, "555123-777456", "") for before in ("door: ", "room: ")]
+    door, room = local.probabilities(unseen)
     assert room < 0.1 and door > 0.9
 
 
@@ -111,7 +112,8 @@ def test_redaction_masks_each_run_of_spans_to_the_end_of_a_long_text(spark, mode
     rows = [(1, f'é token = "{HEX}" and {ACCESS}'), (2, f"{LONG_TEXT} {HEX}"), (3, HEX), (4, None)]
     expected = [(1, 'é token = "[hidden]" and [hidden]'), (2, f"{LONG_TEXT} [hidden]")]
     expected += [(3, "[hidden]"), (4, None)]
-    assert_same_rows(redact_secrets(documents(spark, rows), model).select("doc_id", "text"), expected)
+    redacted = redact_secrets(documents(spark, rows), model)
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
 def test_odd_rows_and_empty_table(odd_documents, no_documents, model):

@@ -77,8 +77,8 @@ def test_a_match_needs_the_full_length_within_one_document(spark):
     start, end = "0123456789" * 2 + "ABCDE", "FGHIJ" + "abcdefghij" * 2
     rows = [(1, f"<{start}"), (2, f"{end}>"), (3, f"é{start}{end}é"), (4, f"{start}{end}è")]
     rows.append((5, f"-{start}{end[:-1]}-"))
-    texts = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect())
-    assert texts == dict(rows) | {4: "\ufffd"}
+    cut = remove_repeated_passages(documents(spark, rows))
+    assert dict(cut.select("doc_id", "text").collect()) == dict(rows) | {4: "\ufffd"}
 
 
 def test_odd_rows(odd_documents):

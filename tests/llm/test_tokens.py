@@ -81,7 +81,8 @@ def test_batches_are_balanced_by_bytes():
 def test_odd_rows_are_counted_without_a_shuffle(odd_documents):
     counted = count_tokens(odd_documents, COUNTING_TOKENIZER)
     encode = whole_encoder(COUNTING_TOKENIZER)
-    expected = [(key, len((text or "").encode()), len(encode(text or ""))) for key, text in ODD_ROWS]
+    texts = ((key, text or "") for key, text in ODD_ROWS)
+    expected = [(key, len(text.encode()), len(encode(text))) for key, text in texts]
     assert_same_rows(counted.select("doc_id", "n_bytes", "n_tokens"), expected)
     assert "Exchange" not in plan_of(counted)
 
