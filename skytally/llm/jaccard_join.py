@@ -7,7 +7,8 @@ and Mamoulis, "Spatio-textual similarity joins", 2012.
 
 1. A census orders the shingles. Those that one document alone holds can match nothing and are only
    counted, which ends the work for every document whose prefix has no others.
-2. Equal sets are combined before the shuffle, however many copies there are.
+2. Sets of one size that differ in nothing else are equally similar to any other, and are combined
+   before the shuffle. That covers copies and filled-in templates, however many there are.
 3. A group goes to the cell of the first document that holds each shingle of its prefix. Groups
    whose prefixes meet thus share a cell, mostly one rather than one for each shingle.
 4. A crowded cell is cut into bounded tiles. A tile filters, expands and verifies as matrices and
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from skytally.functions.measures import or_zero
 from skytally.llm.arrays import bounds_of, distinct, owners, ranges, unpack
 from skytally.llm.census import Census, judge_with_census
 from skytally.llm.corpus import Block, Blocks
@@ -55,7 +57,8 @@ _PROFILE_FIELDS = pa.schema(
 def _profiles(block: Block, sets: Shingles, census: Census, threshold: Fraction) -> pa.Table:
     """Each document's size and, if its prefix can meet another, its set and its group.
 
-    The shared shingles, rarest first, are given only with the block's first copy of a set.
+    A set is known by its size and its shared shingles. Those are given, rarest first, only with
+    the block's first copy of the set.
     """
     sizes, shared = np.diff(sets.bounds), census.counts > 1
     least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -65,13 +68,13 @@ def _profiles(block: Block, sets: Shingles, census: Census, threshold: Fraction)
         start, end = sets.bounds[document : document + 2]
         own = start + np.flatnonzero(shared[start:end])
         own = own[np.lexsort([sets.keys[own], census.counts[own]])]
-        set_key = xxh3_128_digest(np.sort(sets.keys[start:end]))
+        set_key = xxh3_128_digest(np.append(sets.keys[own], np.uint64(end - start)))
         profiles[document] = {"set_key": set_key}
         if set_key not in seen:
             seen.add(set_key)
             prefix = own[: prefix_lengths[document]]
             profiles[document] |= {
-                "group_key": xxh3_128_digest(sets.keys[prefix], seed=int(sizes[document])),
+                "group_key": xxh3_128_digest(np.append(sets.keys[prefix], np.uint64(end - start))),
                 "prefix_length": len(prefix),
                 "cells": np.unique(census.marks[prefix]),
                 "shingles": sets.keys[own].tobytes(),
@@ -187,6 +190,22 @@ def _forest(sets: DataFrame, threshold: Fraction, stripe_sets: int) -> Pinned:
     )
 
 
+def _outcomes(sets: DataFrame, forest: DataFrame, threshold: Fraction) -> DataFrame:
+    """The `n_links` of each copy of a set and, unless there are none, its `component`."""
+    common = F.expr("length(shingles) div 8")
+    union = 2 * F.col("n_shingles") - common
+    copies_link = common * threshold.denominator >= union * threshold.numerator
+    sets = sets.select("set_key", "node", F.when(copies_link, F.col("copies") - 1).alias("own"))
+    n_links = or_zero("own") + or_zero("links")
+    component = F.when(n_links > 0, F.coalesce("component", "node"))
+    links = summarise(forest, [F.col("src").alias("node")], links=F.sum("links"))
+    return (
+        sets.join(connected_components(forest, []), "node", "left")
+        .join(links, "node", "left")
+        .select("set_key", component.alias("component"), n_links.alias("n_links"))
+    )
+
+
 def jaccard_components(
     documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, stripe_sets: int = 384
 ) -> DataFrame:
@@ -225,23 +244,16 @@ def jaccard_components(
         )
     )
     forest = _forest(sets.frame, exact, stripe_sets)
-    links = summarise(forest.frame, [F.col("src").alias("node")], links=F.sum("links"))
-    outcomes = sets.replaced_by(
-        sets.frame.join(connected_components(forest.frame, []), "node", "left")
-        .join(links, "node", "left")
-        .selectExpr(
-            "set_key",
-            "coalesce(component, node) as component_id",
-            "copies - 1 + coalesce(links, 0) as n_links",
-        )
-    )
-    forest.release()
+    outcomes = sets.replaced_by(_outcomes(sets.frame, forest.frame, exact))
     alone = profiles.frame.where("set_key is null")
-    return (
+    result = profiles.replaced_by(
         profiles.frame.join(outcomes.for_join(), "set_key")
-        .select("doc_id", "n_shingles", "component_id", "n_links")
+        .selectExpr("doc_id", "n_shingles", "coalesce(component, doc_id) component_id", "n_links")
         .union(alone.selectExpr("doc_id", "n_shingles", "doc_id", "0L"))
     )
+    forest.release()
+    outcomes.release()
+    return result.frame
 
 
 def drop_near_duplicates(documents: DataFrame, **similarity) -> DataFrame:

@@ -42,7 +42,8 @@ def test_join_equals_brute_force(spark, small_blocks, threshold, width, stripe):
     texts += [" ".join(stream[start : start + 60]) for start in range(0, 300, 6)]
     texts += [f"{prose(3, 25)} {prose(seed, seed % 9)}" for seed in range(100, 140)]
     texts += [f"{prose(4, 50)} unique{number}" for number in range(12)]
-    texts += ["a b", "A\tb\n", "a b c", "É", "é", "a\u00a0b", "x " * 50, "x " * 9]
+    texts += [f"{prose(seed, 9)} field{seed}-{number}" for seed in (5, 6) for number in range(4)]
+    texts += [prose(6, 9), "a b", "A\tb\n", "a b c", "É", "é", "a\u00a0b", "x " * 50, "x " * 9]
     Random(0).shuffle(texts)
     rows = [(3 * number - 40, text) for number, text in enumerate(texts)]
     joined = jaccard_components(documents(spark, rows), float(Fraction(threshold)), width, stripe)
@@ -55,6 +56,12 @@ def test_exactly_the_threshold_links(spark, nothing_is_small):
     assert_same_rows(jaccard_components(documents(spark, rows)), expected)
 
 
+def test_a_crowd_of_filled_in_templates_is_not_compared_in_pairs(spark):
+    crowd = spark.range(100_000).selectExpr("id + 5 as doc_id", f"'{prose(1, 20)} ' || id as text")
+    classes = jaccard_components(crowd).groupBy("component_id", "n_links").count()
+    assert_same_rows(classes, [(5, 99_999, 100_000)])
+
+
 def test_odd_rows(odd_documents):
     expected = [(1, 76, 1, 1), (5, 76, 1, 1), (6, 76, 6, 0), (-7, 1, -7, 0)]
     expected += [(key, 0, key, 0) for key in (2, 3, 4, None, None)]
