@@ -140,7 +140,7 @@ def _leaks(texts: DataFrame, block: dict, error_rate: float) -> DataFrame:
 def find_benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
-    error_rate: float = 0.08,
+    error_rate: float = 0.1,
     min_item_chars: int = 20,
     block_chars: int = 4_000_000,
 ) -> DataFrame:
