@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skytally.schema import RAW_COLUMNS
 from skytally.session import run_together, scratch_folder

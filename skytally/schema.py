@@ -102,6 +102,11 @@ RAW_SCHEMA = ", ".join(f"{name} string" for name in RAW_COLUMNS)
 TABLE_SCHEMAS = {
     "flight_stats": RAW_SCHEMA,
     "stats_archive": f"delivery_date date, {RAW_SCHEMA}",
+    "delivery_series": f"delivery_date date, {RAW_SCHEMA}",
+    "journey_survey": (
+        "response_id bigint, ano bigint, origin string, via string, destination string, "
+        "passengers bigint"
+    ),
     "delivery_lines": "line_no bigint, delivery_date date, line string",
     "airport_lines": "line_no bigint, line string",
     "airport_list": (

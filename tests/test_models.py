@@ -11,15 +11,17 @@ from skytally.catalog import jobs
 from skytally.operators.clustering import fit_centres, nearest_centre
 from skytally.operators.regression import least_squares
 from skytally.plans.layers.coordinates import read_coordinates
-from skytally.plans.layers.staging import run_staged_flights
+from skytally.plans.layers.staging import run_staged_flights, stage
 from skytally.plans.models.closures import route_closure_risk
 from skytally.plans.models.forecast import passenger_forecast
 from skytally.plans.models.fuel import TEST_MONTHS, fuel_imputation
 from skytally.plans.models.journeys import Assumptions, connecting_demand_estimate
 from skytally.plans.models.segments import route_segments
 from skytally.plans.models.suggestions import carrier_airport_suggestions
+from skytally.plans.revisions.changes import settled_traffic_estimate
 from skytally.schema import (
     CARRIER,
+    DELIVERY,
     DESTINATION,
     DISTANCE,
     FUEL,
@@ -30,6 +32,7 @@ from skytally.schema import (
     SERVICE,
     YEAR,
 )
+from skytally.sources.tables import delivery_dates, one_delivery, read_table
 from tests.support.compare import assert_same_rows, sql_result, sql_rows
 from tests.support.frames import filing, frame, staged
 
@@ -246,6 +249,28 @@ def test_journeys_account_for_every_reported_passenger(spark, flights, sample_di
     assert sum(row.connecting_journeys for row in coarse) == pytest.approx(connecting, rel=1e-9)
 
 
+def test_connections_happen_as_often_and_where_surveyed_travellers_say(spark, flights, sample_dir):
+    survey = read_table(spark, sample_dir, "journey_survey").toPandas()
+    markets = connecting_demand_estimate(flights, read_coordinates(spark, sample_dir)).rows
+    markets = markets.toPandas()
+    share = markets.connecting_journeys.sum() / markets.journeys.sum()
+    assert share == pytest.approx(survey.via.notna().mean(), rel=0.35)
+    estimated = markets.groupby(DESTINATION).transfer_passengers.sum()
+    changes = survey.dropna(subset="via")
+    surveyed = pd.concat([changes.via, changes.destination]).value_counts()
+    assert estimated.corr(surveyed.reindex(estimated.index, fill_value=0)) > 0.9
+
+
+def test_settled_estimate_is_nearer_to_later_deliveries_than_the_first_figures(spark, sample_dir):
+    series = read_table(spark, sample_dir, "delivery_series")
+    days = delivery_dates(series)
+    later = stage(one_delivery(series, days[-1])).groupBy(YEAR, MONTH).agg(F.sum(PAID).alias(PAID))
+    estimates = settled_traffic_estimate(series.where(F.col(DELIVERY) <= days[-8]))
+    months = estimates.join(later, [YEAR, MONTH]).toPandas()
+    errors = months[["settled_passengers", "paid_passengers"]].sub(months[PAID], axis=0).abs().sum()
+    assert len(months) == 6 and errors.settled_passengers < 0.5 * errors.paid_passengers
+
+
 @pytest.mark.parametrize(
     "name, estimate, highest",
     [
