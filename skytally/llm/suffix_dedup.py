@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ _STRIP_BYTES = 1 << 16
 _SHARDS_PER_BLOCK = 2
 _WINDOWS_PER_MERGE = 1_000_000
 
-_PIECE = "shard long, salted boolean, rank long, block long, start long, content binary"
-_RUN = "merge long, shard long, windows binary, ranks binary"
+# A place is a block's number in the upper 32 bits and a position in its bytes in the lower ones.
+_PIECE = "shard long, salted boolean, rank long, place long, content binary"
+_RUN = "merge long, shard long, windows binary, ranks binary, places binary"
+_BEATEN = "shard long, places binary"
 _SPAN = "block long, start long, end long"
 
 
@@ -58,14 +61,14 @@ class _Windows(NamedTuple):
     """A shard's windows in suffix order; `groups` bounds the runs of equal ones."""
 
     data: np.ndarray
-    bounds: np.ndarray
     starts: np.ndarray
     ranks: np.ndarray
+    places: np.ndarray
     groups: np.ndarray
 
-    @property
-    def earliest(self) -> np.ndarray:
-        return np.minimum.reduceat(self.ranks, self.groups[:-1])
+    def lowest(self, values: np.ndarray) -> np.ndarray:
+        """The least of the windows' values in each group."""
+        return np.minimum.reduceat(values, self.groups[:-1])
 
 
 def _anchors(block: Block, length: int) -> _Anchors:
@@ -108,8 +111,7 @@ def _route(
             "shard": shard[opens].astype(np.int64),
             "salted": ways[opens] > 1,
             "rank": block.ranks[block.rows_at(starts)],
-            "block": np.full(len(starts), block.number),
-            "start": starts,
+            "place": block.number << 32 | starts,
             "content": pack(block.data[ranges(starts, sizes)], bounds_of(sizes)),
         }
     )
@@ -121,8 +123,10 @@ def _sorted_windows(pieces: pa.Table, length: int) -> _Windows:
     group = np.cumsum(common_prefixes(data, suffixes, length) < length)
     piece = arrays.owners(bounds)[suffixes]
     whole = np.flatnonzero(suffixes + length <= bounds[1:][piece])
-    ranks = pieces["rank"].to_numpy()[piece[whole]]
-    return _Windows(data, bounds, suffixes[whole], ranks, run_bounds(is_run_start(group[whole])))
+    starts, piece = suffixes[whole], piece[whole]
+    ranks = pieces["rank"].to_numpy()[piece]
+    places = (pieces["place"].to_numpy() - bounds[:-1])[piece] + starts
+    return _Windows(data, starts, ranks, places, run_bounds(is_run_start(group[whole])))
 
 
 def _runs(pieces: pa.Table, length: int, merges: int) -> pa.Table:
@@ -139,46 +143,33 @@ def _runs(pieces: pa.Table, length: int, merges: int) -> pa.Table:
             "merge": merge[order[bounds[:-1]]],
             "shard": pa.repeat(pieces["shard"][0], len(bounds) - 1),
             "windows": pack(content.ravel(), bounds * length),
-            "ranks": pack(windows.earliest[order], bounds),
+            "ranks": pack(windows.lowest(windows.ranks)[order], bounds),
+            "places": pack(windows.lowest(windows.places)[order], bounds),
         }
     )
 
 
-def _earlier_elsewhere(runs: pa.Table, length: int) -> pa.Table:
-    """Each window that another shard holds from an earlier document, as a piece of that rank."""
+def _beaten(runs: pa.Table, length: int) -> pa.Table:
+    """For each run, the places of its windows that another shard has from an earlier document."""
     windows, bounds = unpack(runs["windows"], f"S{length}")
-    ranks, _ = unpack(runs["ranks"], np.int64)
+    ranks, places = (unpack(runs[name], np.int64)[0] for name in ("ranks", "places"))
     merged, lowest = merge_runs([(windows[a:b], ranks[a:b]) for a, b in pairwise(bounds)])
-    earliest = lowest[np.searchsorted(merged, windows)]
-    beaten = np.flatnonzero(earliest < ranks)
-    return pa.table(
-        {
-            "shard": runs["shard"].take(arrays.owners(bounds)[beaten]),
-            "salted": np.ones(len(beaten), bool),
-            "rank": earliest[beaten],
-            "block": np.full(len(beaten), -1),
-            "start": np.full(len(beaten), -1),
-            "content": pack(windows[beaten], np.arange(len(beaten) + 1)),
-        }
-    )
+    beaten = lowest[np.searchsorted(merged, windows)] < ranks
+    bounds = bounds_of(beaten)[bounds]
+    answers = pa.table({"shard": runs["shard"], "places": pack(places[beaten], bounds)})
+    return answers.filter(np.diff(bounds) > 0)
 
 
-def _repeats(pieces: pa.Table, length: int) -> pa.Table:
-    """The spans covered by windows that the shard also holds with a lower rank."""
+def _repeats(pieces: pa.Table, beaten: pa.Table, length: int) -> pa.Table:
+    """The spans covered by windows that this shard, or another, also holds with a lower rank."""
     windows = _sorted_windows(pieces, length)
-    is_later = windows.ranks > np.repeat(windows.earliest, np.diff(windows.groups))
-    starts = np.sort(windows.starts[is_later])
-    piece = arrays.owners(windows.bounds)[starts]
-    runs = run_bounds(is_run_start(piece, starts - np.arange(len(starts))))
-    piece = piece[runs[:-1]]
-    shift = pieces["start"].to_numpy()[piece] - windows.bounds[piece]
-    return pa.table(
-        {
-            "block": pieces["block"].take(piece),
-            "start": starts[runs[:-1]] + shift,
-            "end": starts[runs[1:] - 1] + length + shift,
-        }
-    )
+    told, sizes = pa.array(unpack(beaten["places"], np.int64)[0]), np.diff(windows.groups)
+    is_beaten = pc.is_in(windows.lowest(windows.places), told).to_numpy(zero_copy_only=False)
+    is_later = windows.ranks > np.repeat(windows.lowest(windows.ranks), sizes)
+    places = np.sort(windows.places[is_later | np.repeat(is_beaten, sizes)])
+    runs = run_bounds(is_run_start(places - np.arange(len(places))))
+    block, start = np.divmod(places[runs[:-1]], 1 << 32)
+    return pa.table({"block": block, "start": start, "end": start + np.diff(runs) - 1 + length})
 
 
 def _cut(rows: pa.Table, spans: pa.Table) -> pa.Table:
@@ -215,17 +206,18 @@ def remove_repeated_passages(
         documents.sparkSession.sparkContext.defaultParallelism,
         math.ceil((pieces.metrics["salted"] or 0) / _WINDOWS_PER_MERGE),
     )
-    earlier = (
+    beaten = (
         pieces.frame.where("salted")
         .groupBy("shard")
         .applyInArrow(lambda shard: _runs(shard, min_bytes, merges), _RUN)
         .groupBy("merge")
-        .applyInArrow(lambda runs: _earlier_elsewhere(runs, min_bytes), _PIECE)
+        .applyInArrow(lambda runs: _beaten(runs, min_bytes), _BEATEN)
     )
     spans = pieces.replaced_by(
-        pieces.frame.union(earlier)
+        pieces.frame.toDF(*pieces.frame.columns)
         .groupBy("shard")
-        .applyInArrow(lambda shard: _repeats(shard, min_bytes), _SPAN)
+        .cogroup(beaten.groupBy("shard"))
+        .applyInArrow(lambda shard, told: _repeats(shard, told, min_bytes), _SPAN)
     )
     cut = blocks.grouped().cogroup(spans.frame.groupBy("block")).applyInArrow(_cut, CUT_SCHEMA)
     return with_remaining_text(cut)
