@@ -14,6 +14,9 @@ and Mamoulis, "Spatio-textual similarity joins", 2012.
 4. A crowded cell is cut into bounded tiles. A tile filters, expands and verifies as matrices and
    returns a spanning forest and counts of links, never the pairs.
 5. Connected components join the forests.
+
+Counting a crowd's links takes all its tiles. For the components alone, a crowd is first compared
+with one stripe of itself, which connects most of it, and then only the rest is compared with all.
 """
 
 from fractions import Fraction
@@ -33,7 +36,7 @@ from skytally.llm.corpus import Block, Blocks
 from skytally.llm.shingles import Shingles, shingle_sets
 from skytally.operators.aggregates import summarise
 from skytally.operators.graph.components import connected_components
-from skytally.operators.pinning import Pinned, pin_state
+from skytally.operators.pinning import Pinned, pin, pin_state
 
 _BYTES_PER_WORD = 6
 _STRIPE_BYTES = 4 * 1024 * 1024
@@ -43,6 +46,7 @@ _PROFILE = (
     "doc_id long, n_shingles long, set_key binary, group_key binary, prefix_length long,"
     " cells array<long>, shingles binary"
 )
+_TREE = "src long, dst long, links long"
 _PROFILE_FIELDS = pa.schema(
     {
         "set_key": pa.binary(),
@@ -161,33 +165,47 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"src": tile["node"], "dst": roots, "links": links}).filter(links > 0)
 
 
-def _tiles(sets: DataFrame, cells: Pinned) -> DataFrame:
-    """Each set once for every tile that it takes part in: its stripe against each of its cell."""
+def _trees(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Compare each of a cell's `leading` stripes with each of its `stripes`, one tile for each."""
+    partners = "explode(sequence(0, if(stripe < leading, stripes, leading) - 1)) as partner"
+    tiles = members.selectExpr("*", partners).select(
+        "cell",
+        F.least("stripe", "partner").alias("low"),
+        F.greatest("stripe", "partner").alias("high"),
+        F.filter("cells", lambda other: other < F.col("cell")).alias("lower_cells"),
+        *("stripe", "node", "copies", "n_shingles", "group_key", "prefix_length", "shingles"),
+    )
+    grouped = tiles.groupBy("cell", "low", "high")
+    return grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), _TREE)
+
+
+def _strays_first(members: DataFrame, forest: DataFrame) -> DataFrame:
+    """Stripe each cell anew, with the sets outside its largest component in the leading stripes."""
+    placed = members.join(connected_components(forest, []), "node", "left")
+    parts = summarise(placed, ["cell", "component"], size=F.count("component"))
+    mains = pin(summarise(parts, ["cell"], main=F.max(F.struct("size", "component"))))
+    stripe = "if(component = main.component, leading + stripe, pmod(xxhash64(node), leading))"
     return (
-        sets.withColumn("cell", F.explode("cells"))
-        .join(cells.for_join(), "cell")
-        .withColumn("stripe", F.pmod(F.xxhash64("node"), F.col("stripes")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
-        .select(
-            "cell",
-            F.least("stripe", "partner").alias("low"),
-            F.greatest("stripe", "partner").alias("high"),
-            F.filter("cells", lambda other: other < F.col("cell")).alias("lower_cells"),
-            *("stripe", "node", "copies", "n_shingles", "group_key", "prefix_length", "shingles"),
-        )
+        placed.join(mains.for_join(), "cell")
+        .where("main.size < sets")
+        .withColumn("leading", F.expr("ceil(stripes * (sets - main.size) / sets)"))
+        .withColumns({"stripe": F.expr(stripe), "stripes": F.expr("leading + stripes")})
     )
 
 
-def _forest(sets: DataFrame, threshold: Fraction, stripe_sets: int) -> Pinned:
-    members = sets.select(F.explode("cells").alias("cell"), "n_shingles")
+def _forest(sets: DataFrame, threshold: Fraction, stripe_sets: int, count_links: bool) -> Pinned:
+    entries = sets.select(F.explode("cells").alias("cell"), "n_shingles")
     share = F.greatest(F.count("*") / stripe_sets, F.sum("n_shingles") * 8 / _STRIPE_BYTES)
-    crowds = summarise(members, ["cell"], sets=F.count("*"), share=F.ceil(share))
-    cells = pin_state(crowds.where("sets > 1").selectExpr("cell", "least(share, sets) as stripes"))
-    return cells.replaced_by(
-        _tiles(sets, cells)
-        .groupBy("cell", "low", "high")
-        .applyInArrow(lambda tile: _join_tile(tile, threshold), "src long, dst long, links long")
-    )
+    stripes = F.least(F.ceil(share), F.count("*"))
+    cells = pin(summarise(entries, ["cell"], sets=F.count("*"), stripes=stripes).where("sets > 1"))
+    members = sets.withColumn("cell", F.explode("cells")).join(cells.for_join(), "cell")
+    members = members.withColumn("stripe", F.expr("pmod(xxhash64(node), stripes)"))
+    leading = F.col("stripes") if count_links else F.lit(1)
+    forest = pin_state(_trees(members.withColumn("leading", leading), threshold))
+    if count_links:
+        return forest
+    strays = _strays_first(members.where("stripes > 1"), forest.frame)
+    return forest.replaced_by(forest.frame.union(_trees(strays, threshold)))
 
 
 def _outcomes(sets: DataFrame, forest: DataFrame, threshold: Fraction) -> DataFrame:
@@ -207,14 +225,18 @@ def _outcomes(sets: DataFrame, forest: DataFrame, threshold: Fraction) -> DataFr
 
 
 def jaccard_components(
-    documents: DataFrame, threshold: float = 0.75, shingle_words: int = 5, stripe_sets: int = 384
+    documents: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    stripe_sets: int = 384,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of `threshold` or more.
 
     Returns `doc_id`, `n_shingles`, `component_id` (the lowest id that links lead to, its own
-    included) and `n_links` (the other documents that it is similar to). A similarity of exactly the
-    threshold links. Shingles are compared by 64-bit hashes. A tile compares about `stripe_sets`
-    sets with as many others, which does not change the result.
+    included) and, with `count_links`, `n_links` (the other documents that it is similar to). A
+    similarity of exactly the threshold links. Shingles are compared by 64-bit hashes. A tile
+    compares about `stripe_sets` sets with as many others, which does not change the result.
 
     A null or blank text has no shingles and no links. Rows that share an id are one document with
     the shingles of them all. A row without an id has none, and a null component. Other columns
@@ -243,7 +265,7 @@ def jaccard_components(
             **{name: F.any_value(name, ignoreNulls=True) for name in details},
         )
     )
-    forest = _forest(sets.frame, exact, stripe_sets)
+    forest = _forest(sets.frame, exact, stripe_sets, count_links)
     outcomes = sets.replaced_by(_outcomes(sets.frame, forest.frame, exact))
     alone = profiles.frame.where("set_key is null")
     result = profiles.replaced_by(
@@ -253,7 +275,7 @@ def jaccard_components(
     )
     forest.release()
     outcomes.release()
-    return result.frame
+    return result.frame if count_links else result.frame.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **similarity) -> DataFrame:
@@ -261,7 +283,8 @@ def drop_near_duplicates(documents: DataFrame, **similarity) -> DataFrame:
 
     Of rows that share a kept id, the one whose text sorts last stays. Rows without an id all stay.
     """
-    keepers = jaccard_components(documents, **similarity).where("doc_id = component_id")
+    components = jaccard_components(documents, count_links=False, **similarity)
+    keepers = components.where("doc_id = component_id")
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
     kept = rows.join(keepers.hint("merge"), "doc_id", "left_semi").withColumn("place", place)

@@ -35,7 +35,7 @@ def by_brute_force(rows: list[tuple], threshold: Fraction, width: int) -> list[t
     return [(key, len(sets[key]), component[key], len(links[key])) for key in sets]
 
 
-@pytest.mark.parametrize(("threshold", "width", "stripe"), [("3/4", 5, 384), ("3/5", 2, 7)])
+@pytest.mark.parametrize(("threshold", "width", "stripe"), [("3/4", 5, 6), ("3/5", 2, 384)])
 def test_join_equals_brute_force(spark, small_blocks, threshold, width, stripe):
     base, stream = prose(1, 120), prose(2, 400, "bb").split()
     texts = [edited(base, seed % 6, seed) for seed in range(90)] + [base.upper()] * 20
@@ -46,8 +46,10 @@ def test_join_equals_brute_force(spark, small_blocks, threshold, width, stripe):
     texts += [prose(6, 9), "a b", "A\tb\n", "a b c", "É", "é", "a\u00a0b", "x " * 50, "x " * 9]
     Random(0).shuffle(texts)
     rows = [(3 * number - 40, text) for number, text in enumerate(texts)]
-    joined = jaccard_components(documents(spark, rows), float(Fraction(threshold)), width, stripe)
-    assert_same_rows(joined, by_brute_force(rows, Fraction(threshold), width))
+    arguments = (documents(spark, rows), float(Fraction(threshold)), width, stripe)
+    expected = by_brute_force(rows, Fraction(threshold), width)
+    assert_same_rows(jaccard_components(*arguments), expected)
+    assert_same_rows(jaccard_components(*arguments, count_links=False), [r[:3] for r in expected])
 
 
 def test_exactly_the_threshold_links(spark, nothing_is_small):
