@@ -11,6 +11,8 @@ from skytally.session import build_session, changed_settings
 from skytally.sources.warehouse import Warehouse
 from tests.support.awkward_data import write_awkward_tables
 
+NOTHING_IS_SMALL = {SMALL_FRAME_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,8 +54,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def nothing_is_small(spark):
     """Take the plans meant for large data: no broadcasts and no windows over whole groups."""
-    limits = {SMALL_FRAME_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with changed_settings(spark, limits):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         yield
 
 
