@@ -140,24 +140,24 @@ def _prose(documents: DataFrame, count: int, seed: int) -> list[str]:
 
 def train_secret_model(
     documents: DataFrame,
-    reviewed: DataFrame | None = None,
+    triaged: DataFrame | None = None,
     generated: int = 24_000,
-    max_reviewed: int = 50_000,
+    max_triaged: int = 50_000,
     min_recall: float = 0.98,
     steps: int = 900,
     seed: int = 0,
 ) -> SecretModel:
     """Fit a model to labelled findings, with a threshold that keeps `min_recall` of the secrets.
 
-    These are a sample of at most `max_reviewed` of the `reviewed` ones (`before`, `value`, `after`,
+    These are a sample of at most `max_triaged` of the `triaged` ones (`before`, `value`, `after`,
     `is_secret`; rows without a value or label are skipped), and `generated` made-up ones set in
     prose sampled from the documents. The two numbers bound the memory that fitting takes.
     """
     labelled = generated_findings(_prose(documents, generated // 10, seed), generated, seed)
-    if reviewed is not None:
-        complete = reviewed.select(*Finding._fields, "is_secret").fillna("", ["before", "after"])
+    if triaged is not None:
+        complete = triaged.select(*Finding._fields, "is_secret").fillna("", ["before", "after"])
         rows = complete.dropna().distinct().orderBy(draw(*complete.columns, seed=seed))
-        labelled += [(Finding(*row[:3]), row[3]) for row in rows.limit(max_reviewed).collect()]
+        labelled += [(Finding(*row[:3]), row[3]) for row in rows.limit(max_triaged).collect()]
     return fit_secret_model(labelled, min_recall, steps, seed)
 
 

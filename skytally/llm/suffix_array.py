@@ -22,7 +22,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """The start of every suffix, in the order of at least its first `depth` bytes.
 
     Larsson and Sadakane's refinement ("Faster suffix sorting", 2007): suffixes that agree so far
-    form a group, and each round sorts only the groups that are still open, by the group of the
+    form a group, and each pass sorts only the groups that are still open, by the group of the
     suffix that many bytes further on. That doubles the sorted depth.
     """
     size, sorted_depth = len(data), 4

@@ -92,12 +92,12 @@ def test_the_network_adds_what_the_patterns_miss(model):
     assert model.scan(harmless) == [[]] * len(harmless)
 
 
-def test_reviewed_findings_teach_a_local_convention(spark, no_documents):
+def test_triaged_findings_teach_a_local_convention(spark, no_documents):
     values = [f"{n * 7919 % 10**6:06}-{n * 104729 % 10**6:06}" for n in range(400)]
     rows = [("door: " if n % 2 else "room: ", v, None, n % 2 == 1) for n, v in enumerate(values)]
     schema = "before string, value string, after string, is_secret boolean"
-    reviewed = frame(spark, [*rows, (None, None, None, None)], schema)
-    local = train_secret_model(no_documents, reviewed, generated=0, steps=100)
+    triaged = frame(spark, [*rows, (None, None, None, None)], schema)
+    local = train_secret_model(no_documents, triaged, generated=0, steps=100)
     unseen = [Finding(before, "555123-777456", "") for before in ("door: ", "room: ")]
     door, room = local.probabilities(unseen)
     assert room < 0.1 and door > 0.9
