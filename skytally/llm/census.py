@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from skytally.llm.arrays import bounds_of, distinct, is_run_start, pack, run_bounds, unpack
 from skytally.llm.corpus import Block, Blocks
 
-_KEYS_PER_BUCKET = 2_000_000
+_KEYS_PER_BUCKET = 1_000_000
 _PARCEL = "block long, bucket long, keys binary, counts binary, marks binary"
 
 
@@ -63,7 +63,7 @@ def judge_with_census[Found: Occurrences](
     """The rows that `judge` makes of each block, given the census of what `find` found in it.
 
     `bytes_per_key` is the expected distance between fingerprints, which sizes the buckets. With
-    `np.uint32` as the `key_type`, half as many bytes are shuffled and about one key in two
+    `np.uint32` as the `key_type`, half as many bytes are shuffled and about one key in four
     thousand is counted together with another. Equal keys always get equal answers.
     """
     cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
@@ -88,7 +88,8 @@ def judge_with_census[Found: Occurrences](
 
     def answer(parcels: pa.Table) -> pa.Table:
         sent, bounds = unpack(parcels["keys"], key_type)
-        keys, numbers = distinct(sent)
+        # For this many keys, sorting is quicker than a hash table and needs a third of the memory.
+        keys, numbers = np.unique(sent, return_inverse=True)
         census = _combine(numbers, *(unpack(parcels[name], np.int64)[0] for name in Census._fields))
         shared = (census.counts > 1)[numbers]
         bounds = bounds_of(shared)[bounds]

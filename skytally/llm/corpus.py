@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,14 +15,25 @@ from pyspark.sql.types import StructType
 from skytally.llm.arrays import slices_by_bytes, unpack
 from skytally.shipping import ship_package
 
-BATCH_BYTES = 2 * 1024 * 1024
+BATCH_BYTES = 3 * 1024 * 1024
 BLOCK_BYTES_SETTING = "spark.skytally.llm.blockBytes"
 DEFAULT_BLOCK_BYTES = 2 * 1024 * 1024
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # What a row weighs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
 
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ready a session for tasks that run this package: ship it, and keep Arrow batches small.
+
+    Spark's own limit lets a batch of texts grow to 64 MB, which both the JVM and Python then hold.
+    """
+    ship_package(spark)
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, BATCH_BYTES // 2)
+
+
 def whole_text() -> Column:
     """The `text` column, with the empty text for null."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -54,7 +65,7 @@ def annotate(
     Batches are balanced by bytes, not rows, which bounds a task's memory. Only the text travels
     to Python. The new columns replace those of the same names.
     """
-    ship_package(rows.sparkSession)
+    prepare_tasks(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     struct = to_arrow_type(fields)
 
@@ -108,7 +119,7 @@ class Blocks:
     def of(cls, documents: DataFrame) -> "Blocks":
         """Measure the documents and deal them out. Rows that share an id share a block."""
         spark = documents.sparkSession
-        ship_package(spark)
+        prepare_tasks(spark)
         rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         size = corpus_bytes(rows)
         limit = int(spark.conf.get(BLOCK_BYTES_SETTING, str(DEFAULT_BLOCK_BYTES)))

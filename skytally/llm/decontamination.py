@@ -16,10 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.corpus import spread_fields, whole_text
+from skytally.llm.corpus import prepare_tasks, spread_fields, whole_text
 from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import pin_state
-from skytally.shipping import ship_package
 
 _LEAK = pa.schema({"digest": pa.binary(), "item_id": pa.int64(), "distance": pa.int64()})
 
@@ -156,7 +155,7 @@ def find_benchmark_leaks(
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1.")
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     digest = F.unhex(F.md5(whole_text())).alias("digest")
     texts = documents.select(digest, whole_text().alias("text"))
     blocks = _item_blocks(benchmark, min_item_chars, block_chars)

@@ -14,10 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bounds_of, owners, pack, ranges, slices_by_bytes
-from skytally.llm.corpus import BATCH_BYTES, corpus_bytes, whole_text
+from skytally.llm.corpus import BATCH_BYTES, corpus_bytes, prepare_tasks, whole_text
 from skytally.llm.tokenizing import shared_encoder
 from skytally.operators.aggregates import summarise
-from skytally.shipping import ship_package
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -52,7 +51,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     the `ids` as little-endian unsigned 32-bit numbers. A null or empty text is just the end id.
     Every row is a document, also a repeated one or one without an id. Other columns are ignored.
     """
-    ship_package(documents.sparkSession)
+    prepare_tasks(documents.sparkSession)
     encoder = shared_encoder(documents.sparkSession, tokenizer, with_ids=True)
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
@@ -87,7 +86,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int, seed: int = 0) ->
     with the `seed`, and break ties, so the packing does not depend on the order of the rows.
     Sequence ids are unique but not consecutive. Earlier columns of the two names are replaced.
     """
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     ticket = F.xxhash64(F.lit(seed), F.struct("*"))
     dealt = pieces.select(F.struct("*").alias("piece"), "length", ticket.alias("ticket"))

@@ -134,6 +134,8 @@ class Encoder:
         new = np.flatnonzero(entries < 0)
         entries[new] = len(self._segments) + np.arange(len(new))
         self._learn(coded.dictionary.take(new))
+        # Arrow would keep the outgrown copies of the memory for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return entries[coded.indices.to_numpy()], bounds
 
     def count(self, texts: pa.Array) -> np.ndarray:

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import distinct, is_run_start, owners, slices_by_bytes, unpack
 from skytally.llm.calibration import Calibration, fit_calibration
-from skytally.llm.corpus import annotate, draw, with_fields
+from skytally.llm.corpus import annotate, draw, prepare_tasks, with_fields
 from skytally.operators.pinning import pin_state
-from skytally.shipping import ship_package
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -150,7 +149,7 @@ def train_url_model(
     """
     if not 0 <= order <= _HIGHEST_ORDER:
         raise ValueError(f"order must lie between 0 and {_HIGHEST_ORDER}.")
-    ship_package(labelled.sparkSession)
+    prepare_tasks(labelled.sparkSession)
     examples = pin_state(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
             F.concat(*_host_and_path()).alias("address"),
