@@ -3,6 +3,8 @@
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _NEWTON_STEPS = 100
 _RIDGE = 1e-6
@@ -22,6 +24,10 @@ class Calibration(NamedTuple):
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * np.asarray(scores, np.float64) + self.intercept)
 
+    def of_column(self, score: Column) -> Column:
+        """The same curve as a Spark expression."""
+        return 0.5 + 0.5 * F.tanh((self.slope * score + self.intercept) / 2)
+
 
 def fit_calibration(
     scores: np.ndarray, positive: np.ndarray, weights: np.ndarray | None = None

@@ -2,90 +2,32 @@
 
 Two character language models, one of accepted and one of rejected URLs, give each address a mean
 log-likelihood difference for each character. A logistic curve fitted on held-out URLs turns that
-into the probability of being blocked. The models are variable-order Markov chains: a prediction
-blends all the contexts that the model knows, trusting each by Witten and Bell's estimate.
+into the probability of being blocked.
 """
 
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import distinct, is_run_start, owners, slices_by_bytes, unpack
 from skytally.llm.calibration import Calibration, fit_calibration
-from skytally.llm.corpus import annotate, draw, prepare_tasks, with_fields
+from skytally.llm.corpus import draw, with_fields
+from skytally.llm.markov import GramCounts, with_scores
 from skytally.operators.pinning import pin_state
 
 ALLOW, BLOCK = "allow", "block"
 
-# A gram is a number with one symbol in every nine bits: a byte plus one, or the edge of the URL.
-_BITS, _EDGE, _HIGHEST_ORDER = 9, 257, 6
-_SLICE_BYTES = 256 * 1024
 _SCORE_DIGITS = 2
 
 
-def _grams(addresses: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length of context from 0 to `order`, the gram that ends at each symbol."""
-    data, bounds = unpack(addresses)
-    symbols = np.insert(data.astype(np.int64) + 1, bounds[1:], _EDGE)
-    bounds = bounds + np.arange(len(bounds))
-    depth = np.arange(len(symbols)) - bounds[owners(bounds)]
-    grams = [symbols]
-    for back in range(1, order + 1):
-        earlier = np.where(depth >= back, np.roll(symbols, back), _EDGE)
-        grams.append(grams[-1] | earlier << _BITS * back)
-    return grams, bounds
-
-
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    slots = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[slots] == wanted, values[..., slots], 0)
-
-
-class MarkovModel:
-    """The counts of one class's grams, and the smoothed probabilities that follow from them."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        order = np.argsort(grams)
-        self.grams, self.counts = grams[order], counts[order]
-        firsts = np.flatnonzero(is_run_start(self.grams >> _BITS))
-        self.contexts = self.grams[firsts] >> _BITS
-        self.followers = np.add.reduceat([self.counts, np.ones_like(counts)], firsts, axis=1)
-
-    def probabilities(self, grams: list[np.ndarray]) -> np.ndarray:
-        """The probability of each gram's last symbol after its context."""
-        chance = np.full(len(grams[0]), 1 / _EDGE)
-        for gram in grams:
-            gram, places = distinct(gram)
-            seen, kinds = _look_up(self.contexts, self.followers, gram >> _BITS)
-            escape = np.maximum(kinds, 1)
-            own = _look_up(self.grams, self.counts, gram) / (seen + escape)
-            chance = own[places] + (escape / (seen + escape))[places] * chance
-        return chance
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """The two language models, and the curve from their score to the probability of a block."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
-    order: int
-    calibration: Calibration = Calibration()
-
-    def scores(self, addresses: pa.Array) -> np.ndarray:
-        """Nats for each character in favour of rejection; 0 unless both classes were learned."""
-        if not len(self.accepted.grams) or not len(self.rejected.grams):
-            return np.zeros(len(addresses))
-        parts = []
-        for part in slices_by_bytes(addresses, _SLICE_BYTES):
-            grams, bounds = _grams(part, self.order)
-            ratios = np.log(self.rejected.probabilities(grams) / self.accepted.probabilities(grams))
-            parts.append(np.add.reduceat(ratios, bounds[:-1]) / np.diff(bounds))
-        return np.concatenate(parts)
+    counts: GramCounts
+    calibration: Calibration
 
 
 def _host_and_path() -> tuple[Column, Column]:
@@ -115,41 +57,13 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return with_fields(pages, F.struct(*(value.alias(name) for name, value in fields.items())))
 
 
-def _learn(addresses: DataFrame, order: int, max_grams: int) -> MarkovModel:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices_by_bytes(batch["address"], _SLICE_BYTES):
-                grams, places = distinct(np.concatenate(_grams(part, order)[0]))
-                yield pa.record_batch({"gram": grams, "count": np.bincount(places)})
-
-    counted = addresses.select("address").mapInArrow(count, "gram long, count long")
-    totals = counted.groupBy("gram").agg(F.sum("count").alias("count"))
-    kept = totals.orderBy(F.desc("count"), "gram").limit(max_grams).toArrow()
-    return MarkovModel(kept["gram"].to_numpy(), kept["count"].to_numpy())
-
-
-def _scored(rows: DataFrame, address: Column, model: UrlModel) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(model)
-
-    def judge(addresses: pa.Array) -> dict:
-        scores = shared.value.scores(addresses)
-        return {"score": scores, "block_probability": shared.value.calibration(scores)}
-
-    return annotate(rows, address, judge, "score double, block_probability double")
-
-
-def train_url_model(
-    labelled: DataFrame, order: int = 5, max_grams: int = 500_000, held_out: float = 0.2
-) -> UrlModel:
+def train_url_model(labelled: DataFrame, order: int = 5, held_out: float = 0.2) -> UrlModel:
     """Learn from the host and path of every `url` whose `verdict` is `allow` or `block`.
 
-    Grams are counted over all of them. Each model keeps its `max_grams` most frequent ones, which
-    bounds its size, and leaves rarer ones to their shorter contexts. A share `held_out` of the
-    addresses is kept back for the calibration, in which both classes weigh the same.
+    Grams of up to `order` + 1 characters are counted over all of them, and none is dropped. A share
+    `held_out` of the addresses is kept back for the calibration, in which both classes weigh the
+    same.
     """
-    if not 0 <= order <= _HIGHEST_ORDER:
-        raise ValueError(f"order must lie between 0 and {_HIGHEST_ORDER}.")
-    prepare_tasks(labelled.sparkSession)
     examples = pin_state(
         labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select(
             F.concat(*_host_and_path()).alias("address"),
@@ -157,18 +71,16 @@ def train_url_model(
         )
     )
     is_held_out = draw("address") < held_out
-    training = examples.frame.where(~is_held_out)
-    classes = (training.where(~F.col("blocked")), training.where("blocked"))
-    model = UrlModel(*(_learn(rows, order, max_grams) for rows in classes), order)
+    grams = GramCounts.of(examples.frame.where(~is_held_out), order)
 
-    scored = _scored(examples.frame.where(is_held_out), F.col("address"), model)
+    scored = with_scores(examples.frame.where(is_held_out), F.col("address"), grams)
     bins = scored.groupBy("blocked", F.round("score", _SCORE_DIGITS).alias("score")).count()
     histogram = bins.toArrow().sort_by([("blocked", "ascending"), ("score", "ascending")])
     examples.release()
     blocked, scores, counts = (column.to_numpy() for column in histogram.columns)
     class_size = np.where(blocked, counts[blocked].sum(), counts[~blocked].sum())
     weights = counts * counts.sum() / (2 * class_size)
-    return replace(model, calibration=fit_calibration(scores, blocked, weights))
+    return UrlModel(grams, fit_calibration(scores, blocked, weights))
 
 
 def filter_urls(
@@ -185,6 +97,8 @@ def filter_urls(
     address. Repeated rows are each judged, and the new columns replace those of the same names.
     """
     ruled = apply_rules(pages, rules)
-    scored = _scored(ruled, F.concat("host", "path"), model or train_url_model(ruled))
-    by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce("verdict", by_model))
+    model = model or train_url_model(ruled)
+    scored = with_scores(ruled, F.concat("host", "path"), model.counts)
+    chance = model.calibration.of_column(F.col("score"))
+    verdict = F.coalesce("verdict", F.when(chance > block_above, BLOCK).otherwise(ALLOW))
+    return scored.withColumns({"block_probability": chance, "verdict": verdict})

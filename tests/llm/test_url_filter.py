@@ -1,10 +1,10 @@
 """URL rules by hand, the language models against their recursion, and accuracy on unseen hosts."""
 
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from skytally.llm.calibration import Calibration, fit_calibration, sigmoid
@@ -65,20 +65,42 @@ def test_rules(spark):
     assert_same_rows(apply_rules(pages, URL_RULES), RULED)
 
 
-def test_scores_follow_the_smoothing_recursion(spark):
+def test_scores_follow_the_smoothing_recursion(spark, either_size):
     good, bad = ["abab.x/", "abc.x/1", "abab.x/"], ["bad.x/", "ba.y/11"]
     rows = [(f"h://{a}", "allow") for a in good] + [(f"h://{a}", "block") for a in bad]
     model = train_url_model(frame(spark, rows, "url string, verdict string"), order=3, held_out=0)
-    asked = ["abab.x/", "bad.y/2", "", "zzz"]
-    expected = [mean_log_probability(a, bad, 3) - mean_log_probability(a, good, 3) for a in asked]
-    assert model.scores(pa.array(asked)) == pytest.approx(expected)
-
-
-@pytest.mark.parametrize("max_grams", [500_000, 600], ids=["whole", "pruned"])
-def test_unseen_hosts_are_judged_like_those_they_resemble(spark, max_grams):
+    asked = ["abab.x/", "bad.y/2", "", "zzz", "bad.y/2"]
+    ratios = [mean_log_probability(a, bad, 3) - mean_log_probability(a, good, 3) for a in asked]
+    expected = [(f"h://{a}" if a else None, float(ratio)) for a, ratio in zip(asked, ratios)]
+    pages = with_clashes(frame(spark, [row[:1] for row in expected], "url string"))
+    assert_same_rows(filter_urls(pages, {}, model).select("url", "score"), expected)
+
+
+def test_every_gram_is_kept(spark):
+    rows = labelled_urls(400, seed=3)
+    model = train_url_model(frame(spark, rows, "url string, verdict string"), held_out=0)
+    padded = [f"^^^^^{url.removeprefix('https://')}^" for url, _ in rows]
+    ends = [(text, end) for text in padded for end in range(6, len(text) + 1)]
+    grams = {text[end - size : end] for text, end in ends for size in range(1, 7)}
+    assert model.counts.table.rows == len(grams)
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_verdicts(spark):
+    training = frame(spark, labelled_urls(300, seed=1), "url string, verdict string")
+    model = train_url_model(training, order=6)
+    table = replace(model.counts.table, small=False)
+    large = replace(model, counts=replace(model.counts, table=table))
+    urls = [row[:1] for row in labelled_urls(50, seed=2) + RULED * 2]
+    pages = frame(spark, [("http://a.org/" + "é語" * 60_000,), *urls], "url string")
+    expected = list(map(tuple, filter_urls(pages, URL_RULES, model).collect()))
+    assert_same_rows(filter_urls(pages, URL_RULES, large), expected)
+    assert filter_urls(pages.where("url = 'none'"), URL_RULES, large).collect() == []
+
+
+def test_unseen_hosts_are_judged_like_those_they_resemble(spark):
     training = frame(spark, labelled_urls(1500, seed=1), "url string, verdict string")
     unseen = frame(spark, labelled_urls(300, seed=2), "url string, truth string")
-    judged = filter_urls(unseen, {}, train_url_model(training, max_grams=max_grams)).collect()
+    judged = filter_urls(unseen, {}, train_url_model(training)).collect()
     assert np.mean([row.verdict == row.truth for row in judged]) > 0.98
 
 
