@@ -4,10 +4,13 @@ A gear hash rolls over each text, and a chunk ends wherever the hash is the lowe
 neighbourhood. That depends only on the bytes nearby, so after an insertion or deletion the cuts
 fall back in step at once, and a passage gives the same chunks wherever it stands. Unlike a test of
 the hash's bits, the rule needs no skipping to keep a minimum size and rarely leaves long chunks.
+
+In a large corpus nearly every chunk of a few words has occurred somewhere before. A chunk is
+therefore digested in a run with its neighbours, and counts as a repeat only if one earlier document
+holds that whole run.
 """
 
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,21 +18,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from skytally.llm.arrays import GOLDEN, is_run_start, mix, ranges, sliding_min
+from skytally.llm.arrays import GOLDEN, distinct, is_run_start, mix, ranges, sliding_min
 from skytally.llm.census import Census, judge_with_census
 from skytally.llm.corpus import Block, Blocks
-from skytally.llm.removal import CUT_SCHEMA, cut_spans, maximal_runs, with_remaining_text
+from skytally.llm.removal import CUT_SCHEMA, cut_spans, with_remaining_text
 
 GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN).astype(np.uint16)
 
 # A byte has been shifted out of a 16-bit hash after this many steps.
 _GEAR_WINDOW = 16
+# The run that one chunk begins is mostly the run that another ends.
+_RUNS_PER_CHUNK = 1.25
+
 
+class _Runs(NamedTuple):
+    """The digests of some runs of chunks, each marked with its document's id."""
 
-class _Chunks(NamedTuple):
     keys: np.ndarray
     marks: np.ndarray
-    bounds: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -63,26 +71,37 @@ def chunk_bounds(block: Block, average_bytes: int, max_bytes: int) -> np.ndarray
     return bounds[is_run_start(bounds)]
 
 
-def _chunks(block: Block, average_bytes: int, max_bytes: int) -> _Chunks:
+def _runs(block: Block, average_bytes: int, max_bytes: int, min_bytes: int) -> _Runs:
+    """The shortest runs of `min_bytes`, or whole shorter texts, that each chunk begins or ends.
+
+    Those that lie within a longer run cover all of it.
+    """
     bounds, content = chunk_bounds(block, average_bytes, max_bytes), block.data.tobytes()
-    digests = [xxh3_64_intdigest(content[start:end]) for start, end in pairwise(bounds.tolist())]
-    return _Chunks(np.array(digests, np.uint64), block.ranks[block.rows_at(bounds[:-1])], bounds)
+    row, chunk = block.rows_at(bounds[:-1]), np.arange(len(bounds) - 1)
+    needed = np.minimum(max(min_bytes, 1), np.diff(block.bounds)[row])
+    ahead, behind = bounds[:-1] + needed, bounds[1:] - needed
+    begun = chunk << 32 | np.searchsorted(bounds, ahead)
+    ended = (np.searchsorted(bounds, behind, "right") - 1) << 32 | (chunk + 1)
+    inside = [begun[ahead <= block.bounds[row + 1]], ended[behind >= block.bounds[row]]]
+    runs, _ = distinct(np.concatenate(inside))
+    starts, ends = bounds[runs >> 32], bounds[runs & 0xFFFFFFFF]
+    digests = [xxh3_64_intdigest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    return _Runs(np.array(digests, np.uint64), block.ranks[block.rows_at(starts)], starts, ends)
 
 
-def _without_repeats(block: Block, chunks: _Chunks, census: Census, min_bytes: int) -> pa.Table:
-    repeated = census.marks < chunks.marks
-    starts, ends = maximal_runs(block, chunks.bounds[:-1][repeated], chunks.bounds[1:][repeated])
-    enough = ends - starts >= np.minimum(min_bytes, np.diff(block.bounds)[block.rows_at(starts)])
-    return cut_spans(block, starts[enough], ends[enough])
+def _without_repeats(block: Block, runs: _Runs, census: Census) -> pa.Table:
+    repeated = census.marks < runs.marks
+    return cut_spans(block, runs.starts[repeated], runs.ends[repeated])
 
 
 def remove_repeated_chunks(
     documents: DataFrame, average_bytes: int = 32, max_bytes: int = 128, min_run_bytes: int = 100
 ) -> DataFrame:
-    """Keep each chunk only in the document with the lowest id that holds it.
+    """Keep repeated chunks only in the document with the lowest id that holds them.
 
-    Chunks are compared by 64-bit XXH3 digests. Consecutive repeated chunks go if they add up to
-    `min_run_bytes` or are the whole text, so that stock phrases leave no holes. The two ends of a
+    Consecutive chunks go if an earlier document holds them in the same order and they add up to
+    `min_run_bytes`, or are the whole of both texts, so that stock phrases leave no holes. With 0,
+    each chunk is judged alone. Chunks are compared by 64-bit XXH3 digests. The two ends of a
     repeated passage share their chunks with the text around it and stay.
 
     Returns one row for each input row: `doc_id`, `n_bytes`, the removed `spans` of UTF-8 bytes
@@ -94,9 +113,9 @@ def remove_repeated_chunks(
         raise ValueError("average_bytes must lie between 8 and max_bytes.")
     cut = judge_with_census(
         Blocks.of(documents),
-        partial(_chunks, average_bytes=average_bytes, max_bytes=max_bytes),
-        partial(_without_repeats, min_bytes=min_run_bytes),
+        partial(_runs, average_bytes=average_bytes, max_bytes=max_bytes, min_bytes=min_run_bytes),
+        _without_repeats,
         CUT_SCHEMA,
-        bytes_per_key=average_bytes,
+        bytes_per_key=average_bytes / _RUNS_PER_CHUNK,
     )
     return with_remaining_text(cut)

@@ -1,6 +1,6 @@
 """Content-defined chunks, and their deduplication against a dictionary of the chunks' bytes."""
 
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,36 @@ def test_removal_equals_brute_force(spark, small_blocks):
     assert_same_rows(cut.select("doc_id", "text"), expected)
 
 
+def test_runs_equal_a_search_for_every_run_in_every_earlier_text(spark, small_blocks):
+    base = prose(50, 150, "cc")
+    rows = list(enumerate([*(edited(base, 2 * n, n) for n in range(20)), base, base]))
+    seen, expected = set(), []
+    for key, text in rows:
+        chunks = chunks_of(text)
+        runs = {(a, b): tuple(chunks[a:b]) for a, b in combinations(range(len(chunks) + 1), 2)}
+        gone = {at for (a, b), run in runs.items() if run in seen for at in range(a, b)}
+        kept = b"".join(chunk for at, chunk in enumerate(chunks) if at not in gone)
+        expected.append((key, kept.decode()))
+        seen.update(run for run in runs.values() if sum(map(len, run)) >= 100)
+    cut = remove_repeated_chunks(documents(spark, rows[::-1]))
+    assert_same_rows(cut.select("doc_id", "text"), expected)
+
+
+def test_a_new_text_stays_although_each_of_its_chunks_has_occurred_somewhere(spark):
+    text = prose(7, 120)
+    scraps = [text[start : start + 160] for start in range(0, len(text), 8)]
+    assert set(chunks_of(text)) <= set(chunks_of(*scraps))
+    rows = documents(spark, list(enumerate([*scraps, text])))
+    cut = remove_repeated_chunks(rows, min_run_bytes=200)
+    assert cut.where(cut.doc_id == len(scraps)).first().text == text
+
+
+def test_short_texts_go_only_as_whole_copies(spark):
+    rows = [(1, "thank you"), (2, "thank you"), (3, "thank you all")]
+    cut = remove_repeated_chunks(documents(spark, rows))
+    assert_same_rows(cut.select("doc_id", "text"), [rows[0], (2, ""), rows[2]])
+
+
 def test_shared_passages_go_and_stock_phrases_stay(spark, small_blocks):
     passage, phrase = prose(500, 51), prose(501, 14)
     rows = [(n, f"{prose(n, 20 + n)} {passage} {prose(n + 100, 30)}") for n in range(40)]
