@@ -15,8 +15,9 @@ and Mamoulis, "Spatio-textual similarity joins", 2012.
    returns a spanning forest and counts of links, never the pairs.
 5. Connected components join the forests.
 
-Counting a crowd's links takes all its tiles. For the components alone, a crowd is first compared
-with one stripe of itself, which connects most of it, and then only the rest is compared with all.
+The bulk of a crowd is settled in linear time, and only the rest is compared with all. Where links
+are counted, the bulk is the clique around the crowd's centre. For the components alone, it is what
+one stripe of the crowd connects.
 """
 
 from fractions import Fraction
@@ -32,6 +33,7 @@ from xxhash import xxh3_128_digest
 from skytally.functions.measures import or_zero
 from skytally.llm.arrays import bounds_of, distinct, owners, ranges, unpack
 from skytally.llm.census import Census, judge_with_census
+from skytally.llm.cliques import find_cliques
 from skytally.llm.corpus import Block, Blocks
 from skytally.llm.shingles import Shingles, shingle_sets
 from skytally.operators.aggregates import summarise
@@ -144,10 +146,14 @@ def _roots(size: int, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:
 
 
 def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each set with a link in the tile: the root of its tree, and the documents it links to."""
+    """For each set with a link in the tile: the root of its tree, and the documents it links to.
+
+    Sets that were `settled` together are not compared again.
+    """
     stripes = tile["stripe"].to_numpy()
     left, right = (np.flatnonzero(stripes == tile[side][0].as_py()) for side in ("low", "high"))
-    candidates = _candidates(tile, left, right, threshold)
+    settled = pc.coalesce(tile["settled"], tile["node"]).to_numpy()
+    candidates = _candidates(tile, left, right, threshold) & (settled[left, None] != settled[right])
     if tile["low"][0] == tile["high"][0]:
         candidates = np.triu(candidates, 1)
     rows, columns = candidates.any(axis=1), candidates.any(axis=0)
@@ -165,46 +171,64 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"src": tile["node"], "dst": roots, "links": links}).filter(links > 0)
 
 
-def _trees(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Compare each of a cell's `leading` stripes with each of its `stripes`, one tile for each."""
+def _tiles(members: DataFrame) -> DataFrame:
+    """Set each of a cell's `leading` stripes beside each of its `stripes`, one tile for each."""
     partners = "explode(sequence(0, if(stripe < leading, stripes, leading) - 1)) as partner"
-    tiles = members.selectExpr("*", partners).select(
+    return members.selectExpr("*", partners).select(
         "cell",
         F.least("stripe", "partner").alias("low"),
         F.greatest("stripe", "partner").alias("high"),
         F.filter("cells", lambda other: other < F.col("cell")).alias("lower_cells"),
-        *("stripe", "node", "copies", "n_shingles", "group_key", "prefix_length", "shingles"),
+        *("stripe", "node", "settled", "copies"),
+        *("n_shingles", "group_key", "prefix_length", "shingles"),
     )
-    grouped = tiles.groupBy("cell", "low", "high")
-    return grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), _TREE)
 
 
-def _strays_first(members: DataFrame, forest: DataFrame) -> DataFrame:
-    """Stripe each cell anew, with the sets outside its largest component in the leading stripes."""
-    placed = members.join(connected_components(forest, []), "node", "left")
-    parts = summarise(placed, ["cell", "component"], size=F.count("component"))
-    mains = pin(summarise(parts, ["cell"], main=F.max(F.struct("size", "component"))))
-    stripe = "if(component = main.component, leading + stripe, pmod(xxhash64(node), leading))"
-    return (
-        placed.join(mains.for_join(), "cell")
-        .where("main.size < sets")
-        .withColumn("leading", F.expr("ceil(stripes * (sets - main.size) / sets)"))
-        .withColumns({"stripe": F.expr(stripe), "stripes": F.expr("leading + stripes")})
-    )
+def _trees(members: DataFrame, threshold: Fraction) -> DataFrame:
+    grouped = _tiles(members).groupBy("cell", "low", "high")
+    return grouped.applyInArrow(lambda tile: _join_tile(tile, threshold), _TREE)
 
 
-def _forest(sets: DataFrame, threshold: Fraction, stripe_sets: int, count_links: bool) -> Pinned:
+def _members(sets: DataFrame, stripe_sets: int) -> DataFrame:
+    """Each set in each of its cells that holds another, dealt into `stripes` of which one leads."""
     entries = sets.select(F.explode("cells").alias("cell"), "n_shingles")
     share = F.greatest(F.count("*") / stripe_sets, F.sum("n_shingles") * 8 / _STRIPE_BYTES)
     stripes = F.least(F.ceil(share), F.count("*"))
     cells = pin(summarise(entries, ["cell"], sets=F.count("*"), stripes=stripes).where("sets > 1"))
     members = sets.withColumn("cell", F.explode("cells")).join(cells.for_join(), "cell")
-    members = members.withColumn("stripe", F.expr("pmod(xxhash64(node), stripes)"))
-    leading = F.col("stripes") if count_links else F.lit(1)
-    forest = pin_state(_trees(members.withColumn("leading", leading), threshold))
-    if count_links:
-        return forest
-    strays = _strays_first(members.where("stripes > 1"), forest.frame)
+    return members.selectExpr("*", "pmod(xxhash64(node), stripes) as stripe", "1L as leading")
+
+
+def _strays_first(crowds: DataFrame) -> DataFrame:
+    """Stripe each cell anew, with the sets outside its largest `settled` group in the lead."""
+    parts = summarise(crowds, ["cell", "settled"], size=F.count("settled"))
+    mains = pin(summarise(parts, ["cell"], main=F.max(F.struct("size", "settled"))))
+    stripe = """if(settled = main.settled,
+        leading + pmod(xxhash64(node), trailing), pmod(xxhash64(node), leading))"""
+    return (
+        crowds.join(mains.for_join(), "cell")
+        .where("main.size < sets")
+        .withColumn("leading", F.expr("ceil(stripes * (sets - main.size) / sets)"))
+        .withColumn("trailing", F.expr("ceil(stripes * main.size / sets)"))
+        .withColumns({"stripe": F.expr(stripe), "stripes": F.expr("leading + trailing")})
+        .select(crowds.columns)
+    )
+
+
+def _counting_forest(members: DataFrame, threshold: Fraction) -> Pinned:
+    """A forest in which every link is counted exactly once at each of its ends."""
+    cliques = find_cliques(members.where("stripes > 1"), threshold)
+    settled = cliques.for_join().selectExpr("src as node", "dst as settled")
+    placed = members.join(settled, "node", "left")
+    striped = placed.where("stripes = 1").union(_strays_first(placed.where("stripes > 1")))
+    return cliques.replaced_by(cliques.frame.union(_trees(striped, threshold)))
+
+
+def _spanning_forest(members: DataFrame, threshold: Fraction) -> Pinned:
+    """A forest that connects what links connect, but whose counts mean nothing."""
+    forest = pin_state(_trees(members.withColumn("settled", F.col("node")), threshold))
+    settled = connected_components(forest.frame, []).selectExpr("node", "component as settled")
+    strays = _strays_first(members.where("stripes > 1").join(settled, "node", "left"))
     return forest.replaced_by(forest.frame.union(_trees(strays, threshold)))
 
 
@@ -265,7 +289,8 @@ def jaccard_components(
             **{name: F.any_value(name, ignoreNulls=True) for name in details},
         )
     )
-    forest = _forest(sets.frame, exact, stripe_sets, count_links)
+    grow_forest = _counting_forest if count_links else _spanning_forest
+    forest = grow_forest(_members(sets.frame, stripe_sets), exact)
     outcomes = sets.replaced_by(_outcomes(sets.frame, forest.frame, exact))
     alone = profiles.frame.where("set_key is null")
     result = profiles.replaced_by(

@@ -7,6 +7,7 @@ from random import Random
 import duckdb
 import pytest
 
+from skytally.llm import jaccard_join
 from skytally.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from skytally.llm.queries import run_near_duplicates
 from skytally.llm.statements import NEAR_DUPLICATES_SQL
@@ -64,6 +65,29 @@ def test_a_crowd_of_filled_in_templates_is_not_compared_in_pairs(spark):
     assert_same_rows(classes, [(5, 99_999, 100_000)])
 
 
+def test_a_tight_crowd_of_different_sets_is_counted_without_pairs(spark, monkeypatch):
+    tiles, tiled_rows = jaccard_join._tiles, []
+
+    def counted_tiles(members):
+        tiled_rows.append(tiles(members).count())
+        return tiles(members)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted_tiles)
+    base = prose(1, 200)
+    for size in (1500, 3000):
+        rows = [(key, edited(base, 2, key)) for key in range(size)]
+        classes = jaccard_components(documents(spark, rows), stripe_sets=50)
+        assert_same_rows(classes.groupBy("component_id", "n_links").count(), [(0, size - 1, size)])
+    assert tiled_rows[1] <= 2.2 * tiled_rows[0]
+
+
+def test_links_between_a_clique_and_its_strays_are_counted_once(spark, nothing_is_small):
+    base = prose(1, 200)
+    rows = [(key, edited(base, (1, 2, 2, 2, 4, 7)[key % 6], key % 150)) for key in range(200)]
+    classes = jaccard_components(documents(spark, rows), stripe_sets=16)
+    assert_same_rows(classes, by_brute_force(rows, Fraction(3, 4), 5))
+
+
 def test_odd_rows(odd_documents):
     expected = [(1, 76, 1, 1), (5, 76, 1, 1), (6, 76, 6, 0), (-7, 1, -7, 0)]
     expected += [(key, 0, key, 0) for key in (2, 3, 4, None, None)]
