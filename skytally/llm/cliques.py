@@ -2,7 +2,7 @@
 
 The Jaccard distance obeys the triangle inequality, so sets that lie within half the allowed
 distance of one centre all link to each other, and their links follow from their number. Any centre
-gives true cliques. The shingles that most of one stripe holds give large ones.
+gives true cliques. The shingles that most of a few members hold give large ones.
 """
 
 from fractions import Fraction
@@ -12,44 +12,38 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import bounds_of, unpack
+from skytally.llm.arrays import unpack
 from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.pinning import Pinned, pin_state
 
+# About this many sets vote on a centre. That decides how much work is saved, never a link.
+_VOTERS = 12
 
-def _centre(stripe: pa.Table) -> pa.Table:
-    shingles, holders = np.unique(unpack(stripe["shingles"], np.uint64)[0], return_counts=True)
-    centre = shingles[2 * holders > len(stripe)].tobytes()
-    return stripe.select(["cell", "stripes"])[:1].append_column("centre", pa.array([centre]))
 
+def _centre(voters: pa.Table) -> pa.Table:
+    shingles, votes = np.unique(unpack(voters["shingles"], np.uint64)[0], return_counts=True)
+    centre = shingles[2 * votes > len(voters)]
+    return pa.table({"cell": voters["cell"][:1], "centre": [centre.tobytes()]})
 
-def _close_sets(stripe: pa.Table, centres: pa.Table, similarity: Fraction) -> pa.Table:
-    centre, _ = unpack(centres["centre"], np.uint64)
-    shingles, bounds = unpack(stripe["shingles"], np.uint64)
-    common = np.diff(bounds_of(np.isin(shingles, centre))[bounds])
-    union = stripe["n_shingles"].to_numpy() + len(centre) - common
-    is_close = common * similarity.denominator >= union * similarity.numerator
-    return stripe.select(["node", "copies", "cell"]).filter(is_close)
+
+def _common(shingles: pa.Array, centres: pa.Array) -> pa.Array:
+    pairs = zip(shingles.to_pylist(), centres.to_pylist())
+    merged = (np.sort(np.frombuffer(own + centre, np.uint64)) for own, centre in pairs)
+    return pa.array([np.count_nonzero(keys[1:] == keys[:-1]) for keys in merged], pa.int64())
 
 
 def find_cliques(crowds: DataFrame, threshold: Fraction) -> Pinned:
     """For each set `src` of a clique: its lowest set `dst`, and its `links` to the others' copies.
 
-    `crowds` has a row for each `node` in each `cell`, with its `stripe` among the cell's `stripes`,
-    its `copies`, its `n_shingles` and those `shingles` that it shares. A set joins one clique at
-    most, and a task holds one stripe.
+    `crowds` has a row for each `node` in each `cell` of so many `sets`, with its `copies`, its
+    `n_shingles` and those `shingles` that it shares. A set joins one clique at most.
     """
-    sets = crowds.select("cell", "stripe", "stripes", "node", "copies", "n_shingles", "shingles")
-    first_stripes = sets.toDF(*sets.columns).where("stripe = 0").groupBy("cell")
-    centres = first_stripes.applyInArrow(_centre, "cell long, stripes long, centre binary")
-    dealt = centres.selectExpr("cell", "explode(sequence(0L, stripes - 1)) as stripe", "centre")
-
-    def close_sets(stripe: pa.Table, centre: pa.Table) -> pa.Table:
-        return _close_sets(stripe, centre, (1 + threshold) / 2)
-
-    stripes = sets.toDF(*sets.columns).groupBy("cell", "stripe")
-    met = stripes.cogroup(dealt.groupBy("cell", "stripe"))
-    close = met.applyInArrow(close_sets, "node long, copies long, cell long")
-    members = pin_state(summarise(close, ["node", "copies"], clique=F.min("cell")))
+    voters = crowds.where(f"pmod(xxhash64(node), sets) < {_VOTERS}").select("cell", "shingles")
+    centres = pin_state(voters.groupBy("cell").applyInArrow(_centre, "cell long, centre binary"))
+    common, least = F.arrow_udf(_common, "long")("shingles", "centre"), (1 + threshold) / 2
+    union = F.expr("n_shingles + length(centre) div 8") - common
+    is_close = common * least.denominator >= union * least.numerator
+    close = crowds.join(centres.for_join(), "cell").where(is_close)
+    members = centres.replaced_by(summarise(close, ["node", "copies"], clique=F.min("cell")))
     counted = with_group_totals(members, ["clique"], dst=F.min("node"), size=F.sum("copies")).frame
     return members.replaced_by(counted.selectExpr("node as src", "dst", "size - copies as links"))

@@ -203,14 +203,14 @@ def _strays_first(crowds: DataFrame) -> DataFrame:
     """Stripe each cell anew, with the sets outside its largest `settled` group in the lead."""
     parts = summarise(crowds, ["cell", "settled"], size=F.count("settled"))
     mains = pin(summarise(parts, ["cell"], main=F.max(F.struct("size", "settled"))))
-    stripe = """if(settled = main.settled,
-        leading + pmod(xxhash64(node), trailing), pmod(xxhash64(node), leading))"""
+    place = """if(settled = main.settled,
+        strays + pmod(xxhash64(node), main.size), pmod(xxhash64(node), strays))"""
     return (
         crowds.join(mains.for_join(), "cell")
-        .where("main.size < sets")
-        .withColumn("leading", F.expr("ceil(stripes * (sets - main.size) / sets)"))
-        .withColumn("trailing", F.expr("ceil(stripes * main.size / sets)"))
-        .withColumns({"stripe": F.expr(stripe), "stripes": F.expr("leading + trailing")})
+        .withColumn("strays", F.expr("sets - main.size"))
+        .where("strays > 0")
+        .withColumn("stripe", F.expr(f"{place} * stripes div sets"))
+        .withColumn("leading", F.expr("(strays - 1) * stripes div sets + 1"))
         .select(crowds.columns)
     )
 
