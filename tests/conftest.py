@@ -17,7 +17,8 @@ NOTHING_IS_SMALL = {SMALL_FRAME_SETTING: 0, "spark.sql.autoBroadcastJoinThreshol
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        # As on a cluster, a task that fails gets another attempt.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
