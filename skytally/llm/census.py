@@ -3,8 +3,11 @@
 This is a grouped count and minimum joined back to its input, for inputs with a fingerprint every
 few bytes of text. As rows they would be several times the size of the corpus, so they travel in
 parcels: each block combines its own repeats and sends one parcel to each bucket of the key space,
-and the buckets answer only for keys that occur twice or more. A key that a third of all documents
-hold thus reaches its bucket once for each block, and no task sees more than a block or a bucket.
+and the buckets answer only for keys that occur twice or more.
+
+A key that a third of all documents hold is in a parcel of every block. Each bucket is therefore the
+root of a tree of relays, which merge the parcels of a bounded number of senders on the way up and
+share out the answers on the way down. The tree is as deep as the number of blocks requires.
 """
 
 import math
@@ -14,11 +17,15 @@ from typing import NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bounds_of, distinct, is_run_start, pack, run_bounds, unpack
 from skytally.llm.corpus import Block, Blocks
 
+FAN_IN_SETTING = "spark.skytally.llm.censusFanIn"
+DEFAULT_FAN_IN = 20_000
+
 _KEYS_PER_BUCKET = 1_000_000
 _PARCEL = "block long, bucket long, keys binary, counts binary, marks binary"
 
@@ -52,6 +59,59 @@ def _contents(bounds: np.ndarray, keys: np.ndarray, census: Census, chosen: np.n
     }
 
 
+def _figures(parcels: pa.Table) -> Census:
+    return Census(*(unpack(parcels[name], np.int64)[0] for name in Census._fields))
+
+
+def _tally(parcels: pa.Table, key_type: type) -> tuple[np.ndarray, Census, np.ndarray]:
+    """The distinct keys of some parcels, their census, and which of them each sent key is."""
+    # For this many keys, sorting is quicker than a hash table and needs a third of the memory.
+    keys, numbers = np.unique(unpack(parcels["keys"], key_type)[0], return_inverse=True)
+    return keys, _combine(numbers, *_figures(parcels)), numbers
+
+
+def _replies(
+    parcels: pa.Table, shared: np.ndarray, keys: np.ndarray, census: Census, numbers: np.ndarray
+) -> pa.Table:
+    """For each parcel with `shared` keys, their entries in the census, which `numbers` point to."""
+    bounds = bounds_of(shared)[unpack(parcels["keys"], keys.dtype.type)[1]]
+    address = {"block": parcels["block"], "bucket": parcels["bucket"]}
+    replies = pa.table(address | _contents(bounds, keys, census, numbers[shared]))
+    return replies.filter(np.diff(bounds) > 0)
+
+
+def _answers(parcels: DataFrame, senders: int, fan_in: int, key_type: type) -> DataFrame:
+    """Answer the parcels of blocks 0 to `senders`, exclusive, at most `fan_in` of them at a time.
+
+    To the level above it, a relay is just another block.
+    """
+
+    def answer(received: pa.Table) -> pa.Table:
+        keys, census, numbers = _tally(received, key_type)
+        return _replies(received, (census.counts > 1)[numbers], keys, census, numbers)
+
+    def pass_up(received: pa.Table) -> pa.Table:
+        keys, census, _ = _tally(received, key_type)
+        address = {"block": received["relay"][:1], "bucket": received["bucket"][:1]}
+        everything = _contents(np.array([0, len(keys)]), keys, census, np.arange(len(keys)))
+        return pa.table(address | everything)
+
+    def pass_down(received: pa.Table, answered: pa.Table) -> pa.Table:
+        sent, keys = (unpack(table["keys"], key_type)[0] for table in (received, answered))
+        numbers = pc.index_in(pa.array(sent), pa.array(keys)).fill_null(-1).to_numpy()
+        return _replies(received, numbers >= 0, keys, _figures(answered), numbers)
+
+    def at_relays() -> GroupedData:
+        routed = parcels.withColumn("relay", F.expr(f"block div {fan_in}"))
+        return routed.toDF(*routed.columns).groupBy("bucket", "relay")
+
+    if senders <= fan_in:
+        return parcels.groupBy("bucket").applyInArrow(answer, _PARCEL)
+    merged = at_relays().applyInArrow(pass_up, _PARCEL)
+    above = _answers(merged, math.ceil(senders / fan_in), fan_in, key_type)
+    return at_relays().cogroup(above.groupBy("bucket", "block")).applyInArrow(pass_down, _PARCEL)
+
+
 def judge_with_census[Found: Occurrences](
     blocks: Blocks,
     find: Callable[[Block], Found],
@@ -66,7 +126,11 @@ def judge_with_census[Found: Occurrences](
     `np.uint32` as the `key_type`, half as many bytes are shuffled and about one key in four
     thousand is counted together with another. Equal keys always get equal answers.
     """
-    cores = blocks.rows.sparkSession.sparkContext.defaultParallelism
+    spark = blocks.rows.sparkSession
+    fan_in = int(spark.conf.get(FAN_IN_SETTING, str(DEFAULT_FAN_IN)))
+    if fan_in < 2:
+        raise ValueError(f"{FAN_IN_SETTING} must be at least 2.")
+    cores = spark.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(blocks.size / bytes_per_key / _KEYS_PER_BUCKET))
 
     def bucket_of(keys: np.ndarray) -> np.ndarray:
@@ -86,17 +150,6 @@ def judge_with_census[Found: Occurrences](
         census = _combine(numbers, None, found.marks)
         return pa.table(address | _contents(bounds, keys.astype(key_type), census, order))
 
-    def answer(parcels: pa.Table) -> pa.Table:
-        sent, bounds = unpack(parcels["keys"], key_type)
-        # For this many keys, sorting is quicker than a hash table and needs a third of the memory.
-        keys, numbers = np.unique(sent, return_inverse=True)
-        census = _combine(numbers, *(unpack(parcels[name], np.int64)[0] for name in Census._fields))
-        shared = (census.counts > 1)[numbers]
-        bounds = bounds_of(shared)[bounds]
-        address = {"block": parcels["block"], "bucket": parcels["bucket"]}
-        answers = pa.table(address | _contents(bounds, keys, census, numbers[shared]))
-        return answers.filter(np.diff(bounds) > 0)
-
     def receive(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block.of(rows)
         found = find(block)
@@ -110,5 +163,5 @@ def judge_with_census[Found: Occurrences](
         return judge(block, found, census)
 
     parcels = blocks.grouped().applyInArrow(send, _PARCEL)
-    answers = parcels.groupBy("bucket").applyInArrow(answer, _PARCEL)
+    answers = _answers(parcels, blocks.count, fan_in, key_type)
     return blocks.grouped().cogroup(answers.groupBy("block")).applyInArrow(receive, schema)
