@@ -17,7 +17,7 @@ from skytally.operators.graph.pagerank import pagerank
 from skytally.operators.graph.paths import shortest_paths
 from skytally.operators.pinning import pin
 from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
-from skytally.session import shared_folder
+from skytally.session import scratch_folder
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.frames import frame
@@ -77,18 +77,17 @@ def test_shortest_paths(spark, links, split_hubs):
     assert_same_rows(shortest_paths(pin(links), starts, ["year"], ["weight"]), expected)
 
 
-def test_values_cross_a_long_chain_and_only_the_last_state_stays_stored(spark):
-    def stored() -> set[Path]:
-        return set(Path(urlparse(shared_folder(spark)).path).glob("skytally/state-*"))
-
+def test_values_cross_a_long_chain_and_only_the_last_state_stays_stored(spark, monkeypatch):
+    # Other applications may be writing to the shared folder too.
+    own = scratch_folder(spark, "chain")
+    monkeypatch.setattr("skytally.session.shared_folder", lambda _: own)
     ring = {("C40", "R1"): 1, ("R1", "R2"): 1, ("R2", "C40"): 1}
     graph = {(f"C{n:02}", f"C{n + 1:02}"): 1 for n in range(40)} | ring
     rows, starts = weighted_links(spark, graph), pin(frame(spark, [("C00",)], "start string"))
-    before = stored()
     lengths = [(b, length) for (a, b), length in graphs.distances(graph).items() if a == "C00"]
     assert_same_rows(shortest_paths(pin(rows), starts, [], ["weight"]), lengths)
     assert_same_rows(core_numbers(rows, []), graphs.cores(graph))
-    assert len(stored() - before) == 2
+    assert len(list(Path(urlparse(own).path).glob("skytally/state-*"))) == 2
 
 
 def test_core_numbers(links, split_hubs, nothing_is_small):
