@@ -45,24 +45,42 @@ _LONG_TOKEN = re.compile(r"[\w+/][\w+/.-]{14,}[\w+/]=*", re.ASCII)
 _UNLIKE_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]")
 
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "probability": pa.float64(),
+        "value_offset": pa.int64(),
+    }
+)
+_SPANS = (
+    "secrets array<struct<"
+    "kind: string, start: long, end: long, probability: double, value_offset: long>>"
 )
-_SPANS = "secrets array<struct<kind: string, start: long, end: long, probability: double>>"
 
 
 class Span(NamedTuple):
-    """Code points `start` to `end`, exclusive. Only the network's spans have a probability."""
+    """Code points `start` to `end`, exclusive. Only the network's spans have a probability.
+
+    The span of an assignment begins with its name; the secret follows `value_offset` further on.
+    """
 
     kind: str
     start: int
     end: int
     probability: float | None = None
+    value_offset: int = 0
+
+    @property
+    def value(self) -> tuple[int, int]:
+        """The start and end of the secret itself."""
+        return self.start + self.value_offset, self.end
 
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each pattern that are long enough."""
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), value_offset=match.start(1) - match.start())
         for kind, (pattern, shortest) in PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -70,10 +88,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str, settled: Sequence[Span] = ()) -> Iterator[tuple[int, int]]:
-    """The places that may hold a secret, except those inside a span that is `settled`."""
+    """The places that may hold a secret, except those inside the value of a `settled` span."""
     places = {match.span(1) for kind in (_ASSIGNED, _URL_PASSWORD) for match in kind.finditer(text)}
     places |= {hit.span() for hit in _LONG_TOKEN.finditer(text) if _UNLIKE_A_WORD.search(hit[0])}
-    known = sorted((span.start, span.end) for span in settled)
+    known = sorted(span.value for span in settled)
     reach = [0, *accumulate((end for _, end in known), max)]
     for start, end in sorted(places):
         if reach[bisect_right(known, (start, len(text)))] < end:
@@ -162,7 +180,7 @@ def train_secret_model(
 
 
 def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
-    """Add `secrets`: the `kind`, `start`, `end` and `probability` of each span in the whole text.
+    """Add `secrets`: each span in the whole text, with the fields of `Span`.
 
     Spans count code points, end exclusive, and may overlap. They are ordered by start, then as in
     `KINDS`. A null text has none. Repeated rows are each scanned, whatever their id, and an earlier
@@ -178,17 +196,18 @@ def scan_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:
 
 def _blanked(text: str, spans: Sequence[Span], mask: str) -> str:
     parts, done = [], 0
-    for span in spans:
-        if span.start > done or not parts:
-            parts += [text[done : span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted(span.value for span in spans):
+        if start > done or not parts:
+            parts += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
 def redact_secrets(documents: DataFrame, model: SecretModel, mask: str = "[hidden]") -> DataFrame:
-    """The same rows and columns, with `mask` in place of each run of spans of `scan_secrets`.
+    """The same rows and columns, with `mask` in place of each run of secrets of `scan_secrets`.
 
-    A text without secrets stays as it is, also a null one, and is not sent back from Python.
+    An assignment keeps its name. A text without secrets stays as it is, also a null one, and is not
+    sent back from Python.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

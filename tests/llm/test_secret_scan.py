@@ -35,9 +35,9 @@ def model(spark):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        (f'😀 Token" = "{HEX}"', [("assign", 12, 44), ("hex", 12, 44)]),
-        ("APIKEY:12345678 api_key=1234567", [("assign", 7, 15)]),
-        ("secret=token=abc passwd\t=12345678", [("assign", 7, 16)]),
+        (f'😀 Token" = "{HEX}"', [("assign", 2, 44), ("hex", 12, 44)]),
+        ("APIKEY:12345678 api_key=1234567", [("assign", 0, 15)]),
+        ("secret=token=abc passwd\t=12345678", [("assign", 0, 16)]),
         ("token=secret:12345678", []),
         ("ſecret=12345678 to\u212aen=12345678", []),
         (f"x{ACCESS}y {ACCESS[:-1]}", [("access", 1, 17)]),
@@ -116,6 +116,20 @@ def test_redaction_masks_each_run_of_spans_to_the_end_of_a_long_text(spark, mode
     assert_same_rows(redacted.select("doc_id", "text"), expected)
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_masked(spark, model):
+    text = f"😀 db_PassWord' : '{ACCESS}' or apikey=12345678"
+    rows = documents(spark, [(1, text)])
+    spans = [span for span in scan_secrets(rows, model).first().secrets if span.kind != "model"]
+    assert [(span.kind, text[span.start : span.end]) for span in spans] == [
+        ("assign", f"PassWord' : '{ACCESS}"),
+        ("access", ACCESS),
+        ("assign", "apikey=12345678"),
+    ]
+    assert [span.value_offset for span in spans] == [13, 0, 7]
+    masked = "😀 db_PassWord' : '[hidden]' or apikey=[hidden]"
+    assert redact_secrets(rows, model).first().text == masked
+
+
 def test_odd_rows_and_empty_table(odd_documents, no_documents, model):
     scanned = scan_secrets(odd_documents, model).select("doc_id", "secrets")
     assert_same_rows(scanned, [(key, []) for key, _ in ODD_ROWS])
@@ -126,7 +140,7 @@ def test_odd_rows_and_empty_table(odd_documents, no_documents, model):
 def test_query_lists_spans_by_start_and_kind(spark, tmp_path):
     rows = [(1, f"{ACCESS} token={HEX} Bearer {TOKEN} "), (2, None)]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    base = "access:0:16,assign:23:55,hex:23:55"
+    base = "access:0:16,assign:17:55,hex:23:55"
     expected = [
         (1, 1, 1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},model:63:91"),
         (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
