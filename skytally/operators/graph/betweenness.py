@@ -6,37 +6,32 @@ Searches start from as many roots as the error demands (Brandes and Pich, 2007),
 run out. Roots are taken in the order of a hash of the node, so reruns agree.
 
 A node with one neighbour is first folded into that neighbour, which then weighs more as a target
-and stands in for it as a root. The searches of a bounded batch of roots advance together, with one
-join for each level.
+and stands in for it as a root. The searches of a bounded batch of roots advance together, level by
+level, over links that are dealt among the tasks.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.measures import or_zero
 from skytally.operators.aggregates import summarise
 from skytally.operators.graph.links import both_directions
-from skytally.operators.joins import look_up_roles
+from skytally.operators.graph.panels import BLOCK_NODES, BlockGraph, add_dependencies
 from skytally.operators.pinning import Pinned, pin, pin_state
-from skytally.session import tasks_for
 
 FIRST_SEARCHES = 2048
 BATCH_ROWS = 200_000_000
 # The stated error must hold at this many standard errors: about one miss in 150,000 nodes.
 _STANDARD_ERRORS = 4.5
-_BYTES_PER_ROW = 32
-_SEARCH = ["root", "id"]
 
 
-def _folded(links: DataFrame) -> tuple[Pinned, Pinned, Pinned]:
-    """All nodes, each with the `anchor` that stands for it; the inner nodes, with an `id` and the
-    `weight` of the nodes that they stand for; and the links between those.
+def _folded(links: DataFrame, block_nodes: int) -> tuple[Pinned, BlockGraph]:
+    """All nodes, each with the `anchor` that stands for it, and the graph of the inner nodes, each
+    with the `weight` of the nodes that it stands for.
     """
-    mutual = pin(both_directions(links.select("src", "dst").where("src != dst")).distinct()).frame
+    mutual = pin(both_directions(links.select("src", "dst").where("src != dst")).distinct())
     nodes = pin(
-        summarise(mutual, ["src"], neighbours=F.count("*"), lowest=F.min("dst")).selectExpr(
+        summarise(mutual.frame, ["src"], neighbours=F.count("*"), lowest=F.min("dst")).selectExpr(
             "src as node",
             "neighbours",
             "neighbours = 1 as is_folded",
@@ -45,59 +40,16 @@ def _folded(links: DataFrame) -> tuple[Pinned, Pinned, Pinned]:
         )
     )
     inner = summarise(nodes.frame, ["anchor"], weight=F.count("*"), is_inner=~F.min("is_folded"))
-    inner = pin(inner.where("is_inner").withColumn("id", F.monotonically_increasing_id()))
-    ids = inner.for_join().select("anchor", "id", "weight")
-    roles = {"src": ["sender", "sender_weight"], "dst": ["id", "weight"]}
-    numbered = look_up_roles(mutual, ids, roles, "inner")
-    return nodes, inner, pin(numbered.select("sender", "id", "weight"))
-
-
-def _search(roots: DataFrame, links: Pinned, tasks: int) -> list[Pinned]:
-    """By level, the weight of the targets that each root reaches through each node, `beyond` it."""
-
-    def pass_on(values: DataFrame) -> DataFrame:
-        # The join's output is far larger than its input, which is all that adaptive execution sees.
-        dealt = values.repartition(tasks, "root").toDF("root", "sender", "value")
-        sent = dealt.join(links.for_join(), "sender")
-        return summarise(sent, [*_SEARCH, "weight"], value=F.sum("value"))
+    inner = pin(inner.where("is_inner").selectExpr("anchor as node", "weight"))
+    return nodes, BlockGraph.of(inner, mutual, block_nodes)
 
-    levels = [pin_state(roots.selectExpr("id as root", "id", "weight", "1d as paths"))]
-    while levels[-1].rows:
-        reached = pass_on(levels[-1].frame.select(*_SEARCH, "paths"))
-        # Links run both ways, so a node seen before lies on one of the last two levels.
-        seen = reduce(DataFrame.union, (level.frame for level in levels[-2:]))
-        new = reached.join(seen, _SEARCH, "left_anti")
-        levels.append(pin_state(new.withColumnRenamed("value", "paths")))
 
-    done = [levels.pop().transform(lambda nobody: nobody.withColumn("beyond", F.lit(0.0)))]
-    for nearer in reversed(levels):
-        owed = pass_on(done[-1].frame.selectExpr(*_SEARCH, "(weight + beyond) / paths"))
-        credited = nearer.frame.join(owed.drop("weight"), _SEARCH, "left")
-        beyond = F.col("paths") * or_zero("value")
-        done.append(nearer.replaced_by(credited.withColumn("beyond", beyond).drop("value")))
-    return done
-
-
-def _add_searches(
-    sums: Pinned, chosen: DataFrame, inner: Pinned, links: Pinned, tasks: int
-) -> Pinned:
+def _add_searches(sums: Pinned, chosen: DataFrame, graph: BlockGraph) -> Pinned:
     """Add each node's dependencies, and their squares, in the searches from the `chosen` nodes."""
     roots = summarise(chosen, ["anchor"], searches=F.count("*"), folded=F.count_if("is_folded"))
-    roots = pin(roots.join(inner.for_join(), "anchor"))
-    levels = _search(roots.frame, links, tasks)
-    stands_for = roots.for_join().selectExpr("id as root", "searches", "folded")
-    found = reduce(DataFrame.union, (level.frame for level in levels)).join(stands_for, "root")
-    # A root lies on paths only for the nodes folded into it, and then on all of theirs.
-    terms = found.selectExpr(
-        "id",
-        "if(id = root, folded, searches) as times",
-        "beyond + weight - if(id = root, 2, 1) as dependency",
-    ).selectExpr("id", "times * dependency as sum", "times * dependency * dependency as squares")
-    sums = sums.replaced_by(
-        summarise(terms.union(sums.frame), ["id"], sum=F.sum("sum"), squares=F.sum("squares"))
-    )
-    for level in levels:
-        level.release()
+    found = graph.dependencies(pin(roots.withColumnRenamed("anchor", "node")))
+    sums = sums.replaced_by(add_dependencies(found.frame.union(sums.frame)))
+    found.release()
     return sums
 
 
@@ -106,31 +58,32 @@ def betweenness(
     error: float,
     first_searches: int = FIRST_SEARCHES,
     batch_rows: int = BATCH_ROWS,
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """Each node's `neighbours` and `betweenness`: over all pairs of other nodes, the mean fraction
     of their shortest paths that pass through it.
 
     The scatter of the `first_searches` tells how many are needed. A batch has as many roots as
-    makes about `batch_rows` joined rows.
+    makes about `batch_rows` pairs of a root and a node. A task serves about `block_nodes` nodes.
     """
-    nodes, inner, numbered = _folded(links)
+    nodes, graph = _folded(links, block_nodes)
     population, targets = max(nodes.rows, 1), max(nodes.rows - 2, 1)
-    sums = pin_state(inner.frame.selectExpr("id", "0d as sum", "0d as squares"))
+    sums = pin_state(graph.nodes.frame.selectExpr("block", "slot", "0d as sum", "0d as squares"))
     covered, searches, wanted = 0.0, 0, first_searches
     while covered < 1 and searches < wanted:
         # A tenth more than wanted, so that chance seldom leaves the sample just short.
-        batch = min(1.1 * wanted - searches, population, max(1, batch_rows / max(numbered.rows, 1)))
+        batch = min(1.1 * wanted - searches, population, max(1, batch_rows / population))
         low, covered = covered, covered + batch / population
         chosen = nodes.frame.where((F.col("draw") >= low) & (F.col("draw") < covered))
-        tasks = tasks_for(links.sparkSession, batch * numbered.rows * _BYTES_PER_ROW)
-        sums = _add_searches(sums, chosen, inner, numbered, tasks)
+        sums = _add_searches(sums, chosen, graph)
         searches += chosen.count()
         scatter = sums.frame.selectExpr(f"max(squares - try_divide(sum * sum, {searches}))").first()
         variance = (scatter[0] or 0) / max(searches, 1) / targets**2
         with_replacement = variance * (_STANDARD_ERRORS / error) ** 2
         wanted = max(first_searches, with_replacement / (1 + with_replacement / population))
+    graph.links.release()
 
     other_roots = searches - (F.col("draw") < covered).cast("int")
     estimate = F.round(or_zero(F.try_divide("sum", other_roots)) / targets, 10).alias("betweenness")
-    found = inner.frame.join(sums.for_join(), "id").selectExpr("anchor as node", "sum")
+    found = graph.nodes.frame.join(sums.for_join(), ["block", "slot"]).select("node", "sum")
     return nodes.frame.join(found, "node", "left").select("node", "neighbours", estimate)

@@ -20,7 +20,7 @@ from skytally.schema import DESTINATION, ORIGIN, PAID, YEAR
 from skytally.session import scratch_folder
 from tests.support import graphs
 from tests.support.compare import assert_same_rows, sql_rows
-from tests.support.frames import frame
+from tests.support.frames import executed_plans, frame
 
 
 def random_graph(seed: int, nodes: int = 14, links: int = 40) -> dict[tuple, int]:
@@ -119,6 +119,25 @@ def test_betweenness_is_exact_when_every_node_is_searched_in_some_batch(spark, e
     assert_same_rows(found, graphs.betweenness(graph))
 
 
+def test_betweenness_is_exact_over_several_batches_lanes_and_blocks(spark):
+    graph = random_graph(4, nodes=260, links=700) | {("N000", f"N{n:03}"): 1 for n in range(1, 280)}
+    found = betweenness(weighted_links(spark, graph), 0.02, batch_rows=60_000, block_nodes=90)
+    assert_same_rows(found, graphs.betweenness(graph))
+
+
+def test_betweenness_does_not_broadcast_for_every_level(spark):
+    levels = 6
+    ring = {(f"R{n}", f"R{(n + 1) % (2 * levels)}"): 1 for n in range(2 * levels)}
+    with executed_plans(spark) as plans:
+        found = betweenness(weighted_links(spark, ring), 0.02)
+    assert sum("BroadcastExchange" in plan for plan in plans) < levels
+    assert_same_rows(found, graphs.betweenness(ring))
+
+
+def test_betweenness_without_links_has_no_rows(spark):
+    assert betweenness(weighted_links(spark, {}), 0.02).collect() == []
+
+
 def test_betweenness_of_two_airports_is_zero(spark):
     pair = frame(spark, [("A", "B")], "src string, dst string")
     assert_same_rows(betweenness(pair, 0.02), [("A", 1, 0.0), ("B", 1, 0.0)])
