@@ -1,29 +1,42 @@
 """Passing values along links until none changes, as one join and one aggregation for each step.
 
-All graphs advance together. The links are stored once, with a hub's cut into parts that different
-tasks serve, and what arrives at a node is combined before the shuffle. Several steps run in one
-query, which shuffles or broadcasts the links once for them all.
+All graphs advance together. A hub's links are cut into parts, and the parts of a graph are dealt
+into as few bands as keeps a band's links bounded. The links are shuffled once, by band, and stay
+where they are. Only values travel: to the bands that hold their node's links, and back, combined to
+one row for each band and receiving node. Several steps run in one query.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.rows import one_row_each
-from skytally.operators.aggregates import summarise
+from skytally.operators.aggregates import summarise, with_group_totals
 from skytally.operators.pinning import Pinned, pin_state
+from skytally.session import changed_settings, tasks_for
 
 PART_LINKS_SETTING = "spark.skytally.partLinks"
 DEFAULT_PART_LINKS = 500_000
 
 _STEPS_PER_QUERY = 8
+_LINKS_STAY_IN_PLACE = {
+    # Rows that agree on the band are already together, whatever else the join compares.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Bands are bounded, so there is no skew to repair, and replanning every step is slow.
+    "spark.sql.adaptive.enabled": "false",
+}
+
+
+def _band(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys, F.pmod(F.xxhash64("src") % F.col("bands") + F.col("part"), "bands"))
 
 
 @dataclass(frozen=True)
 class Network:
-    """Stored `links`, and the `nodes` with their `out_degree` and the `parts` of their links.
+    """Stored `links`, and the `nodes` with their `out_degree`, the `parts` of their links and the
+    `bands` of their graph. The bands are shared by so many `tasks`.
 
     A state has one row for each node: the columns `node_key`, its values, and whether they
     `changed` in the last step.
@@ -32,6 +45,7 @@ class Network:
     keys: Sequence[str]
     nodes: Pinned
     links: Pinned
+    tasks: int
 
     @classmethod
     def of(cls, links: DataFrame, keys: Sequence[str]) -> "Network":
@@ -41,35 +55,55 @@ class Network:
         degree = F.count_if("leaves")
         nodes = summarise(links.select(*keys, ends), [*keys, "node"], out_degree=degree)
         nodes = pin_state(nodes.selectExpr("*", f"out_degree div {limit} + 1 as parts"))
-        for end, name in (("src", "src_parts"), ("dst", "parts")):
-            parts = nodes.for_join().selectExpr(*keys, f"node as {end}", f"parts as {name}")
-            links = links.join(parts, [*keys, end])
-        links = links.selectExpr("*", "pmod(xxhash64(dst), src_parts) as part").drop("src_parts")
+        # The constant lets a lone graph, which has no keys, form a group too.
+        grouped = nodes.transform(lambda frame: frame.withColumn("graph", F.lit(0)))
+        sized = with_group_totals(grouped, [*keys, "graph"], links=F.sum("out_degree")).frame
+        bands = f"links div {limit} + 1 as bands"
+        nodes = nodes.replaced_by(sized.selectExpr(*nodes.frame.columns, bands))
+        lookup = nodes.for_join()
+        senders = lookup.selectExpr(*keys, "node as src", "parts as src_parts", "bands")
+        receivers = lookup.selectExpr(*keys, "node as dst", "parts")
+        links = links.join(senders, [*keys, "src"]).join(receivers, [*keys, "dst"])
+        links = links.selectExpr("*", "pmod(xxhash64(dst), src_parts) as part", "false as own")
         # A link of each node to itself carries its old values, so a step reads the state only once.
-        loops = nodes.frame.selectExpr(*keys, "node as src", "node as dst", "parts", "-1L as part")
-        return cls(keys, nodes, pin_state(links.unionByName(loops, allowMissingColumns=True)))
+        loops = nodes.frame.selectExpr(
+            *keys, "node as src", "node as dst", "parts", "bands", "0L as part", "true as own"
+        )
+        links = links.unionByName(loops, allowMissingColumns=True).withColumn("band", _band(keys))
+        stored = pin_state(links.drop("src_parts", "bands"))
+        return cls(keys, nodes, stored, tasks_for(links.sparkSession, stored.size))
 
     @property
     def node_key(self) -> list[str]:
         """The columns by which arriving values are grouped."""
-        return [*self.keys, "node", "parts"]
+        return [*self.keys, "node", "parts", "bands"]
+
+    def _placed_links(self) -> DataFrame:
+        return self.links.frame.repartition(self.tasks, "band")
 
     def send(self, state: DataFrame, senders: str) -> DataFrame:
         """Every node's values at the node itself, as `own`, and at the far end of each of its links
         if it meets the condition `senders`.
         """
-        parts = f"explode(sequence(-1L, if({senders}, parts - 1, -1))) as part"
+        parts = f"explode(sequence(0L, if({senders}, parts - 1, 0))) as part"
         sent = state.selectExpr("*", parts).drop("parts").withColumnRenamed("node", "src")
-        arrived = sent.join(self.links.for_join(), [*self.keys, "src", "part"])
-        return arrived.withColumnRenamed("dst", "node").selectExpr("*", "part < 0 as own")
+        sent = sent.withColumn("band", _band(self.keys)).repartition(self.tasks, "band")
+        on = ["band", *self.keys, "src", "part"]
+        arrived = sent.hint("shuffle_hash").join(self._placed_links(), on)
+        return arrived.where(f"own or ({senders})").withColumnRenamed("dst", "node")
 
     def settle(self, start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> Pinned:
         """Apply `step` until nothing has changed, then release the network."""
-        state = None
-        while state is None or state.metrics["changes"]:
-            frame = state.frame if state else start
-            for _ in range(_STEPS_PER_QUERY):
-                frame = step(frame)
-            state = (state or self.nodes).replaced_by(frame, changes=F.count_if("changed"))
+        settings = _LINKS_STAY_IN_PLACE | {"spark.sql.shuffle.partitions": self.tasks}
+        with changed_settings(start.sparkSession, settings):
+            placed, state = self._placed_links().persist(), None
+            try:
+                while state is None or state.metrics["changes"]:
+                    frame = state.frame if state else start
+                    for _ in range(_STEPS_PER_QUERY):
+                        frame = step(frame)
+                    state = (state or self.nodes).replaced_by(frame, changes=F.count_if("changed"))
+            finally:
+                placed.unpersist()
         self.links.release()
         return state
