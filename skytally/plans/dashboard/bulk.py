@@ -7,7 +7,7 @@ from skytally.operators.aggregates import summarise
 from skytally.operators.pinning import pin
 from skytally.operators.ranking import ascending, sorted_with_position
 from skytally.plans.dashboard.products import route_key
-from skytally.plans.layers.coordinates import read_coordinates, with_coordinates
+from skytally.plans.layers.coordinates import END_COORDINATES, read_coordinates, with_coordinates
 from skytally.plans.layers.marts import load_factor, read_routes
 from skytally.plans.layers.staging import read_flights
 from skytally.plans.scope import has_route
@@ -17,9 +17,18 @@ from skytally.sources.json_files import read_json_records, write_json_lines
 
 
 def all_routes(routes: DataFrame, coordinates: DataFrame) -> DataFrame:
-    """Every row of the route mart with coordinates, in key order and with its `position`."""
-    placed = with_coordinates(routes, pin(coordinates).for_join())
-    return sorted_with_position(placed, ascending(ROUTE_MART_KEYS), "position")
+    """Every row of the route mart with coordinates, in key order and with its `position`.
+
+    A sort computes its input twice, first to choose its ranges. Broadcast joins keep the order, so
+    they wait until after it; only coordinates that are too many to broadcast are joined before.
+    """
+    airports, order = pin(coordinates), ascending(ROUTE_MART_KEYS)
+    if not airports.small:
+        placed = with_coordinates(routes, airports.for_join())
+        return sorted_with_position(placed, order, "position")
+    numbered = sorted_with_position(routes, order, "position")
+    placed = with_coordinates(numbered, airports.for_join())
+    return placed.select(*routes.columns, *END_COORDINATES, "position")
 
 
 def route_details(flights: DataFrame) -> DataFrame:

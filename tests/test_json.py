@@ -1,5 +1,6 @@
 """JSON outputs are valid, ordered, complete and replace their predecessors."""
 
+from itertools import product
 from math import inf, nan
 
 import pytest
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from skytally.catalog import jobs
 from skytally.functions.json_text import null_non_finite
 from skytally.operators.ranking import ascending, sorted_with_position
+from skytally.plans.dashboard.bulk import all_routes, export_records
+from skytally.plans.layers.coordinates import END_COORDINATES
+from skytally.plans.layers.marts import routes_monthly
+from skytally.schema import MONTH, NATURE, ORIGIN, TOTAL_DEPARTURES
 from skytally.session import changed_settings
 from skytally.sources import json_files
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
-from tests.support.frames import frame, strict_json
+from tests.support.frames import filing, frame, staged, strict_json
 
 NEVER_COALESCE = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 SCHEMA = "name string, count bigint, ratio double"
@@ -71,6 +76,26 @@ def test_lines_keep_their_order_across_files_and_replace_the_old_export(spark, t
     assert records == [{"key": key, "at": key + 1} for key in range(500)]
 
 
+@pytest.mark.parametrize("months", [0, 12])
+def test_all_routes_stay_in_key_order_with_their_coordinates(spark, tmp_path, either_size, months):
+    places = {"AAAA": (1.0, 2.0), "NONE": (None, None)}
+    keys = list(product(range(1, months + 1), ["", "DOMÉSTICA", None], places))
+    filings = [filing(month=month, nature=nature, origin=code) for month, nature, code in keys]
+    routes = routes_monthly(staged(spark, [filing(origin=None), *filings[::-1], *filings]))
+    airports = [("AAAA", 1.0, 2.0), ("BBBB", inf, 4.0)]
+    coordinates = frame(spark, airports, "ident string, latitude_deg double, longitude_deg double")
+    with changed_settings(spark, NEVER_COALESCE):
+        export_records(all_routes(routes, coordinates), tmp_path / "export")
+
+    files = sorted(tmp_path.glob("export/part-*"))
+    records = [strict_json(line) for file in files for line in file.read_bytes().splitlines()]
+    shown = (MONTH, NATURE, ORIGIN, TOTAL_DEPARTURES, *END_COORDINATES, "position")
+    expected = [(*key, 2, *places[key[2]], None, 4.0, at) for at, key in enumerate(keys, 1)]
+    assert [tuple(record[name] for name in shown) for record in records] == expected
+    assert all(list(row) == [*routes.columns, *END_COORDINATES, "position"] for row in records)
+    assert len(files) > 1 or not months
+
+
 def test_failed_write_leaves_the_old_lines_and_no_draft(spark, tmp_path):
     folder = tmp_path / "export"
     json_files.write_json_lines(spark.range(5), folder)

@@ -84,6 +84,14 @@ def test_each_delivery_is_read_and_summed_once(spark, sample_dir, name, source,
     assert sum("partial_sum(passageiros_gratis" in plan for plan in plans) == marts
 
 
+def test_bulk_export_joins_coordinates_once_while_it_writes(spark, sample_dir):
+    with executed_plans(spark) as plans:
+        jobs()["all_routes_export"](spark, sample_dir)
+    (joining,) = (plan for plan in plans if "Join" in plan)
+    assert "WriteFiles" in joining
+    assert not re.search("rangepartitioning.*plan_id|hashpartitioning.*plan_id", joining)
+
+
 @pytest.mark.parametrize("files, is_spread", [(1, True), (2, False)])
 def test_only_a_lone_row_group_is_spread(spark, tmp_path, files, is_spread):
     folder = tmp_path / "airport_lines.parquet"
