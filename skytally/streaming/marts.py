Shuffle the route texts of stream_routes_monthly as one column

Symptom: stream_routes_monthly shuffled about four times the bytes that it read.
Evidence: On 1.1 million flight rows (49 MB), the carrier sightings shuffled 68 MB and the totals 138 MB, with eleven text key columns in every row, each with its own offset and padding.
Fix: Carry those texts as one JSON array through both shuffles and the state, and restore the columns for the mart; the state's key changes, so a stream checkpointed earlier stops with a schema error and its inbox must be replayed into a new warehouse.
Effect: at 1 GB of input CPU 908 -> 930 s, shuffle 2.23 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 705 -> 537 MB; at 6 GB of input CPU 4604 -> 3846 s, shuffle 14.27 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 4.04 GB, longest task 45 -> 33 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 731 -> 1001 s, shuffle 2.22 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -1,6 +1,6 @@
 """Keeping the two marts current while deliveries arrive in pieces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,9 @@ from skytally.schema import (
     CARRIER,
     CARRIER_COUNT,
     DELIVERY,
+    END_COLUMNS,
     MARKET_MART_KEYS,
+    NATURE,
     PERIOD,
     ROUTE_MART_KEYS,
 )
@@ -23,6 +25,32 @@ from skytally.streaming.runtime import StreamOptions, backfill, maintain_table,
 LIVE_ROUTES_TABLE = "live_routes_monthly"
 LATEST_MARKET_TABLE = "latest_market_monthly"
 
+_ROUTE_TEXTS = (NATURE, *END_COLUMNS)
+_SHORT_KEYS = (*PERIOD, "_is_utf8", "_json")
+
+
+def _with_short_keys(flights: DataFrame) -> DataFrame:
+    """Replace the route's texts with one JSON array, which keeps null apart from the empty text.
+
+    As a column of its own, each text takes an offset and padding in every shuffled and stored row.
+    JSON cannot hold bytes that are not UTF-8, so a row with such bytes has its texts in hex.
+    """
+    judged = flights.withColumn("_is_utf8", F.is_valid_utf8(F.concat_ws(" ", *_ROUTE_TEXTS)))
+    in_hex = F.array(*map(F.hex, _ROUTE_TEXTS))
+    texts = F.when(F.col("_is_utf8"), F.array(*_ROUTE_TEXTS)).otherwise(in_hex)
+    return judged.withColumn("_json", F.to_json(texts)).drop(*_ROUTE_TEXTS)
+
+
+def _with_mart_keys(routes: DataFrame) -> DataFrame:
+    """Turn `_SHORT_KEYS` back into the mart's key columns, followed by the measures."""
+
+    def restored(text: Column) -> Column:
+        return F.when(F.col("_is_utf8"), text).otherwise(F.unhex(text).cast("string"))
+
+    parsed = routes.withColumn("_texts", F.from_json("_json", "array<string>"))
+    texts = (restored(F.col("_texts")[at]).alias(name) for at, name in enumerate(_ROUTE_TEXTS))
+    return parsed.select(*PERIOD, *texts, *routes.drop(*_SHORT_KEYS).columns)
+
 
 def start_route_mart(
     warehouse: Warehouse, inbox: str, options: StreamOptions = StreamOptions()
@@ -34,12 +62,14 @@ def start_route_mart(
     watermark, because rows of any month may come at any time.
     """
     flights = stage(read_inbox(warehouse.spark, inbox, "flight_stats", options)).where(has_route())
-    sightings = flights.select(*ROUTE_MART_KEYS, CARRIER).dropna(subset=CARRIER).dropDuplicates()
-    routes = summarise(
-        flights.drop(CARRIER).unionByName(sightings, allowMissingColumns=True),
-        ROUTE_MART_KEYS,
+    keyed = _with_short_keys(flights)
+    sightings = keyed.select(*_SHORT_KEYS, CARRIER).dropna(subset=CARRIER).dropDuplicates()
+    totals = summarise(
+        keyed.drop(CARRIER).unionByName(sightings, allowMissingColumns=True),
+        _SHORT_KEYS,
         **{CARRIER_COUNT: F.count(CARRIER), **route_totals()},
-    ).withColumn("load_factor", load_factor())
+    )
+    routes = _with_mart_keys(totals).withColumn("load_factor", load_factor())
 
     def apply(updates: DataFrame) -> None:
         warehouse.merge(LIVE_ROUTES_TABLE, updates, ROUTE_MART_KEYS)

@@ -1,18 +1,23 @@
 """Streams reach the batch result whatever the order, the batches and the failures."""
 
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skytally.cli import main
-from skytally.schema import DELIVERY, TOTAL_PAID, YEAR
+from skytally.plans.layers.marts import routes_monthly
+from skytally.plans.layers.staging import stage
+from skytally.schema import DELIVERY, NATURE, RAW_SCHEMA, TOTAL_PAID, YEAR
 from skytally.sources.warehouse import Warehouse
 from skytally.streaming import alerts, ingest, marts
 from skytally.streaming.runtime import StreamOptions
 from tests.support.awkward_data import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_same_rows
-from tests.support.frames import filing, write_table
+from tests.support.frames import filing, frame, write_table
 
 FILE_BY_FILE = StreamOptions(files_per_batch=1)
 
@@ -55,6 +60,39 @@ def test_shuffled_pieces_and_a_failure_give_the_batch_result(
     assert_matches_sql(warehouse.table(table), f"stream_{job}", awkward_dir)
 
 
+def test_route_mart_shuffles_its_texts_as_one_column_and_never_sorts(warehouse, tmp_path, capsys):
+    deliver(tmp_path / "inbox", "flight_stats", [filing()])
+    stream = marts.start_route_mart(warehouse, tmp_path / "inbox")
+    stream.awaitTermination()
+    stream.explain()
+    plan = capsys.readouterr().out
+    shuffles = re.findall("Exchange hashpartitioning.*", plan)
+    assert len(shuffles) == 2
+    assert not any("aeroporto" in shuffle for shuffle in shuffles)
+    assert "Sort" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_route_mart_keeps_odd_texts_apart_across_batches(spark, warehouse, tmp_path):
+    # Made-up texts for the test. The last three are deliberately not UTF-8.
+    texts = ["", " ", "null", '","', "\\", "\0\n", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"]
+    natures = [None, *(text.encode().hex() for text in texts), "c3", "ff", "eda080"]
+    cases = product(natures, [None, ""], [None, "", "C1", "C1"])
+    rows = [
+        filing(nature=nature, aeroporto_de_origem_nome=name, carrier=carrier, paid=index)
+        for index, (nature, name, carrier) in enumerate(cases)
+    ]
+    inbox, shown = str(tmp_path / "inbox"), {NATURE: F.hex(NATURE)}
+    for piece in ([], rows[::3], rows):
+        raw = frame(spark, piece, RAW_SCHEMA).withColumn(NATURE, F.unhex(NATURE).cast("string"))
+        raw.write.parquet(inbox, mode="append")
+        marts.start_route_mart(warehouse, inbox).awaitTermination()
+        stored = warehouse.table(marts.LIVE_ROUTES_TABLE)
+        expected = routes_monthly(stage(spark.read.parquet(inbox)))
+        assert stored.dtypes == expected.dtypes
+        assert_same_rows(stored.withColumns(shown), expected.withColumns(shown))
+    assert stored.count() == 2 * len(natures)
+
+
 def test_every_line_is_stored_once_although_a_batch_is_repeated(warehouse, tmp_path, awkward_dir):
     inbox, lines = tmp_path / "inbox", awkward_tables()["delivery_lines"]
     deliver(inbox, "delivery_lines", lines[0::2])
